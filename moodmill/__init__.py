@@ -1,0 +1 @@
+"""Emotion analytics for short social posts, on Apache Spark."""

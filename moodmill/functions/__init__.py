@@ -1,0 +1 @@
+"""Column expressions: tokens, stems, JSON values, emotion labels and UTC times."""

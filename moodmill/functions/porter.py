@@ -1,33 +1,18 @@
 """Porter's stemmer (1980, with the customary amendments) as a Spark SQL expression.
 
-Each step of the algorithm is one ``transform`` over a text's tokens. A cheap look at a word's
-last letters decides whether the step's patterns run at all, so most words pass most steps
-untouched. Stemming thus needs neither Python workers nor a shuffle of the vocabulary.
+Each step of the algorithm is a ``transform`` that rewrites the word bound to ``w``, which keeps
+the expression linear in the number of steps. Only words that end like some suffix enter the steps,
+and a rule's condition is only tested on words with its suffix. Stemming thus stays inside the JVM
+and needs no shuffle.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Iterable
-from typing import NamedTuple
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Words are in lower case, which leaves "Y" free to stand for a y that acts as a consonant.
-_VOWEL = "[aeiouy]"
-_CONSONANT = "[^aeiouy]"
-# Appended to a finished word; no suffix ends in it, so all steps pass the word by.
-_FINISHED = "!"
-
-# Conditions, each a pattern for the whole of what precedes a suffix.
-_ANYTHING = ".*?"
-_ONE_LETTER = "."
-_HAS_VOWEL = f"{_CONSONANT}*+{_VOWEL}.*?"
-_MEASURE_ABOVE_0 = f"{_CONSONANT}*+{_VOWEL}++{_CONSONANT}.*?"
-_MEASURE_ABOVE_1 = f"{_CONSONANT}*+{_VOWEL}++{_MEASURE_ABOVE_0}"
-_SHORT_SYLLABLE = f"(?:{_CONSONANT}++{_VOWEL}[^aeiouywxY]|{_VOWEL}{_CONSONANT})"
-
 # Words whose stems the rules would get wrong.
 IRREGULAR_STEMS = {
     "skies": "sky",
@@ -72,138 +57,111 @@ DERIVING_SUFFIXES = {
     "ful": "",
     "ness": "",
 }
-RESIDUAL_SUFFIXES = (
-    "al ance ence er ic able ible ant ement ment ent ou ism ate iti ous ive ize".split()
+RESIDUAL_SUFFIXES = dict.fromkeys(
+    "al ance ence er ic able ible ant ement ment ent ou ism ate iti ous ive ize".split(), ""
 )
 
+# Words are in lower case, which leaves "Y" free to stand for a y that acts as a consonant.
+_VOWEL = "[aeiouy]"
+_CONSONANT = "[^aeiouy]"
+# Marks a word that has just lost -ed or -ing and may need mending. No token holds it.
+_CUT = "+"
 
-class _Rule(NamedTuple):
-    suffix: str
-    replacement: str
-    condition: str = _ANYTHING
+# Conditions on what precedes a suffix. The measure counts its vowel-consonant pairs.
+_MEASURE_ABOVE_0 = f"^{_CONSONANT}*+{_VOWEL}++{_CONSONANT}"
+_MEASURE_ABOVE_1 = f"{_MEASURE_ABOVE_0}++{_VOWEL}++{_CONSONANT}"
+_SHORT_SYLLABLE = f"^({_CONSONANT}++{_VOWEL}[^aeiouywxY]|{_VOWEL}{_CONSONANT})$"
 
 
-class _Rewrite(NamedTuple):
-    """Keep the pattern's first group and append ``added``; only ``suffixes`` can match."""
+def _quoted(words: Iterable[str]) -> str:
+    return ", ".join(f"'{word}'" for word in words)
 
-    suffixes: list[str]
-    pattern: str
-    added: str
 
+def _swap(suffix: str, replacement: str, condition: str = "", otherwise: str = "w") -> str:
+    """SQL that replaces the word's ``suffix`` if what precedes it meets ``condition``."""
+    rest = f"substring(w, 1, length(w) - {len(suffix)})"
+    swapped = f"concat({rest}, '{replacement}')" if replacement else rest
+    return f"if({rest} RLIKE r'{condition}', {swapped}, {otherwise})" if condition else swapped
 
-def _longest_suffix(*rules: _Rule) -> list[_Rewrite]:
-    """Rewrites that apply the rule of a word's longest suffix, if its condition holds.
 
-    Rules that append the same letters share a pattern. Those that only cut letters go last,
-    so that no word is changed twice.
-    """
-    suffixes = [rule.suffix for rule in rules]
-    endings = defaultdict(lambda: defaultdict(list))
-    for suffix, replacement, condition in rules:
-        kept = max(n for n in range(len(replacement) + 1) if suffix.startswith(replacement[:n]))
-        not_longer = "".join(f"(?<!{s})" for s in suffixes if s != suffix and s.endswith(suffix))
-        ending = f"{suffix[:kept]}(?={suffix[kept:]}${not_longer})"
-        endings[replacement[kept:]][condition].append(ending)
-    rewrites = []
-    for added in sorted(endings, key=len, reverse=True):
-        cases = (f"{before}(?:{'|'.join(ends)})" for before, ends in endings[added].items())
-        rewrites.append(_Rewrite(suffixes, f"^({'|'.join(cases)}).*", added))
-    return rewrites
+def _swaps(table: dict[str, str], condition: str) -> dict[str, str]:
+    return {suffix: _swap(suffix, to, condition) for suffix, to in table.items()}
 
 
-def _quoted(words: Iterable[str]) -> str:
-    return ", ".join(f"'{word}'" for word in words)
-
+def _tails(suffixes: Iterable[str]) -> str:
+    return _quoted(sorted({suffix[-2:] for suffix in suffixes}))
 
-def _step(*rewrites: _Rewrite) -> str:
-    """SQL that rewrites the word ``w`` if its last letters could be those of a suffix."""
-    suffixes = [suffix for rewrite in rewrites for suffix in rewrite.suffixes]
-    shortest = min(map(len, suffixes))
-    tails = sorted({suffix[-shortest:] for suffix in suffixes})
-    if len(tails) <= 2:
-        applies = " OR ".join(f"endswith(w, '{tail}')" for tail in tails)
-    else:
-        applies = f"substring(w, -{shortest}) IN ({_quoted(tails)})"
-    rewritten = "w"
-    for rewrite in rewrites:
-        rewritten = f"regexp_replace({rewritten}, r'{rewrite.pattern}', '$1{rewrite.added}')"
-    return f"if({applies}, {rewritten}, w)"
 
+def _by_suffix(rules: dict[str, str]) -> str:
+    """SQL that applies the rule of the word's longest suffix, and no other."""
+    suffixes = sorted(rules, key=len, reverse=True)
+    cases = " ".join(f"WHEN endswith(w, '{suffix}') THEN {rules[suffix]}" for suffix in suffixes)
+    if len(rules) > 5:
+        cases = f"WHEN substring(w, -2) NOT IN ({_tails(suffixes)}) THEN w {cases}"
+    return f"CASE {cases} ELSE w END"
 
-_EXCEPTIONS = IRREGULAR_STEMS | {word: word for word in INVARIANT_WORDS}
-_ED_OR_ING = "(?:(?<![ei])ed|ing)$"
-_DOUBLED_CONSONANT = r"(?:(?<=([^aeiouylsz]))\2|(?<=y)Y)"
 
 _STEPS = [
-    "lower(w)",
-    f"""CASE
-        WHEN length(w) <= 2 THEN w || '{_FINISHED}'
-        WHEN w IN ({_quoted(_EXCEPTIONS)})
-            THEN map({", ".join(map(_quoted, _EXCEPTIONS.items()))})[w] || '{_FINISHED}'
-        WHEN contains(w, 'y') THEN regexp_replace(w, '(^|{_VOWEL})y', '$1Y')
-        ELSE w
-    END""",
+    f"if(contains(w, 'y'), regexp_replace(w, '(^|{_VOWEL})y', '$1Y'), w)",
     # 1a: plurals.
-    _step(
-        *_longest_suffix(
-            _Rule("sses", "ss"),
-            _Rule("ies", "ie", _ONE_LETTER),
-            _Rule("ies", "i"),
-            _Rule("ss", "ss"),
-            _Rule("s", ""),
-        )
+    _by_suffix(
+        {
+            "sses": _swap("sses", "ss"),
+            "ies": _swap("ies", "ie", "^.$", otherwise=_swap("ies", "i")),
+            "ss": "w",
+            "s": _swap("s", ""),
+        }
     ),
-    # 1b: -ed and -ing give way to -e after -at, -bl, -iz or a short syllable; otherwise they go,
-    # along with a doubled consonant. The endings -ied and -eed are only shortened.
-    "if(endswith(w, 'ied') OR endswith(w, 'eed'), {}, {})".format(
-        _step(
-            *_longest_suffix(
-                _Rule("ied", "ie", _ONE_LETTER),
-                _Rule("ied", "i"),
-                _Rule("eed", "ee", _MEASURE_ABOVE_0),
-            )
-        ),
-        _step(
-            _Rewrite(
-                ["ed", "ing"], f"^({_HAS_VOWEL}(?<=at|bl|iz)|{_SHORT_SYLLABLE}){_ED_OR_ING}", "e"
-            ),
-            _Rewrite(["ed", "ing"], f"^({_HAS_VOWEL}){_DOUBLED_CONSONANT}?{_ED_OR_ING}", ""),
-        ),
+    # 1b: participles. What is left regains its -e or loses a doubled consonant.
+    _by_suffix(
+        {
+            "ied": _swap("ied", "ie", "^.$", otherwise=_swap("ied", "i")),
+            "eed": _swap("eed", "ee", _MEASURE_ABOVE_0),
+            "ed": _swap("ed", _CUT, _VOWEL),
+            "ing": _swap("ing", _CUT, _VOWEL),
+        }
     ),
+    rf"""CASE
+        WHEN NOT endswith(w, '{_CUT}') THEN w
+        WHEN w RLIKE r'(?:([^aeiouylsz])\1|yY).$' THEN substring(w, 1, length(w) - 2)
+        ELSE {_swap(_CUT, "e", f"(at|bl|iz)$|{_SHORT_SYLLABLE}", otherwise=_swap(_CUT, ""))}
+    END""",
     # 1c: a final y after a consonant.
-    _step(*_longest_suffix(_Rule("y", "i", f".+{_CONSONANT}"))),
+    _by_suffix({"y": _swap("y", "i", f".{_CONSONANT}$")}),
     # 2: double suffixes become single ones.
-    _step(
-        *_longest_suffix(_Rule("alli", "al", _MEASURE_ABOVE_0)),
-        *_longest_suffix(
-            *(_Rule(suffix, to, _MEASURE_ABOVE_0) for suffix, to in DOUBLE_SUFFIXES.items()),
-            _Rule("ogi", "og", f"{_MEASURE_ABOVE_0}(?<=l)"),
-        ),
+    _by_suffix({"alli": _swap("alli", "al", _MEASURE_ABOVE_0)}),
+    _by_suffix(
+        _swaps(DOUBLE_SUFFIXES, _MEASURE_ABOVE_0) | {"logi": _swap("ogi", "og", _MEASURE_ABOVE_0)}
     ),
     # 3: suffixes that derive one word class from another.
-    _step(
-        *_longest_suffix(
-            *(_Rule(suffix, to, _MEASURE_ABOVE_0) for suffix, to in DERIVING_SUFFIXES.items())
-        )
-    ),
+    _by_suffix(_swaps(DERIVING_SUFFIXES, _MEASURE_ABOVE_0)),
     # 4: whatever suffix is left on a long stem.
-    _step(
-        *_longest_suffix(
-            *(_Rule(suffix, "", _MEASURE_ABOVE_1) for suffix in RESIDUAL_SUFFIXES),
-            _Rule("ion", "", f"{_MEASURE_ABOVE_1}(?<=[st])"),
-        )
+    _by_suffix(
+        _swaps(RESIDUAL_SUFFIXES, _MEASURE_ABOVE_1)
+        | {"ion": _swap("ion", "", f"{_MEASURE_ABOVE_1}.*(?<=[st])$")}
     ),
     # 5: a final e, and a double l.
-    _step(
-        *_longest_suffix(_Rule("e", "", f"(?!{_SHORT_SYLLABLE}e$){_MEASURE_ABOVE_0}")),
-        *_longest_suffix(_Rule("l", "", f"{_MEASURE_ABOVE_1}(?<=l)")),
-    ),
-    f"replace(replace(w, '{_FINISHED}'), 'Y', 'y')",
+    _by_suffix({"e": _swap("e", "", f"^(?!{_SHORT_SYLLABLE}){_MEASURE_ABOVE_0}")}),
+    _by_suffix({"ll": _swap("l", "", _MEASURE_ABOVE_1)}),
 ]
 
 
+def _stem() -> str:
+    """SQL for the stem of the lower-case ``word``."""
+    stepped = "array(word)"
+    for step in _STEPS:
+        stepped = f"transform({stepped}, w -> {step})"
+    suffixes = ["ed", "ing", "logi", "ll", *DOUBLE_SUFFIXES, *DERIVING_SUFFIXES, *RESIDUAL_SUFFIXES]
+    exceptions = IRREGULAR_STEMS | {word: word for word in INVARIANT_WORDS}
+    return f"""CASE
+        WHEN NOT (endswith(word, 's') OR endswith(word, 'e') OR endswith(word, 'y')
+            OR substring(word, -2) IN ({_tails(suffixes)})) OR length(word) <= 2 THEN word
+        WHEN word IN ({_quoted(exceptions)})
+            THEN map({", ".join(map(_quoted, exceptions.items()))})[word]
+        ELSE replace({stepped}[0], 'Y', 'y')
+    END"""
+
+
 def stem_all(tokens: str) -> Column:
     """The lower-cased stems of ``tokens``, a column name or SQL expression for an array."""
-    for step in _STEPS:
-        tokens = f"transform({tokens}, w -> {step})"
-    return F.expr(tokens)
+    return F.expr(f"transform(transform({tokens}, token -> lower(token)), word -> {_stem()})")
