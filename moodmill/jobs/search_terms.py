@@ -20,6 +20,16 @@ UPDATED_CONFIGS = "project_configs"
 REFUSED_UPLOADS = "refused_term_uploads"
 
 
+def current_configs(configs: DataFrame, workspace: Workspace) -> DataFrame:
+    """The configurations with the search terms that ``append_terms`` last saved for them."""
+    if not workspace.has_output(UPDATED_CONFIGS):
+        return configs
+    saved = workspace.output(UPDATED_CONFIGS).selectExpr("project", "search_terms AS saved_terms")
+    terms = F.coalesce("saved_terms", "search_terms")
+    updated = configs.join(saved, "project", "left").withColumn("search_terms", terms)
+    return updated.select(configs.columns)
+
+
 def append_terms(configs: DataFrame, uploads: DataFrame, workspace: Workspace) -> DataFrame:
     """Save a new edition of the configuration table with the uploaded terms added.
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +16,7 @@ VOCABULARY_SIZE = 2**18
 
 
 def term_counter(
-    documents: DataFrame, min_documents: int = 1, size: int = VOCABULARY_SIZE
+    documents: DataFrame, min_documents: int = 1, max_documents: float = math.inf
 ) -> CountVectorizerModel:
     """A transformer from ``term_list`` to ``features``, over the documents' commonest terms.
 
@@ -24,9 +26,9 @@ def term_counter(
         documents.select(F.explode(F.array_distinct("term_list")).alias("term"))
         .groupBy("term")
         .count()
-        .where(F.col("count") >= min_documents)
+        .where(F.col("count").between(min_documents, max_documents))
         .orderBy(F.desc("count"), "term")
-        .limit(size)
+        .limit(VOCABULARY_SIZE)
     )
     # A model needs at least one feature, and no term is the empty string.
     vocabulary = [row.term for row in commonest.collect()] or [""]

@@ -40,7 +40,7 @@ def cluster_authors(
     """(author_id, total, cluster, distance to the cluster's mean). The means are saved."""
     features = array_to_vector(F.array(*BASIC_EMOTIONS))
     authors = in_fixed_order(profiles.withColumn("features", features), "author_id")
-    if authors.isEmpty():
+    if len(authors.select(*BASIC_EMOTIONS).distinct().take(2)) < 2:
         assigned = authors.withColumn("cluster", F.lit(0))
     else:
         model = KMeans(k=clusters, seed=SEED, predictionCol="cluster").fit(authors)

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from moodmill.functions.text import words
 from moodmill.operators.ordering import top_per_group
 from moodmill.operators.terms import Preprocessor
 from moodmill.operators.tracking import configured_terms
@@ -17,13 +18,32 @@ from moodmill.session import materialize
 
 # How many terms to either side count as near.
 WINDOW = 4
+# Rarer terms and pairs are no evidence of how a term is used.
+MIN_OCCURRENCES = 10
 MIN_COOCCURRENCES = 2
 CONTEXT_SMOOTHING = 0.75
 SUGGESTIONS = 5
 
 
+def vocabulary(texts: DataFrame, preprocessor: Preprocessor) -> DataFrame:
+    """(term, spelling) for the terms that occur often enough, each with its commonest word."""
+    counts = texts.select(F.explode(words("text")).alias("word")).groupBy("word").count()
+    marked = preprocessor.stop_words.with_value(counts, "word", "is_stop_word")
+    content_words = marked.where(F.col("is_stop_word").isNull()).withColumn("own", F.array("word"))
+    return (
+        preprocessor.with_terms_of_tokens(content_words, "own")
+        .groupBy(F.col("term_list")[0].alias("term"))
+        .agg(
+            F.sum("count").alias("occurrences"),
+            F.min_by("word", F.struct(-F.col("count"), "word")).alias("spelling"),
+        )
+        .where(F.col("occurrences") >= MIN_OCCURRENCES)
+        .drop("occurrences")
+    )
+
+
 def cooccurrences(documents: DataFrame, window: int = WINDOW) -> DataFrame:
-    """(term, context, together): how often two different terms are near each other."""
+    """(term, context, together) for any two terms that are repeatedly near each other."""
     following = F.transform(
         "term_list",
         lambda term, place: F.struct(
@@ -36,16 +56,19 @@ def cooccurrences(documents: DataFrame, window: int = WINDOW) -> DataFrame:
         .where(F.col("first") != F.col("second"))
         .groupBy(F.least("first", "second").alias("a"), F.greatest("first", "second").alias("b"))
         .agg(F.count("*").alias("together"))
+        .where(F.col("together") >= MIN_COOCCURRENCES)
         .selectExpr("stack(2, a, b, b, a) AS (term, context)", "together")
     )
 
 
-def term_vectors(counts: DataFrame, min_cooccurrences: int = MIN_COOCCURRENCES) -> DataFrame:
-    """(term, context, weight): sparse vectors of length 1, from pairs that recur.
+def term_vectors(counts: DataFrame, terms: DataFrame) -> DataFrame:
+    """(term, context, weight): a sparse vector of length 1 for each of ``terms``, over the same.
 
     Every join is against a written table, which lets Spark split the rows of very common terms.
     """
-    counts = materialize(counts.where(F.col("together") >= min_cooccurrences))
+    counts = materialize(
+        counts.join(terms, "term", "left_semi").join(terms.toDF("context"), "context", "left_semi")
+    )
     totals = materialize(counts.groupBy("term").agg(F.sum("together").alias("total")))
     smoothed = F.pow("total", CONTEXT_SMOOTHING)
     contexts = totals.select(
@@ -68,33 +91,42 @@ def term_vectors(counts: DataFrame, min_cooccurrences: int = MIN_COOCCURRENCES)
 def suggest_terms(
     posts: DataFrame, configs: DataFrame, preprocessor: Preprocessor, limit: int = SUGGESTIONS
 ) -> DataFrame:
-    """(project, tracked_term, rank, suggestion, similarity) for each word that a project tracks.
+    """(project, tracked_word, rank, suggestion, similarity) for each word that a project tracks.
 
-    Both sides are terms, that is stems. Each distinct text is used once, so reposts don't drown
-    the rest. Only tracked terms are compared, and only with terms that share a context.
+    A suggestion is spelled as in the posts, ready to be tracked, and is new to the project. Each
+    distinct text is used once, so that reposts don't drown the rest. Only tracked terms are
+    compared, and only with terms that share a context with them.
     """
-    texts = posts.select("text").distinct()
-    vectors = term_vectors(cooccurrences(preprocessor.with_terms(texts)))
-    tracked = materialize(
-        preprocessor.with_terms(configured_terms(configs), "term")
-        .select("project", F.explode("term_list").alias("tracked_term"))
-        .distinct()
-    )
-    seeds = vectors.toDF("tracked_term", "context", "seed_weight").join(
-        tracked, "tracked_term", "left_semi"
-    )
-    similarities = (
+    texts = materialize(posts.select("text").distinct())
+    spellings = materialize(vocabulary(texts, preprocessor))
+    vectors = term_vectors(cooccurrences(preprocessor.with_terms(texts)), spellings.select("term"))
+    tracked = materialize(_tracked_words(configs, preprocessor))
+
+    seeds = vectors.join(tracked, "term", "left_semi").toDF("seed", "context", "seed_weight")
+    # Sums may differ in their last bits between runs, which must not decide a tie.
+    similarity = F.sum(F.col("weight") * F.col("seed_weight")).cast("decimal(10, 9)").cast("double")
+    candidates = (
         vectors.join(seeds, "context")
-        .groupBy("tracked_term", F.col("term").alias("suggestion"))
-        .agg(F.round(F.sum(F.col("weight") * F.col("seed_weight")), 9).alias("similarity"))
+        .groupBy("seed", "term")
+        .agg(similarity.alias("similarity"))
+        .join(spellings, "term")
+        .join(tracked.withColumnRenamed("term", "seed"), "seed")
+        .join(tracked, ["project", "term"], "left_anti")
     )
-    candidates = (
-        preprocessor.stop_words.with_value(similarities, "suggestion", "is_stop_word")
-        .where(F.col("is_stop_word").isNull())
-        .join(tracked, "tracked_term")
-        .join(tracked.toDF("project", "suggestion"), ["project", "suggestion"], "left_anti")
+    order = [F.desc("similarity"), "spelling"]
+    return top_per_group(candidates, ["project", "tracked_word"], order, limit).select(
+        "project", "tracked_word", "rank", F.col("spelling").alias("suggestion"), "similarity"
+    )
+
+
+def _tracked_words(configs: DataFrame, preprocessor: Preprocessor) -> DataFrame:
+    """(project, tracked_word, term) for the distinct words of each project's search terms."""
+    tracked = (
+        configured_terms(configs)
+        .select("project", F.explode(F.split("term", " ")).alias("tracked_word"))
+        .distinct()
+        .withColumn("own", F.array("tracked_word"))
     )
-    order = [F.desc("similarity"), "suggestion"]
-    return top_per_group(candidates, ["project", "tracked_term"], order, limit).select(
-        "project", "tracked_term", "rank", "suggestion", "similarity"
+    return preprocessor.with_terms_of_tokens(tracked, "own").select(
+        "project", "tracked_word", F.col("term_list")[0].alias("term")
     )

@@ -1,35 +1,79 @@
-"""Finding topics without labels, by latent Dirichlet allocation."""
+"""Finding topics without labels, by online latent Dirichlet allocation."""
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import LDA
+from pyspark.ml.clustering import LDA, LDAModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from moodmill.models.features import SEED, in_fixed_order, term_counter
 from moodmill.operators.terms import Preprocessor
+from moodmill.session import empty_frame
 from moodmill.stores.workspace import Workspace
 
 TOPICS = 12
 ITERATIONS = 30
+# An iteration learns from this many documents, or from this share of them if that is more.
+BATCH_DOCUMENTS = 4000
+BATCH_SHARE = 0.1
+# Terms in fewer documents, or in a larger share of them, can't tell topics apart.
 MIN_DOCUMENTS = 5
+MAX_DOCUMENT_SHARE = 0.1
 TYPICAL_TERMS = "discovered_topic_terms"
 
+_RESULT = "x BIGINT, given_topic INT, found_topic INT, weight DOUBLE"
+
 
 def discover_topics(
     modelled: DataFrame, preprocessor: Preprocessor, workspace: Workspace, topics: int = TOPICS
 ) -> DataFrame:
+    """(x, given_topic, found_topic, weight): each row's strongest topic and its share in the row.
+
+    The model sees nothing but terms. A text without terms gets no topic, and one without telling
+    terms gets the commonest. Each topic's most typical terms are saved.
+    """
     documents = in_fixed_order(
         preprocessor.with_terms(modelled, "tweet_text").select("x", "topic", "term_list"), "x"
     )
-    counter = term_counter(documents, MIN_DOCUMENTS)
+    size = documents.count()
+    if not size:
+        return empty_frame(workspace.spark, _RESULT)
+    counter = term_counter(documents, MIN_DOCUMENTS, size * MAX_DOCUMENT_SHARE)
     counted = counter.transform(documents)
-    model = LDA(k=topics, maxIter=ITERATIONS, seed=SEED, subsamplingRate=1.0, learningOffset=1.0).fit(counted)
-    shares = F.col("shares")
-    has_terms = F.size("term_list") > 0
-    return model.transform(counted).withColumn("shares", vector_to_array(F.col("topicDistribution"))).select(
-        "x", F.col("topic").alias("given_topic"),
-        F.when(has_terms, F.array_position(shares, F.array_max(shares))).cast("int").alias("found_topic"),
-        F.when(has_terms, F.array_max(shares)).alias("weight"),
+    model = LDA(
+        k=topics,
+        maxIter=ITERATIONS,
+        subsamplingRate=max(BATCH_SHARE, BATCH_DOCUMENTS / max(size, BATCH_DOCUMENTS)),
+        learningOffset=1.0,
+        seed=SEED,
+        topicDistributionCol="mixture",
+    ).fit(counted.select("features"))
+    _save_typical_terms(model, counter.vocabulary, workspace)
+
+    concentration = model.estimatedDocConcentration().toArray()
+    prior = F.lit((concentration / concentration.sum()).tolist())
+    mixture, has_terms = F.col("mixture"), F.size("term_list") > 0
+    strongest = F.array_max(mixture)
+    return (
+        model.transform(counted)
+        .withColumn("mixture", vector_to_array(mixture))
+        .withColumn("mixture", F.when(has_terms, F.when(strongest > 0, mixture).otherwise(prior)))
+        .select(
+            "x",
+            F.col("topic").alias("given_topic"),
+            F.array_position(mixture, strongest).cast("int").alias("found_topic"),
+            strongest.alias("weight"),
+        )
+    )
+
+
+def _save_typical_terms(model: LDAModel, vocabulary: list[str], workspace: Workspace) -> None:
+    records = [
+        (topic + 1, rank, vocabulary[index], weight)
+        for topic, indices, weights in model.describeTopics().collect()
+        for rank, (index, weight) in enumerate(zip(indices, weights), 1)
+    ]
+    workspace.save_records(
+        TYPICAL_TERMS, records, "found_topic INT, rank INT, term STRING, weight DOUBLE"
     )

@@ -7,6 +7,7 @@ JSON object. Anything else is a *bad record*, which gets a reason instead of sto
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -77,15 +78,17 @@ def _bad_record_reason() -> Column:
     )
 
 
-def parse_records(records: DataFrame) -> DataFrame:
-    """The projects' records, with a ``reason`` if they are bad and their fields if they are not.
+@cache
+def _parsed_message() -> Column:
+    return once(js.parse_members(payload_text(), *_MEMBERS))
 
-    A field is null where the member is missing, null or not a scalar. Records that were
-    delivered twice still come twice.
-    """
+
+@cache
+def _message_fields() -> dict[str, Column]:
+    """Built once, since streams ask for these large expressions in every batch."""
     message = F.col("_message")
     value = {name: js.member(message, name) for name in _MEMBERS}
-    fields = {
+    return {
         "reason": F.when(message.isNull(), _bad_record_reason()),
         "tweet_id": js.scalar_text(value["id"]),
         "text": js.scalar_text(value["text"]),
@@ -96,12 +99,16 @@ def parse_records(records: DataFrame) -> DataFrame:
         "hashtags": listed_hashtags(value["entities"]),
         "deleted_id": js.scalar_text(js.inside(value["delete"], "status", "id")),
     }
-    return (
-        project_records(records)
-        .withColumn("_message", once(js.parse_members(payload_text(), *_MEMBERS)))
-        .withColumns(fields)
-        .drop("_message")
-    )
+
+
+def parse_records(records: DataFrame) -> DataFrame:
+    """The projects' records, with a ``reason`` if they are bad and their fields if they are not.
+
+    A field is null where the member is missing, null or not a scalar. Records that were
+    delivered twice still come twice.
+    """
+    parsed = project_records(records).withColumn("_message", _parsed_message())
+    return parsed.withColumns(_message_fields()).drop("_message")
 
 
 def is_message() -> Column:

@@ -23,6 +23,7 @@ class Scorer:
         self.preprocessor = preprocessor
         self.matrix = matrix
         self._lexicon = WordTable(matrix.withColumn("value", F.array(*EMOTIONS)), max_inline)
+        WordTable.load(self._lexicon, preprocessor.stop_words, preprocessor.lemmas)
 
     def score(self, rows: DataFrame, text: str = "text") -> DataFrame:
         """``rows`` with the ``term_list`` of ``text`` and the columns of ``score_terms``."""

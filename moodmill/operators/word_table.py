@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import json
 from collections.abc import Callable
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StringType
 
-from moodmill.session import materialize
+from moodmill.session import in_parallel, materialize
 
 MAX_INLINE_WORDS = 100_000
 _WORDS_PER_MAP = 2
@@ -18,22 +19,26 @@ _WORDS_PER_MAP = 2
 class WordTable:
     """A table of distinct ``word``s and their non-null ``value``s, for lookups from many rows.
 
-    Its size is checked on creation. Up to ``max_inline`` words travel with the plan as a
+    Its size is checked on loading. Up to ``max_inline`` words travel with the plan as a
     constant, so looking up all words of a post is a projection: nothing is exploded, shuffled
     or regrouped, and a stream needs no state for it. A larger table is joined instead.
     """
 
     def __init__(self, entries: DataFrame, max_inline: int = MAX_INLINE_WORDS):
-        self._entries = entries.select(F.col("word").alias("_word"), F.col("value").alias("_value"))
-        self._look_up = self._inline(max_inline)
-        if not self._look_up:
-            self._entries = materialize(self._entries)
+        self._entries = entries.selectExpr("word AS _word", "value AS _value")
+        self._max_inline = max_inline
+
+    @staticmethod
+    def load(*tables: WordTable) -> None:
+        """Load tables now and side by side, rather than one by one on first use."""
+        spark = tables[0]._entries.sparkSession
+        in_parallel(spark, [lambda table=table: table._look_up for table in tables])
 
     def with_value(self, rows: DataFrame, word: str, output: str) -> DataFrame:
         """``rows`` with the value of their ``word`` column, or null, as ``output``."""
         if self._look_up:
             return rows.withColumn(output, self._look_up(F.col(word)))
-        joined = rows.join(self._entries, F.col(word) == F.col("_word"), "left")
+        joined = rows.join(self._written, F.col(word) == F.col("_word"), "left")
         return joined.withColumn(output, F.col("_value")).drop("_word", "_value")
 
     def translate(
@@ -52,21 +57,26 @@ class WordTable:
         results = F.transform(words, lambda word: result(word, self._look_up(word)))
         return rows.withColumn(output, F.array_compact(results))
 
-    def _inline(self, max_inline: int) -> Callable[[Column], Column] | None:
+    @cached_property
+    def _written(self) -> DataFrame:
+        return materialize(self._entries)
+
+    @cached_property
+    def _look_up(self) -> Callable[[Column], Column] | None:
         """A lookup expression over the whole table, or None if the table is too large.
 
         Spark searches a map entry by entry, so the words are dealt into many tiny maps by hash.
         """
-        entry = F.to_json(F.create_map("_word", "_value"))
-        entries = self._entries.select(F.hash("_word"), entry).limit(max_inline + 1).collect()
-        if len(entries) > max_inline:
+        hashed = self._entries.selectExpr("hash(_word)", "to_json(map(_word, _value))")
+        entries = hashed.limit(self._max_inline + 1).collect()
+        if len(entries) > self._max_inline:
             return None
         maps = [{} for _ in range(len(entries) // _WORDS_PER_MAP + 1)]
-        for code, text in entries:
-            maps[code % len(maps)].update(json.loads(text))
+        for code, entry in entries:
+            maps[code % len(maps)].update(json.loads(entry))
         kind = ArrayType(MapType(StringType(), self._entries.schema["_value"].dataType))
         constant = F.from_json(F.lit(json.dumps(maps, separators=(",", ":"))), kind)
-        return lambda word: constant[F.pmod(F.hash(word), F.lit(len(maps)))][word]
+        return lambda word: F.element_at(F.get(constant, F.pmod(F.hash(word), len(maps))), word)
 
     def _translate_by_join(
         self, rows: DataFrame, output: str, result: Callable[[Column, Column], Column]
@@ -80,7 +90,7 @@ class WordTable:
         occurrences = arrays.select("_digest", F.posexplode("_words").alias("_place", "_word"))
         placed = F.struct("_place", result(F.col("_word"), F.col("_value")).alias("result"))
         translated = (
-            occurrences.join(self._entries, "_word", "left")
+            occurrences.join(self._written, "_word", "left")
             .groupBy("_digest")
             .agg(F.array_compact(F.sort_array(F.collect_list(placed))["result"]).alias("_results"))
         )

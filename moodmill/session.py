@@ -7,10 +7,12 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from functools import cache
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 T = TypeVar("T")
 
@@ -37,9 +39,15 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+@cache
+def parse_schema(ddl: str) -> StructType:
+    """The schema that a DDL text describes. The result is shared and must not be changed."""
+    return StructType.fromDDL(ddl)
+
+
 def empty_frame(spark: SparkSession, schema: str) -> DataFrame:
     """No rows, in a form that lets the optimizer drop every join with them."""
-    return spark.createDataFrame([], schema).limit(0)
+    return spark.range(0).drop("id").to(parse_schema(schema)).limit(0)
 
 
 def shared_folder(spark: SparkSession) -> str:

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import csv
+from collections.abc import Iterator
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,9 +23,18 @@ _LEXICON_OPTIONS = {
 }
 
 
+def _leading_lines(lines: DataFrame) -> Iterator[str]:
+    """A text file's lines, fetched only as far as they are consumed."""
+    fetched = 0
+    while more := lines.take(4 * fetched + 2)[fetched:]:
+        yield from (f"{row.value}\n" for row in more)
+        fetched += len(more)
+
+
 def read_header(spark: SparkSession, path: str) -> tuple[str, ...]:
     """A CSV file's column names, an empty one as ``_c`` and its position; none if it is empty."""
-    cells = spark.read.options(**CSV_OPTIONS).csv(files.literally(path)).first() or ()
+    records = csv.reader(_leading_lines(spark.read.text(files.literally(path))))
+    cells = next(filter(None, records), [])
     return tuple(name or f"_c{position}" for position, name in enumerate(cells))
 
 

@@ -61,6 +61,9 @@ class Tables:
     folder: str
     lexicon_file: str | None = None
 
+    def __contains__(self, name: str) -> bool:
+        return files.exists(self.spark, self._path(name))
+
     def __getitem__(self, name: str) -> DataFrame:
         return self._spread(self.spark.read.schema(SCHEMAS[name]).parquet(self._path(name)), name)
 

@@ -24,15 +24,16 @@ class Layout:
     """What a store holds and which version of a key it keeps.
 
     A store ``per_project`` keeps each project's rows in folders of their own, named after the
-    store and the project. Rows that bring no ``version`` get the time of writing. A key is
-    removed by a winning row for which the SQL condition ``removed`` holds.
+    store and the project. ``version`` is the type of the version that rows bring; without
+    one they get the time of writing. A key is removed by a winning row for which the SQL condition
+    ``removed`` holds.
     """
 
     name: str
     columns: str
     key: tuple[str, ...]
     keep: Keep = "last"
-    version: str = "TIMESTAMP"
+    version: str | None = None
     per_project: bool = False
     removed: str = "false"
 
@@ -97,13 +98,13 @@ class KeyedStore:
 
     def _log(self, generation: str) -> AppendLog:
         path = f"{self.path}/{generation}"
-        schema = f"{self.layout.columns}, version {self.layout.version}"
+        schema = f"{self.layout.columns}, version {self.layout.version or 'TIMESTAMP'}"
         if self.layout.per_project:
             return AppendLog(self.spark, path, f"{schema}, store STRING", "store")
         return AppendLog(self.spark, path, schema)
 
     def _append(self, log: AppendLog, rows: DataFrame) -> None:
-        if "version" not in rows.columns:
+        if self.layout.version is None:
             rows = rows.withColumn("version", F.current_timestamp())
         if self.layout.per_project:
             rows = rows.withColumn("store", F.concat(F.lit(self.layout.prefix), "project"))

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
-from moodmill.session import empty_frame
+from moodmill.session import empty_frame, parse_schema
 from moodmill.sources import files
 
 
@@ -35,14 +35,14 @@ class AppendLog:
     @property
     def columns(self) -> list[str]:
         """The names in ``schema``."""
-        return StructType.fromDDL(self.schema).names
+        return parse_schema(self.schema).names
 
     def append(self, rows: DataFrame, write_id: str | None = None) -> None:
-        """Add ``rows``, unless a write with this id has been made before."""
+        """Add the log's columns of ``rows``, unless a write with this id has been made before."""
         target = f"{self.path}/write={write_id or uuid.uuid4().hex}"
         if files.exists(self.spark, target):
             return
-        rows = rows.select(self.columns)
+        rows = rows.to(parse_schema(self.schema))
         if self.partition:
             # Rebalancing merges small partitions into few files and splits a hot one over many.
             writer = rows.hint("rebalance", self.partition).write.partitionBy(self.partition)
@@ -65,5 +65,5 @@ class AppendLog:
 
     def _schema_on_disk(self) -> StructType:
         """The columns inside the files, followed by those that the folders are named after."""
-        fields = StructType.fromDDL(f"{self.schema}, write STRING").fields
+        fields = parse_schema(f"{self.schema}, write STRING").fields
         return StructType(sorted(fields, key=lambda field: field.name == self.partition))

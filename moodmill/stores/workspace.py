@@ -8,9 +8,8 @@ from datetime import UTC, datetime
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
-from moodmill.session import scratch_folder
+from moodmill.session import parse_schema, scratch_folder
 from moodmill.sources import files
 from moodmill.stores.keyed import KeyedStore, Layout
 from moodmill.stores.log import AppendLog, save_atomically
@@ -44,6 +43,10 @@ class Workspace:
         """Where this run puts its edition of a report or model, beside those of earlier runs."""
         return self.path("outputs", name, datetime.now(UTC).strftime("%Y%m%dT%H%M%S%fZ"))
 
+    def has_output(self, name: str) -> bool:
+        """Whether any run has saved this report or model."""
+        return bool(files.list_entries(self.spark, self.path("outputs", name)))
+
     def latest_output_path(self, name: str) -> str:
         """Where the newest edition of a report or model lies."""
         editions = files.list_entries(self.spark, self.path("outputs", name))
@@ -59,7 +62,7 @@ class Workspace:
 
     def save_records(self, name: str, records: Sequence[tuple], schema: str) -> None:
         """Save a job's own few figures, such as counts or outcomes, as an output."""
-        columns = enumerate(StructType.fromDDL(schema).names)
+        columns = enumerate(parse_schema(schema).names)
         table = pa.table({column: [row[at] for row in records] for at, column in columns})
         self.save_output(name, self.spark.createDataFrame(table, schema).coalesce(1))
 

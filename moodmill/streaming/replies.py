@@ -11,22 +11,20 @@ from pyspark.sql.streaming import StreamingQuery
 from moodmill.functions.emotions import dominant
 from moodmill.functions.times import HOUR, duration
 from moodmill.operators.keyed import standing_rows
-from moodmill.stores.log import AppendLog
+from moodmill.session import parse_schema
 from moodmill.stores.workspace import Workspace
 from moodmill.streaming import feeds
-from moodmill.streaming.runner import start_job
+from moodmill.streaming.runner import start_writer
 
 MAX_REPLY_DELAY = HOUR
 REPLY_SALTS = 4
 
-
-def pair_changes(workspace: Workspace) -> AppendLog:
-    """Pairs as they form, with ``weight`` 1, and with -1 if one of their posts is displaced."""
-    return workspace.log(
-        "reply_pairs",
-        """project STRING, reply_id STRING, parent_id STRING, delay_ms BIGINT,
-        parent_emotion STRING, reply_emotion STRING, weight INT""",
-    )
+# A pair is logged with weight 1 when it forms, and with -1 if one of its posts is displaced.
+_PAIR_CHANGE = """
+    project STRING, reply_id STRING, parent_id STRING, delay_ms BIGINT,
+    parent_emotion STRING, reply_emotion STRING, weight INT
+"""
+_LOG = "logs/reply_pairs"
 
 
 def start_reply_pairs(
@@ -63,12 +61,11 @@ def start_reply_pairs(
         .withColumn("delay_ms", F.unix_millis(answered) - F.unix_millis(posted))
         .withColumn("weight", F.col("parent_weight") * F.col("reply_weight"))
     )
-    changes = pair_changes(workspace)
-    return start_job(
-        "reply_pairs", pairs.select(changes.columns), changes.append, workspace, every=every
-    )
+    writer = pairs.select(parse_schema(_PAIR_CHANGE).names).writeStream.format("parquet")
+    writer = writer.option("path", workspace.path(_LOG))
+    return start_writer("reply_pairs", writer, workspace, every=every)
 
 
 def reply_pairs(workspace: Workspace) -> DataFrame:
     """All pairs so far, with the delay and the dominant emotions of both posts."""
-    return standing_rows(pair_changes(workspace).read())
+    return standing_rows(workspace.spark.read.schema(_PAIR_CHANGE).parquet(workspace.path(_LOG)))

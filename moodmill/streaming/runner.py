@@ -12,7 +12,7 @@ from collections.abc import Callable, Sequence
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from moodmill.stores.workspace import Workspace
 
@@ -49,18 +49,29 @@ def start_job(
     After a crash the last batch is passed again under the same name, so handlers must be
     idempotent. No other batch of any job has that name.
     """
-    scope = _scope(projects)
     context = workspace.spark.sparkContext
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         handle_batch(batch, f"{context.getLocalProperty('sql.streaming.queryId')}-{batch_id}")
 
+    writer = rows.writeStream.outputMode(output_mode).foreachBatch(handle)
+    return start_writer(job, writer, workspace, projects=projects, every=every)
+
+
+def start_writer(
+    job: str,
+    writer: DataStreamWriter,
+    workspace: Workspace,
+    *,
+    projects: Sequence[str] | None = None,
+    every: str | None = None,
+) -> StreamingQuery:
+    """Start a writer that has its sink, keeping its progress in the workspace."""
+    scope = _scope(projects)
     query = (
-        rows.writeStream.queryName(f"{job} {scope} {_digest(workspace.root)}")
+        writer.queryName(f"{job} {scope} {_digest(workspace.root)}")
         .option("checkpointLocation", workspace.path("progress", job, scope))
-        .outputMode(output_mode)
         .trigger(**({"processingTime": every} if every else {"availableNow": True}))
-        .foreachBatch(handle)
         .start()
     )
     log.info("Started %s for %s as query %s.", job, scope, query.id)

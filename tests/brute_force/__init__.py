@@ -1,0 +1 @@
+"""Slow, plain Python versions of the queries, which share no code with the library."""
