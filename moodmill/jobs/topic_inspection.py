@@ -12,7 +12,7 @@ from moodmill.functions.columns import once
 from moodmill.operators import messages
 from moodmill.operators.ordering import top_per_group
 from moodmill.plans.projects import collect_projects
-from moodmill.session import checkpoint
+from moodmill.session import checkpoint, materialize
 from moodmill.stores.keyed import Layout
 from moodmill.stores.layouts import BAD_RECORDS
 from moodmill.stores.log import save_atomically
@@ -38,7 +38,8 @@ def sample_topics(records: DataFrame, workspace: Workspace, size: int = SAMPLE_S
     """The first ``size`` records of every partition as ``message``, also saved as text files."""
     key = list(messages.RECORD_KEY)
     offsets = records.select(key).distinct()
-    first = top_per_group(offsets, ["topic", "partition_no"], ["offset_no"], size)
+    # Once Spark knows how few offsets there are, it looks them up without shuffling payloads.
+    first = materialize(top_per_group(offsets, ["topic", "partition_no"], ["offset_no"], size))
     chosen = records.join(first, key, "left_semi")
     sample = checkpoint(chosen.select(*key, messages.payload_text().alias("message")).distinct())
     lines = sample.select(F.rtrim("message", F.lit("\r\n")).alias("line")).dropna()

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from moodmill.functions.emotions import net
 from moodmill.functions.text import is_english
-from moodmill.models.features import term_counter
+from moodmill.models.features import term_hasher
 from moodmill.operators.scoring import Scorer
 from moodmill.operators.terms import Preprocessor
 from moodmill.session import checkpoint
@@ -27,7 +27,7 @@ from moodmill.stores.workspace import Workspace
 log = logging.getLogger(__name__)
 
 HOLD_OUT_EVERY = 5
-SMOOTHING = 0.5
+SMOOTHING = 0.3
 TOPIC_MODEL = "topic_model"
 POLARITY_MODEL = "polarity_model"
 
@@ -42,7 +42,7 @@ def train(examples: DataFrame) -> PipelineModel:
     indexer = StringIndexer(inputCol="label", outputCol="class", stringOrderType="alphabetAsc")
     classes = indexer.fit(examples)
     stages = [
-        term_counter(examples),
+        term_hasher(examples),
         NaiveBayes(labelCol="class", smoothing=SMOOTHING),
         IndexToString(inputCol="prediction", outputCol="predicted", labels=classes.labels),
     ]

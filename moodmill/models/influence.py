@@ -19,7 +19,7 @@ _NODE = ["polarity", "author_id"]
 
 
 def repost_edges(posts: DataFrame, scorer: Scorer) -> DataFrame:
-    """(polarity, author_id, target, reposts): how often one author reposted another in that tone."""
+    """(polarity, author_id, target, reposts): how often an author reposted another in a tone."""
     is_repost = F.col("author_id") != F.col("repost_author_id")
     # Every copy of a post competes to be the one that counts, but only reposts need a score.
     candidates = posts.withColumn("text", F.when(is_repost, F.col("text")))

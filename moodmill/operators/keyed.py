@@ -61,8 +61,9 @@ def with_keys_of(history: DataFrame, batch: DataFrame, key: Sequence[str]) -> Da
     The batch's range of each key column reaches the scan as a filter. Ids and times grow, so the
     files' statistics rule out most of the history.
     """
-    bounds = batch.agg(*(F.array(F.min(name), F.max(name)) for name in key)).first()
-    for name, (lowest, highest) in zip(key, bounds):
+    ranges = batch.agg(*(F.array(F.min(name), F.max(name)).alias(name) for name in key))
+    # Arrow keeps timestamps as instants, where a Row would hold an ambiguous local time.
+    for name, (lowest, highest) in ranges.toArrow().to_pylist()[0].items():
         history = history.where(F.col(name).between(lowest, highest))
     return history.join(batch.select(*key).distinct(), list(key), "left_semi")
 
@@ -73,11 +74,12 @@ def winner_changes(
     """How a batch changes which row is the first, or last, of each key.
 
     A new winner comes with ``weight`` 1 and the row it displaces with -1, so weighted sums over
-    all changes equal sums over the current winners, in whatever order the batches came. A batch
-    that is already part of ``history`` changes nothing.
+    all changes equal sums over the current winners, in whatever order the batches came.
+    ``history`` holds the earlier changes. A batch that it already reflects changes nothing.
     """
     columns = batch.columns
-    known = with_keys_of(history, batch, key).select(*columns, F.lit(False).alias("_is_new"))
+    winners = with_keys_of(history.where(F.col("weight") > 0), batch, key)
+    known = winners.select(*columns, F.lit(False).alias("_is_new"))
     is_new, row, place = F.col("_is_new"), F.struct(*columns), F.struct(*order)
     contests = (
         batch.withColumn("_is_new", F.lit(True))

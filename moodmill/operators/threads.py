@@ -10,34 +10,25 @@ from moodmill.session import materialize
 _JUMPS_PER_PASS = 3
 
 
-def thread_roots(posts: DataFrame) -> DataFrame:
-    """(project, post_id, root_id, depth) for every post that leads to a root.
+def thread_members(posts: DataFrame) -> DataFrame:
+    """(project, post_id, root_id, depth) for every reply that leads to a root, and those roots.
 
-    A root answers nothing, or something that its project hasn't stored. Posts that only lead into
-    a cycle are left out.
+    A root answers nothing, or something that its project hasn't stored. Replies that only lead
+    into a cycle are left out.
 
-    This is pointer jumping: each post points at an ancestor and follows that ancestor's pointer,
+    This is pointer jumping: each reply points at an ancestor and follows that ancestor's pointer,
     which multiplies its reach, so the number of passes is logarithmic in the depth. A pass
-    rewrites only the posts that are still on their way. Depths have no gaps, so once a pass
-    brings none of them home, the rest never arrive.
+    rewrites only the replies that are still under way. Depths have no gaps, so once a pass brings
+    none of them home, the rest never arrive.
     """
-    links = posts.select("project", "post_id", "reply_to_id")
-    stored = posts.select("project", F.col("post_id").alias("reply_to_id"), F.lit(1).alias("depth"))
-    answers_nothing = F.col("reply_to_id").isNull()
-    is_root = F.col("depth").isNull()
-    pointers = materialize(
-        links.where(~answers_nothing)
-        .join(stored, ["project", "reply_to_id"], "left")
-        .unionByName(links.where(answers_nothing), allowMissingColumns=True)
-        .select(
-            "project",
-            "post_id",
-            F.when(is_root, F.col("post_id")).otherwise(F.col("reply_to_id")).alias("ancestor"),
-            F.zeroifnull("depth").cast("bigint").alias("depth"),
-            is_root.alias("at_root"),
-        )
+    stored = posts.select("project", F.col("post_id").alias("ancestor"))
+    under_way = materialize(
+        posts.withColumn("ancestor", F.col("reply_to_id"))
+        .dropna(subset="ancestor")
+        .join(stored, ["project", "ancestor"], "left_semi")
+        .selectExpr("project", "post_id", "ancestor", "1L AS depth", "false AS at_root")
     )
-    home, under_way = pointers.where("at_root"), pointers.where("NOT at_root")
+    home = under_way.limit(0)
     while True:
         onward = home.unionByName(under_way)
         for _ in range(_JUMPS_PER_PASS):
@@ -45,23 +36,22 @@ def thread_roots(posts: DataFrame) -> DataFrame:
         moved = materialize(under_way)
         home, under_way = home.unionByName(moved.where("at_root")), moved.where("NOT at_root")
         if moved.select("at_root").distinct().count() < 2:
-            return home.select("project", "post_id", F.col("ancestor").alias("root_id"), "depth")
+            break
+    replies = home.selectExpr("project", "post_id", "ancestor AS root_id", "depth")
+    roots = replies.selectExpr("project", "root_id AS post_id", "root_id", "0L AS depth").distinct()
+    return replies.unionByName(roots)
 
 
 def _jump(pointers: DataFrame, onward: DataFrame) -> DataFrame:
-    """Move each pointer on to where its ancestor points. A root points at itself.
+    """Move each pointer on to where its ancestor points. An ancestor without pointer is a root.
 
     Neither side is an aggregate, so Spark can split the partition of a huge thread's ancestor.
     """
-    targets = onward.toDF("project", "ancestor", "next_ancestor", "more_depth", "at_root")
-    return (
-        pointers.drop("at_root")
-        .join(targets, ["project", "ancestor"])
-        .select(
-            "project",
-            "post_id",
-            F.col("next_ancestor").alias("ancestor"),
-            (F.col("depth") + F.col("more_depth")).alias("depth"),
-            "at_root",
-        )
+    targets = onward.toDF("project", "ancestor", "next_ancestor", "more_depth", "next_is_root")
+    return pointers.join(targets, ["project", "ancestor"], "left").selectExpr(
+        "project",
+        "post_id",
+        "coalesce(next_ancestor, ancestor) AS ancestor",
+        "depth + coalesce(more_depth, 0) AS depth",
+        "coalesce(next_is_root, true) AS at_root",
     )

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from moodmill.functions.emotions import EMOTIONS, dominant, net, score_sums
+from moodmill.functions.emotions import dominant, net, score_sums
 from moodmill.operators.scoring import Scorer
-from moodmill.operators.threads import thread_roots
+from moodmill.operators.threads import thread_members
 from moodmill.session import checkpoint
 
 
@@ -67,9 +67,8 @@ def repost_reach(posts: DataFrame, scorer: Scorer) -> DataFrame:
 
 def thread_emotions(posts: DataFrame, scorer: Scorer) -> DataFrame:
     """Size, depth, distinct authors and emotions of every thread of at least two posts."""
-    scored = scorer.score(posts).select("project", "post_id", "author_id", *EMOTIONS)
     return (
-        scored.join(thread_roots(posts), ["project", "post_id"])
+        scorer.score(posts.join(thread_members(posts), ["project", "post_id"]))
         .groupBy("project", "root_id")
         .agg(
             F.count("*").alias("posts"),
@@ -78,5 +77,4 @@ def thread_emotions(posts: DataFrame, scorer: Scorer) -> DataFrame:
             F.max(F.when(F.col("depth") == 0, net())).alias("root_net"),
             *score_sums(),
         )
-        .where(F.col("posts") >= 2)
     )

@@ -15,7 +15,8 @@ from moodmill.operators.word_table import WordTable
 def post_tokens(posts: DataFrame, stop_words: WordTable) -> DataFrame:
     """Every token of every post, with its position and whether it is a stop word."""
     token = F.posexplode(tokens("text")).alias("position", "token")
-    marked = stop_words.with_value(posts.select("project", "post_id", token), "token", "is_stop_word")
+    split = posts.select("project", "post_id", token)
+    marked = stop_words.with_value(split, "token", "is_stop_word")
     return marked.withColumn("is_stop_word", F.col("is_stop_word").isNotNull())
 
 

@@ -25,6 +25,10 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.checkpoint.compress": "true",
+    # Several streams in one session repeat more plans than the default of 100 can hold.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Noting the Python call site of every column costs more than building the column.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 

@@ -8,10 +8,12 @@ from collections.abc import Iterator
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodmill.sources import files
+from moodmill.session import empty_frame
+from moodmill.sources import files, large_csv
 from moodmill.stores.log import save_atomically
 
 LEXICON_SCHEMA = "word STRING, emotion STRING, association INT"
+SPLIT_ABOVE = 256 * 1024 * 1024
 
 # Quoted cells may hold commas, line breaks and doubled quotes; a backslash is ordinary.
 CSV_OPTIONS = {"sep": ",", "quote": '"', "escape": '"', "multiLine": "true"}
@@ -34,8 +36,8 @@ def _leading_lines(lines: DataFrame) -> Iterator[str]:
 def read_header(spark: SparkSession, path: str) -> tuple[str, ...]:
     """A CSV file's column names, an empty one as ``_c`` and its position; none if it is empty."""
     records = csv.reader(_leading_lines(spark.read.text(files.literally(path))))
-    cells = next(filter(None, records), [])
-    return tuple(name or f"_c{position}" for position, name in enumerate(cells))
+    header = next(filter(None, records), [])
+    return tuple(name or f"_c{position}" for position, name in enumerate(header))
 
 
 def cells_schema(width: int) -> str:
@@ -54,19 +56,29 @@ def to_document(columns: tuple[str, ...], row: Column) -> Column:
     return F.map_from_arrays(F.lit(names), F.array(*(row[columns.index(name)] for name in names)))
 
 
-def read_documents(spark: SparkSession, path: str) -> DataFrame:
+def read_documents(spark: SparkSession, path: str, split_above: int = SPLIT_ABOVE) -> DataFrame:
     """One CSV file as (row_no, document): every cell as text, empty and missing cells as null.
 
-    Spark reads a file with multi-line cells in one task and in order, which numbers the rows.
+    ``row_no`` grows in file order. A file of more than ``split_above`` bytes is read in parallel,
+    unless its quoting is so loose that only reading it from the start can make sense of it.
     """
     columns = read_header(spark, path)
     if not columns:
-        return spark.createDataFrame([], "row_no BIGINT, document MAP<STRING, STRING>")
-    reader = spark.read.schema(cells_schema(len(columns))).options(header=True, **CSV_OPTIONS)
-    return reader.csv(files.literally(path)).select(
-        (F.monotonically_increasing_id() + 1).alias("row_no"),
-        to_document(columns, cells(len(columns))).alias("document"),
-    )
+        return empty_frame(spark, "row_no BIGINT, document MAP<STRING, STRING>")
+    schema = cells_schema(len(columns))
+    is_large = sum(entry.size for entry in files.list_entries(spark, path)) > split_above
+    records = large_csv.read_records(spark, path) if is_large else None
+    if records is None:
+        rows = spark.read.csv(files.literally(path), schema, header=True, **CSV_OPTIONS)
+        rows = rows.withColumn("row_no", F.monotonically_increasing_id() + 1)
+    else:
+        header_line = records.agg(F.min("line_no")).first()[0]
+        rows = (
+            records.where(F.col("line_no") > header_line)
+            .withColumn("parsed", F.from_csv("record", schema, CSV_OPTIONS))
+            .select((F.col("line_no") - header_line).alias("row_no"), "parsed.*")
+        )
+    return rows.select("row_no", to_document(columns, cells(len(columns))).alias("document"))
 
 
 def read_topic_export(spark: SparkSession, path: str) -> DataFrame:

@@ -1,0 +1,63 @@
+"""Reading one huge CSV file with multi-line cells in parallel.
+
+Spark's CSV reader gives such a file to a single task, since it can't tell whether a line break
+lies inside a quoted cell. Counting quotes can: a line begins inside a cell exactly if an odd
+number of quotes precede it. That count is a running sum, taken per split and then across splits.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from moodmill.session import materialize
+from moodmill.sources import files
+
+_CELL = '(?:(?:"[^"]*+")++|[^",]*+)'
+_RECORD = rf"\A{_CELL}(?:,{_CELL})*+\r?\z"
+
+
+def read_records(spark: SparkSession, path: str) -> DataFrame | None:
+    """(line_no, record) for the file's non-empty records, the header included.
+
+    Returns None if the file has a stray quote, which would throw the count off.
+    """
+    lines = materialize(_numbered_lines(spark, path))
+    begins_inside = (F.col("flips") - F.col("flip")) % 2 == 1
+    ends_inside = F.col("flips") % 2 == 1
+    closed = F.concat_ws("", F.when(begins_inside, '"'), "line", F.when(ends_inside, '"'))
+    if not lines.where(~closed.rlike(_RECORD)).isEmpty():
+        return None
+
+    whole = lines.where(~begins_inside & ~ends_inside).select("line_no", "line")
+    in_order = F.sort_array(F.collect_list(F.struct("line_no", "line")))["line"]
+    joined = (
+        lines.where(begins_inside | ends_inside)
+        .groupBy(F.ceil(F.col("flips") / 2))
+        .agg(F.min("line_no").alias("line_no"), F.array_join(in_order, "\n").alias("line"))
+    )
+    record = F.regexp_replace("line", r"\r\z", "").alias("record")
+    records = whole.unionByName(joined.select(whole.columns)).select("line_no", record)
+    return records.where(F.col("record") != "")
+
+
+def _numbered_lines(spark: SparkSession, path: str) -> DataFrame:
+    """(line_no, line, flip, flips). A line flips if it has an odd number of quotes."""
+    lines = spark.read.text(files.literally(path), lineSep="\n").select(
+        F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("order"),
+        F.col("value").alias("line"),
+        (F.regexp_count("value", F.lit('"')) % 2).alias("flip"),
+    )
+
+    # This window holds one row per split.
+    earlier_splits = Window.orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
+    so_far = Window.partitionBy("split").orderBy("order")
+    counters: dict[str, Column] = {"line_no": F.count("*"), "flips": F.sum("flip")}
+    offsets = (
+        lines.groupBy("split")
+        .agg(*(counter.alias(name) for name, counter in counters.items()))
+        .withColumns({name: F.zeroifnull(F.sum(name).over(earlier_splits)) for name in counters})
+    )
+    totals = {name: F.col(name) + counter.over(so_far) for name, counter in counters.items()}
+    return lines.join(offsets, "split").withColumns(totals).drop("split", "order")

@@ -48,8 +48,8 @@ SCHEMAS = {
     "lemma_forms": "surface STRING, pos STRING, lemma STRING",
 }
 
-# Tables whose rows are parsed or scored, which costs far more than reading them.
-_TEXT_TABLES = {"broker_records", "provider_feed", "stored_posts"}
+# Tables whose rows cost far more to parse or score than to read, and an evenly spread column.
+_TEXT_TABLES = {"broker_records": "offset_no", "provider_feed": "seq_no", "stored_posts": "post_id"}
 _ROW_GROUP_BYTES = 128 * 1024 * 1024
 
 
@@ -98,4 +98,4 @@ class Tables:
             return rows
         cores = self.spark.sparkContext.defaultParallelism
         small = files.is_smaller_than(self.spark, self._path(name), cores, cores * _ROW_GROUP_BYTES)
-        return rows.repartition(cores) if small else rows
+        return rows.repartition(cores, _TEXT_TABLES[name]) if small else rows

@@ -90,17 +90,17 @@ def start_raw_loader(
 
 
 def _insert_new(posts: DataFrame, workspace: Workspace, projects: Sequence[str] | None) -> None:
-    """Decide on ids and versions alone, so that stored documents are never read.
+    """Let the batch compete with the store's ids and versions; its documents are never read.
 
     A replayed message meets itself in the store, and is neither inserted again nor refused.
     """
     store, key = workspace.store(RAW_ONLINE_STORE), RAW_ONLINE_STORE.key
     identity = [*key, "version"]
-    held = with_keys_of(store.versions(projects), posts, key)
-    contenders = held.select(*identity, F.lit(False).alias("is_new")).unionByName(
-        posts.select(*identity, F.lit(True).alias("is_new"))
-    )
-    with cached(first_per_key(contenders, key, ["version", "is_new"])) as winners:
-        inserted = posts.join(winners.where("is_new"), identity, "left_semi")
-        store.write(inserted.withColumn("status", F.lit("inserted")))
-        workspace.store(REFUSED_MESSAGES).write_if_any(posts.join(winners, identity, "left_anti"))
+    held = with_keys_of(store.versions(projects), posts, key).select(identity)
+    offered = posts.withColumn("status", F.lit("inserted"))
+    # A held row has no status here, so it comes first among equal versions.
+    contenders = offered.unionByName(held, allowMissingColumns=True)
+    with cached(first_per_key(contenders, key, ["version", "status"])) as winners:
+        store.write(winners.where(F.col("status").isNotNull()))
+        losers = contenders.join(winners, identity, "left_anti").select(*key, "version.*")
+        workspace.store(REFUSED_MESSAGES).write_if_any(losers)

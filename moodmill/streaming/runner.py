@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import hashlib
 import logging
+import math
 from collections.abc import Callable, Sequence
 from urllib.parse import quote
 
@@ -18,7 +19,7 @@ from moodmill.stores.workspace import Workspace
 
 log = logging.getLogger(__name__)
 
-_POLL_SECONDS = 1
+_POLL_SECONDS = 10
 
 
 def _digest(*parts: str) -> str:
@@ -87,7 +88,7 @@ def wait_for(*queries: StreamingQuery | None) -> None:
     try:
         while running:
             for query in list(running):
-                if query.awaitTermination(_POLL_SECONDS):
+                if query.awaitTermination(math.ceil(_POLL_SECONDS / len(running))):
                     running.remove(query)
                 _check_nothing_dropped(query)
     finally:

@@ -2,7 +2,7 @@
 
 from collections import Counter
 
-from tests.brute_force.data import EMOTIONS, authors, grouped, tokens, words
+from tests.brute_force.data import authors, grouped, tokens, words
 from tests.brute_force.porter import stem
 
 

@@ -12,28 +12,35 @@ from tests.brute_force.data import Data
 from tests.brute_force.uploads import uploaded_files
 from tests.builders import write_upload
 
+SETTINGS = {
+    "spark.master": "local[*]",
+    "spark.default.parallelism": "3",
+    "spark.sql.shuffle.partitions": "3",
+    # Far from UTC and off the hour, so that nothing can lean on the session's zone.
+    "spark.sql.session.timeZone": "Asia/Kathmandu",
+    "spark.ui.showConsoleProgress": "false",
+    "spark.log.level": "OFF",
+}
+# The tests run thousands of tiny jobs, whose time is nearly all overhead.
+LOW_OVERHEAD = {
+    "spark.driver.memory": "4g",
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xmn768m -XX:ReservedCodeCacheSize=1g",
+    "spark.buffer.pageSize": "1m",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing."
+        "FileSystemBasedCheckpointFileManager"
+    ),
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    session = build_session(
-        "tests",
-        {
-            "spark.master": "local[*]",
-            "spark.driver.memory": "4g",
-            # Test queries are tiny, so the JVM is tuned for a quick start.
-            "spark.driver.extraJavaOptions": (
-                "-Xmn512m -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
-            ),
-            "spark.default.parallelism": "3",
-            "spark.sql.shuffle.partitions": "3",
-            # Far from UTC and off the hour, so that nothing can lean on the session's zone.
-            "spark.sql.session.timeZone": "Asia/Kathmandu",
-            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
-            "spark.python.sql.dataFrameDebugging.enabled": "false",
-            "spark.ui.showConsoleProgress": "false",
-            "spark.log.level": "OFF",
-        },
-    )
+    shared = {"spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared"))}
+    session = build_session("tests", SETTINGS | LOW_OVERHEAD | shared)
     yield session
     session.stop()
 

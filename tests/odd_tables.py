@@ -108,7 +108,7 @@ ODD_PAYLOADS = [
             {"id":2,"id":3,"text":"fear","text":"ferry joy","user":{"id":1},"user":{"name":"x"}}
             {"id":4,"id":null,"text":"ferry 🙂 é\/\\","ID":5,"end":true}
             {"id":"7:","text":":colon:","timestamp_ms":1680048000000,"user":{"id":"a","id":"b"}}
-            { "id" : 8 , "a.b" : 1 , "a" : { "b" : 2.0 , "" : [ [ ] , [ 1 , null , "3:" , { } ] ] } }
+            { "id" : 8 , "a.b" : 1 , "a" : { "b" : 2.0 , "" : [ [ ] , [ 1 , null , "3:" , {} ] ] } }
             {"deep":{"a":{"a":{"a":[{"a":{"a":[[{"a\":":{"1":-1e-2}}]]}}]}}}}
             {"id":9,"timestamp_ms":"1680048000000","entities":{"hashtags":[1,"a",{"text":2},{}]}}
             {"id":10,"timestamp_ms":"1680048000000","entities":{"hashtags":{"text":"tide"}}}
@@ -334,7 +334,8 @@ def topic_rows(rng):
             weight,
         )
 
-    return [*map(row, range(400)), (1001, 1001, None, "joy", 9, None), (1002, 1005, None, "", 1, 0.5)]
+    unweighted, blank = (1001, 1001, None, "joy", 9, None), (1002, 1005, None, "", 1, 0.5)
+    return [*map(row, range(400)), unweighted, blank]
 
 
 def lexicon_entries(rng):

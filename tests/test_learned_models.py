@@ -84,7 +84,7 @@ def test_authors_are_clustered_repeatably_around_true_means(tables, scorer, work
             mean = [fmean(column) for column in zip(*(shares[m.author_id] for m in members))]
             yield from ((m.author_id, math.dist(shares[m.author_id], mean)) for m in members)
 
-    assert_rows([(row.author_id, row.distance) for row in rows], distances(grouped(rows, "cluster")))
+    assert_rows([(r.author_id, r.distance) for r in rows], distances(grouped(rows, "cluster")))
     by_largest = grouped(rows, lambda row: shares[row.author_id].index(max(shares[row.author_id])))
     assert sum(row.distance**2 for row in rows) <= sum(d**2 for _, d in distances(by_largest))
     assert workspace.output(mood_clusters.CLUSTER_PROFILES).count() == 8
@@ -94,17 +94,22 @@ def test_authors_are_clustered_repeatably_around_true_means(tables, scorer, work
 @pytest.mark.parametrize("authors", [0, 1, 3])
 def test_fewer_profiles_than_clusters(spark, workspace, authors):
     shares = (F.lit(0.125).alias(name) for name in BASIC_EMOTIONS)
-    profiles = spark.range(authors).selectExpr("id AS author_id", "8L AS total").select("*", *shares)
+    profiles = spark.range(authors).toDF("author_id").select("*", F.lit(8).alias("total"), *shares)
     clustered = mood_clusters.cluster_authors(profiles, workspace)
     assert_rows(clustered, [(author, 8, 0, 0.0) for author in range(authors)])
 
 
+def discovered(modelled, scorer, workspace):
+    found = topic_discovery.discover_topics(modelled, scorer.preprocessor, workspace)
+    return sorted(rows_of(found))
+
+
 def test_themes_are_discovered_repeatably(spark, scorer, workspace):
     rng = random.Random(3)
     rows = [(x, None, themed_text(rng, x % 6), x % 6) for x in range(600)]
     rows += [(600, None, None, 1), (601, None, "the a", None), (602, None, "unheard", 2)]
     modelled = frame(spark, MODELLED_POSTS.columns, rows)
-    found = sorted(rows_of(topic_discovery.discover_topics(modelled, scorer.preprocessor, workspace)))
+    found = discovered(modelled, scorer, workspace)
     assert [row[0] for row in found if row[2:] == (None, None)] == [600, 601]
     assert all(1 <= topic <= 12 and 0 < weight <= 1 for *_, topic, weight in found if topic)
     groups = grouped(found[:600], lambda row: row[2]).values()
@@ -112,14 +117,13 @@ def test_themes_are_discovered_repeatably(spark, scorer, workspace):
     assert workspace.output(topic_discovery.TYPICAL_TERMS).count() == 120
 
     relabelled = modelled.withColumn("topic", F.lit(1)).repartition(5)
-    again = topic_discovery.discover_topics(relabelled, scorer.preprocessor, workspace)
-    assert_rows(again.select("x", "found_topic"), [(row[0], row[2]) for row in found])
+    assert [row[2] for row in discovered(relabelled, scorer, workspace)] == [r[2] for r in found]
 
 
 @pytest.mark.parametrize("texts", [[], [None, "lonely words"]])
 def test_discovery_copes_with_too_little_text(spark, scorer, workspace, texts):
     modelled = frame(spark, MODELLED_POSTS.columns, [(x, x, text) for x, text in enumerate(texts)])
-    found = sorted(rows_of(topic_discovery.discover_topics(modelled, scorer.preprocessor, workspace)))
+    found = discovered(modelled, scorer, workspace)
     assert [row[2] is None for row in found] == [text is None for text in texts]
 
 

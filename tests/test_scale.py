@@ -1,5 +1,6 @@
 """Properties that matter on a cluster: what is shuffled, what is read, how hot keys are spread."""
 
+import random
 import re
 from itertools import pairwise
 
@@ -7,9 +8,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from moodmill.operators import keyed, ordering, search
-from moodmill.operators.threads import thread_roots
+from moodmill.operators.threads import thread_members
 from moodmill.reports import authors, posts
 from moodmill.session import cached
+from moodmill.sources import large_csv
+from moodmill.sources.exports import read_documents
+from tests import odd_tables
+from tests.builders import write_upload
 from tests.compare import assert_rows, rows_of
 
 MANY_SMALL_TASKS = {
@@ -96,4 +101,23 @@ def test_flips_are_counted_across_the_chunks_of_a_busy_author(spark, scorer, set
 def test_a_very_deep_thread_beside_a_long_cycle(spark):
     parent = "CASE WHEN id = 3000 THEN 3999 ELSE id - 1 END AS reply_to_id"
     chain_and_cycle = spark.range(4000).selectExpr("'p' AS project", "id AS post_id", parent)
-    assert_rows(thread_roots(chain_and_cycle), [("p", n, 0, n) for n in range(3000)])
+    assert_rows(thread_members(chain_and_cycle), [("p", n, 0, n) for n in range(3000)])
+
+
+@pytest.mark.parametrize("stray_quote", ["", '7,a 5" disk\n'])
+def test_a_large_csv_file_reads_the_same_in_splits(spark, settings, tmp_path, stray_quote):
+    rng = random.Random(5)
+    rows = ([n, odd_tables.text(rng), rng.choice(["", 'a\n\n"b",\n', " "])] for n in range(400))
+    records = map(odd_tables.csv_record, rows)
+    header = '\n"id","two\nlines",\n'
+    write_upload(tmp_path / "big.csv", header + stray_quote + "\n".join([*records, "", " ", "9"]))
+    path = str(tmp_path / "big.csv")
+
+    def documents(**options):
+        return rows_of(read_documents(spark, path, **options).orderBy("row_no").drop("row_no"))
+
+    in_one_task = documents()
+    assert len(in_one_task) == 402 + bool(stray_quote)
+    settings({"spark.sql.files.maxPartitionBytes": "1000", "spark.sql.files.openCostInBytes": "1"})
+    assert (large_csv.read_records(spark, path) is None) == bool(stray_quote)
+    assert documents(split_above=0) == in_one_task

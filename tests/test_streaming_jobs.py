@@ -124,7 +124,7 @@ def test_imported_posts_are_exported_unchanged(tables, odd, workspace):
 
 
 def test_kafka_rows_become_broker_records(spark, tables):
-    schema = "key BINARY, value BINARY, topic STRING, partition INT, offset BIGINT, timestamp TIMESTAMP"
-    records = from_kafka(frame(spark, schema, [(None, b"{}", "tweets_tide", 3, 9, at(0))]))
+    schema = "value BINARY, topic STRING, partition INT, offset BIGINT, timestamp TIMESTAMP"
+    records = from_kafka(frame(spark, schema, [(b"{}", "tweets_tide", 3, 9, at(0))]))
     assert records.dtypes == tables["broker_records"].dtypes
     assert_rows(records, [("tweets_tide", 3, 9, at(0), b"{}")])

@@ -14,6 +14,7 @@ from moodmill.operators.terms import Preprocessor
 from moodmill.operators.tracking import TermMatcher, configured_terms
 from moodmill.reports.posts import post_scores, word_hits
 from moodmill.sources.tables import Tables
+from moodmill.streaming.runner import start_writer, wait_for
 from tests.brute_force import text as plain
 from tests.brute_force.porter import stem
 from tests.builders import frame
@@ -48,10 +49,8 @@ def test_stems_of_piled_up_suffixes_equal_the_letter_by_letter_stemmer(spark):
     rng = random.Random(1)
     suffixes = [*porter.DOUBLE_SUFFIXES, *porter.DERIVING_SUFFIXES, *porter.RESIDUAL_SUFFIXES]
     suffixes += "s sses ies ied eed ed ing y e ll ally logy sion tion ion at bl iz".split()
-    tokens = [
-        "".join(rng.choices("aeyyybtlswxzé𝒜İ", k=rng.randint(1, 6)) + rng.choices(suffixes, k=n % 4))
-        for n in range(50_000)
-    ]
+    beginnings = (rng.choices("aeyyybtlswxzé𝒜İ", k=rng.randint(1, 6)) for _ in range(50_000))
+    tokens = ["".join(start + rng.choices(suffixes, k=rng.randint(0, 3))) for start in beginnings]
     assert stems(spark, tokens) == [stem(token) for token in tokens]
 
 
@@ -83,6 +82,14 @@ def test_scores_add_up_over_joined_texts_in_any_order(spark, scorer):
     assert missed == absent == (0,) * 10
 
 
+def test_a_stream_is_scored_without_state(spark, tables, scorer, odd, workspace):
+    writer = post_scores(tables.stream("stored_posts"), scorer).writeStream.format("parquet")
+    query = start_writer("scores", writer.option("path", workspace.path("scores")), workspace)
+    wait_for(query)
+    assert not query.lastProgress.stateOperators
+    assert_rows(spark.read.parquet(workspace.path("scores")), plain.post_emotion_scores(odd))
+
+
 def test_tables_too_large_to_inline_are_joined_with_the_same_result(tables, odd):
     preprocessor = Preprocessor(tables["stop_words"], tables["lemma_forms"], max_inline=1)
     joining = Scorer(preprocessor, to_matrix(tables["lexicon_entries"]), max_inline=1)
