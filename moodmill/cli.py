@@ -10,7 +10,8 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from moodmill.jobs import archive, raw_store, rescore, search_terms, topic_export, topic_inspection
-from moodmill.jobs.uploads import infer_schemas, read_posts
+from moodmill.jobs.upload_schemas import infer_schemas
+from moodmill.jobs.uploads import read_posts
 from moodmill.operators.scoring import Scorer
 from moodmill.plans.run_all import OUTCOMES, Deployment, run_projects
 from moodmill.queries.catalog import QUERIES
@@ -281,10 +282,9 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     """Run the command that ``argv``, or else the process's arguments, ask for."""
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("moodmill").setLevel(logging.INFO)
-    spark = SparkSession.getActiveSession() or build_session("moodmill", dict(args.conf))
-    args.command(Setting(spark, args))
+    args.command(Setting(spark or build_session("moodmill", dict(args.conf)), args))

@@ -65,16 +65,21 @@ def archived_posts(rows: DataFrame) -> DataFrame:
     return first_per_key(rows.where(F.col(ID_COLUMN) != ""), [ID_COLUMN], ["row_no"])
 
 
-def refused_rows(rows: DataFrame, held_ids: DataFrame) -> DataFrame:
-    """(row_no, tweet_id, reason, kept_row_no) for the rows that a load refuses.
+def row_digests(rows: DataFrame) -> DataFrame:
+    """(row_no, tweet_id, digest): all that is needed to tell repeats from conflicts."""
+    digest = F.unhex(F.sha2(F.to_json(F.map_values("document")), 256))
+    return rows.select("row_no", "tweet_id", digest.alias("digest"))
+
+
+def refused_rows(digests: DataFrame, held_ids: DataFrame) -> DataFrame:
+    """(row_no, tweet_id, reason, kept_row_no) for the refused rows of an export's ``digests``.
 
     ``no_id`` rows have no id. A later row of an id is a ``repeat`` if its cells equal those of
     the first row, ``kept_row_no``, else a ``conflict``. A first row is refused as ``stored`` if
     its id is among ``held_ids``.
     """
     has_id = F.col("tweet_id").isNotNull()
-    digest = F.unhex(F.sha2(F.to_json(F.map_values("document")), 256))
-    identified = rows.where(has_id).select("row_no", "tweet_id", digest.alias("digest"))
+    identified = digests.where(has_id)
     same_cells = F.col("digest") == F.col("first.digest")
     later = later_rows(identified, ["tweet_id"], "row_no").select(
         "row_no",
@@ -87,7 +92,7 @@ def refused_rows(rows: DataFrame, held_ids: DataFrame) -> DataFrame:
         .agg(F.min("row_no").alias("row_no"), F.lit("stored").alias("reason"))
         .join(held_ids, "tweet_id", "left_semi")
     )
-    without_id = rows.where(~has_id).select("row_no", F.lit("no_id").alias("reason"))
+    without_id = digests.where(~has_id).select("row_no", F.lit("no_id").alias("reason"))
     return later.unionByName(stored, allowMissingColumns=True).unionByName(
         without_id, allowMissingColumns=True
     )
@@ -104,13 +109,14 @@ def load_archive(
     held_ids = store.versions([project]).select("tweet_id").distinct()
     rows = export.withColumn("tweet_id", F.col("document")[id_column])
 
-    refusals = workspace.save_output(REFUSED_ROWS, refused_rows(rows, held_ids))
+    digests = materialize(row_digests(rows))
+    refusals = workspace.save_output(REFUSED_ROWS, refused_rows(digests, held_ids))
     firsts = first_per_key(rows.where(F.col("tweet_id").isNotNull()), ["tweet_id"], ["row_no"])
     new = firsts.join(held_ids, "tweet_id", "left_anti")
     store.write(new.select("*", F.lit(project).alias("project"), present_version()))
 
     refused = refusals.count()
-    report = LoadReport(export.count() - refused, refused, refusals)
+    report = LoadReport(digests.count() - refused, refused, refusals)
     log.info("Inserted %d rows for %s and refused %d.", report.inserted, project, refused)
     workspace.save_records(
         LOAD_SUMMARY,

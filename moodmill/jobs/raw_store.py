@@ -139,7 +139,11 @@ def apply_delete_notices(records: DataFrame, workspace: Workspace) -> DataFrame:
         )
     )
     markers = notices.select("*", F.lit("deleted").alias("status"), earliest_version())
-    kept = store.versions().join(notices, _KEY, "left_anti")
-    store.rewrite(kept.unionByName(markers, allowMissingColumns=True))
+
+    def without_noticed(versions: DataFrame) -> DataFrame:
+        kept = versions.join(notices, _KEY, "left_anti")
+        return kept.unionByName(markers, allowMissingColumns=True)
+
+    store.rewrite(without_noticed)
     # The summary was declared on the previous generation, which the rewrite leaves as it was.
     return workspace.save_output(DELETION_SUMMARY, summary)

@@ -31,17 +31,26 @@ MESSAGE_SCHEMAS = Layout(
     key=("project", "path", "json_type"),
 )
 
+_BLOCK_BITS = 8
 _LEVELS_PER_PASS = 4
 
 
 def sample_topics(records: DataFrame, workspace: Workspace, size: int = SAMPLE_SIZE) -> DataFrame:
-    """The first ``size`` records of every partition as ``message``, also saved as text files."""
-    key = list(messages.RECORD_KEY)
-    offsets = records.select(key).distinct()
-    # Once Spark knows how few offsets there are, it looks them up without shuffling payloads.
-    first = materialize(top_per_group(offsets, ["topic", "partition_no"], ["offset_no"], size))
-    chosen = records.join(first, key, "left_semi")
-    sample = checkpoint(chosen.select(*key, messages.payload_text().alias("message")).distinct())
+    """The first ``size`` records of every partition as ``message``, also saved as text files.
+
+    They lie in the first ``size`` blocks of offsets that are in use. Finding those blocks takes
+    only the key columns, and leaves few records to rid of copies and to rank.
+    """
+    partition = ["topic", "partition_no"]
+    blocked = records.withColumn("block", F.shiftright("offset_no", _BLOCK_BITS))
+    blocks = blocked.select(*partition, "block").distinct()
+    first_blocks = materialize(top_per_group(blocks, partition, ["block"], size))
+    candidates = (
+        blocked.join(first_blocks, [*partition, "block"], "left_semi")
+        .select(*messages.RECORD_KEY, messages.payload_text().alias("message"))
+        .distinct()
+    )
+    sample = checkpoint(top_per_group(candidates, partition, ["offset_no"], size).drop("rank"))
     lines = sample.select(F.rtrim("message", F.lit("\r\n")).alias("line")).dropna()
     path = workspace.new_output_path(SAMPLED_MESSAGES)
     save_atomically(workspace.spark, lines.write.format("text"), path)

@@ -20,7 +20,7 @@ def term_hasher(documents: DataFrame) -> HashingTF:
     """
     terms = documents.select(F.explode("term_list").alias("term"))
     vocabulary = terms.agg(F.approx_count_distinct("term")).first()[0]
-    width = min(2 ** (vocabulary.bit_length() + 1), MAX_FEATURES)
+    width = min(2 ** (vocabulary.bit_length() + 2), MAX_FEATURES)
     return HashingTF(numFeatures=width, inputCol="term_list", outputCol="features")
 
 

@@ -24,6 +24,7 @@ DEFAULT_ID = "0"
 _MEMBERS = (
     "id",
     "text",
+    "extended_tweet",
     "lang",
     "user",
     "timestamp_ms",
@@ -92,6 +93,7 @@ def _message_fields() -> dict[str, Column]:
         "reason": F.when(message.isNull(), _bad_record_reason()),
         "tweet_id": js.scalar_text(value["id"]),
         "text": js.scalar_text(value["text"]),
+        "full_text": js.scalar_text(js.inside(value["extended_tweet"], "full_text")),
         "lang": js.scalar_text(value["lang"]),
         "author_id": js.scalar_text(js.inside(value["user"], "id")),
         "event_time": epoch_millis(value["timestamp_ms"]),

@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from moodmill.functions.emotions import EMOTIONS
+from moodmill.functions.text import is_english
 from moodmill.operators.lexicon import to_matrix
 from moodmill.operators.terms import stop_word_table
-from moodmill.reports import lexicon, posts, vocabulary
+from moodmill.reports import blind_spots, lexicon, posts, vocabulary
 from moodmill.sources.tables import Tables
 
 
@@ -50,6 +52,13 @@ def post_emotion_scores(spark: SparkSession, folder: str) -> DataFrame:
     return posts.post_scores(tables["stored_posts"], tables.scorer())
 
 
+def document_emotion_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten emotion scores of every English long-form document."""
+    tables = Tables(spark, folder)
+    scored = tables.scorer().score(tables["documents"].where(is_english("lang")))
+    return scored.select("doc_id", "source", "terms", "matched_terms", *EMOTIONS)
+
+
 def emotion_word_hits(spark: SparkSession, folder: str) -> DataFrame:
     """The lexicon words of each post, and what each adds to its scores."""
     tables = Tables(spark, folder)
@@ -92,3 +101,16 @@ def lexicon_gap_terms(spark: SparkSession, folder: str) -> DataFrame:
     """The most used terms that the lexicon lacks, as candidates for its next version."""
     tables = Tables(spark, folder)
     return lexicon.gap_terms(tables["stored_posts"], tables.scorer())
+
+
+def truncated_text_losses(spark: SparkSession, folder: str) -> DataFrame:
+    """The emotions that each project's scores miss because the provider cuts long posts short."""
+    tables = Tables(spark, folder)
+    return blind_spots.truncation_losses(tables["broker_records"], tables.scorer())
+
+
+def negated_emotion_shares(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each emotion in a project's English posts comes from negated words."""
+    tables = Tables(spark, folder)
+    english = tables["stored_posts"].where(is_english("lang"))
+    return blind_spots.negated_shares(english, tables.scorer())

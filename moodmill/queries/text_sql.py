@@ -62,7 +62,8 @@ def _stems() -> str:
                 WHEN w LIKE '_ied' THEN rest || 'ie'
                 WHEN suffix IN ('ied', 'eed') THEN swapped
                 WHEN regexp_matches(rest, '(at|bl|iz)$') THEN rest || 'e'
-                WHEN lower(rest[-1]) = rest[-2] AND NOT contains('aeiouylsz', rest[-1]) THEN rest[:-2]
+                WHEN lower(rest[-1]) = rest[-2] AND NOT contains('aeiouylsz', rest[-1])
+                    THEN rest[:-2]
                 ELSE if(measure = 1 AND short, rest || 'e', rest)
             END""",
         ),

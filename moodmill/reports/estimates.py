@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from moodmill.functions.emotions import net, per_emotion
+from moodmill.functions.emotions import EMOTIONS, net, per_emotion
 from moodmill.functions.times import utc_day
 from moodmill.operators.ordering import with_row_index
 from moodmill.operators.scoring import Scorer
@@ -83,17 +83,24 @@ def audience_overlap(posts: DataFrame) -> DataFrame:
 def intensity_percentiles(posts: DataFrame, scorer: Scorer) -> DataFrame:
     """Percentiles of score per term, over a project's posts that show the emotion at all."""
     quantiles = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
-    intensity = F.col("score") / F.col("terms")
-    estimates = F.percentile_approx(intensity, list(quantiles.values()), PERCENTILE_ACCURACY)
+
+    def summary(emotion: str) -> Column:
+        intensity = F.when(F.col(emotion) > 0, F.col(emotion) / F.col("terms"))
+        estimates = F.percentile_approx(intensity, list(quantiles.values()), PERCENTILE_ACCURACY)
+        return F.struct(F.count(intensity).alias("posts"), estimates.alias("estimates"))
+
     return (
         scorer.score(posts)
-        .select("project", "terms", per_emotion(score=F.col))
-        .where(F.col("score") > 0)
-        .groupBy("project", "emotion")
-        .agg(
-            F.count("*").alias("posts"),
-            *(estimates[place].alias(name) for place, name in enumerate(quantiles)),
+        .groupBy("project")
+        .agg(*(summary(emotion).alias(emotion) for emotion in EMOTIONS))
+        .select("project", per_emotion(summary=F.col))
+        .select(
+            "project",
+            "emotion",
+            "summary.posts",
+            *(F.col("summary.estimates")[at].alias(name) for at, name in enumerate(quantiles)),
         )
+        .where(F.col("posts") > 0)
     )
 
 

@@ -41,6 +41,7 @@ SCHEMAS = {
         offline_jobs ARRAY<STRING>, search_terms STRING, online_jobs ARRAY<STRING>,
         created_at TIMESTAMP
     """,
+    "documents": "doc_id BIGINT, text STRING, lang STRING, source STRING",
     "track_uploads": "upload_id BIGINT, project STRING, submitted_at TIMESTAMP, tracks STRING",
     "lexicon_entries": LEXICON_SCHEMA,
     "lexicon_edits": f"edit_no BIGINT, {LEXICON_SCHEMA}",
@@ -49,8 +50,13 @@ SCHEMAS = {
 }
 
 # Tables whose rows cost far more to parse or score than to read, and an evenly spread column.
-_TEXT_TABLES = {"broker_records": "offset_no", "provider_feed": "seq_no", "stored_posts": "post_id"}
-_ROW_GROUP_BYTES = 128 * 1024 * 1024
+_TEXT_TABLES = {
+    "broker_records": "offset_no",
+    "provider_feed": "seq_no",
+    "stored_posts": "post_id",
+    "documents": "doc_id",
+}
+_SMALL_TABLE_BYTES = 2**30
 
 
 @dataclass(frozen=True)
@@ -93,9 +99,9 @@ class Tables:
         return f"{self.folder}/{name}.parquet"
 
     def _spread(self, rows: DataFrame, name: str) -> DataFrame:
-        """Deal out a text table that has too few row groups to keep all cores busy."""
+        """Deal out a text table too small to keep all cores busy. A large one stays in place."""
         if name not in _TEXT_TABLES:
             return rows
         cores = self.spark.sparkContext.defaultParallelism
-        small = files.is_smaller_than(self.spark, self._path(name), cores, cores * _ROW_GROUP_BYTES)
+        small = files.is_smaller_than(self.spark, self._path(name), cores, _SMALL_TABLE_BYTES)
         return rows.repartition(cores, _TEXT_TABLES[name]) if small else rows

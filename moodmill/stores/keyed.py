@@ -8,7 +8,7 @@ order rows are written: retries, replays and concurrent writers all lead to the
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -79,22 +79,26 @@ class KeyedStore:
         """The winning row of each key among ``versions``."""
         return one_per_key(versions, self.layout.key, ["version"], self.layout.keep)
 
-    def rewrite(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole store. Its writers must be stopped meanwhile.
+    def rewrite(self, change: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace the store by what ``change`` makes of its versions.
 
+        Its writers must be stopped: if one is found to have written, the rewrite is abandoned.
         The previous generation stays in place for running readers, until an operator expires it.
         """
-        hidden = f"_rewriting-{uuid.uuid4().hex}"
-        self._append(self._log(hidden), rows)
-        files.rename(self.spark, f"{self.path}/{hidden}", f"{self.path}/{self._generation(1)}")
+        generation, hidden = self._generation(), self._log(f"_rewriting-{uuid.uuid4().hex}")
+        writes = set(files.list_entries(self.spark, f"{self.path}/{generation}"))
+        self._append(hidden, change(self.versions()))
+        if set(files.list_entries(self.spark, f"{self.path}/{generation}")) != writes:
+            raise RuntimeError(f"{self.path} was written to during its rewrite; stop its writers.")
+        files.rename(self.spark, hidden.path, f"{self.path}/{int(generation) + 1:06d}")
 
     def compact(self) -> None:
         """Drop superseded versions and merge the small files that streams leave."""
-        self.rewrite(self.current(self.versions()))
+        self.rewrite(self.current)
 
-    def _generation(self, ahead: int = 0) -> str:
-        numbers = (int(entry.name) for entry in files.list_entries(self.spark, self.path))
-        return f"{max(numbers, default=0) + ahead:06d}"
+    def _generation(self) -> str:
+        names = (entry.name for entry in files.list_entries(self.spark, self.path))
+        return max(names, default="000000")
 
     def _log(self, generation: str) -> AppendLog:
         path = f"{self.path}/{generation}"

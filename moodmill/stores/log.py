@@ -42,7 +42,7 @@ class AppendLog:
         target = f"{self.path}/write={write_id or uuid.uuid4().hex}"
         if files.exists(self.spark, target):
             return
-        rows = rows.to(parse_schema(self.schema))
+        rows = rows.select(self.columns).to(parse_schema(self.schema))
         if self.partition:
             # Rebalancing merges small partitions into few files and splits a hot one over many.
             writer = rows.hint("rebalance", self.partition).write.partitionBy(self.partition)

@@ -100,7 +100,7 @@ def _insert_new(posts: DataFrame, workspace: Workspace, projects: Sequence[str]
     offered = posts.withColumn("status", F.lit("inserted"))
     # A held row has no status here, so it comes first among equal versions.
     contenders = offered.unionByName(held, allowMissingColumns=True)
-    with cached(first_per_key(contenders, key, ["version", "status"])) as winners:
+    with cached(held), cached(first_per_key(contenders, key, ["version", "status"])) as winners:
         store.write(winners.where(F.col("status").isNotNull()))
         losers = contenders.join(winners, identity, "left_anti").select(*key, "version.*")
         workspace.store(REFUSED_MESSAGES).write_if_any(losers)

@@ -1,8 +1,18 @@
 """Pre-processing, scoring and the lexicon."""
 
+import re
 from collections import Counter
 
-from tests.brute_force.data import authors, grouped, tokens, words
+from tests.brute_force.data import (
+    EMOTIONS,
+    authors,
+    grouped,
+    is_english,
+    scalar,
+    sums,
+    tokens,
+    words,
+)
 from tests.brute_force.porter import stem
 
 
@@ -106,3 +116,37 @@ def lexicon_gap_terms(data):
             holders = [post for _, post in uses[term]]
             unmatched = sum(not post.hits for post in holders)
             yield project, rank, term, len(holders), unmatched, authors(holders)
+
+
+def document_emotion_scores(data):
+    for d in (data.score(row.text, row) for row in data.documents if is_english(row.lang)):
+        yield d.doc_id, d.source, len(d.terms), len(d.hits), *d.scores
+
+
+def truncated_text_losses(data):
+    latest = {(message.project, message.id): message for message in data.identified}
+    texts = ((m, scalar(m.body, "extended_tweet", "full_text")) for m in latest.values())
+    pairs = [(cut, data.score(text)) for cut, text in texts if text is not None]
+    for project, group in grouped(pairs, lambda pair: pair[0].project).items():
+        changes = sum(cut.polarity != full.polarity for cut, full in group)
+        before, after = map(sums, zip(*group))
+        yield project, len(group), changes, *(new - old for old, new in zip(before, after))
+
+
+def _negated_tokens(text):
+    reach, end = 0, 0
+    for token in re.finditer(r"\w+", text or ""):
+        if reach and not text[end : token.start()].strip(" "):
+            reach -= 1
+            yield token[0]
+        else:
+            shortened = text[: token.end()][-3:].lower() in ("n't", "n’t")
+            reach = 3 * (shortened or token[0].lower() in ("not", "no", "nor", "never", "without"))
+        end = token.end()
+
+
+def negated_emotion_shares(data):
+    for project, posts in grouped(data.english, "project").items():
+        negated = [data.score(" ".join(_negated_tokens(post.text))) for post in posts]
+        for name, score, part in zip(EMOTIONS, sums(posts), sums(negated)):
+            yield project, name, score, part, part / score if score else None

@@ -180,6 +180,7 @@ def message(rng, posted):
         "id": rng.choice([int, int, str])(FIRST_ID + number),
         "text": text(rng),
         "lang": rng.choice(LANGUAGES),
+        "extended_tweet": sometimes(rng, {"full_text": text(rng)}, 0.2),
         "user": {"id": author(rng), "screen_name": "name"},
         "timestamp_ms": str(millis(posted)),
         "in_reply_to_status_id": sometimes(rng, FIRST_ID + number - rng.randrange(4), 0.6),
@@ -338,6 +339,11 @@ def topic_rows(rng):
     return [*map(row, range(400)), unweighted, blank]
 
 
+def documents(rng):
+    texts = [*ODD_TEXTS, *(text(rng) for _ in range(30))]
+    return [(n, body, rng.choice(LANGUAGES), sometimes(rng, "web")) for n, body in enumerate(texts)]
+
+
 def lexicon_entries(rng):
     entries = [
         (word, emotion, 1 if emotion in carried.split() else sometimes(rng, 0))
@@ -375,6 +381,7 @@ def write(folder):
         track_uploads,
         archive_rows,
         topic_rows,
+        documents,
         lexicon_entries,
         lexicon_edits,
     ):

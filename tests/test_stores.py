@@ -59,12 +59,26 @@ def test_a_failed_write_or_rewrite_leaves_the_store_as_it_was(workspace, notes):
     store.write(notes(("a", 1, "x", 1)))
     failing = notes(("a", 2, "y", 1), ("b", 3, "z", 1)).repartition(2)
     failing = failing.withColumn("note", F.expr("if(id = 3, raise_error('lost'), note)"))
-    for write in (store.write, store.rewrite):
-        with pytest.raises(PySparkException):
-            write(failing)
+    with pytest.raises(PySparkException):
+        store.write(failing)
+    with pytest.raises(PySparkException):
+        store.rewrite(lambda versions: failing)
     assert_rows(store.read(), [("a", 1, "x")])
 
 
+def test_a_rewrite_gives_way_to_a_writer_that_was_left_running(workspace, notes):
+    store = workspace.store(NOTES)
+    store.write(notes(("a", 1, "x", 1)))
+
+    def slow_change(versions):
+        store.write(notes(("a", 2, "y", 1)))
+        return versions
+
+    with pytest.raises(RuntimeError, match="stop its writers"):
+        store.rewrite(slow_change)
+    assert_rows(store.read("id"), [(1,), (2,)])
+
+
 def test_compaction_keeps_winners_and_removals(workspace, notes):
     store = workspace.store(replace(NOTES, removed="note IS NULL"))
     store.write(notes(("a", 1, "old", 1), ("a", 1, "new", 2), ("a", 2, "x", 1), ("a", 2, None, 2)))
