@@ -8,11 +8,15 @@ from collections.abc import Callable, Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from moodmill.functions.text import is_english
 from moodmill.jobs import archive, raw_store, rescore, search_terms, topic_export, topic_inspection
-from moodmill.jobs.upload_schemas import infer_schemas
+from moodmill.jobs.upload_schemas import infer_schemas, typed_uploads
 from moodmill.jobs.uploads import read_posts
+from moodmill.operators.ordering import Order
 from moodmill.operators.scoring import Scorer
+from moodmill.operators.search import Match, Search, fetch_page, run_searches
 from moodmill.plans.run_all import OUTCOMES, Deployment, run_projects
 from moodmill.queries.catalog import QUERIES
 from moodmill.session import build_session
@@ -25,7 +29,7 @@ from moodmill.streaming import consumers, dashboards, feeds, publisher, replies,
 from moodmill.streaming.runner import wait_for
 
 
-class Setting:
+class Context:
     """The inputs and outputs that the command line names."""
 
     def __init__(self, spark: SparkSession, args: argparse.Namespace):
@@ -62,68 +66,68 @@ class Setting:
         return records.unionByName(read(table)) if table in self.tables else records
 
 
-def run(setting: Setting) -> None:
+def run(context: Context) -> None:
     """Run every job that the projects list until the input is used up, and show the sizes."""
-    tables = setting.tables
+    tables = context.tables
     deployment = Deployment(
-        configs=setting.configs,
-        scorer=setting.scorer,
+        configs=context.configs,
+        scorer=context.scorer,
         feed=tables.stream("provider_feed"),
-        broker=setting.broker,
-        records=setting.record_stream(),
-        landing=setting.landing,
-        workspace=setting.workspace,
+        broker=context.broker,
+        records=context.record_stream(),
+        landing=context.landing,
+        workspace=context.workspace,
         stored_posts=tables["stored_posts"] if "stored_posts" in tables else None,
     )
-    _present(setting, "target_sizes", run_projects(deployment, setting.args.projects))
-    if failed := setting.workspace.output(OUTCOMES).where("status = 'failed'").count():
+    _present(context, "target_sizes", run_projects(deployment, context.args.projects))
+    if failed := context.workspace.output(OUTCOMES).where("status = 'failed'").count():
         raise SystemExit(f"{failed} jobs failed; see the output '{OUTCOMES}'.")
 
 
-def publish(setting: Setting) -> None:
+def publish(context: Context) -> None:
     """Publish the provider's messages that match a project's search terms to its topic."""
-    source = setting.tables.stream("provider_feed"), setting.configs, setting.broker
-    options = setting.options("projects", "extra_terms")
-    if setting.args.test:
+    source = context.tables.stream("provider_feed"), context.configs, context.broker
+    options = context.options("projects", "extra_terms")
+    if context.args.test:
         publisher.publish_test_messages(*source, **options).groupBy("topic").count().show()
         return
-    every = setting.args.every
-    wait_for(publisher.start_publisher(*source, setting.workspace, every=every, **options))
-    publisher.deliveries(setting.workspace).show()
+    every = context.args.every
+    wait_for(publisher.start_publisher(*source, context.workspace, every=every, **options))
+    publisher.deliveries(context.workspace).show()
 
 
-def load_raw(setting: Setting) -> None:
+def load_raw(context: Context) -> None:
     """Insert the topics' messages into the raw online stores."""
-    options = setting.options("projects", "every")
-    wait_for(consumers.start_raw_loader(setting.record_stream(), setting.workspace, **options))
+    options = context.options("projects", "every")
+    wait_for(consumers.start_raw_loader(context.record_stream(), context.workspace, **options))
 
 
-def classify(setting: Setting) -> None:
+def classify(context: Context) -> None:
     """Score the topics' messages into the emotions stores."""
-    records, options = setting.record_stream(), setting.options("projects", "every")
-    wait_for(consumers.start_classifier(records, setting.scorer, setting.workspace, **options))
+    records, options = context.record_stream(), context.options("projects", "every")
+    wait_for(consumers.start_classifier(records, context.scorer, context.workspace, **options))
 
 
-def classify_uploads(setting: Setting) -> None:
+def classify_uploads(context: Context) -> None:
     """Score uploaded CSV files into the raw offline and emotions stores."""
-    source = setting.landing, setting.configs, setting.scorer
-    options = setting.options("projects", "every", "files_per_batch")
-    wait_for(uploads.start_classifier(*source, setting.workspace, **options))
+    source = context.landing, context.configs, context.scorer
+    options = context.options("projects", "every", "files_per_batch")
+    wait_for(uploads.start_classifier(*source, context.workspace, **options))
 
 
-def load_topic_uploads(setting: Setting) -> None:
+def load_topic_uploads(context: Context) -> None:
     """Upsert uploaded CSV files of topic-modelled posts into the topic stores."""
-    source = setting.landing, setting.configs
-    options = setting.options("projects", "every", "files_per_batch")
-    wait_for(uploads.start_topic_loader(*source, setting.workspace, **options))
+    source = context.landing, context.configs
+    options = context.options("projects", "every", "files_per_batch")
+    wait_for(uploads.start_topic_loader(*source, context.workspace, **options))
 
 
-def update_dashboards(setting: Setting) -> None:
+def update_dashboards(context: Context) -> None:
     """Keep the change feeds and all live dashboards current."""
-    records, workspace, every = setting.record_stream(), setting.workspace, setting.args.every
+    records, workspace, every = context.record_stream(), context.workspace, context.args.every
     feeding = [
-        feeds.start_live_posts(records, setting.scorer, workspace, every=every),
-        feeds.start_latest_scores(records, setting.scorer, workspace, every=every),
+        feeds.start_live_posts(records, context.scorer, workspace, every=every),
+        feeds.start_latest_scores(records, context.scorer, workspace, every=every),
         feeds.start_arrivals(records, workspace, every=every),
     ]
     if every is None:
@@ -140,83 +144,108 @@ def update_dashboards(setting: Setting) -> None:
     wait_for(*feeding, *(start(workspace, every=every) for start in followers))
 
 
-def import_posts(setting: Setting) -> None:
+def import_posts(context: Context) -> None:
     """Start the raw online stores from the table of stored posts."""
-    raw_store.import_posts(setting.tables["stored_posts"], setting.workspace)
+    raw_store.import_posts(context.tables["stored_posts"], context.workspace)
 
 
-def export_posts(setting: Setting) -> None:
+def export_posts(context: Context) -> None:
     """Save the raw online stores as a table of posts, for the reports."""
-    _present(setting, "stored_posts", raw_store.export_posts(setting.workspace))
+    _present(context, "stored_posts", raw_store.export_posts(context.workspace))
 
 
-def rescore_posts(setting: Setting) -> None:
+def rescore_posts(context: Context) -> None:
     """Score all stored English posts again, by project or merged with the archive."""
-    posts, scorer = setting.tables["stored_posts"], setting.scorer
-    if setting.args.with_archive:
-        archived = archive.archived_posts(setting.tables["archive_rows"])
-        rescore.collect_sources(posts, archived, scorer, setting.workspace)
+    posts, scorer = context.tables["stored_posts"], context.scorer
+    if context.args.with_archive:
+        archived = archive.archived_posts(context.tables["archive_rows"])
+        rescore.collect_sources(posts, archived, scorer, context.workspace)
     else:
-        rescore.rescore_english(posts, scorer, setting.workspace)
+        rescore.rescore_english(posts, scorer, context.workspace)
 
 
-def update_lexicon(setting: Setting) -> None:
+def update_lexicon(context: Context) -> None:
     """Apply the lexicon's corrections, and write again the posts whose scores change."""
-    posts, edits = setting.tables["stored_posts"], setting.tables["lexicon_edits"]
-    rescore.update_lexicon(posts, edits, setting.scorer, setting.workspace).show()
+    posts, edits = context.tables["stored_posts"], context.tables["lexicon_edits"]
+    rescore.update_lexicon(posts, edits, context.scorer, context.workspace).show()
 
 
-def load_archive(setting: Setting) -> None:
+def load_archive(context: Context) -> None:
     """Insert a historic CSV export into a raw offline store."""
-    options = setting.options("project", "id_column", "trial_rows")
-    archive.load_archive_file(setting.args.file, setting.workspace, **options).refused_rows.show()
+    options = context.options("project", "id_column", "trial_rows")
+    archive.load_archive_file(context.args.file, context.workspace, **options).refused_rows.show()
 
 
-def load_topics(setting: Setting) -> None:
+def load_topics(context: Context) -> None:
     """Upsert one CSV export of topic-modelled posts."""
-    topic_export.load_topic_file(setting.args.export, setting.workspace)
+    topic_export.load_topic_file(context.args.export, context.workspace)
 
 
-def add_terms(setting: Setting) -> None:
+def add_terms(context: Context) -> None:
     """Add the uploaded search terms to the projects' configurations."""
-    search_terms.append_terms(setting.configs, setting.tables["track_uploads"], setting.workspace)
+    search_terms.append_terms(context.configs, context.tables["track_uploads"], context.workspace)
 
 
-def inspect_topics(setting: Setting) -> None:
+def inspect_topics(context: Context) -> None:
     """Sample the topics, quarantine their bad records, and show the messages' schemas."""
-    records, workspace = setting.records(), setting.workspace
+    records, workspace = context.records(), context.workspace
     topic_inspection.sample_topics(records, workspace)
     topic_inspection.quarantine_bad_records(records, workspace)
     topic_inspection.discover_schemas(records, workspace).show()
 
 
-def read_uploads(setting: Setting) -> None:
+def read_uploads(context: Context) -> None:
     """Save the schemas of the CSV uploads, and the ids and texts of uploads in any format."""
-    source = setting.landing, setting.configs, setting.workspace
+    source = context.landing, context.configs, context.workspace
     infer_schemas(*source)
-    _present(setting, "uploaded_posts", read_posts(*source))
+    _present(context, "uploaded_posts", read_posts(*source))
 
 
-def apply_deletes(setting: Setting) -> None:
+def export_uploads(context: Context) -> None:
+    """Save a project's raw offline store as a table, typed by its saved schema."""
+    project = context.args.project
+    _present(context, f"uploads_{project}", typed_uploads(context.workspace, project))
+
+
+def apply_deletes(context: Context) -> None:
     """Rewrite the raw online stores without the posts that delete notices name."""
-    raw_store.apply_delete_notices(setting.records(), setting.workspace).show()
+    raw_store.apply_delete_notices(context.records(), context.workspace).show()
 
 
-def compact(setting: Setting) -> None:
+def compact(context: Context) -> None:
     """Rewrite the projects' stores without superseded versions. Stop their writers first."""
     for layout in PROJECT_STORES:
-        setting.workspace.store(layout).compact()
+        context.workspace.store(layout).compact()
+
+
+def search(context: Context) -> None:
+    """Save a page of the stored posts that meet boolean word clauses."""
+    wanted = Search(**context.options("must", "must_not", "should", "offset", "size"))
+    page = run_searches(context.tables["stored_posts"], {"search": wanted}, _post_order(context))
+    _present(context, "search", page.drop("search_name").orderBy("rank"))
 
 
-def query(setting: Setting) -> None:
+def page(context: Context) -> None:
+    """Save one page of the English stored posts, however deep it lies."""
+    english = context.tables["stored_posts"].where(is_english("lang"))
+    bounds = context.options("offset", "size")
+    _present(context, "page", fetch_page(english, _post_order(context), **bounds))
+
+
+def query(context: Context) -> None:
     """Run a named query on the tables, and save its result."""
-    name, tables = setting.args.name, setting.tables
-    _present(setting, name, QUERIES[name](tables.spark, tables.folder))
+    name, tables = context.args.name, context.tables
+    _present(context, name, QUERIES[name](tables.spark, tables.folder))
+
+
+def _post_order(context: Context) -> Order:
+    chosen = (F.desc(name) if way == "desc" else name for name, way in context.args.sort)
+    return [*chosen, "post_id", "project"]
 
 
-def _present(setting: Setting, name: str, rows: DataFrame) -> None:
-    setting.workspace.save_output(name, rows).show()
-    print(f"Saved in {setting.workspace.latest_output_path(name)}")
+def _present(context: Context, name: str, rows: DataFrame) -> None:
+    context.workspace.save_output(name, rows).show()
+    print(f"Saved in {context.workspace.latest_output_path(name)}")
 
 
 def _pair(text: str) -> tuple[str, str]:
@@ -224,6 +253,8 @@ def _pair(text: str) -> tuple[str, str]:
     return name, value
 
 
+_PAIRS = {"type": _pair, "action": "append", "default": []}
+_CLAUSES = {**_PAIRS, "type": lambda text: Match(*_pair(text)), "metavar": "FIELD=WORDS"}
 _ARGUMENTS = {
     "--project": {"dest": "projects", "action": "append", "help": "repeatable; default: all"},
     "--every": {"help": "keep running, with a batch per interval such as '1 minute'"},
@@ -235,6 +266,13 @@ _ARGUMENTS = {
     "--id-column": {"default": archive.ID_COLUMN},
     "--trial-rows": {"type": int, "help": "load only the first rows"},
     "--export": {"help": f"default: {topic_export.DEFAULT_EXPORT} in the workspace"},
+    "--must": _CLAUSES,
+    "--must-not": _CLAUSES,
+    "--should": _CLAUSES,
+    "--sort": {**_PAIRS, "metavar": "COLUMN[=desc]"},
+    "--offset": {"type": int, "default": 0},
+    "--size": {"type": int, "default": 10},
+    "project": {},
     "file": {"help": "a CSV file with a header"},
     "name": {"choices": sorted(QUERIES), "metavar": "name", "help": "one of: %(choices)s"},
 }
@@ -255,8 +293,11 @@ _COMMANDS = {
     add_terms: [],
     inspect_topics: [],
     read_uploads: [],
+    export_uploads: ["project"],
     apply_deletes: [],
     compact: [],
+    search: ["--must", "--must-not", "--should", "--sort", "--offset", "--size"],
+    page: ["--sort", "--offset", "--size"],
     query: ["name"],
 }
 
@@ -264,14 +305,13 @@ _COMMANDS = {
 def build_parser() -> argparse.ArgumentParser:
     """The parser for all commands."""
     parser = argparse.ArgumentParser("moodmill", description="Emotion analytics for social posts.")
-    pairs = {"type": _pair, "action": "append", "default": []}
     parser.add_argument("--tables", required=True, help="folder of the input tables")
     parser.add_argument("--workspace", required=True, help="folder for stores and outputs")
     parser.add_argument("--lexicon", help="tab-separated lexicon file, instead of the table")
     parser.add_argument("--landing", help="root of the landing folders; default: --tables")
-    parser.add_argument("--storage-root", metavar="KIND=ROOT", help="as AWS=s3a://bucket", **pairs)
+    parser.add_argument("--storage-root", metavar="KIND=ROOT", help="as AWS=s3a://bucket", **_PAIRS)
     parser.add_argument("--kafka", metavar="SERVERS", help="default: topics in the workspace")
-    parser.add_argument("--conf", metavar="NAME=VALUE", help="a Spark setting", **pairs)
+    parser.add_argument("--conf", metavar="NAME=VALUE", help="a Spark setting", **_PAIRS)
     commands = parser.add_subparsers(metavar="command", required=True)
     for command, arguments in _COMMANDS.items():
         name, purpose = command.__name__.replace("_", "-"), command.__doc__
@@ -287,4 +327,4 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("moodmill").setLevel(logging.INFO)
-    args.command(Setting(spark or build_session("moodmill", dict(args.conf)), args))
+    args.command(Context(spark or build_session("moodmill", dict(args.conf)), args))

@@ -34,7 +34,7 @@ MISSING_VALUE_MARKERS = (
 
 def has_word() -> Column:
     """Whether an entry's ``word`` is really one."""
-    return F.col("word").isNotNull() & ~F.col("word").isin(*MISSING_VALUE_MARKERS)
+    return F.expr(f"word IS NOT NULL AND word NOT IN {MISSING_VALUE_MARKERS}")
 
 
 def to_matrix(entries: DataFrame) -> DataFrame:

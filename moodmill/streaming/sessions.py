@@ -85,7 +85,10 @@ def _update_slots(touched: DataFrame, workspace: Workspace) -> None:
     bounds = touched.agg(F.min("slot"), F.max("slot") + 1).first()
     start, end = (F.timestamp_micros(F.lit(n).cast("bigint") * micros(SESSION_GAP)) for n in bounds)
     recent = feeds.live_posts(workspace).read().where(F.col("event_time").between(start, end))
-    changes = _by_slot(recent).join(touched, key, "left_semi")
+    # Joining on a hash rather than on the key leaves Spark free to split a busy author's slot,
+    # since the aggregates below can't build on that partitioning. The last join drops collisions.
+    tag = F.xxhash64(*key).alias("tag")
+    changes = _by_slot(recent).select("*", tag).join(touched.select(tag), "tag", "left_semi")
     posts = standing_rows(
         changes.select(*key, "event_time", "tweet_id", net().alias("net"), "weight")
     )

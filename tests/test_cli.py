@@ -9,7 +9,6 @@ LEAVES_ROWS_IN = {
     "publish --project tide --terms harbour": "topics",
     "publish --test": "topics",
     "load-raw --project tide": "stores/raw_online",
-    "classify-uploads --project tide": "stores/raw_offline",
     "load-topic-uploads --files-per-batch 5": "stores/topic_emotions",
     "import-posts; export-posts": "outputs/stored_posts",
     "rescore-posts": "stores/emotions",
@@ -19,7 +18,9 @@ LEAVES_ROWS_IN = {
     "load-topics --export {landing}/up/topics/1.csv": "stores/modelled_posts",
     "add-terms": "outputs/project_configs",
     "inspect-topics": "stores/message_schemas",
-    "read-uploads": "outputs/uploaded_posts",
+    "read-uploads; classify-uploads --project 007; export-uploads 007": "outputs/uploads_007",
+    "search --must text=joy --must-not lang=en --sort created_at=desc --offset 5": "outputs/search",
+    "page --offset 1000 --size 3": "outputs/page",
     "apply-deletes": "outputs/deletion_summary",
     "query lexicon_matrix": "outputs/lexicon_matrix",
 }

@@ -49,6 +49,27 @@ def test_a_running_consumer_follows_topics_that_were_empty_at_its_start(spark, s
     assert_rows(workspace.store(EMOTIONS_STORE).read("project", "joy"), [("tide", 2)])
 
 
+def test_a_running_dashboard_follows_a_running_feed(spark, scorer, workspace):
+    broker, every = FolderBroker(workspace), "100 milliseconds"
+    queries = [
+        feeds.start_latest_scores(broker.stream(), scorer, workspace, every=every),
+        dashboards.start_project_totals(workspace, every=every),
+    ]
+
+    def totals_after(offset, text):
+        broker.publish(frame(spark, "broker_records", [post_record(offset, 7, 0, text)]), text)
+        for query in queries:
+            query.processAllAvailable()
+        return dashboards.project_totals(workspace).select("messages", "documents", "joy", "fear")
+
+    try:
+        assert_rows(totals_after(0, "joy"), [(1, 1, 1, 0)])
+        assert_rows(totals_after(1, "fear"), [(2, 1, 0, 1)])
+    finally:
+        for query in queries:
+            query.stop()
+
+
 def test_extra_terms_apply_to_the_named_project_only(spark, tables, workspace, tmp_path):
     texts = ["ferry", "new word", "word"]
     feed = [(n, at(0), f'{{"text": "{text}"}}') for n, text in enumerate(texts)]
