@@ -29,10 +29,9 @@ def vocabulary(texts: DataFrame, preprocessor: Preprocessor) -> DataFrame:
     """(term, spelling) for the terms that occur often enough, each with its commonest word."""
     counts = texts.select(F.explode(words("text")).alias("word")).groupBy("word").count()
     marked = preprocessor.stop_words.with_value(counts, "word", "is_stop_word")
-    content_words = marked.where(F.col("is_stop_word").isNull()).withColumn("own", F.array("word"))
     return (
-        preprocessor.with_terms_of_tokens(content_words, "own")
-        .groupBy(F.col("term_list")[0].alias("term"))
+        preprocessor.with_term_of(marked.where(F.col("is_stop_word").isNull()), "word")
+        .groupBy("term")
         .agg(
             F.sum("count").alias("occurrences"),
             F.min_by("word", F.struct(-F.col("count"), "word")).alias("spelling"),
@@ -44,15 +43,10 @@ def vocabulary(texts: DataFrame, preprocessor: Preprocessor) -> DataFrame:
 
 def cooccurrences(documents: DataFrame, window: int = WINDOW) -> DataFrame:
     """(term, context, together) for any two terms that are repeatedly near each other."""
-    following = F.transform(
-        "term_list",
-        lambda term, place: F.struct(
-            term.alias("first"), F.slice("term_list", place + 2, window).alias("nearby")
-        ),
-    )
+    shifted = F.slice("term_list", F.col("distance") + 1, F.size("term_list"))
     return (
-        documents.select(F.inline(following))
-        .select("first", F.explode("nearby").alias("second"))
+        documents.withColumn("distance", F.explode(F.sequence(F.lit(1), F.lit(window))))
+        .select(F.inline(F.arrays_zip("term_list", shifted)).alias("first", "second"))
         .where(F.col("first") != F.col("second"))
         .groupBy(F.least("first", "second").alias("a"), F.greatest("first", "second").alias("b"))
         .agg(F.count("*").alias("together"))
@@ -62,7 +56,7 @@ def cooccurrences(documents: DataFrame, window: int = WINDOW) -> DataFrame:
 
 
 def term_vectors(counts: DataFrame, terms: DataFrame) -> DataFrame:
-    """(term, context, weight): a sparse vector of length 1 for each of ``terms``, over the same.
+    """(term, context, weight): a sparse unit vector for each of ``terms``, with them as contexts.
 
     Every join is against a written table, which lets Spark split the rows of very common terms.
     """
@@ -125,8 +119,5 @@ def _tracked_words(configs: DataFrame, preprocessor: Preprocessor) -> DataFrame:
         configured_terms(configs)
         .select("project", F.explode(F.split("term", " ")).alias("tracked_word"))
         .distinct()
-        .withColumn("own", F.array("tracked_word"))
-    )
-    return preprocessor.with_terms_of_tokens(tracked, "own").select(
-        "project", "tracked_word", F.col("term_list")[0].alias("term")
     )
+    return preprocessor.with_term_of(tracked, "tracked_word")

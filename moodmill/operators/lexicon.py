@@ -77,9 +77,9 @@ def stem_matrix(matrix: DataFrame, preprocessor: Preprocessor) -> DataFrame:
 
     Phrases are left out. Where words fall together, each emotion keeps their greatest value.
     """
-    single = matrix.withColumn("own", F.array("word")).where(tokens("word") == F.col("own"))
+    singles = matrix.where(tokens("word") == F.array("word"))
     return (
-        preprocessor.with_terms_of_tokens(single, "own")
-        .groupBy(F.col("term_list")[0].alias("word"))
+        preprocessor.with_term_of(singles, "word")
+        .groupBy(F.col("term").alias("word"))
         .agg(*(F.max(name).alias(name) for name in EMOTIONS))
     )

@@ -43,10 +43,14 @@ class Preprocessor:
         kept = self.stop_words.translate(
             rows, tokens(text), "_kept", lambda token, is_stop: F.when(is_stop.isNull(), token)
         )
-        return self.with_terms_of_tokens(kept, "_kept").drop("_kept")
+        return self._with_term_list(kept, "_kept").drop("_kept")
 
-    def with_terms_of_tokens(self, rows: DataFrame, token_list: str) -> DataFrame:
-        """``rows`` with ``term_list``: one term for each element of the column ``token_list``."""
+    def with_term_of(self, rows: DataFrame, word: str) -> DataFrame:
+        """``rows`` with the ``term`` of a column of single words, stop words included."""
+        listed = self._with_term_list(rows, f"array({word})")
+        return listed.withColumn("term", F.col("term_list")[0]).drop("term_list")
+
+    def _with_term_list(self, rows: DataFrame, token_list: str) -> DataFrame:
         lemmatised = self.lemmas.translate(
             rows, stem_all(token_list), "term_list", lambda stem, lemma: F.coalesce(lemma, stem)
         )

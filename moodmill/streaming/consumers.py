@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from moodmill.operators import messages
-from moodmill.operators.keyed import first_per_key, with_keys_of
+from moodmill.operators.keyed import first_per_key, last_per_key, with_keys_of
 from moodmill.operators.scoring import Scorer
 from moodmill.session import cached
 from moodmill.stores.keyed import Layout
@@ -55,12 +55,14 @@ def start_classifier(
 
     The last message of an id in arrival order wins, however late it comes.
     """
+    store, key = workspace.store(EMOTIONS_STORE), EMOTIONS_STORE.key
 
     def classify(batch: DataFrame, batch_name: str) -> None:
         with _readable(batch, workspace, "tweet_id", "text") as readable:
-            scored = scorer.score(messages.with_classifier_defaults(readable), "tweet_text")
-            tagged = scored.withColumn("collection_source", F.lit("online"))
-            workspace.store(EMOTIONS_STORE).write(tagged)
+            filed = messages.with_classifier_defaults(readable)
+            texts = filed.select(*key, "version", "tweet_text")
+            scored = scorer.score(last_per_key(texts, key, ["version"]), "tweet_text")
+            store.write(scored.withColumn("collection_source", F.lit("online")))
 
     wanted = records.where(messages.on_project_topic(projects))
     return start_job(
@@ -90,7 +92,7 @@ def start_raw_loader(
 
 
 def _insert_new(posts: DataFrame, workspace: Workspace, projects: Sequence[str] | None) -> None:
-    """Let the batch compete with the store's ids and versions; its documents are never read.
+    """Let the batch compete with the stored ids and versions, without reading stored documents.
 
     A replayed message meets itself in the store, and is neither inserted again nor refused.
     """
