@@ -213,8 +213,8 @@ def apply_deletes(context: Context) -> None:
 
 
 def compact(context: Context) -> None:
-    """Rewrite the projects' stores without superseded versions. Stop their writers first."""
-    for layout in PROJECT_STORES:
+    """Rewrite the projects' and dashboards' stores without superseded versions."""
+    for layout in (*PROJECT_STORES, *dashboards.STORES, *sessions.STORES):
         context.workspace.store(layout).compact()
 
 

@@ -12,7 +12,7 @@ from moodmill.functions.columns import once
 from moodmill.operators import messages
 from moodmill.operators.ordering import top_per_group
 from moodmill.plans.projects import collect_projects
-from moodmill.session import checkpoint, materialize
+from moodmill.session import broadcast_if_small, checkpoint
 from moodmill.stores.keyed import Layout
 from moodmill.stores.layouts import BAD_RECORDS
 from moodmill.stores.log import save_atomically
@@ -44,7 +44,7 @@ def sample_topics(records: DataFrame, workspace: Workspace, size: int = SAMPLE_S
     partition = ["topic", "partition_no"]
     blocked = records.withColumn("block", F.shiftright("offset_no", _BLOCK_BITS))
     blocks = blocked.select(*partition, "block").distinct()
-    first_blocks = materialize(top_per_group(blocks, partition, ["block"], size))
+    first_blocks = broadcast_if_small(top_per_group(blocks, partition, ["block"], size))
     candidates = (
         blocked.join(first_blocks, [*partition, "block"], "left_semi")
         .select(*messages.RECORD_KEY, messages.payload_text().alias("message"))
@@ -71,8 +71,9 @@ def discover_schemas(
     A schema is saved once, and the topics of projects that have one are not parsed again.
     """
     store = workspace.store(MESSAGE_SCHEMAS)
-    known = store.versions().select("project").distinct()
-    store.write(field_counts(messages.project_records(records).join(known, "project", "left_anti")))
+    known = [row.project for row in collect_projects(store.versions().select("project").distinct())]
+    unknown = records.where(~messages.on_project_topic(known))
+    store.write(field_counts(messages.project_records(unknown)))
 
     fields = store.read()
     sizes = fields.groupBy("project").agg(F.countDistinct("path").alias("project_paths"))

@@ -14,7 +14,7 @@ from moodmill.functions.text import words
 from moodmill.operators.ordering import top_per_group
 from moodmill.operators.terms import Preprocessor
 from moodmill.operators.tracking import configured_terms
-from moodmill.session import materialize
+from moodmill.session import broadcast_if_small, materialize, shuffle_partitions
 
 # How many terms to either side count as near.
 WINDOW = 4
@@ -94,13 +94,15 @@ def suggest_terms(
     texts = materialize(posts.select("text").distinct())
     spellings = materialize(vocabulary(texts, preprocessor))
     vectors = term_vectors(cooccurrences(preprocessor.with_terms(texts)), spellings.select("term"))
-    tracked = materialize(_tracked_words(configs, preprocessor))
+    tracked = broadcast_if_small(_tracked_words(configs, preprocessor))
 
     seeds = vectors.join(tracked, "term", "left_semi").toDF("seed", "context", "seed_weight")
     # Sums may differ in their last bits between runs, which must not decide a tie.
     similarity = F.sum(F.col("weight") * F.col("seed_weight")).cast("decimal(10, 9)").cast("double")
+    # With each vector in one partition, the many products are summed without being shuffled.
     candidates = (
-        vectors.join(seeds, "context")
+        vectors.repartition(shuffle_partitions(posts.sparkSession), "term")
+        .join(broadcast_if_small(seeds), "context")
         .groupBy("seed", "term")
         .agg(similarity.alias("similarity"))
         .join(spellings, "term")

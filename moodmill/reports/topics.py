@@ -13,7 +13,7 @@ from moodmill.functions.times import utc_day
 from moodmill.operators.ordering import top_per_group
 from moodmill.operators.scoring import Scorer
 from moodmill.operators.terms import Preprocessor
-from moodmill.session import materialize
+from moodmill.session import broadcast_if_small
 
 MIN_TERM_DOCUMENTS = 3
 
@@ -80,7 +80,7 @@ def significant_terms(
     (f - b) * f / b, which rewards both the absolute and the relative rise.
     """
     labelled = _labelled(modelled)
-    sizes = materialize(labelled.groupBy("topic").agg(F.count("*").alias("topic_size")))
+    sizes = broadcast_if_small(labelled.groupBy("topic").agg(F.count("*").alias("topic_size")))
     counts = (
         preprocessor.with_terms(labelled, "tweet_text")
         .select("topic", F.explode(F.array_distinct("term_list")).alias("term"))
@@ -88,7 +88,8 @@ def significant_terms(
         .agg(F.count("*").alias("documents"))
         .withColumn("all_documents", F.sum("documents").over(Window.partitionBy("term")))
         .where(F.col("documents") >= MIN_TERM_DOCUMENTS)
-        .join(sizes.withColumn("size", sizes.agg(F.sum("topic_size")).scalar()), "topic")
+        .join(sizes, "topic")
+        .withColumn("size", F.lit(sizes.agg(F.sum("topic_size")).first()[0]))
     )
     inside, overall, topic_size, size = (
         F.col(name).cast("decimal(19, 0)")

@@ -18,6 +18,7 @@ T = TypeVar("T")
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 MAX_CONCURRENT_ACTIONS = 8
+MAX_BROADCAST_ROWS = 1_000_000
 
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -92,6 +93,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def broadcast_if_small(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Narrow ``rows`` ready for a join: written, counted, and broadcast only if they are few.
+
+    Otherwise they are shuffled like any table, which lets Spark split the other side's hot keys.
+    """
+    written = materialize(rows)
+    return written.hint("broadcast") if written.count() <= max_rows else written
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` cached while several outputs are written from them."""

@@ -56,6 +56,7 @@ INGEST_HEALTH = Layout(
     without_id BIGINT, repeats BIGINT, late BIGINT, max_delay_ms BIGINT""",
     key=("project", "hour_start"),
 )
+STORES = (HOURLY_EMOTIONS, PROJECT_TOTALS, NEGATIVITY_WINDOWS, HOURLY_HASHTAGS, INGEST_HEALTH)
 
 
 def _total(value: Column | None = None) -> Column:

@@ -37,6 +37,7 @@ AUTHOR_SLOTS = Layout(
 AUTHOR_SESSIONS = Layout(
     "author_sessions", _SUMMARY, key=(*_AUTHOR, "session_start"), removed="posts IS NULL"
 )
+STORES = (AUTHOR_SLOTS, AUTHOR_SESSIONS)
 
 
 def start_author_sessions(workspace: Workspace, *, every: str | None = None) -> StreamingQuery:

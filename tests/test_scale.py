@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from moodmill.operators import keyed, ordering, search
 from moodmill.operators.threads import thread_members
 from moodmill.reports import authors, posts
-from moodmill.session import cached
+from moodmill.session import broadcast_if_small, cached
 from moodmill.sources import large_csv
 from moodmill.sources.exports import read_documents
 from tests import odd_tables
@@ -56,6 +56,13 @@ def test_a_batch_bounds_the_scan_of_its_history(stored, plan_of):
     assert "GreaterThanOrEqual(post_id," in plan and "LessThanOrEqual(post_id," in plan
 
 
+def test_a_side_is_broadcast_only_within_its_bound(spark, settings, plan_of):
+    settings(MANY_SMALL_TASKS)
+    for size, strategy in ((10, "BroadcastHashJoin"), (11, "SortMergeJoin")):
+        side = broadcast_if_small(spark.range(size), max_rows=10)
+        assert strategy in plan_of(spark.range(100).join(side, "id"))
+
+
 def test_the_later_rows_of_a_hot_key_are_spread_over_tasks(spark, settings):
     settings(MANY_SMALL_TASKS)
     rows = spark.range(9000).selectExpr("id", "if(id % 3 = 0, -1, id) AS key")
