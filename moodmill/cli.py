@@ -5,7 +5,8 @@ from __future__ import annotations
 import argparse
 import logging
 from collections.abc import Callable, Sequence
-from functools import cached_property
+from datetime import timedelta
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -132,14 +133,15 @@ def update_dashboards(context: Context) -> None:
     ]
     if every is None:
         wait_for(*feeding)
+    max_lag = timedelta(hours=context.args.max_lag_hours)
     followers = (
         dashboards.start_hourly_emotions,
         dashboards.start_negativity_alerts,
-        dashboards.start_hourly_hashtags,
+        partial(dashboards.start_hourly_hashtags, max_lag=max_lag),
         dashboards.start_project_totals,
         dashboards.start_ingest_health,
         sessions.start_author_sessions,
-        replies.start_reply_pairs,
+        partial(replies.start_reply_pairs, max_lag=max_lag, salts=context.args.reply_salts),
     )
     wait_for(*feeding, *(start(workspace, every=every) for start in followers))
 
@@ -259,6 +261,16 @@ _ARGUMENTS = {
     "--project": {"dest": "projects", "action": "append", "help": "repeatable; default: all"},
     "--every": {"help": "keep running, with a batch per interval such as '1 minute'"},
     "--files-per-batch": {"type": int, "help": "default: all new files"},
+    "--max-lag-hours": {
+        "type": float,
+        "default": feeds.MAX_LAG / timedelta(hours=1),
+        "help": "how far one broker partition may trail the others",
+    },
+    "--reply-salts": {
+        "type": int,
+        "default": replies.REPLY_SALTS,
+        "help": "partitions that share the replies to one post; keep it the same across restarts",
+    },
     "--terms": {"dest": "extra_terms", "help": "further search terms, separated by commas"},
     "--test": {"action": "store_true", "help": "publish ten messages to a test topic and stop"},
     "--with-archive": {"action": "store_true", "help": "merge both collections into one store"},
@@ -283,7 +295,7 @@ _COMMANDS = {
     classify: ["--project", "--every"],
     classify_uploads: ["--project", "--every", "--files-per-batch"],
     load_topic_uploads: ["--project", "--every", "--files-per-batch"],
-    update_dashboards: ["--every"],
+    update_dashboards: ["--every", "--max-lag-hours", "--reply-salts"],
     import_posts: [],
     export_posts: [],
     rescore_posts: ["--with-archive"],

@@ -14,7 +14,7 @@ Query = Callable[[SparkSession, str], DataFrame]
 
 
 def queries_in(*modules: ModuleType) -> dict[str, Query]:
-    """The public functions that the modules define and that take a session first."""
+    """The public functions that the modules define and that take a session."""
     return {
         name: function
         for module in modules

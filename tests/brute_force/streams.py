@@ -1,5 +1,6 @@
 """What the streaming jobs leave once all input is used up."""
 
+import re
 from collections import Counter
 from datetime import timedelta
 
@@ -34,6 +35,33 @@ def online_raw_load(data):
     return [(*key, *document) for key, document in store.items()]
 
 
+def _listed_hashtags(body):
+    """Only a string is a hashtag."""
+    listed = dig(body, "entities", "hashtags")
+    if not isinstance(listed, list):
+        return None
+    return [text if type(text := dig(item, "text")) is str else None for item in listed]
+
+
+def raw_store_posts(data):
+    def number(body, *path):
+        text = scalar(body, *path) or ""
+        return int(text) if re.fullmatch("0|-?[1-9][0-9]*", text) and int(text) < 2**63 else None
+
+    posts = {(post.post_id, post.project): vars(post).values() for post in data.stored_posts}
+    for m in data.identified:
+        hashtags = _listed_hashtags(m.body)
+        key = number(m.body, "id"), m.project
+        author = number(m.body, "user", "id"), scalar(m.body, "user", "screen_name")
+        parent = number(m.body, "in_reply_to_status_id")
+        original = (number(m.body, "retweeted_status", *path) for path in (["id"], ["user", "id"]))
+        place = {name: scalar(m.body, "place", name) for name in ("country_code", "name")}
+        place = place if isinstance(m.body.get("place"), dict) else None
+        fields = m.event_time, m.lang, m.text, *author, parent, *original, hashtags, place
+        posts.setdefault(key, (*key, *fields))
+    return [post for (post_id, _), post in posts.items() if post_id is not None]
+
+
 def apply_delete_notices(data):
     held = {row[:2] for row in online_raw_load(data)}
     named = {(m.project, scalar(m.body, "delete", "status", "id")) for m in data.messages}
@@ -114,9 +142,7 @@ def stream_negativity_alerts(data):
 
 def stream_trending_hashtags(data):
     def hashtags(post):
-        listed = dig(post.body, "entities", "hashtags")
-        texts = [dig(item, "text") for item in listed] if isinstance(listed, list) else []
-        return {text.lower() for text in texts if type(text) is str and text}
+        return {text.lower() for text in _listed_hashtags(post.body) or [] if text}
 
     hours = _live_hours(data)
     counts = {key: Counter(t for p in posts for t in hashtags(p)) for key, posts in hours.items()}
