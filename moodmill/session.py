@@ -14,12 +14,21 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from moodmill.sources.files import hadoop_path
+
 T = TypeVar("T")
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 MAX_CONCURRENT_ACTIONS = 8
 MAX_BROADCAST_ROWS = 1_000_000
 
+# Small row groups keep the writer's buffers small, also where single rows are large.
+_SCRATCH_TABLE_OPTIONS = {
+    "compression": "zstd",
+    "parquet.block.size": str(32 * 2**20),
+    "parquet.page.size.row.check.min": "4",
+}
+
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -75,21 +84,33 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, label: str) -> Iterator[str]:
+    """A new folder in the shared folder, which is removed again when the block ends."""
+    path = scratch_folder(spark, label)
+    system, location = hadoop_path(spark, path)
+    system.mkdirs(location)
+    try:
+        yield path
+    finally:
+        system.delete(location, True)
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now and cut their lineage, in a way that survives lost executors."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Like ``checkpoint``, but as a Parquet table.
+def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
+    """Like ``checkpoint``, but as a Parquet table, in ``folder`` or else in the shared folder.
 
     Spark then knows the result's true size and can prune its columns. A checkpoint only inherits
     an estimate, which grows without bound in a loop of joins.
     """
     spark = rows.sparkSession
-    path = scratch_folder(spark, "table")
-    rows.write.parquet(path)
+    path = f"{folder}/{uuid.uuid4().hex}" if folder else scratch_folder(spark, "table")
+    rows.write.options(**_SCRATCH_TABLE_OPTIONS).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
