@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from dataclasses import dataclass, field
 from itertools import accumulate
 
@@ -24,6 +25,11 @@ _FURNITURE_WORDS = frozenset(
     related replies reply respond share sharing side sidebar signup social sponsor sponsored
     subscribe toolbar topbar widget""".split()
 )
+# Outside an article, also those count that could name a part of it.
+_OUTER_WORDS = _FURNITURE_WORDS | frozenset(
+    """alert disclaimer discussion feedback legal popular privacy rail recommended responses
+    teaser teasers thread trending""".split()
+)
 _HEADER_WORDS = frozenset("head header".split())
 _CONTENT_WORDS = frozenset("article content entry main post story text".split())
 
@@ -40,17 +46,19 @@ _INHERITED = 0.6
 class Container:
     """A candidate for the article: the kept blocks from ``first`` up to ``end``."""
 
-    step: str
+    name: str
     parent: Container | None = field(repr=False)
     first: int
     end: int
     named_as_content: bool
     score: float = 0.0
     has_headline: bool = False
+    only_wraps: bool = False
     article: Container | None = field(default=None, repr=False)
     filled: list[Container] = field(default_factory=list, repr=False)
 
     def __post_init__(self) -> None:
+        self.step = _SERIAL_NUMBER.sub("", self.name)
         seed = self.parent.path_hash if self.parent else 0
         self.path_hash = xxhash.xxh3_64_intdigest(self.step.encode(), seed) >> 1
 
@@ -86,16 +94,17 @@ def read_page(html: str) -> tuple[list[str], list[Container], Container]:
         if element.tag in _CONTAINERS:
             extent = kept_before[element.first], kept_before[element.end]
             named = element.tag == "main" or bool(_words(element) & _CONTENT_WORDS)
-            nearest[element] = container = Container(_step(element), parent, *extent, named)
+            nearest[element] = container = Container(_name(element), parent, *extent, named)
             container.article = container if element.tag == "article" else parent and parent.article
             containers.append(container)
     for block in kept:
         nearest[block.element].score += max(len(block.text) - 2 * block.link_chars, 1)
         nearest[block.element].has_headline |= block.element.tag in ("h1", "h2")
     for container in reversed(containers):
-        only_wraps = len(container.filled) == 1 and not container.score
+        _join_sections(container.filled)
+        container.only_wraps = len(container.filled) == 1 and not container.score
         inner = sum(child.score for child in container.filled)
-        container.score += inner if only_wraps else _INHERITED * inner
+        container.score += inner if container.only_wraps else _INHERITED * inner
         if container.score and container.parent:
             container.parent.filled.append(container)
 
@@ -105,19 +114,30 @@ def read_page(html: str) -> tuple[list[str], list[Container], Container]:
     return [block.text for block in kept], list(by_path.values()), best
 
 
+def _join_sections(siblings: list[Container]) -> None:
+    """Siblings with the same classes, or plain sections, are one text: each stands for them all."""
+    alike = defaultdict(list)
+    for sibling in siblings:
+        if sibling.article is not sibling and ("." in sibling.name or sibling.name == "section"):
+            alike[sibling.name].append(sibling)
+    for sections in alike.values():
+        first, end = min(one.first for one in sections), max(one.end for one in sections)
+        for section in sections:
+            section.first, section.end = first, end
+
+
 def _widened(container: Container) -> Container:
     """The whole article, of which the densest container may be only the body or one section."""
     if container.article:
         return container.article
     widest = container
     while (parent := container.parent) and parent.parent:
-        twins = container.step not in ("div", "td") and (
-            sum(sibling.step == container.step for sibling in parent.filled) > 1
-        )
-        if twins or (parent.has_headline and not widest.has_headline):
-            widest = parent
-        elif (parent.first, parent.end) != (widest.first, widest.end):
+        if parent.has_headline and not widest.has_headline:
+            return parent
+        if not parent.only_wraps:
             break
+        if parent.name == "section":
+            widest = parent
         container = parent
     return widest
 
@@ -143,12 +163,15 @@ def _furniture(blocks: list[Block], elements: list[Element]) -> set[Element]:
 
     furniture, in_main, in_article = set(), set(), set()
     for element in elements[1:]:
-        words = _words(element)
+        words, is_inner = _words(element), element.parent in in_article
         if element.parent in furniture or element.tag in _FURNITURE_TAGS:
             unwanted = True
         elif element.attributes.get("role") in _FURNITURE_ROLES:
             unwanted = True
-        elif element.tag == "form" or words & _FURNITURE_WORDS:
+        elif element.tag == "article" and is_inner:
+            # That is how HTML marks up a comment.
+            unwanted = not held(element, "titles")
+        elif element.tag == "form" or words & (_FURNITURE_WORDS if is_inner else _OUTER_WORDS):
             # Such a name, or a form, may also wrap the whole layout.
             holds_most = 2 * held(element, "chars") > before["chars"][-1]
             unwanted = not (element in around_main or (holds_most and held(element, "titles")))
@@ -157,7 +180,7 @@ def _furniture(blocks: list[Block], elements: list[Element]) -> set[Element]:
             unwanted = not (of_article and held(element, "headings"))
         else:
             unwanted = (
-                element.parent not in in_article
+                not is_inner
                 and element.tag not in ("p", "article")
                 and held(element, "links") >= 3
                 and held(element, "link_chars") >= 0.7 * held(element, "chars")
@@ -165,7 +188,7 @@ def _furniture(blocks: list[Block], elements: list[Element]) -> set[Element]:
             )
         if unwanted:
             furniture.add(element)
-        if element.tag == "article" or element.parent in in_article:
+        if element.tag == "article" or is_inner:
             in_article.add(element)
         if _is_main(element) or element in in_article or element.parent in in_main:
             in_main.add(element)
@@ -192,8 +215,7 @@ def _words(element: Element) -> set[str]:
     return {word.lower() for word in _NAME_WORD.findall("".join(_names(element)))}
 
 
-def _step(element: Element) -> str:
-    """The element's tag and classes, or else its id, without what differs from page to page."""
+def _name(element: Element) -> str:
+    """The element's tag with its classes, or else with its id."""
     names = _names(element)
-    classes = [name for name in names if name.startswith(".")]
-    return element.tag + _SERIAL_NUMBER.sub("", "".join(classes or names))
+    return element.tag + "".join([name for name in names if name.startswith(".")] or names)

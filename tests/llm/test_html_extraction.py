@@ -58,7 +58,10 @@ def test_the_article_is_found_in_common_layouts(template):
         ("<p title='a>b'>1 < 2<br>3</p></span></div>tail", "1 < 2 3\ntail"),
         ("<ul><li>a<ul><li>b</ul>c<li>d</ul>", "a\nb\nc\nd"),
         ("<article><p><a href=x>all link</a><p>b</article>", "all link\nb"),
-        ("<div class=s><section><p>aaaaaaaaaaaa</section><section><p>b</section>", "a" * 12 + "\nb"),
+        ("<section><div>the longer part</div></section><section><p>b", "the longer part\nb"),
+        ("<div class=t><h1>a</h1></div><div class=ad>x</div><div class=t>b</div>", "a\nb"),
+        ("<div><div class=col-8>the longer part</div><div class=col-4>x", "the longer part"),
+        ("<article><h1>a</h1><section id=discussion>b</section><article>a comment", "a\nb"),
         ("plain text", "plain text"),
         ("<nav>only a menu</nav><script>never closed", ""),
         ("<p>cut off <a href=", "cut off"),
@@ -100,7 +103,7 @@ def test_the_host_overrules_misled_pages(spark, monkeypatch, broadcast_hosts):
     add("https://one.example/c", "", remarks, overruled=True)
     add("https://two.example/", "short", remarks, text=remarks)
     add(None, "short", remarks, text=remarks)
-    others = [(None, "https://one.example", None), (50, "https://one.example", "<main>other</main>")]
+    others = [(None, "https://one.example", None), (50, "https://one.example", "<main>other")]
     rows += [*others, rows[0]]
     expected += [(*others[0][:2], "", False), (*others[1][:2], "other", False), expected[0]]
 
