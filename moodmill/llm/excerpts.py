@@ -4,13 +4,13 @@ An index of the whole corpus would find every repeated window, but fits no task.
 window is given an *anchor*: the hash of one of its k-grams, chosen by winnowing, and so the same
 for equal windows. Consecutive windows with one anchor form an *excerpt*. Excerpts whose anchor
 occurs only once can't hold a repeat and are never read again. The others are sent to the block of
-their anchor, where the caller's index finds what really repeats. Hashes only route.
+their anchor, where a suffix array shows the caller what really repeats. Hashes only route.
 
 An anchor with more than ``group_size`` excerpts is *crowded*. Its excerpts are salted over several
-blocks, and one of each set of equal excerpts goes on to another pass with longer k-grams, which
-tell its windows apart. In the end the k-gram is the whole window, and each pass leaves one excerpt
-in ``group_size``. So no block is large, and every two equal windows meet or have a stand-in that
-does.
+blocks, and of each set of equal windows in a block, one goes on to another pass with longer k-grams,
+which tell such windows apart. In the end the k-gram is the whole window, and each pass leaves one
+window in ``group_size``. So no block is large, and every two equal windows meet or have stand-ins
+that do.
 """
 
 from __future__ import annotations
@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from moodmill.llm.arrays import (
     Batches,
-    bounds_of,
+    flat_bytes,
     owners,
     portions,
     ranges,
@@ -36,6 +36,7 @@ from moodmill.llm.arrays import (
     small_batches,
 )
 from moodmill.llm.frames import covered, merged_spans, row_key, schema_with, utf8, written
+from moodmill.llm.suffixes import SuffixArray
 from moodmill.llm.winnowing import gram_hashes, winnow, word_hashes
 
 GROUP_SIZE = 512
@@ -51,17 +52,30 @@ _NARROWING = 20
 _PLACE = ["row_key", "offset"]
 
 
-class Units(NamedTuple):
-    """What windows are counted in: how to split a text, join units again, and number them."""
+@dataclass(frozen=True)
+class Units:
+    """What windows are counted in: how to split a text, and to join, hash and index its units."""
 
     split: Callable[[bytes], Sequence]
     join: Callable[[Sequence], bytes]
-    numbers: Callable[[Sequence], np.ndarray]
     separator: bytes
+    numbers: Callable[[Sequence], np.ndarray]
+    index: Callable[[pa.Array], SuffixArray]
+
+
+def _index_bytes(texts: pa.Array) -> SuffixArray:
+    data, bounds = flat_bytes(texts)
+    return SuffixArray(data, np.diff(bounds))
+
+
+def _index_words(texts: pa.Array) -> SuffixArray:
+    words = pc.split_pattern(texts, b" ")
+    numbers = words.flatten().dictionary_encode().indices.to_numpy()
+    return SuffixArray(numbers, pc.list_value_length(words).to_numpy())
 
 
-BYTES = Units(bytes, bytes, partial(np.frombuffer, dtype=np.uint8), b"")
-WORDS = Units(bytes.split, b" ".join, word_hashes, b" ")
+BYTES = Units(bytes, bytes, b"", partial(np.frombuffer, dtype=np.uint8), _index_bytes)
+WORDS = Units(bytes.split, b" ".join, b" ", word_hashes, _index_words)
 
 
 class Repeats(NamedTuple):
@@ -77,12 +91,12 @@ class Repeats(NamedTuple):
 class RepeatSearch:
     """Runs ``find`` on blocks of excerpts, so that it sees every repeat of ``window`` units.
 
-    ``find`` gets the texts of a block. It must cover each window that occurs twice among them.
+    ``find`` gets the index of a block. It must cover each window that occurs twice in there.
     """
 
     units: Units
     window: int
-    find: Callable[[pa.Array], Repeats]
+    find: Callable[[SuffixArray], Repeats]
     group_size: int = GROUP_SIZE
 
     def __post_init__(self) -> None:
@@ -232,16 +246,33 @@ def _search(search: RepeatSearch, batches: Batches) -> Batches:
         searched = np.flatnonzero(copy_no < 2)
         stands_for = np.diff(searched, append=len(block))
 
-        found = search.find(block["text"].take(by_kind[searched]))
+        texts = block["text"].take(by_kind[searched])
+        index = search.units.index(texts)
+        found = search.find(index)
         each = owners(stands_for[found.excerpt])
         rows = by_kind[ranges(searched[found.excerpt], stands_for[found.excerpt])]
         labels = None if found.label is None else found.label.take(each)
         yield _result_rows(block, rows, found.start[each], found.length[each], labels=labels)
 
-        crowded = np.maximum.reduceat(block["salts"].to_numpy()[by_kind], bounds_of(copies)[:-1])
-        rows = by_kind[copy_no == 0][crowded > 1]
-        if len(rows):
-            yield _result_rows(block, rows, 0, 0, texts=block["text"].take(rows))
+        crowded = block["salts"].to_numpy()[by_kind[searched]] > 1
+        if crowded.any():
+            excerpt, starts, stand_ins = _stand_ins(search, texts, index, crowded)
+            yield _result_rows(block, by_kind[searched[excerpt]], starts, 0, texts=stand_ins)
+
+
+def _stand_ins(
+    search: RepeatSearch, texts: pa.Array, index: SuffixArray, crowded: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+    """Stretches that hold each distinct window of the crowded texts once: text, start, content."""
+    windows, shared = index.sorted_windows(search.window, crowded)
+    firsts = np.sort(np.minimum.reduceat(windows, np.flatnonzero(np.roll(shared, 1) == 0)))
+    positions, counts = united(firsts, firsts + 1)
+    excerpt, starts = index.locate(positions)
+    stretches = [
+        search.units.join(search.units.split(text)[start : start + count + search.window - 1])
+        for text, start, count in zip(texts.take(excerpt).to_pylist(), starts, counts)
+    ]
+    return excerpt, starts, pa.array(stretches, pa.binary())
 
 
 def _result_rows(

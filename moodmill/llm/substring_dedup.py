@@ -7,11 +7,10 @@ would be too short to matter. A block is indexed by a suffix array over its word
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -44,13 +43,11 @@ def remove_repeated_words(
     return cleaned.select("doc_id", F.col("n_units").alias("n_words"), "n_removed", "spans", text)
 
 
+@dataclass(frozen=True)
 class Reference:
-    """An indexed block of texts, whose words are separated by single spaces."""
+    """An indexed block of texts."""
 
-    def __init__(self, texts: pa.Array) -> None:
-        words = pc.split_pattern(texts, b" ")
-        numbers = words.flatten().dictionary_encode().indices.to_numpy()
-        self.index = SuffixArray(numbers, pc.list_value_length(words).to_numpy())
+    index: SuffixArray
 
     def longest_match(self, positions: np.ndarray) -> np.ndarray:
         """How many words from each position can be copied from any other place in the block."""
@@ -77,13 +74,13 @@ class Reference:
         return tuple(map(np.concatenate, zip(*factors)))
 
 
-def long_factors(texts: pa.Array, min_words: int) -> Repeats:
+def long_factors(index: SuffixArray, min_words: int) -> Repeats:
     """The runs of a block that are covered by matches of at least ``min_words`` words.
 
     A repeated window lies inside a factor, which is then long enough, or across the end of one.
     The greedy parse can't see the second kind, so the words just before each boundary are probed.
     """
-    reference = Reference(texts)
+    reference = Reference(index)
     starts, ends, text_ends = reference.factorise()
     first_probe = np.maximum(starts, ends - min_words) + 1
     end_of_probes = np.minimum(ends, text_ends - min_words + 1)
@@ -93,4 +90,4 @@ def long_factors(texts: pa.Array, min_words: int) -> Repeats:
     long = np.flatnonzero(ends - starts >= min_words)
     long = long[np.argsort(starts[long])]
     starts, lengths = united(starts[long], ends[long])
-    return Repeats(*reference.index.locate(starts), lengths)
+    return Repeats(*index.locate(starts), lengths)

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from moodmill.llm import excerpts
-from moodmill.llm.arrays import flat_bytes, owners, ranges
+from moodmill.llm.arrays import owners, ranges
 from moodmill.llm.excerpts import Repeats, RepeatSearch, united
 from moodmill.llm.frames import written
 from moodmill.llm.suffixes import SuffixArray
@@ -95,21 +95,14 @@ def _joined_pieces(placed: DataFrame) -> DataFrame:
 
 
 class IntervalTree:
-    """The maximal repeats of at least ``min_bytes`` bytes in a block of texts.
+    """The maximal repeats of at least ``min_bytes`` bytes in an indexed block of texts.
 
     ``intervals`` has (first, end, length) for each repeat, children before their parents. Its
     occurrences are ``suffixes[first:end]``.
     """
 
-    def __init__(self, texts: pa.Array, min_bytes: int) -> None:
-        data, bounds = flat_bytes(texts)
-        self.index = index = SuffixArray(data, np.diff(bounds))
-        long_enough = np.zeros(len(index.text), bool)
-        long_enough[ranges(index.starts, np.maximum(index.lengths - min_bytes + 1, 0))] = True
-        suffixes = index.order[long_enough[index.order]]
-        shared = np.zeros(len(suffixes), np.int64)
-        shared[:-1] = index.common_prefix(suffixes[:-1], suffixes[1:])
-        shared[shared < min_bytes] = 0
+    def __init__(self, index: SuffixArray, min_bytes: int) -> None:
+        suffixes, shared = index.sorted_windows(min_bytes)
         # Before a text stands a separator, which differs from every other symbol.
         before = index.text[suffixes - 1]
 
@@ -144,26 +137,24 @@ def _diverse_intervals(shared: list[int], before: list[int]) -> list[tuple[int,
     return intervals
 
 
-def _covered_runs(texts: pa.Array, min_bytes: int) -> Repeats:
+def _covered_runs(index: SuffixArray, min_bytes: int) -> Repeats:
     """The union of all occurrences of a block's maximal repeats."""
-    tree = IntervalTree(texts, min_bytes)
+    tree = IntervalTree(index, min_bytes)
     longest = np.zeros(len(tree.suffixes), np.int64)
     for first, end, length in reversed(tree.intervals):
         longest[first:end] = length
     order = np.argsort(tree.suffixes)
     starts, lengths = united(tree.suffixes[order], (tree.suffixes + longest)[order])
-    return Repeats(*tree.index.locate(starts), lengths)
+    return Repeats(*index.locate(starts), lengths)
 
 
-def _occurrences(texts: pa.Array, min_bytes: int) -> Repeats:
+def _occurrences(index: SuffixArray, min_bytes: int) -> Repeats:
     """Every occurrence of each of a block's maximal repeats, labelled by a hash of its bytes."""
-    tree = IntervalTree(texts, min_bytes)
+    tree = IntervalTree(index, min_bytes)
     first, end, length = np.array(tree.intervals, np.int64).reshape(-1, 3).T
-    contents = texts.to_pylist()
-    labels = [
-        xxhash.xxh3_128_digest(contents[text][start : start + size])
-        for text, start, size in zip(*tree.index.locate(tree.suffixes[first]), length)
-    ]
+    data = (index.text - len(index.lengths)).astype(np.uint8)
+    starts = tree.suffixes[first]
+    labels = [xxhash.xxh3_128_digest(data[at : at + size]) for at, size in zip(starts, length)]
     repeat = owners(end - first)
-    places = tree.index.locate(tree.suffixes[ranges(first, end - first)])
+    places = index.locate(tree.suffixes[ranges(first, end - first)])
     return Repeats(*places, length[repeat], pa.array(labels, pa.binary()).take(repeat))

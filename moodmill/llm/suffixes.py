@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 
-from moodmill.llm.arrays import bounds_of
+from moodmill.llm.arrays import bounds_of, ranges
 
 
 class SuffixArray:
@@ -34,6 +34,20 @@ class SuffixArray:
                 going = going[names[here[going]] == names[there[going]]]
         return here - first
 
+    def sorted_windows(
+        self, width: int, sequences: np.ndarray | bool = True
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The suffixes that have ``width`` symbols in their sequence, of all or of some sequences.
+
+        With each comes its common prefix with the next, or 0 if that is less than ``width``.
+        """
+        chosen = np.zeros(len(self.text), bool)
+        chosen[ranges(self.starts, np.maximum(self.lengths - width + 1, 0) * sequences)] = True
+        suffixes = self.order[chosen[self.order]]
+        shared = np.zeros(len(suffixes), np.int64)
+        shared[:-1] = self.common_prefix(suffixes[:-1], suffixes[1:])
+        return suffixes, shared * (shared >= width)
+
     def locate(self, positions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """For positions in the text, the sequence that holds each and the offset within it."""
         sequence = np.searchsorted(self.starts, positions, side="right") - 1

@@ -33,10 +33,11 @@ def test_suffixes_are_sorted(texts):
 @settings(deadline=None)
 def test_the_interval_tree_gives_each_maximal_repeat_with_all_occurrences(texts, least):
     texts = [text.encode() for text in texts]
-    tree = IntervalTree(pa.array(texts), least)
+    index = excerpts.BYTES.index(pa.array(texts))
+    tree = IntervalTree(index, least)
     found = {}
     for first, end, length in tree.intervals:
-        places = list(zip(*(part.tolist() for part in tree.index.locate(tree.suffixes[first:end]))))
+        places = list(zip(*(part.tolist() for part in index.locate(tree.suffixes[first:end]))))
         found[texts[places[0][0]][places[0][1] :][:length]] = set(places)
     assert found == brute_force.maximal_repeats(texts, least)
 
@@ -44,7 +45,8 @@ def test_the_interval_tree_gives_each_maximal_repeat_with_all_occurrences(texts,
 @given(BLOCKS, st.integers(1, 6))
 @settings(deadline=None)
 def test_long_factors_cover_the_repeated_windows(texts, window):
-    found = long_factors(pa.array([" ".join(text).encode() for text in texts]), window)
+    index = excerpts.WORDS.index(pa.array([" ".join(text).encode() for text in texts]))
+    found = long_factors(index, window)
     expected = [
         (number, span["start"], span["end"] - span["start"])
         for number, flags in enumerate(brute_force.repeated_flags(texts, window))
@@ -54,10 +56,10 @@ def test_long_factors_cover_the_repeated_windows(texts, window):
 
 
 def test_a_repeat_across_two_short_factors_is_found():
-    texts = pa.array([b"a b c d e", b"a b c x", b"y b c d e"])
-    starts, ends, _ = Reference(texts).factorise()
+    index = excerpts.WORDS.index(pa.array([b"a b c d e", b"a b c x", b"y b c d e"]))
+    starts, ends, _ = Reference(index).factorise()
     assert [(a, b) for a, b in zip(starts, ends) if a < 5] == [(0, 3), (3, 5)]
-    found = long_factors(texts, 4)
+    found = long_factors(index, 4)
     assert list(zip(found.excerpt, found.start, found.length)) == [(0, 1, 4), (2, 1, 4)]
 
 
@@ -83,16 +85,16 @@ def test_repeated_bytes_are_removed(spark, window, group_size):
     assert_rows(cleaned, brute_force.without_repeated_bytes(rows, window))
 
 
-def test_a_passage_in_most_documents_fills_no_block(spark, tmp_path):
-    def find(texts):
-        assert texts.nbytes < 200_000
-        return long_factors(texts, 35)
+def test_a_passage_in_all_documents_fills_no_block_and_multiplies_no_rows(spark, tmp_path):
+    def find(index):
+        assert len(index.text) < 30_000
+        return long_factors(index, 35)
 
     rng = random.Random(1)
-    passage = prose(rng, 30)
+    passage = prose(rng, 45)
     docs = documents(spark, [f"{prose(rng, 9)} {passage} {prose(rng, 9)}" for _ in range(2500)])
     search = excerpts.RepeatSearch(excerpts.WORDS, 35, find, group_size=64)
-    excerpts.find_repeats(docs, search, str(tmp_path))
+    assert 2500 <= excerpts.find_repeats(docs, search, str(tmp_path)).count() < 4 * 2500
 
 
 def test_a_long_repeat_is_one_group_with_all_its_occurrences(spark):
