@@ -115,7 +115,7 @@ def find_repeats(docs: DataFrame, search: RepeatSearch, folder: str) -> DataFram
             schema_with(texts, _PLACE, "first INT, windows INT, anchor BIGINT, times INT"),
         )
         wanted = written(_shared(written(anchors, folder), search.group_size), folder)
-        results = written(_search_blocks(texts.join(wanted, _PLACE), search), folder)
+        results = written(_search_blocks(texts.join(_shuffled(wanted), _PLACE), search), folder)
         found.append(results.where("text IS NULL").drop("text"))
         texts = results.where("text IS NOT NULL").selectExpr("row_key", "start AS offset", "text")
         if texts.isEmpty():
@@ -125,8 +125,8 @@ def find_repeats(docs: DataFrame, search: RepeatSearch, folder: str) -> DataFram
 
 def remove_repeats(docs: DataFrame, repeats: DataFrame, units: Units) -> DataFrame:
     """Per row of ``docs``: doc_id, the merged ``spans``, n_units, the ``kept`` bytes, n_removed."""
-    texts = docs.select(row_key(), utf8())
-    marked = texts.join(written(merged_spans(repeats, "row_key")), "row_key", "left").select(
+    texts, spans = docs.select(row_key(), utf8()), written(merged_spans(repeats, "row_key"))
+    marked = texts.join(_shuffled(spans), "row_key", "left").select(
         "row_key.doc_id", F.coalesce("spans", F.array()).alias("spans"), "text"
     )
     schema = schema_with(marked, ["doc_id", "spans"], "n_units BIGINT, kept BINARY")
@@ -144,6 +144,11 @@ def united(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return starts, reached[np.append(gaps, True)] - starts
 
 
+def _shuffled(per_text: DataFrame) -> DataFrame:
+    """Rules out a broadcast. These tables grow with the corpus, and their files look far too small."""
+    return per_text.hint("shuffle_hash")
+
+
 def _shared(anchors: DataFrame, group_size: int) -> DataFrame:
     """Per text, its excerpts whose anchor occurs again, each with the anchor's number of salts."""
     shared = (
