@@ -7,10 +7,10 @@ occurs only once can't hold a repeat and are never read again. The others are se
 their anchor, where a suffix array shows the caller what really repeats. Hashes only route.
 
 An anchor with more than ``group_size`` excerpts is *crowded*. Its excerpts are salted over several
-blocks, and of each set of equal windows in a block, one goes on to another pass with longer k-grams,
-which tell such windows apart. In the end the k-gram is the whole window, and each pass leaves one
-window in ``group_size``. So no block is large, and every two equal windows meet or have stand-ins
-that do.
+blocks, and of each set of equal windows in a block, one goes on to another pass with longer
+k-grams, which tell such windows apart. In the end the k-gram is the whole window, and each pass
+leaves one window in ``group_size``. So no block is large, and every two equal windows meet or have
+stand-ins that do.
 """
 
 from __future__ import annotations
@@ -145,7 +145,7 @@ def united(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray
 
 
 def _shuffled(per_text: DataFrame) -> DataFrame:
-    """Rules out a broadcast. These tables grow with the corpus, and their files look far too small."""
+    """Rules out a broadcast: these tables grow with the corpus, and their files understate it."""
     return per_text.hint("shuffle_hash")
 
 
@@ -157,8 +157,8 @@ def _shared(anchors: DataFrame, group_size: int) -> DataFrame:
         .where("times > 1")
         .drop("times")
     )
-    excerpt = F.struct("first", "windows", "anchor", "salts")
-    return anchors.join(shared, "anchor").groupBy(_PLACE).agg(F.collect_set(excerpt).alias("wanted"))
+    wanted = F.collect_set(F.struct("first", "windows", "anchor", "salts")).alias("wanted")
+    return anchors.join(shared, "anchor").groupBy(_PLACE).agg(wanted)
 
 
 def _search_blocks(texts: DataFrame, search: RepeatSearch) -> DataFrame:

@@ -59,7 +59,8 @@ class HashForest:
             active = np.flatnonzero(searching & (deepest >= depth))
             if not len(active):
                 continue
-            query, vector = np.nonzero(self._ascend(strings, depth, active, first, end) > met[active])
+            gained = self._ascend(strings, depth, active, first, end)
+            query, vector = np.nonzero(gained & ~met[active])
             met[active[query], vector] = True
             distances[active[query], vector] = self._distances(queries[active], query, vector)
             if k <= len(radii):

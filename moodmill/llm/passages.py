@@ -22,15 +22,13 @@ _KINDS = [
     b".,;:?'\"()-",
     bytes(range(128, 256)),
 ]
-_KIND_OF = np.array(
-    [next((k for k, kind in enumerate(_KINDS) if byte in kind), len(_KINDS)) for byte in range(256)],
-    np.uint8,
-)
-_KIND_PAIRS = (len(_KINDS) + 1) ** 2
+_LISTED = {byte: number for number, kind in enumerate(_KINDS) for byte in kind}
+_KIND_OF = np.array([_LISTED.get(byte, len(_KINDS)) for byte in range(256)], np.uint8)
+_KIND_COUNT = len(_KINDS) + 1
 _WORD_BUCKETS = 256
 _PASSAGES_AT_ONCE = 512
 
-FEATURES = 256 + _KIND_PAIRS + _WORD_BUCKETS + 3
+FEATURES = 256 + _KIND_COUNT**2 + _WORD_BUCKETS + 3
 
 
 class Passages:
@@ -73,7 +71,8 @@ def _describe(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     distinct = distinct[run_starts(distinct)]
 
     byte_count, word_count = sizes[:, None].astype(np.float32), tally(home)
-    of_bytes = [tally(passage, data, 256), tally(passage, before * 8 + kinds, _KIND_PAIRS)]
+    pairs = before * _KIND_COUNT + kinds
+    of_bytes = [tally(passage, data, 256), tally(passage, pairs, _KIND_COUNT**2)]
     of_words = [
         tally(home, words % _WORD_BUCKETS, _WORD_BUCKETS),
         tally(home[1:][words[1:] == words[:-1]]),

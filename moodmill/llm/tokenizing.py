@@ -24,9 +24,7 @@ def _byte_set(members: bytes) -> np.ndarray:
 _LETTER = _byte_set(string.ascii_letters.encode())
 _ENDS_WORD = _byte_set(b"\n!\"#$%&)*,-./:;?")
 # First bytes of characters that are surely no white space, which begins with C2, E1, E2 or E3.
-_STARTS_WORD = _byte_set(
-    (string.ascii_letters + string.digits).encode() + bytes([*range(0xC3, 0xE1), *range(0xE4, 0xF5)])
-)
+_STARTS_WORD = _LETTER | _byte_set(b"0123456789" + bytes([*range(0xC3, 0xE1), *range(0xE4, 0xF5)]))
 
 
 class TextEncoder:

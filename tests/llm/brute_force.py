@@ -91,7 +91,8 @@ def contamination(rows, items, window):
 def simhash(text, width=4):
     units = split_words(lower_ascii(text))
     starts = range(max(len(units) - width, 0) + 1 if units else 0)
-    hashes = [xxhash.xxh64_intdigest(" ".join(units[at : at + width]).encode(), 42) for at in starts]
+    shingles = (" ".join(units[at : at + width]) for at in starts)
+    hashes = [xxhash.xxh64_intdigest(shingle.encode(), 42) for shingle in shingles]
     return sum(1 << bit for bit in range(64) if 2 * sum(h >> bit & 1 for h in hashes) > len(hashes))
 
 

@@ -14,7 +14,7 @@ SYLLABLES = {
     "fr": "eau que ment elle aux oi é è ç ier tre ou".split(),
     "ru": "ст но то на ен ов ни ра во ко ы щ".split(),
 }
-ODD_TEXTS = [None, "", " ", "\n\t\x0b\x0c\r", "a", "Ünï\u00a0cödé \U0001f600 \u2003x\x00y\x1f", "1 2"]
+ODD_TEXTS = [None, "", " ", "\n\t\x0b\x0c\r", "a", "Ün\u00a0ï \U0001f600 \u2003x\x00y\x1f", "1 2"]
 # Names that the operators give to columns of their own.
 CLASHING = """row_key offset start end spans size copies label score hash window key row lot chunk
     fingerprint text_hash host shard dimension part rank""".split()

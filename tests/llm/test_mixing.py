@@ -39,7 +39,8 @@ def test_sources_come_near_their_targets(rows, plan):
     for row in plan.collect():
         by_source[row.source].append(row)
         rate = row.target / row.source_size if row.size else 0
-        assert (row.source_size, row.target) == (sizes[row.source], pytest.approx(targets[row.source]))
+        assert row.source_size == sizes[row.source]
+        assert row.target == pytest.approx(targets[row.source])
         assert math.floor(rate) <= row.copies <= math.ceil(rate) <= 3
     assert sum(map(len, by_source.values())) == len(rows)
     for source, own in by_source.items():
@@ -49,9 +50,8 @@ def test_sources_come_near_their_targets(rows, plan):
 
 
 def test_the_mix_does_not_depend_on_partitions(spark, settings, rows, plan):
-    settings(
-        {"spark.sql.shuffle.partitions": "7", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
-    )
+    settings({"spark.sql.shuffle.partitions": "7"})
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     assert_rows(plan_mix(documents(spark, rows[::-1]), repeating_weights([5, 2, 1])), rows_of(plan))
 
 

@@ -68,8 +68,8 @@ def test_groups_follow_chains_of_near_copies(spark, monkeypatch, tree_size, broa
 
 
 def test_one_row_of_each_group_stays_despite_null_and_repeated_ids(spark):
-    rows = [(None, "a b"), (7, "A  b"), (7, "A  b"), (7, "other"), (None, "lone"), (2, None), (3, "")]
-    docs = documents(spark, rows)
+    rows = [(None, "a b"), (7, "A  b"), (7, "A  b"), (7, "other"), (None, "lone")]
+    docs = documents(spark, [*rows, (2, None), (3, "")])
     kept = simhash.drop_near_duplicates(docs, simhash.near_duplicate_groups(docs))
     assert kept.columns == docs.columns
     expected = [(7, "A  b"), (7, "other"), (None, "lone"), (2, None)]
