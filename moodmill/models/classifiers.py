@@ -1,7 +1,8 @@
 """Naive Bayes classifiers that extend the outside model's topics and the lexicon's polarities.
 
 Training is one aggregation of term counts per label, so it is exact, repeatable and linear in the
-data. Every fifth row by id is held out to measure the model.
+data. Each label is judged by the counts of all others (Rennie and others, 2003), which keeps idle
+features from favouring the large classes. Every fifth row by id is held out to measure the model.
 """
 
 from __future__ import annotations
@@ -11,14 +12,13 @@ import logging
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import IndexToString, StringIndexer
+from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moodmill.functions.emotions import net
 from moodmill.functions.text import is_english
-from moodmill.models.features import term_hasher
 from moodmill.operators.scoring import Scorer
 from moodmill.operators.terms import Preprocessor
 from moodmill.session import checkpoint
@@ -27,7 +27,9 @@ from moodmill.stores.workspace import Workspace
 log = logging.getLogger(__name__)
 
 HOLD_OUT_EVERY = 5
-SMOOTHING = 0.3
+SMOOTHING = 1.0
+# Terms are hashed to this many features, whatever the size of the data.
+FEATURES = 2**16
 TOPIC_MODEL = "topic_model"
 POLARITY_MODEL = "polarity_model"
 
@@ -37,13 +39,13 @@ def quality_output(model_name: str) -> str:
     return f"{model_name}_quality"
 
 
-def train(examples: DataFrame) -> PipelineModel:
+def train(examples: DataFrame, features: int = FEATURES) -> PipelineModel:
     """A model from ``term_list`` to the examples' ``label``, which it gives as ``predicted``."""
     indexer = StringIndexer(inputCol="label", outputCol="class", stringOrderType="alphabetAsc")
     classes = indexer.fit(examples)
     stages = [
-        term_hasher(examples),
-        NaiveBayes(labelCol="class", smoothing=SMOOTHING),
+        HashingTF(numFeatures=features, inputCol="term_list", outputCol="features"),
+        NaiveBayes(labelCol="class", smoothing=SMOOTHING, modelType="complement"),
         IndexToString(inputCol="prediction", outputCol="predicted", labels=classes.labels),
     ]
     return Pipeline(stages=stages).fit(classes.transform(examples))
@@ -55,7 +57,7 @@ def load_model(workspace: Workspace, name: str) -> PipelineModel:
 
 
 def classify_topics(
-    modelled: DataFrame, preprocessor: Preprocessor, workspace: Workspace
+    modelled: DataFrame, preprocessor: Preprocessor, workspace: Workspace, features: int = FEATURES
 ) -> DataFrame:
     """Learn topics from the terms of labelled rows; predict them for held-out and unlabelled rows.
 
@@ -67,7 +69,7 @@ def classify_topics(
             "x", F.col("topic").alias("label"), "term_list"
         )
     )
-    model, others = _train_and_save(documents, "x", TOPIC_MODEL, workspace)
+    model, others = _train_and_save(documents, "x", TOPIC_MODEL, workspace, features)
     predictions = model.transform(others).select(
         "x", label.alias("given_topic"), F.col("predicted").cast("int").alias("predicted_topic")
     )
@@ -87,7 +89,9 @@ def label_posts(posts: DataFrame, preprocessor: Preprocessor, model: PipelineMod
     )
 
 
-def classify_polarity(posts: DataFrame, scorer: Scorer, workspace: Workspace) -> DataFrame:
+def classify_polarity(
+    posts: DataFrame, scorer: Scorer, workspace: Workspace, features: int = FEATURES
+) -> DataFrame:
     """Learn polarity from the words that the lexicon lacks; predict it for unmatched posts.
 
     The lexicon labels the original English posts, and its own words are hidden from the model.
@@ -102,7 +106,7 @@ def classify_polarity(posts: DataFrame, scorer: Scorer, workspace: Workspace) ->
         .withColumn("label", F.when(net() > 0, 1).when(net() < 0, 0))
         .select("project", "post_id", "label", "term_list")
     )
-    model, others = _train_and_save(documents, "post_id", POLARITY_MODEL, workspace)
+    model, others = _train_and_save(documents, "post_id", POLARITY_MODEL, workspace, features)
     predictions = model.transform(others).select(
         "project", "post_id", label, _probability(model, "1").alias("p_positive")
     )
@@ -114,14 +118,14 @@ def classify_polarity(posts: DataFrame, scorer: Scorer, workspace: Workspace) ->
 
 
 def _train_and_save(
-    documents: DataFrame, key: str, name: str, workspace: Workspace
+    documents: DataFrame, key: str, name: str, workspace: Workspace, features: int
 ) -> tuple[PipelineModel, DataFrame]:
     """The model, and the documents that it was not trained on."""
     is_training = F.col("label").isNotNull() & (F.col(key) % HOLD_OUT_EVERY != 0)
     examples = documents.where(is_training)
     if examples.isEmpty():
         raise ValueError(f"There are no labelled rows to train {name} on.")
-    model = train(examples)
+    model = train(examples, features)
     model.save(workspace.new_output_path(name))
     return model, documents.where(~is_training)
 

@@ -1,47 +1,12 @@
-"""What the learned models share: term counts as features, and a repeatable row order."""
+"""What the learned models share: a seed, and a repeatable row order."""
 
 from __future__ import annotations
 
-from pyspark.ml.feature import CountVectorizerModel, HashingTF
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from moodmill.session import checkpoint, shuffle_partitions
 
 SEED = 7
-# The greatest width of a model, which every executor holds in memory.
-MAX_FEATURES = 2**18
-
-
-def term_hasher(documents: DataFrame) -> HashingTF:
-    """A transformer from ``term_list`` to ``features`` in which every term counts.
-
-    Its width follows the vocabulary, so that few terms share a feature and few features are idle.
-    """
-    terms = documents.select(F.explode("term_list").alias("term"))
-    vocabulary = terms.agg(F.approx_count_distinct("term")).first()[0]
-    width = min(2 ** (vocabulary.bit_length() + 2), MAX_FEATURES)
-    return HashingTF(numFeatures=width, inputCol="term_list", outputCol="features")
-
-
-def term_counter(
-    documents: DataFrame, min_documents: int, max_documents: float
-) -> CountVectorizerModel:
-    """A transformer from ``term_list`` to ``features`` that can name the term of each feature.
-
-    Unlike ``CountVectorizer`` it breaks ties by term, so the same documents give the same model.
-    """
-    commonest = (
-        documents.select(F.explode(F.array_distinct("term_list")).alias("term"))
-        .groupBy("term")
-        .count()
-        .where(F.col("count").between(min_documents, max_documents))
-        .orderBy(F.desc("count"), "term")
-        .limit(MAX_FEATURES)
-    )
-    # A model needs at least one feature, and no term is the empty string.
-    vocabulary = [row.term for row in commonest.collect()] or [""]
-    return CountVectorizerModel.from_vocabulary(vocabulary, "term_list", "features")
 
 
 def in_fixed_order(rows: DataFrame, key: str) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from moodmill.functions.emotions import net, polarity
 from moodmill.operators.scoring import Scorer
 from moodmill.reports.authors import authored_scores
-from moodmill.session import materialize
+from moodmill.session import Iterations, materialize
 
 DAMPING = 0.85
 ITERATIONS = 20
@@ -59,14 +59,15 @@ def page_rank(edges: DataFrame, iterations: int = ITERATIONS) -> DataFrame:
 
     inflow = nodes.select(*_NODE, F.lit(0.0).alias("inflow")).limit(0)
     value = _per_graph({graph: 1 / size for graph, size in sizes.items()})
-    for _ in range(iterations):
-        inflow = materialize(
-            links.join(inflow, _NODE, "left")
-            .groupBy("polarity", F.col("target").alias("author_id"))
-            .agg(F.sum(value * F.col("share")).alias("inflow"))
-        )
-        totals = inflow.groupBy("polarity").sum("inflow").collect()
-        base = _per_graph({graph: (1 - total) / sizes[graph] for graph, total in totals})
-        value = base + F.zeroifnull("inflow")
-    ranked = nodes.join(inflow, _NODE, "left")
-    return ranked.select(*_NODE, "reposts_received", value.alias("influence"))
+    with Iterations(edges.sparkSession) as step:
+        for _ in range(iterations):
+            inflow = step(
+                links.join(inflow, _NODE, "left")
+                .groupBy("polarity", F.col("target").alias("author_id"))
+                .agg(F.sum(value * F.col("share")).alias("inflow"))
+            )
+            totals = inflow.groupBy("polarity").sum("inflow").collect()
+            base = _per_graph({graph: (1 - total) / sizes[graph] for graph, total in totals})
+            value = base + F.zeroifnull("inflow")
+        ranked = nodes.join(inflow, _NODE, "left")
+        return materialize(ranked.select(*_NODE, "reposts_received", value.alias("influence")))

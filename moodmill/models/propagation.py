@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from moodmill.functions.emotions import net
 from moodmill.functions.text import is_english
 from moodmill.operators.scoring import Scorer
-from moodmill.session import materialize
+from moodmill.session import Iterations, materialize
 
 ITERATIONS = 10
 MIN_POSTS = 5
@@ -36,11 +36,12 @@ def propagate_polarity(
     # A window holds the terms of one post. Common terms are only ever joined and averaged.
     unknown_total = F.zeroifnull(F.sum("polarity").over(Window.partitionBy("post")))
     values = links.select("term", F.lit(0.0).alias("polarity")).limit(0)
-    for _ in range(iterations):
-        values = materialize(
-            links.join(values.select("term", "polarity"), "term", "left")
-            .withColumn("post_value", (F.col("known_total") + unknown_total) / F.col("terms"))
-            .groupBy("term")
-            .agg(F.count("*").alias("posts"), F.avg("post_value").alias("polarity"))
-        )
-    return values.where(F.col("posts") >= min_posts)
+    with Iterations(posts.sparkSession) as step:
+        for _ in range(iterations):
+            values = step(
+                links.join(values.select("term", "polarity"), "term", "left")
+                .withColumn("post_value", (F.col("known_total") + unknown_total) / F.col("terms"))
+                .groupBy("term")
+                .agg(F.count("*").alias("posts"), F.avg("post_value").alias("polarity"))
+            )
+        return materialize(values.where(F.col("posts") >= min_posts))

@@ -15,18 +15,20 @@ from moodmill.operators.ordering import top_per_group
 from moodmill.operators.terms import Preprocessor
 from moodmill.operators.tracking import configured_terms
 from moodmill.session import broadcast_if_small, materialize, shuffle_partitions
+from moodmill.stores.workspace import Workspace
 
 # How many terms to either side count as near.
 WINDOW = 4
-# Rarer terms and pairs are no evidence of how a term is used.
+# By default, rarer terms and pairs are taken as no evidence. Tracked terms are exempt from both.
 MIN_OCCURRENCES = 10
 MIN_COOCCURRENCES = 2
 CONTEXT_SMOOTHING = 0.75
 SUGGESTIONS = 5
+UNANSWERED_WORDS = "tracked_words_without_suggestions"
 
 
 def vocabulary(texts: DataFrame, preprocessor: Preprocessor) -> DataFrame:
-    """(term, spelling) for the terms that occur often enough, each with its commonest word."""
+    """(term, occurrences, spelling) for every term, spelled as its commonest word."""
     counts = texts.select(F.explode(words("text")).alias("word")).groupBy("word").count()
     marked = preprocessor.stop_words.with_value(counts, "word", "is_stop_word")
     return (
@@ -36,13 +38,11 @@ def vocabulary(texts: DataFrame, preprocessor: Preprocessor) -> DataFrame:
             F.sum("count").alias("occurrences"),
             F.min_by("word", F.struct(-F.col("count"), "word")).alias("spelling"),
         )
-        .where(F.col("occurrences") >= MIN_OCCURRENCES)
-        .drop("occurrences")
     )
 
 
 def cooccurrences(documents: DataFrame, window: int = WINDOW) -> DataFrame:
-    """(term, context, together) for any two terms that are repeatedly near each other."""
+    """(term, context, together) for any two terms that occur near each other."""
     shifted = F.slice("term_list", F.col("distance") + 1, F.size("term_list"))
     return (
         documents.withColumn("distance", F.explode(F.sequence(F.lit(1), F.lit(window))))
@@ -50,7 +50,6 @@ def cooccurrences(documents: DataFrame, window: int = WINDOW) -> DataFrame:
         .where(F.col("first") != F.col("second"))
         .groupBy(F.least("first", "second").alias("a"), F.greatest("first", "second").alias("b"))
         .agg(F.count("*").alias("together"))
-        .where(F.col("together") >= MIN_COOCCURRENCES)
         .selectExpr("stack(2, a, b, b, a) AS (term, context)", "together")
     )
 
@@ -83,35 +82,66 @@ def term_vectors(counts: DataFrame, terms: DataFrame) -> DataFrame:
 
 
 def suggest_terms(
-    posts: DataFrame, configs: DataFrame, preprocessor: Preprocessor, limit: int = SUGGESTIONS
+    posts: DataFrame,
+    configs: DataFrame,
+    preprocessor: Preprocessor,
+    workspace: Workspace,
+    limit: int = SUGGESTIONS,
+    min_occurrences: int = MIN_OCCURRENCES,
+    min_cooccurrences: int = MIN_COOCCURRENCES,
 ) -> DataFrame:
     """(project, tracked_word, rank, suggestion, similarity) for each word that a project tracks.
 
     A suggestion is spelled as in the posts, ready to be tracked, and is new to the project. Each
-    distinct text is used once, so that reposts don't drown the rest. Only tracked terms are
-    compared, and only with terms that share a context with them.
+    distinct text is used once, so that reposts don't drown the rest. The two floors never apply to
+    a tracked term, and with 1 they apply to none. Tracked words that still get no suggestion are
+    saved as ``UNANSWERED_WORDS``, with their number of occurrences.
     """
     texts = materialize(posts.select("text").distinct())
     spellings = materialize(vocabulary(texts, preprocessor))
-    vectors = term_vectors(cooccurrences(preprocessor.with_terms(texts)), spellings.select("term"))
     tracked = broadcast_if_small(_tracked_words(configs, preprocessor))
+    seeds = broadcast_if_small(tracked.select("term").distinct())
 
-    seeds = vectors.join(tracked, "term", "left_semi").toDF("seed", "context", "seed_weight")
+    def is_tracked(rows: DataFrame, column: str) -> DataFrame:
+        marked = seeds.select(F.col("term").alias(column), F.lit(True).alias(f"{column}_tracked"))
+        return rows.join(marked, column, "left")
+
+    terms = is_tracked(spellings, "term").where(f"term_tracked OR occurrences >= {min_occurrences}")
+    pairs = is_tracked(is_tracked(cooccurrences(preprocessor.with_terms(texts)), "term"), "context")
+    pairs = pairs.where(f"term_tracked OR context_tracked OR together >= {min_cooccurrences}")
+    vectors = term_vectors(pairs.select("term", "context", "together"), terms.select("term"))
+
+    # A project can rule out no more candidates than it tracks words, so this cut loses none.
+    most_tracked = tracked.groupBy("project").count().agg(F.max("count")).first()[0] or 0
+    order = [F.desc("similarity"), "spelling"]
+    similar = _similarities(vectors, seeds).join(spellings, "term")
+    candidates = (
+        top_per_group(similar, ["seed"], order, limit + most_tracked)
+        .join(tracked.withColumnRenamed("term", "seed"), "seed")
+        .join(tracked, ["project", "term"], "left_anti")
+    )
+    word = ["project", "tracked_word"]
+    suggestions = materialize(
+        top_per_group(candidates, word, order, limit).select(
+            *word, "rank", F.col("spelling").alias("suggestion"), "similarity"
+        )
+    )
+    unanswered = tracked.join(suggestions, word, "left_anti").join(spellings, "term", "left")
+    workspace.save_output(UNANSWERED_WORDS, unanswered.select(*word, "occurrences").fillna(0))
+    return suggestions
+
+
+def _similarities(vectors: DataFrame, seeds: DataFrame) -> DataFrame:
+    """(seed, term, similarity) for each seed and the terms that share a context with it."""
+    weights = vectors.join(seeds, "term", "left_semi").toDF("seed", "context", "seed_weight")
     # Sums may differ in their last bits between runs, which must not decide a tie.
     similarity = F.sum(F.col("weight") * F.col("seed_weight")).cast("decimal(10, 9)").cast("double")
     # With each vector in one partition, the many products are summed without being shuffled.
-    candidates = (
-        vectors.repartition(shuffle_partitions(posts.sparkSession), "term")
-        .join(broadcast_if_small(seeds), "context")
+    return (
+        vectors.repartition(shuffle_partitions(vectors.sparkSession), "term")
+        .join(broadcast_if_small(weights), "context")
         .groupBy("seed", "term")
         .agg(similarity.alias("similarity"))
-        .join(spellings, "term")
-        .join(tracked.withColumnRenamed("term", "seed"), "seed")
-        .join(tracked, ["project", "term"], "left_anti")
-    )
-    order = [F.desc("similarity"), "spelling"]
-    return top_per_group(candidates, ["project", "tracked_word"], order, limit).select(
-        "project", "tracked_word", "rank", F.col("spelling").alias("suggestion"), "similarity"
     )
 
 

@@ -1,79 +1,116 @@
-"""Finding topics without labels, by online latent Dirichlet allocation."""
+"""Finding topics without labels, by expectation maximisation for a mixture of multinomials.
+
+Every row and every term takes part in every iteration. Both halves of the model are tables: each
+document's shares in the topics, and each term's count in them. A document is judged by the counts
+of all *other* documents, so its own rare terms can't hold it in place. Shares and their sums are
+whole numbers of ``_UNIT``, so the result doesn't depend on the order of summing.
+"""
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import LDA, LDAModel
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from moodmill.models.features import SEED, in_fixed_order, term_counter
+from moodmill.models.features import SEED
+from moodmill.operators.ordering import top_per_group
 from moodmill.operators.terms import Preprocessor
-from moodmill.session import empty_frame
+from moodmill.session import Iterations, materialize
 from moodmill.stores.workspace import Workspace
 
 TOPICS = 12
-ITERATIONS = 30
-# An iteration learns from this many documents, or from this share of them if that is more.
-BATCH_DOCUMENTS = 4000
-BATCH_SHARE = 0.1
-# Terms in fewer documents, or in a larger share of them, can't tell topics apart.
-MIN_DOCUMENTS = 5
-MAX_DOCUMENT_SHARE = 0.1
+ITERATIONS = 12
+# Added to each term's count in each topic.
+SMOOTHING = 0.5
+# The part of its old shares that a document keeps. Without it, neighbours swap topics for ever.
+INERTIA = 0.25
 TYPICAL_TERMS = "discovered_topic_terms"
 
-_RESULT = "x BIGINT, given_topic INT, found_topic INT, weight DOUBLE"
+_UNIT = 2**20
 
 
 def discover_topics(
-    modelled: DataFrame, preprocessor: Preprocessor, workspace: Workspace, topics: int = TOPICS
+    modelled: DataFrame,
+    preprocessor: Preprocessor,
+    workspace: Workspace,
+    topics: int = TOPICS,
+    iterations: int = ITERATIONS,
 ) -> DataFrame:
     """(x, given_topic, found_topic, weight): each row's strongest topic and its share in the row.
 
-    The model sees nothing but terms. A text without terms gets no topic, and one without telling
-    terms gets the commonest. Each topic's most typical terms are saved.
+    The model sees nothing but each text's distinct terms. A text without terms gets no topic. Each
+    topic's most typical terms are saved.
     """
-    documents = in_fixed_order(
-        preprocessor.with_terms(modelled, "tweet_text").select("x", "topic", "term_list"), "x"
-    )
-    size = documents.count()
-    if not size:
-        return empty_frame(workspace.spark, _RESULT)
-    counter = term_counter(documents, MIN_DOCUMENTS, size * MAX_DOCUMENT_SHARE)
-    counted = counter.transform(documents)
-    model = LDA(
-        k=topics,
-        maxIter=ITERATIONS,
-        subsamplingRate=max(BATCH_SHARE, BATCH_DOCUMENTS / max(size, BATCH_DOCUMENTS)),
-        learningOffset=1.0,
-        seed=SEED,
-        topicDistributionCol="mixture",
-    ).fit(counted.select("features"))
-    _save_typical_terms(model, counter.vocabulary, workspace)
-
-    concentration = model.estimatedDocConcentration().toArray()
-    prior = F.lit((concentration / concentration.sum()).tolist())
-    mixture, has_terms = F.col("mixture"), F.size("term_list") > 0
+    texts, terms = preprocessor.with_terms(modelled, "tweet_text"), F.array_distinct("term_list")
+    documents = materialize(texts.select("x", "topic", terms.alias("terms")))
+    names = [f"share_{topic}" for topic in range(topics)]
+    drawn = F.pmod(F.xxhash64(F.lit(SEED), "x"), F.lit(topics))
+    shares = documents.where(F.size("terms") > 0).select("x", "terms")
+    shares = shares.withColumns({n: (drawn == k).cast("long") * _UNIT for k, n in enumerate(names)})
+    with Iterations(workspace.spark, keep=2) as step:
+        for _ in range(iterations):
+            shares = step(_reassigned(shares, step(_term_counts(shares, names)), names))
+        shares = materialize(shares)
+    workspace.save_output(TYPICAL_TERMS, _typical_terms(_term_counts(shares, names)))
+
+    mixture = F.array(*names)
     strongest = F.array_max(mixture)
-    return (
-        model.transform(counted)
-        .withColumn("mixture", vector_to_array(mixture))
-        .withColumn("mixture", F.when(has_terms, F.when(strongest > 0, mixture).otherwise(prior)))
-        .select(
-            "x",
-            F.col("topic").alias("given_topic"),
-            F.array_position(mixture, strongest).cast("int").alias("found_topic"),
-            strongest.alias("weight"),
-        )
+    return documents.join(shares.drop("terms"), "x", "left").select(
+        "x",
+        F.col("topic").alias("given_topic"),
+        F.array_position(mixture, strongest).cast("int").alias("found_topic"),
+        (strongest / _UNIT).alias("weight"),
+    )
+
+
+def _term_counts(shares: DataFrame, names: list[str]) -> DataFrame:
+    """(term, counts): for each topic, the summed shares of the documents that have the term."""
+    counts = F.array(*map(F.sum, names)).alias("counts")
+    return shares.select(F.explode("terms").alias("term"), *names).groupBy("term").agg(counts)
+
+
+def _totals(counts: DataFrame, topics: int) -> Row:
+    """The size of the vocabulary, followed by each topic's total count."""
+    sums = (F.zeroifnull(F.sum(F.col("counts")[topic])) for topic in range(topics))
+    return counts.agg(F.count("*"), *sums).first()
+
+
+def _reassigned(shares: DataFrame, counts: DataFrame, names: list[str]) -> DataFrame:
+    """Each document's new shares: how likely each topic makes its terms."""
+    vocabulary, *totals = _totals(counts, len(names))
+    evidence = (
+        f"sum(bigint({_UNIT} * ln((counts[{topic}] - {name}) / {_UNIT} + {SMOOTHING}D)))"
+        for topic, name in enumerate(names)
+    )
+    judged = (
+        shares.select("x", *names, F.explode("terms").alias("term"))
+        .join(counts, "term")
+        .groupBy("x", *names)
+        .agg(F.collect_list("term").alias("terms"), F.array(*map(F.expr, evidence)).alias("odds"))
+        .withColumn("old", F.array(*names))
     )
+    size, old, odds = F.size("terms"), F.col("old"), F.col("odds")
 
+    def log_likelihood(summed: Column, topic: Column) -> Column:
+        others = (F.lit(totals)[topic] - size * old[topic]) / _UNIT
+        return summed / _UNIT - size * F.log(others + SMOOTHING * vocabulary)
 
-def _save_typical_terms(model: LDAModel, vocabulary: list[str], workspace: Workspace) -> None:
-    records = [
-        (topic + 1, rank, vocabulary[index], weight)
-        for topic, indices, weights in model.describeTopics().collect()
-        for rank, (index, weight) in enumerate(zip(indices, weights), 1)
-    ]
-    workspace.save_records(
-        TYPICAL_TERMS, records, "found_topic INT, rank INT, term STRING, weight DOUBLE"
+    def share(topic: int) -> Column:
+        new = _UNIT * odds[topic] / F.col("all_odds")
+        return (INERTIA * old[topic] + (1 - INERTIA) * new).cast("long")
+
+    return (
+        judged.withColumn("odds", F.transform(odds, log_likelihood))
+        .withColumn("odds", F.transform(odds, lambda log: F.exp(log - F.array_max(odds))))
+        .withColumn("all_odds", F.aggregate(odds, F.lit(0.0), lambda total, one: total + one))
+        .select("x", "terms", *(share(topic).alias(name) for topic, name in enumerate(names)))
     )
+
+
+def _typical_terms(counts: DataFrame, limit: int = 10) -> DataFrame:
+    """Each topic's terms by ``weight``: their count there, times the part of them that is there."""
+    everywhere = F.aggregate("counts", F.lit(0.0), lambda total, count: total + count)
+    placed = counts.select("term", everywhere.alias("all"), F.posexplode("counts").alias("at", "n"))
+    weight = F.col("n") / F.col("all") * F.col("n") / _UNIT
+    weighted = placed.withColumns({"found_topic": F.col("at") + 1, "weight": weight})
+    top = top_per_group(weighted, ["found_topic"], [F.desc("weight"), "term"], limit)
+    return top.select("found_topic", "rank", "term", "weight")

@@ -65,4 +65,5 @@ def topic_discovery(spark: SparkSession, folder: str) -> DataFrame:
 def similar_terms(spark: SparkSession, folder: str) -> DataFrame:
     """Terms that are used like each project's search terms."""
     tables = Tables(spark, folder)
-    return suggest_terms(tables["stored_posts"], tables["project_configs"], tables.preprocessor())
+    posts, configs = tables["stored_posts"], tables["project_configs"]
+    return suggest_terms(posts, configs, tables.preprocessor(), Workspace.scratch(spark))

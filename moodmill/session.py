@@ -4,14 +4,16 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from functools import cache
 from typing import TypeVar
 
+import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from moodmill.sources.files import hadoop_path
@@ -64,6 +66,13 @@ def empty_frame(spark: SparkSession, schema: str) -> DataFrame:
     return spark.range(0).drop("id").to(parse_schema(schema)).limit(0)
 
 
+def small_frame(spark: SparkSession, records: Sequence[tuple], schema: str) -> DataFrame:
+    """A few rows that a job holds in memory. Going through Arrow spares a Python worker."""
+    fields = to_arrow_schema(parse_schema(schema))
+    table = pa.Table.from_pylist([dict(zip(fields.names, row)) for row in records], fields)
+    return spark.createDataFrame(table, parse_schema(schema))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, and that outlives any of them.
 
@@ -114,6 +123,31 @@ def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+class Iterations:
+    """``materialize`` for the steps of a loop, of which only the last ``keep`` stay on disk.
+
+    Use it as a context manager. All its tables are removed when the block ends.
+    """
+
+    def __init__(self, spark: SparkSession, keep: int = 1) -> None:
+        self._spark, self._keep = spark, keep
+        self._folders: list[ExitStack] = []
+
+    def __call__(self, rows: DataFrame) -> DataFrame:
+        self._folders.append(folder := ExitStack())
+        written = materialize(rows, folder.enter_context(temporary_folder(self._spark, "step")))
+        while len(self._folders) > self._keep:
+            self._folders.pop(0).close()
+        return written
+
+    def __enter__(self) -> Iterations:
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        while self._folders:
+            self._folders.pop().close()
+
+
 def broadcast_if_small(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Narrow ``rows`` ready for a join: written, counted, and broadcast only if they are few.
 

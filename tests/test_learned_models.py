@@ -127,16 +127,20 @@ def test_discovery_copes_with_too_little_text(spark, scorer, workspace, texts):
     assert [row[2] is None for row in found] == [text is None for text in texts]
 
 
-def test_suggested_terms_share_the_tracked_terms_theme(spark, scorer):
+def test_suggested_terms_share_the_tracked_terms_theme(spark, scorer, workspace):
     rng = random.Random(4)
     texts = [themed_text(rng, number % 4) for number in range(800)] + [None, "", "the"]
-    configs = [{"project": "p", "search_terms": "T0w0 t0w1, #t1w0, unheard"}, {"project": "q"}]
+    texts.append("t2w1 t2w2 t2once t2w3")
+    terms = "T0w0 t0w1, #t1w0, t2once, unheard"
+    configs = [{"project": "p", "search_terms": terms}, {"project": "q"}]
     suggestions = similar_terms.suggest_terms(
         frame(spark, "text STRING", zip(texts)),
         frame(spark, "project_configs", configs),
         scorer.preprocessor,
+        workspace,
     ).collect()
-    tracked = ["t0w0", "t0w1", "t1w0"]
+    assert_rows(workspace.output(similar_terms.UNANSWERED_WORDS), [("p", "unheard", 0)])
+    tracked = ["t0w0", "t0w1", "t1w0", "t2once"]
     assert_rows([r[:3] for r in suggestions], [("p", w, n) for w in tracked for n in range(1, 6)])
     for row in suggestions:
         assert row.suggestion[:2] == row.tracked_word[:2] and row.suggestion not in tracked
