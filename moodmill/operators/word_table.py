@@ -6,14 +6,18 @@ import json
 from collections.abc import Callable
 from functools import cached_property
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, MapType, StringType
 
-from moodmill.session import in_parallel, materialize
+from moodmill.session import in_parallel, materialize, shuffle_partitions
 
 MAX_INLINE_WORDS = 100_000
 _WORDS_PER_MAP = 2
+_GROUPS_PER_TASK = 16
 
 
 class WordTable:
@@ -21,7 +25,8 @@ class WordTable:
 
     Its size is checked on loading. Up to ``max_inline`` words travel with the plan as a
     constant, so looking up all words of a post is a projection: nothing is exploded, shuffled
-    or regrouped, and a stream needs no state for it. A larger table is joined instead.
+    or regrouped, and a stream needs no state for it. A larger table is joined instead, with the
+    same results, at rest and in a stream.
     """
 
     def __init__(self, entries: DataFrame, max_inline: int = MAX_INLINE_WORDS):
@@ -53,7 +58,8 @@ class WordTable:
         The value of an unknown word is null. Null results are left out of the array.
         """
         if not self._look_up:
-            return self._translate_by_join(rows.withColumn("_words", words), output, result)
+            by_join = self._translate_stream if rows.isStreaming else self._translate_by_join
+            return by_join(rows.withColumn("_words", words), output, result)
         results = F.transform(words, lambda word: result(word, self._look_up(word)))
         return rows.withColumn(output, F.array_compact(results))
 
@@ -99,3 +105,40 @@ class WordTable:
             .withColumn(output, F.coalesce("_results", F.array()))
             .drop("_words", "_digest", "_results")
         )
+
+    def _translate_stream(
+        self, rows: DataFrame, output: str, result: Callable[[Column, Column], Column]
+    ) -> DataFrame:
+        """Join each word, and put the rows together again within their batch.
+
+        An aggregate would keep state across batches, so the regrouping is done with Arrow.
+        """
+        groups = _GROUPS_PER_TASK * shuffle_partitions(rows.sparkSession)
+        occurrences = (
+            rows.select(F.uuid().alias("_id"), F.struct("*").alias("_row"))
+            .select("*", F.posexplode_outer("_row._words").alias("_place", "_word"))
+            .withColumn("_row", F.when(F.zeroifnull("_place") == 0, F.col("_row")))
+            .join(self._written, "_word", "left")
+        )
+        schema = occurrences.select("_row", F.array("_value").alias("_values")).schema.toNullable()
+        grouped = occurrences.groupBy(F.pmod(F.hash("_id"), F.lit(groups)))
+        results = F.transform("_row._words", lambda word, at: result(word, F.col("_values")[at]))
+        return (
+            grouped.applyInArrow(_regrouper(to_arrow_schema(schema)), schema)
+            .select("_row.*", F.array_compact(results).alias("_results"))
+            .withColumn(output, F.col("_results"))
+            .drop("_words", "_results")
+        )
+
+
+def _regrouper(schema: pa.Schema) -> Callable[[pa.Table], pa.Table]:
+    """As a local function, this travels with the tasks and needs no library on the executors."""
+
+    def regroup(occurrences: pa.Table) -> pa.Table:
+        ordered = occurrences.sort_by([("_id", "ascending"), ("_place", "ascending")])
+        firsts = np.flatnonzero(ordered["_row"].is_valid())
+        bounds = pa.array([*firsts, len(ordered)], pa.int32())
+        values = pa.ListArray.from_arrays(bounds, ordered["_value"].combine_chunks())
+        return pa.table({"_row": ordered["_row"].take(firsts), "_values": values}).cast(schema)
+
+    return regroup

@@ -12,11 +12,15 @@ from moodmill.operators.keyed import last_per_key
 from moodmill.operators.scoring import Scorer
 
 # Besides "n't", the English words that deny what follows, and over how many tokens they reach.
-NEGATORS = ("not", "no", "nor", "never", "without")
+NEGATORS = ("not", "no", "nor", "never", "without", "cannot")
 NEGATION_REACH = 3
 
 _NEGATOR = rf"(?i:(?<![\p{{L}}\p{{N}}_])(?:{'|'.join(NEGATORS)})|(?<=n)['’]t)"
-_NEGATED_STRETCH = rf"{_NEGATOR}((?: +{TOKEN}){{1,{NEGATION_REACH}}})"
+# A negator within another's reach starts its own, so a stretch runs on to the last of such a chain.
+_NEXT_NEGATOR = (
+    rf"(?: +{TOKEN}+){{0,{NEGATION_REACH - 1}}}? +(?:{TOKEN}+)??{_NEGATOR}(?![\p{{L}}\p{{N}}_])"
+)
+_NEGATED_STRETCH = rf"{_NEGATOR}((?:{_NEXT_NEGATOR})*+(?: +{TOKEN}){{0,{NEGATION_REACH}}})"
 
 
 def truncation_losses(records: DataFrame, scorer: Scorer) -> DataFrame:
@@ -46,8 +50,8 @@ def truncation_losses(records: DataFrame, scorer: Scorer) -> DataFrame:
 def negated_shares(english_posts: DataFrame, scorer: Scorer) -> DataFrame:
     """Per project and emotion, how much of the score comes from negated words, as in "no joy".
 
-    A negation covers the next few tokens, up to any punctuation. Negators are stop words, so the
-    scores themselves never see them.
+    A negation covers the next few tokens, up to any punctuation. A token counts once, however
+    many negators reach it.
     """
     stretches = F.regexp_extract_all("text", F.lit(_NEGATED_STRETCH))
     whole = scorer.score(english_posts).select(

@@ -134,14 +134,16 @@ def truncated_text_losses(data):
 
 
 def _negated_tokens(text):
+    negators = "not", "no", "nor", "never", "without", "cannot"
     reach, end = 0, 0
     for token in re.finditer(r"\w+", text or ""):
-        if reach and not text[end : token.start()].strip(" "):
+        if text[end : token.start()].strip(" "):
+            reach = 0
+        if reach:
             reach -= 1
             yield token[0]
-        else:
-            shortened = text[: token.end()][-3:].lower() in ("n't", "n’t")
-            reach = 3 * (shortened or token[0].lower() in ("not", "no", "nor", "never", "without"))
+        if token[0].lower() in negators or text[: token.end()][-3:].lower() in ("n't", "n’t"):
+            reach = 3
         end = token.end()
 
 

@@ -12,6 +12,7 @@ from moodmill.operators.lexicon import to_matrix
 from moodmill.operators.scoring import Scorer
 from moodmill.operators.terms import Preprocessor
 from moodmill.operators.tracking import TermMatcher, configured_terms
+from moodmill.reports.blind_spots import negated_shares
 from moodmill.reports.posts import post_scores, word_hits
 from moodmill.sources.tables import Tables
 from moodmill.streaming.runner import start_writer, wait_for
@@ -82,7 +83,10 @@ def test_scores_add_up_over_joined_texts_in_any_order(spark, scorer):
     assert missed == absent == (0,) * 10
 
 
-def test_a_stream_is_scored_without_state(spark, tables, scorer, odd, workspace):
+@pytest.mark.parametrize("max_inline", [1, 1000])
+def test_a_stream_is_scored_without_state(spark, tables, odd, workspace, max_inline):
+    preprocessor = Preprocessor(tables["stop_words"], tables["lemma_forms"], max_inline)
+    scorer = Scorer(preprocessor, to_matrix(tables["lexicon_entries"]), max_inline)
     writer = post_scores(tables.stream("stored_posts"), scorer).writeStream.format("parquet")
     query = start_writer("scores", writer.option("path", workspace.path("scores")), workspace)
     wait_for(query)
@@ -90,6 +94,23 @@ def test_a_stream_is_scored_without_state(spark, tables, scorer, odd, workspace)
     assert_rows(spark.read.parquet(workspace.path("scores")), plain.post_emotion_scores(odd))
 
 
+def test_every_negator_has_its_own_reach(spark, scorer):
+    negated_joy = {
+        "no fear and no joy": 1,
+        "no no no joy": 1,
+        "cannot joy": 1,
+        "never mind, joy": 0,
+        "not one bit of joy": 0,
+        "not this, joy isn't joy": 1,
+        "no one two don’t one two joy joy": 1,
+        "no notes one two joy": 0,
+        "nothing but joy": 0,
+    }
+    posts = frame(spark, "project STRING, text STRING", zip(negated_joy, negated_joy))
+    shares = negated_shares(posts, scorer).where("emotion = 'joy'")
+    assert dict(rows_of(shares.select("project", "negated_score"))) == negated_joy
+
+
 def test_tables_too_large_to_inline_are_joined_with_the_same_result(tables, odd):
     preprocessor = Preprocessor(tables["stop_words"], tables["lemma_forms"], max_inline=1)
     joining = Scorer(preprocessor, to_matrix(tables["lexicon_entries"]), max_inline=1)
