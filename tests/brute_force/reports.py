@@ -243,3 +243,22 @@ def topic_significant_terms(data):
                 candidates.append((-(f - b) * f / b, term, count))
         for rank, (negated, term, count) in enumerate(sorted(candidates)[:10], 1):
             yield topic, rank, term, count, overall[term], float(-negated)
+
+
+def emotion_shift_words(data):
+    def rates(posts):
+        counts = Counter(word for post in posts for word in post.hits)
+        return Counter({word: Fraction(count, len(posts)) for word, count in counts.items()})
+
+    archive = [data.score(r.tweet_text) for r in data.archived if is_english(r.tweet_language)]
+    before = rates(archive)
+    for project, posts in grouped(data.english if archive else [], "project").items():
+        now = rates(posts)
+        for place, emotion in enumerate(EMOTIONS):
+            values = {word: data.lexicon[word][place] for word in now | before}
+            sides = {word: (v * now[word], v * before[word]) for word, v in values.items()}
+            rows = [(word, own, other, own - other) for word, (own, other) in sides.items()]
+            ranked = sorted((row for row in rows if row[3]), key=lambda row: (-abs(row[3]), row[0]))
+            total = sum(row[3] for row in ranked)
+            for rank, (word, *figures) in enumerate(ranked[:20], 1):
+                yield project, emotion, rank, word, *map(float, [*figures, total])
