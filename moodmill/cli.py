@@ -4,29 +4,35 @@ from __future__ import annotations
 
 import argparse
 import logging
-from collections.abc import Callable, Sequence
-from datetime import timedelta
-from functools import cached_property, partial
+from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodmill.functions.text import is_english
 from moodmill.jobs import archive, raw_store, rescore, search_terms, topic_export, topic_inspection
+from moodmill.jobs.store_tables import tables_from_stores
 from moodmill.jobs.upload_schemas import infer_schemas, typed_uploads
 from moodmill.jobs.uploads import read_posts
 from moodmill.operators.ordering import Order
 from moodmill.operators.scoring import Scorer
-from moodmill.operators.search import Match, Search, fetch_page, run_searches
+from moodmill.operators.search import Match, Search, fetch_page, run_searches, whole_rows
+from moodmill.operators.tracking import collecting_projects
+from moodmill.plans.live_path import record_outcomes
+from moodmill.plans.projects import collect_projects
 from moodmill.plans.run_all import OUTCOMES, Deployment, run_projects
 from moodmill.queries.catalog import QUERIES
-from moodmill.session import build_session
-from moodmill.sources.broker import Broker, FolderBroker, KafkaBroker
-from moodmill.sources.landing import Landing
+from moodmill.reports.topic_stores import topic_shares
+from moodmill.session import build_session, materialize, temporary_folder
+from moodmill.sources.broker import Broker, FolderBroker, KafkaBroker, WithRecordedLog
+from moodmill.sources.files import FILES_PER_BATCH
+from moodmill.sources.landing import open_landing
 from moodmill.sources.tables import Tables
 from moodmill.stores.layouts import PROJECT_STORES
 from moodmill.stores.workspace import Workspace
 from moodmill.streaming import consumers, dashboards, feeds, publisher, replies, sessions, uploads
+from moodmill.streaming.ledger import LEDGER
 from moodmill.streaming.runner import wait_for
 
 
@@ -37,10 +43,17 @@ class Context:
         self.args = args
         self.tables = Tables(spark, args.tables, args.lexicon)
         self.workspace = Workspace(spark, args.workspace)
-        self.landing = Landing(args.landing or args.tables, dict(args.storage_root))
-        self.broker: Broker = (
-            KafkaBroker(spark, args.kafka) if args.kafka else FolderBroker(self.workspace)
-        )
+        self.landing = open_landing(spark, args.landing or args.tables, dict(args.storage_root))
+
+    @cached_property
+    def broker(self) -> Broker:
+        """The topics, along with the table of broker records if there is one."""
+        tables, servers, bound = self.tables, self.args.kafka, self.args.files_per_batch
+        if servers:
+            live = KafkaBroker(tables.spark, servers)
+        else:
+            live = FolderBroker(self.workspace, bound)
+        return WithRecordedLog(live, tables, bound) if "broker_records" in tables else live
 
     @cached_property
     def scorer(self) -> Scorer:
@@ -50,22 +63,26 @@ class Context:
     def configs(self) -> DataFrame:
         return search_terms.current_configs(self.tables["project_configs"], self.workspace)
 
-    def records(self) -> DataFrame:
-        """The broker's records now, along with those of the table if there is one."""
-        return self._with_table(self.broker.read(), self.tables.__getitem__)
+    def feed(self) -> DataFrame:
+        """The provider's stream, in bounded batches."""
+        return self.tables.stream("provider_feed", self.args.files_per_batch)
 
-    def record_stream(self) -> DataFrame:
-        """The same as a stream."""
-        return self._with_table(self.broker.stream(), self.tables.stream)
+    def subscribers(self) -> Sequence[str] | None:
+        """The projects to consume for. Where streams can't be shared, all have to be named."""
+        if self.args.projects or self.broker.shares_streams:
+            return self.args.projects
+        return [row.project for row in collect_projects(collecting_projects(self.configs))]
+
+    def posts(self) -> DataFrame:
+        """The table of stored posts or, if asked for, what the raw online stores hold."""
+        if self.args.from_stores:
+            return raw_store.export_posts(self.workspace)
+        return self.tables["stored_posts"]
 
     def options(self, *names: str) -> dict:
         """Some of the arguments, as keywords for a job."""
         return {name: getattr(self.args, name) for name in names}
 
-    def _with_table(self, records: DataFrame, read: Callable[[str], DataFrame]) -> DataFrame:
-        table = "broker_records"
-        return records.unionByName(read(table)) if table in self.tables else records
-
 
 def run(context: Context) -> None:
     """Run every job that the projects list until the input is used up, and show the sizes."""
@@ -73,12 +90,13 @@ def run(context: Context) -> None:
     deployment = Deployment(
         configs=context.configs,
         scorer=context.scorer,
-        feed=tables.stream("provider_feed"),
+        feed=context.feed(),
         broker=context.broker,
-        records=context.record_stream(),
+        records=context.broker,
         landing=context.landing,
         workspace=context.workspace,
         stored_posts=tables["stored_posts"] if "stored_posts" in tables else None,
+        files_per_batch=context.args.files_per_batch,
     )
     _present(context, "target_sizes", run_projects(deployment, context.args.projects))
     if failed := context.workspace.output(OUTCOMES).where("status = 'failed'").count():
@@ -87,7 +105,7 @@ def run(context: Context) -> None:
 
 def publish(context: Context) -> None:
     """Publish the provider's messages that match a project's search terms to its topic."""
-    source = context.tables.stream("provider_feed"), context.configs, context.broker
+    source = context.feed(), context.configs, context.broker
     options = context.options("projects", "extra_terms")
     if context.args.test:
         publisher.publish_test_messages(*source, **options).groupBy("topic").count().show()
@@ -99,14 +117,15 @@ def publish(context: Context) -> None:
 
 def load_raw(context: Context) -> None:
     """Insert the topics' messages into the raw online stores."""
-    options = context.options("projects", "every")
-    wait_for(consumers.start_raw_loader(context.record_stream(), context.workspace, **options))
+    options = {"projects": context.subscribers(), "every": context.args.every}
+    wait_for(consumers.start_raw_loader(context.broker, context.workspace, **options))
 
 
 def classify(context: Context) -> None:
     """Score the topics' messages into the emotions stores."""
-    records, options = context.record_stream(), context.options("projects", "every")
-    wait_for(consumers.start_classifier(records, context.scorer, context.workspace, **options))
+    options = {"projects": context.subscribers(), "every": context.args.every}
+    broker, scorer = context.broker, context.scorer
+    wait_for(consumers.start_classifier(broker, scorer, context.workspace, **options))
 
 
 def classify_uploads(context: Context) -> None:
@@ -116,6 +135,13 @@ def classify_uploads(context: Context) -> None:
     wait_for(uploads.start_classifier(*source, context.workspace, **options))
 
 
+def load_uploads(context: Context) -> None:
+    """Upsert uploaded CSV files into the raw offline stores as typed rows, without scoring."""
+    source = context.landing, context.configs
+    options = context.options("projects", "every", "files_per_batch")
+    wait_for(uploads.start_raw_loader(*source, context.workspace, **options))
+
+
 def load_topic_uploads(context: Context) -> None:
     """Upsert uploaded CSV files of topic-modelled posts into the topic stores."""
     source = context.landing, context.configs
@@ -123,9 +149,16 @@ def load_topic_uploads(context: Context) -> None:
     wait_for(uploads.start_topic_loader(*source, context.workspace, **options))
 
 
+def load_backlog(context: Context) -> None:
+    """Load all waiting uploads, oldest first, and save what each file added or replaced."""
+    source = context.landing, context.configs, context.workspace
+    options = context.options("projects", "files_per_batch")
+    _present(context, "upload_ledger", uploads.work_off_backlog(*source, **options))
+
+
 def update_dashboards(context: Context) -> None:
     """Keep the change feeds and all live dashboards current."""
-    records, workspace, every = context.record_stream(), context.workspace, context.args.every
+    records, workspace, every = context.broker.stream(), context.workspace, context.args.every
     feeding = [
         feeds.start_live_posts(records, context.scorer, workspace, every=every),
         feeds.start_latest_scores(records, context.scorer, workspace, every=every),
@@ -133,19 +166,23 @@ def update_dashboards(context: Context) -> None:
     ]
     if every is None:
         wait_for(*feeding)
-    max_lag = timedelta(hours=context.args.max_lag_hours)
     followers = (
         dashboards.start_hourly_emotions,
         dashboards.start_negativity_alerts,
-        partial(dashboards.start_hourly_hashtags, max_lag=max_lag),
+        dashboards.start_hourly_hashtags,
         dashboards.start_project_totals,
         dashboards.start_ingest_health,
         sessions.start_author_sessions,
-        partial(replies.start_reply_pairs, max_lag=max_lag, salts=context.args.reply_salts),
+        replies.start_reply_pairs,
     )
     wait_for(*feeding, *(start(workspace, every=every) for start in followers))
 
 
+def trace_messages(context: Context) -> None:
+    """Save what both consumers did with each message on the workspace's own topics."""
+    record_outcomes(FolderBroker(context.workspace), context.workspace).show()
+
+
 def import_posts(context: Context) -> None:
     """Start the raw online stores from the table of stored posts."""
     raw_store.import_posts(context.tables["stored_posts"], context.workspace)
@@ -157,18 +194,16 @@ def export_posts(context: Context) -> None:
 
 
 def rescore_posts(context: Context) -> None:
-    """Score all stored English posts again, by project or merged with the archive."""
-    posts, scorer = context.tables["stored_posts"], context.scorer
+    """Score all English posts again: by project, or all raw stores merged into one."""
     if context.args.with_archive:
-        archived = archive.archived_posts(context.tables["archive_rows"])
-        rescore.collect_sources(posts, archived, scorer, context.workspace)
+        rescore.rescore_raw_stores(context.scorer, context.workspace).show()
     else:
-        rescore.rescore_english(posts, scorer, context.workspace)
+        rescore.rescore_english(context.posts(), context.scorer, context.workspace)
 
 
 def update_lexicon(context: Context) -> None:
     """Apply the lexicon's corrections, and write again the posts whose scores change."""
-    posts, edits = context.tables["stored_posts"], context.tables["lexicon_edits"]
+    posts, edits = context.posts(), context.tables["lexicon_edits"]
     rescore.update_lexicon(posts, edits, context.scorer, context.workspace).show()
 
 
@@ -183,6 +218,11 @@ def load_topics(context: Context) -> None:
     topic_export.load_topic_file(context.args.export, context.workspace)
 
 
+def report_topics(context: Context) -> None:
+    """Save each topic's share and emotions in every topic store."""
+    _present(context, "topic_shares", topic_shares(context.workspace, context.scorer))
+
+
 def add_terms(context: Context) -> None:
     """Add the uploaded search terms to the projects' configurations."""
     search_terms.append_terms(context.configs, context.tables["track_uploads"], context.workspace)
@@ -190,8 +230,9 @@ def add_terms(context: Context) -> None:
 
 def inspect_topics(context: Context) -> None:
     """Sample the topics, quarantine their bad records, and show the messages' schemas."""
-    records, workspace = context.records(), context.workspace
-    topic_inspection.sample_topics(records, workspace)
+    workspace, first = context.workspace, context.broker.first_records(topic_inspection.SAMPLE_SIZE)
+    records = first if context.args.sample_only else context.broker.read()
+    topic_inspection.sample_topics(first, workspace)
     topic_inspection.quarantine_bad_records(records, workspace)
     topic_inspection.discover_schemas(records, workspace).show()
 
@@ -211,38 +252,45 @@ def export_uploads(context: Context) -> None:
 
 def apply_deletes(context: Context) -> None:
     """Rewrite the raw online stores without the posts that delete notices name."""
-    raw_store.apply_delete_notices(context.records(), context.workspace).show()
+    raw_store.apply_delete_notices(context.broker.read(), context.workspace).show()
 
 
 def compact(context: Context) -> None:
-    """Rewrite the projects' and dashboards' stores without superseded versions."""
-    for layout in (*PROJECT_STORES, *dashboards.STORES, *sessions.STORES):
+    """Rewrite the stores without superseded versions, and merge the feeds' and dashboards' logs."""
+    for layout in (*PROJECT_STORES, LEDGER, sessions.AUTHOR_SLOTS, replies.REPLY_PAIRS):
         context.workspace.store(layout).compact()
+    feeds.compact(context.workspace)
+    dashboards.compact(context.workspace)
 
 
 def search(context: Context) -> None:
     """Save a page of the stored posts that meet boolean word clauses."""
     wanted = Search(**context.options("must", "must_not", "should", "offset", "size"))
-    page = run_searches(context.tables["stored_posts"], {"search": wanted}, _post_order(context))
-    _present(context, "search", page.drop("search_name").orderBy("rank"))
+    posts, (key, order) = context.posts(), _post_order(context)
+    page = run_searches(posts, {"search": wanted}, key, order).drop("search_name")
+    _present(context, "search", materialize(whole_rows(posts, page, key)).orderBy("rank"))
 
 
 def page(context: Context) -> None:
     """Save one page of the English stored posts, however deep it lies."""
-    english = context.tables["stored_posts"].where(is_english("lang"))
+    english = context.posts().where(is_english("lang"))
     bounds = context.options("offset", "size")
-    _present(context, "page", fetch_page(english, _post_order(context), **bounds))
+    _present(context, "page", fetch_page(english, *_post_order(context), **bounds))
 
 
 def query(context: Context) -> None:
-    """Run a named query on the tables, and save its result."""
+    """Run a named query on the tables, or on the loaded stores, and save its result."""
     name, tables = context.args.name, context.tables
-    _present(context, name, QUERIES[name](tables.spark, tables.folder))
+    with temporary_folder(tables.spark, "tables") as scratch:
+        if context.args.from_stores:
+            tables = tables_from_stores(tables, context.workspace, scratch)
+        _present(context, name, QUERIES[name](tables.spark, tables.folder))
 
 
-def _post_order(context: Context) -> Order:
+def _post_order(context: Context) -> tuple[list[str], Order]:
+    key = dict.fromkeys([*(name for name, _ in context.args.sort), "post_id", "project"])
     chosen = (F.desc(name) if way == "desc" else name for name, way in context.args.sort)
-    return [*chosen, "post_id", "project"]
+    return list(key), [*chosen, "post_id", "project"]
 
 
 def _present(context: Context, name: str, rows: DataFrame) -> None:
@@ -260,20 +308,13 @@ _CLAUSES = {**_PAIRS, "type": lambda text: Match(*_pair(text)), "metavar": "FIEL
 _ARGUMENTS = {
     "--project": {"dest": "projects", "action": "append", "help": "repeatable; default: all"},
     "--every": {"help": "keep running, with a batch per interval such as '1 minute'"},
-    "--files-per-batch": {"type": int, "help": "default: all new files"},
-    "--max-lag-hours": {
-        "type": float,
-        "default": feeds.MAX_LAG / timedelta(hours=1),
-        "help": "how far one broker partition may trail the others",
-    },
-    "--reply-salts": {
-        "type": int,
-        "default": replies.REPLY_SALTS,
-        "help": "partitions that share the replies to one post; keep it the same across restarts",
-    },
+    "--files-per-batch": {"type": int, "default": FILES_PER_BATCH, "help": "default: %(default)s"},
+    "--files-per-turn": {"dest": "files_per_batch", "type": int, "default": 1},
+    "--from-stores": {"action": "store_true", "help": "read what the loaders wrote, not tables"},
+    "--sample-only": {"action": "store_true", "help": "read only each partition's first records"},
     "--terms": {"dest": "extra_terms", "help": "further search terms, separated by commas"},
     "--test": {"action": "store_true", "help": "publish ten messages to a test topic and stop"},
-    "--with-archive": {"action": "store_true", "help": "merge both collections into one store"},
+    "--with-archive": {"action": "store_true", "help": "merge all raw stores into one store"},
     "--into": {"dest": "project", "default": archive.ARCHIVE_PROJECT, "help": "the project"},
     "--id-column": {"default": archive.ID_COLUMN},
     "--trial-rows": {"type": int, "help": "load only the first rows"},
@@ -288,29 +329,34 @@ _ARGUMENTS = {
     "file": {"help": "a CSV file with a header"},
     "name": {"choices": sorted(QUERIES), "metavar": "name", "help": "one of: %(choices)s"},
 }
+_STREAMING = ["--every", "--files-per-batch"]
 _COMMANDS = {
-    run: ["--project"],
-    publish: ["--project", "--every", "--terms", "--test"],
-    load_raw: ["--project", "--every"],
-    classify: ["--project", "--every"],
-    classify_uploads: ["--project", "--every", "--files-per-batch"],
-    load_topic_uploads: ["--project", "--every", "--files-per-batch"],
-    update_dashboards: ["--every", "--max-lag-hours", "--reply-salts"],
+    run: ["--project", "--files-per-batch"],
+    publish: ["--project", *_STREAMING, "--terms", "--test"],
+    load_raw: ["--project", *_STREAMING],
+    classify: ["--project", *_STREAMING],
+    classify_uploads: ["--project", *_STREAMING],
+    load_uploads: ["--project", *_STREAMING],
+    load_topic_uploads: ["--project", *_STREAMING],
+    load_backlog: ["--project", "--files-per-turn"],
+    update_dashboards: _STREAMING,
+    trace_messages: [],
     import_posts: [],
     export_posts: [],
-    rescore_posts: ["--with-archive"],
-    update_lexicon: [],
+    rescore_posts: ["--from-stores", "--with-archive"],
+    update_lexicon: ["--from-stores"],
     load_archive: ["file", "--into", "--id-column", "--trial-rows"],
     load_topics: ["--export"],
+    report_topics: [],
     add_terms: [],
-    inspect_topics: [],
+    inspect_topics: ["--sample-only"],
     read_uploads: [],
     export_uploads: ["project"],
     apply_deletes: [],
     compact: [],
-    search: ["--must", "--must-not", "--should", "--sort", "--offset", "--size"],
-    page: ["--sort", "--offset", "--size"],
-    query: ["name"],
+    search: ["--from-stores", "--must", "--must-not", "--should", "--sort", "--offset", "--size"],
+    page: ["--from-stores", "--sort", "--offset", "--size"],
+    query: ["name", "--from-stores"],
 }
 
 
@@ -324,6 +370,7 @@ def build_parser() -> argparse.ArgumentParser:
     parser.add_argument("--storage-root", metavar="KIND=ROOT", help="as AWS=s3a://bucket", **_PAIRS)
     parser.add_argument("--kafka", metavar="SERVERS", help="default: topics in the workspace")
     parser.add_argument("--conf", metavar="NAME=VALUE", help="a Spark setting", **_PAIRS)
+    parser.set_defaults(files_per_batch=FILES_PER_BATCH)
     commands = parser.add_subparsers(metavar="command", required=True)
     for command, arguments in _COMMANDS.items():
         name, purpose = command.__name__.replace("_", "-"), command.__doc__

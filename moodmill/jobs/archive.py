@@ -25,6 +25,7 @@ log = logging.getLogger(__name__)
 
 ARCHIVE_PROJECT = "archive"
 ID_COLUMN = "tweetid"
+TEXT_COLUMN = "tweet_text"
 REFUSED_ROWS = "archive_refused_rows"
 LOAD_SUMMARY = "archive_load_summary"
 
@@ -113,7 +114,8 @@ def load_archive(
     refusals = workspace.save_output(REFUSED_ROWS, refused_rows(digests, held_ids))
     firsts = first_per_key(rows.where(F.col("tweet_id").isNotNull()), ["tweet_id"], ["row_no"])
     new = firsts.join(held_ids, "tweet_id", "left_anti")
-    store.write(new.select("*", F.lit(project).alias("project"), present_version()))
+    labels = {"project": F.lit(project), "text_column": F.lit(TEXT_COLUMN), "typed": F.lit(None)}
+    store.write(new.withColumns(labels).select("*", present_version()))
 
     refused = refusals.count()
     report = LoadReport(digests.count() - refused, refused, refusals)
@@ -133,11 +135,8 @@ def load_archive_file(
     id_column: str = ID_COLUMN,
     trial_rows: int | None = None,
 ) -> LoadReport:
-    """``load_archive`` for a CSV file with a header, or for its first ``trial_rows`` rows.
-
-    The file is read once, into a table that all later steps can read in parallel.
-    """
+    """``load_archive`` for a CSV file with a header, or for its first ``trial_rows`` rows."""
     export = read_documents(workspace.spark, path)
     if trial_rows is not None:
         export = first_rows(export, trial_rows)
-    return load_archive(materialize(export), workspace, project, id_column)
+    return load_archive(export, workspace, project, id_column)

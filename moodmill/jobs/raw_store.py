@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,7 +15,10 @@ from moodmill.session import checkpoint
 from moodmill.stores.layouts import RAW_ONLINE_STORE, earliest_version
 from moodmill.stores.workspace import Workspace
 
+log = logging.getLogger(__name__)
+
 DELETION_SUMMARY = "deletion_summary"
+UNNUMBERED_DOCUMENTS = "documents_without_post_id"
 
 _KEY = list(RAW_ONLINE_STORE.key)
 _POST_AS_MESSAGE = """
@@ -52,8 +57,15 @@ def import_posts(posts: DataFrame, workspace: Workspace) -> None:
 def export_posts(workspace: Workspace) -> DataFrame:
     """The raw stores as the typed table of posts that rescoring and the reports read.
 
-    A post's id is a 64-bit integer in plain decimal; documents with any other id are no posts.
+    A post's id is a 64-bit integer in plain decimal. Documents with any other id don't fit that
+    table; their keys are saved as ``UNNUMBERED_DOCUMENTS``, and their number is logged.
     """
+    store, post_id = workspace.store(RAW_ONLINE_STORE), F.col("tweet_id").try_cast("bigint")
+    is_post = post_id.cast("string").eqNullSafe(F.col("tweet_id"))
+    left_out = workspace.save_output(UNNUMBERED_DOCUMENTS, store.read(*_KEY).where(~is_post))
+    if count := left_out.count():
+        log.warning("%d documents have no 64-bit id; see '%s'.", count, UNNUMBERED_DOCUMENTS)
+
     names = "timestamp_ms user in_reply_to_status_id retweeted_status entities place".split()
     time, user, parent, original, entities, place = (js.member(F.col("parsed"), n) for n in names)
 
@@ -62,13 +74,11 @@ def export_posts(workspace: Workspace) -> DataFrame:
 
     place_fields = (js.scalar_text(js.inside(place, n)).alias(n) for n in ("country_code", "name"))
     return (
-        workspace.store(RAW_ONLINE_STORE)
-        .read()
-        .withColumn("post_id", F.col("tweet_id").try_cast("bigint"))
-        .where(F.col("post_id").cast("string") == F.col("tweet_id"))
+        store.read()
+        .where(is_post)
         .withColumn("parsed", once(js.parse_members(F.col("document"), *names)))
         .select(
-            "post_id",
+            post_id.alias("post_id"),
             "project",
             messages.epoch_millis(time).alias("created_at"),
             "lang",

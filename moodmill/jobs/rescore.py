@@ -1,4 +1,4 @@
-"""Scoring stored posts again: all English ones, two collections merged, or after lexicon edits."""
+"""Scoring stored posts again: all English ones, all collections merged, or after lexicon edits."""
 
 from __future__ import annotations
 
@@ -15,16 +15,24 @@ from moodmill.operators.scoring import Scorer
 from moodmill.session import cached, checkpoint
 from moodmill.sources.exports import write_lexicon
 from moodmill.stores.keyed import Layout
-from moodmill.stores.layouts import EMOTIONS_STORE, present_version
+from moodmill.stores.layouts import (
+    EMOTIONS_STORE,
+    RAW_OFFLINE_STORE,
+    RAW_ONLINE_STORE,
+    present_version,
+)
 from moodmill.stores.workspace import Workspace
 
 log = logging.getLogger(__name__)
 
 COLLECTED_EMOTIONS = Layout(
     "collected_emotions",
-    f"tweet_id STRING, tweet_text STRING, collection_source STRING, {SCORE_COLUMNS}",
+    f"""tweet_id STRING, project STRING, collection_source STRING, tweet_text STRING,
+    {SCORE_COLUMNS}""",
     key=("tweet_id",),
 )
+LANGUAGE_COLUMN = "tweet_language"
+DOCUMENTS_READ = "rescored_documents"
 REVISED_LEXICON = "revised_lexicon"
 SCORE_CHANGES = "score_changes"
 
@@ -80,6 +88,40 @@ def collect_sources(
     return _store_matched(merged, scorer, COLLECTED_EMOTIONS, workspace)
 
 
+def rescore_raw_stores(scorer: Scorer, workspace: Workspace) -> DataFrame:
+    """Merge the English documents of all raw stores by id, and score them into one store.
+
+    An upload beats an archived document, which beats an online one; within a kind, the last project
+    by name wins. Returns the saved numbers of ``documents`` and ``english`` ones per ``store``.
+    """
+    cells, is_upload = F.col("document"), F.isnotnull("version.file_name")
+    online = workspace.store(RAW_ONLINE_STORE).read("project", "tweet_id", "text", "lang")
+    online = online.select(
+        F.concat(F.lit(RAW_ONLINE_STORE.prefix), "project").alias("store"),
+        "tweet_id",
+        "project",
+        F.lit(0).alias("precedence"),
+        F.lit("online").alias("collection_source"),
+        F.col("text").alias("tweet_text"),
+        is_english("lang").alias("english"),
+    )
+    offline = workspace.store(RAW_OFFLINE_STORE)
+    offline = offline.read("project", "tweet_id", "document", "text_column", "version").select(
+        F.concat(F.lit(RAW_OFFLINE_STORE.prefix), "project").alias("store"),
+        "tweet_id",
+        F.when(is_upload, F.col("project")).alias("project"),
+        F.when(is_upload, 2).otherwise(1).alias("precedence"),
+        F.lit("offline").alias("collection_source"),
+        cells[F.col("text_column")].alias("tweet_text"),
+        is_english(cells[LANGUAGE_COLUMN]).alias("english"),
+    )
+    with cached(online.unionByName(offline)) as documents:
+        merged = last_per_key(documents.where("english"), ["tweet_id"], ["precedence", "store"])
+        _store_matched(merged, scorer, COLLECTED_EMOTIONS, workspace)
+        counts = F.count("*").alias("documents"), F.count_if("english").alias("english")
+        return workspace.save_output(DOCUMENTS_READ, documents.groupBy("store").agg(*counts))
+
+
 def update_lexicon(
     posts: DataFrame, edits: DataFrame, scorer: Scorer, workspace: Workspace
 ) -> DataFrame:

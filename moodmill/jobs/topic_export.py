@@ -2,21 +2,24 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from moodmill.functions.cells import whole_number
 from moodmill.operators.keyed import last_per_key
-from moodmill.session import materialize
-from moodmill.sources.exports import read_topic_export
+from moodmill.sources.exports import read_documents
 from moodmill.stores.keyed import Layout
 from moodmill.stores.workspace import Workspace
 
+MODEL_COLUMNS = ("x", "tweetid", "tweet_text", "topic", "topic_weight")
 MODELLED_POSTS = Layout(
     "modelled_posts",
-    "x BIGINT, tweetid BIGINT, tweet_text STRING, topic INT, topic_weight DOUBLE",
+    """x BIGINT, tweetid BIGINT, tweet_text STRING, topic INT, topic_weight DOUBLE,
+    other_cells MAP<STRING, STRING>""",
     key=("x",),
 )
 KEYLESS_ROWS = "topic_rows_without_key"
+MISFIT_CELLS = "topic_cells_of_wrong_type"
 DEFAULT_EXPORT = "inbox/topics.csv"
 
 
@@ -26,13 +29,42 @@ def modelled_posts(rows: DataFrame) -> DataFrame:
     return latest.withColumn("topic_weight", F.nanvl("topic_weight", F.lit(None)))
 
 
+def stored_modelled_posts(workspace: Workspace) -> DataFrame:
+    """What the loads have stored, in the form that the topic reports and models take."""
+    return workspace.store(MODELLED_POSTS).read(*MODEL_COLUMNS)
+
+
 def load_topic_export(rows: DataFrame, workspace: Workspace) -> None:
-    """Upsert the export's rows by key, and set aside those that have none."""
+    """Upsert the export's typed rows by key, and set aside those that have none."""
+    if "other_cells" not in rows.columns:
+        rows = rows.withColumn("other_cells", F.create_map().cast("map<string, string>"))
     workspace.store(MODELLED_POSTS).write(modelled_posts(rows))
     workspace.save_output(KEYLESS_ROWS, rows.where(F.col("x").isNull()))
 
 
 def load_topic_file(path: str | None, workspace: Workspace) -> None:
-    """``load_topic_export`` for a CSV file, by default the one in the workspace's inbox."""
-    rows = read_topic_export(workspace.spark, path or workspace.path(DEFAULT_EXPORT))
-    load_topic_export(materialize(rows), workspace)
+    """``load_topic_export`` for a CSV file, by default the one in the workspace's inbox.
+
+    The first column is the file's own index, and is dropped unless the model's columns include it.
+    All other columns that the model doesn't have are kept as text in ``other_cells``. A cell that
+    is no value of its column's type is stored as null, and listed in ``MISFIT_CELLS``.
+    """
+    documents = read_documents(workspace.spark, path or workspace.path(DEFAULT_EXPORT))
+    cells, values = F.col("document"), _model_values(F.col("document"))
+    others = F.map_filter(cells, lambda name, _: ~name.isin(*values, F.map_keys(cells)[0]))
+    typed = (value.alias(name.lower()) for name, value in values.items())
+    load_topic_export(documents.select("row_no", *typed, others.alias("other_cells")), workspace)
+
+    lost = F.array(*(F.when(value.isNull(), cells[name]) for name, value in values.items()))
+    entries = F.explode(F.map_from_arrays(F.lit(list(values)), lost)).alias("column_name", "cell")
+    workspace.save_output(MISFIT_CELLS, documents.select("row_no", entries).dropna())
+
+
+def _model_values(cells: Column) -> dict[str, Column]:
+    return {
+        "X": whole_number(cells["X"], "bigint"),
+        "tweetid": whole_number(cells["tweetid"], "bigint"),
+        "tweet_text": cells["tweet_text"],
+        "topic": whole_number(cells["topic"], "int"),
+        "topic_weight": cells["topic_weight"].try_cast("double"),
+    }

@@ -11,6 +11,7 @@ from typing import Literal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from moodmill.operators.lookups import with_keys_of
 from moodmill.session import shuffle_partitions
 
 Keep = Literal["first", "last"]
@@ -55,19 +56,6 @@ def later_rows(rows: DataFrame, key: Sequence[str], order: str) -> DataFrame:
     return paired.where(F.col(order) > F.col("first")[order]).drop("_salt")
 
 
-def with_keys_of(history: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The rows of a long ``history`` whose key occurs in a ``batch``, which should be cached.
-
-    The batch's range of each key column reaches the scan as a filter. Ids and times grow, so the
-    files' statistics rule out most of the history.
-    """
-    ranges = batch.agg(*(F.array(F.min(name), F.max(name)).alias(name) for name in key))
-    # Arrow keeps timestamps as instants, where a Row would hold an ambiguous local time.
-    for name, (lowest, highest) in ranges.toArrow().to_pylist()[0].items():
-        history = history.where(F.col(name).between(lowest, highest))
-    return history.join(batch.select(*key).distinct(), list(key), "left_semi")
-
-
 def winner_changes(
     batch: DataFrame, history: DataFrame, key: Sequence[str], order: Sequence[str], keep: Keep
 ) -> DataFrame:
@@ -75,7 +63,8 @@ def winner_changes(
 
     A new winner comes with ``weight`` 1 and the row it displaces with -1, so weighted sums over
     all changes equal sums over the current winners, in whatever order the batches came.
-    ``history`` holds the earlier changes. A batch that it already reflects changes nothing.
+    ``history`` holds the earlier changes, and is probed by the last column of the key. A batch that
+    it already reflects changes nothing.
     """
     columns = batch.columns
     winners = with_keys_of(history.where(F.col("weight") > 0), batch, key)

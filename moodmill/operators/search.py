@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from moodmill.functions.text import words
 from moodmill.operators.ordering import Order, top_per_group, with_row_index
+from moodmill.session import broadcast_if_small, materialize
 
 
 class Match(NamedTuple):
@@ -52,18 +53,20 @@ class Search:
         return reduce(and_, required, F.lit(True))
 
 
-def run_searches(rows: DataFrame, searches: Mapping[str, Search], sort: Order) -> DataFrame:
-    """Each named search's page of ``rows``, with ``search_name``, ``rank`` and ``total_hits``.
+def run_searches(
+    rows: DataFrame, searches: Mapping[str, Search], key: Sequence[str], sort: Order
+) -> DataFrame:
+    """Each named search's page: ``search_name``, ``rank``, ``total_hits`` and the rows' ``key``.
 
-    All searches share their scans, and tasks pass on only counts and their own best hits.
+    ``key`` has all columns that ``sort`` uses. The texts are read and tokenised once for all
+    searches. Of the hits' keys, tasks pass on only counts and their own best.
     """
     fields = sorted(set().union(*(search.fields() for search in searches.values())))
     tokenised = rows.withColumns({f"_words_{field}": words(field) for field in fields})
     words_of = {field: F.col(f"_words_{field}") for field in fields}
     names = [F.when(search.condition(words_of), name) for name, search in searches.items()]
-    hits = tokenised.select(
-        F.explode(F.array_compact(F.array(*names))).alias("search_name"), *rows.columns
-    )
+    search_name = F.explode(F.array_compact(F.array(*names))).alias("search_name")
+    hits = materialize(tokenised.select(search_name, *key))
     deepest = max(search.offset + search.size for search in searches.values())
     on_page = (
         (F.col("search_name") == name)
@@ -75,11 +78,22 @@ def run_searches(rows: DataFrame, searches: Mapping[str, Search], sort: Order) -
     return pages.join(totals, "search_name").withColumn("rank", F.col("rank").cast("bigint"))
 
 
-def fetch_page(rows: DataFrame, order: Order, offset: int, size: int) -> DataFrame:
-    """``size`` rows from place ``offset`` on, at the same cost however deep the page lies."""
-    numbered = with_row_index(rows, order, "_index")
+def whole_rows(rows: DataFrame, page: DataFrame, key: Sequence[str]) -> DataFrame:
+    """A ``page`` of keys, which may hold nulls, with all other columns of their ``rows``."""
+    wanted = broadcast_if_small(page.withColumn("_key", F.struct(*key)).drop(*key))
+    return rows.withColumn("_key", F.struct(*key)).join(wanted, "_key").drop("_key")
+
+
+def fetch_page(
+    rows: DataFrame, key: Sequence[str], order: Order, offset: int, size: int
+) -> DataFrame:
+    """``size`` rows from place ``offset`` on, at the same cost however deep the page lies.
+
+    ``key`` is unique and has all columns that ``order`` uses. Nothing else is sorted.
+    """
+    numbered = with_row_index(rows.select(*key), order, "_index")
     page = numbered.where(F.col("_index").between(offset, offset + size - 1))
-    return page.orderBy("_index").drop("_index")
+    return materialize(whole_rows(rows, page, key)).orderBy("_index").drop("_index")
 
 
 def page_bounds(rows: DataFrame, order: Sequence[str], size: int) -> DataFrame:

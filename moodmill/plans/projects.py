@@ -79,9 +79,11 @@ def job_plan(configs: DataFrame) -> DataFrame:
     topics and stores that the job writes.
     """
     side, job, prefixes = F.col("side"), F.col("job"), F.col("prefixes")
-    listed = configs.selectExpr(
+    jobs = {name: F.col(name).cast("array<string>") for name in ("offline_jobs", "online_jobs")}
+    listed = configs.withColumns(jobs).selectExpr(
         "*", "stack(2, 'offline', offline_jobs, 'online', online_jobs) AS (side, jobs)"
-    ).withColumn("job", F.explode(F.array_distinct(F.array_compact("jobs"))))
+    )
+    listed = listed.withColumn("job", F.explode(F.array_distinct(F.array_compact("jobs"))))
     known_prefixes = F.coalesce(
         *(
             F.when((side == known_side) & (job == known_job), F.lit(targets))

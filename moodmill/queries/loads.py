@@ -65,7 +65,7 @@ def archive_bulk_load(spark: SparkSession, folder: str) -> DataFrame:
     rows, workspace = Tables(spark, folder)["archive_rows"], Workspace.scratch(spark)
     archive.load_archive(archive.as_documents(rows), workspace)
     cells = archive.document_cells(rows.drop("row_no").columns)
-    return workspace.store(RAW_OFFLINE_STORE).read().select(cells)
+    return workspace.store(RAW_OFFLINE_STORE).read("document").select(cells)
 
 
 def archive_insert_rejects(spark: SparkSession, folder: str) -> DataFrame:
@@ -79,7 +79,7 @@ def topic_static_load(spark: SparkSession, folder: str) -> DataFrame:
     """The topic store after loading the topic model's export."""
     workspace = Workspace.scratch(spark)
     topic_export.load_topic_export(Tables(spark, folder)["topic_rows"], workspace)
-    return workspace.store(topic_export.MODELLED_POSTS).read()
+    return topic_export.stored_modelled_posts(workspace)
 
 
 def batch_rescore_english(spark: SparkSession, folder: str) -> DataFrame:
@@ -96,7 +96,8 @@ def collect_sources_rescore(spark: SparkSession, folder: str) -> DataFrame:
     tables, workspace = Tables(spark, folder), Workspace.scratch(spark)
     archived = archive.archived_posts(tables["archive_rows"])
     rescore.collect_sources(tables["stored_posts"], archived, tables.scorer(), workspace)
-    return workspace.store(rescore.COLLECTED_EMOTIONS).read()
+    store = workspace.store(rescore.COLLECTED_EMOTIONS)
+    return store.read("tweet_id", "tweet_text", "collection_source", *EMOTIONS)
 
 
 def lexicon_update_rescore(spark: SparkSession, folder: str) -> DataFrame:

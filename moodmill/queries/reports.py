@@ -18,6 +18,7 @@ from moodmill.reports import (
     projects,
     topics,
     trends,
+    word_shifts,
 )
 from moodmill.sources.tables import Tables
 
@@ -37,7 +38,8 @@ SAVED_SEARCHES = {
 def bool_search(spark: SparkSession, folder: str) -> DataFrame:
     """A page of the newest hits of each saved search."""
     newest_first = [F.desc_nulls_last("created_at"), "post_id", "project"]
-    pages = run_searches(Tables(spark, folder)["stored_posts"], SAVED_SEARCHES, newest_first)
+    stored, key = Tables(spark, folder)["stored_posts"], ["created_at", "post_id", "project"]
+    pages = run_searches(stored, SAVED_SEARCHES, key, newest_first)
     return pages.select("search_name", "rank", "project", "post_id", "total_hits")
 
 
@@ -102,6 +104,13 @@ def top_emotion_words(spark: SparkSession, folder: str) -> DataFrame:
     return lexicon.top_emotion_words(tables["stored_posts"], tables.scorer())
 
 
+def emotion_shift_words(spark: SparkSession, folder: str) -> DataFrame:
+    """The words behind each project's difference from the historic export, emotion by emotion."""
+    tables = Tables(spark, folder)
+    archived = archived_posts(tables["archive_rows"])
+    return word_shifts.shift_words(tables["stored_posts"], archived, tables.scorer())
+
+
 def top_posts_per_emotion(spark: SparkSession, folder: str) -> DataFrame:
     """Each project's strongest original English posts for every emotion."""
     tables = Tables(spark, folder)

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from moodmill.functions.emotions import EMOTIONS
 from moodmill.jobs import raw_store
+from moodmill.plans.live_path import record_outcomes, run_live_path
+from moodmill.plans.projects import collect_projects
 from moodmill.sources.broker import FolderBroker
 from moodmill.sources.tables import Tables
 from moodmill.stores.layouts import EMOTIONS_STORE, RAW_ONLINE_STORE
@@ -21,10 +23,8 @@ def _emotions(workspace: Workspace) -> DataFrame:
     return workspace.store(EMOTIONS_STORE).read(*_POST_KEY, "tweet_text", *EMOTIONS)
 
 
-def _as_feed_rows(records: DataFrame) -> DataFrame:
-    return records.withColumns(
-        {"seq_no": F.col("offset_no"), "body": F.col("payload").cast("string")}
-    )
+def _with_body(messages: DataFrame) -> DataFrame:
+    return messages.withColumn("body", F.col("payload").cast("string"))
 
 
 def _with_raw_stores(tables: Tables) -> Workspace:
@@ -74,7 +74,7 @@ def publish_tracked_messages(spark: SparkSession, folder: str) -> DataFrame:
     tables, workspace = Tables(spark, folder), Workspace.scratch(spark)
     feed, broker = tables.stream("provider_feed"), FolderBroker(workspace)
     wait_for(publisher.start_publisher(feed, tables["project_configs"], broker, workspace))
-    return _as_feed_rows(broker.read()).select("topic", "seq_no", "body")
+    return _with_body(broker.published()).select("topic", "seq_no", "body")
 
 
 def publish_test_batch(spark: SparkSession, folder: str) -> DataFrame:
@@ -83,23 +83,33 @@ def publish_test_batch(spark: SparkSession, folder: str) -> DataFrame:
     feed, broker = tables.stream("provider_feed"), FolderBroker(workspace)
     published = publisher.publish_test_messages(feed, tables["project_configs"], broker)
     message_no = F.col("rank").alias("message_no")
-    return _as_feed_rows(published).select("project", message_no, "seq_no", "body")
+    return _with_body(published).select("project", message_no, "seq_no", "body")
 
 
 def online_end_to_end(spark: SparkSession, folder: str) -> DataFrame:
     """The emotions stores, with the raw stores' texts, after running the whole live path."""
     tables, workspace = Tables(spark, folder), Workspace.scratch(spark)
     feed, broker, scorer = tables.stream("provider_feed"), FolderBroker(workspace), tables.scorer()
-    wait_for(publisher.start_publisher(feed, tables["project_configs"], broker, workspace))
-    wait_for(
-        consumers.start_raw_loader(broker.stream(), workspace),
-        consumers.start_classifier(broker.stream(), scorer, workspace),
-    )
+    run_live_path(feed, tables["project_configs"], scorer, broker, workspace)
     raw = workspace.store(RAW_ONLINE_STORE).read(*_POST_KEY, "text")
     both = _emotions(workspace).join(raw, _POST_KEY, "left")
     return both.select(*_POST_KEY, F.col("text").alias("raw_text"), "tweet_text", *EMOTIONS)
 
 
+def project_rollout(spark: SparkSession, folder: str) -> DataFrame:
+    """What became of each message when the oldest project, all but the newest, then all go live."""
+    tables, workspace = Tables(spark, folder), Workspace.scratch(spark)
+    configs, broker, scorer = tables["project_configs"], FolderBroker(workspace), tables.scorer()
+    collecting = configs.where("search_terms IS NOT NULL")
+    ages = collect_projects(collecting.select(F.unix_micros("created_at"), "project"))
+    oldest_first = [row.project for row in sorted(ages)]
+    # The files of a table at rest need not be in feed order, so they are published together.
+    feed = tables.stream("provider_feed", files_per_batch=None)
+    for stage in (oldest_first[:1], oldest_first[:-1], oldest_first):
+        run_live_path(feed, configs, scorer, broker, workspace, stage)
+    return record_outcomes(broker, workspace)
+
+
 def stream_hourly_emotions(spark: SparkSession, folder: str) -> DataFrame:
     """Hourly emotion totals of each project's live posts."""
     workspace = _with_live_posts(Tables(spark, folder))

@@ -13,7 +13,7 @@ from moodmill.stores.workspace import Workspace
 def emotions_with_provenance(workspace: Workspace) -> DataFrame:
     """Each current emotion record with its source and time of writing.
 
-    ``in_both`` says that, since the last compaction, both classifiers have written the id.
+    ``in_both`` says that both classifiers have written the id.
     """
     key = EMOTIONS_STORE.key
     record = F.struct("collection_source", "version.written_at", "tweet_text", *EMOTIONS)

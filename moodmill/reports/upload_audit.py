@@ -8,22 +8,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moodmill.session import materialize
+from moodmill.sources.records import csv_cells, whole_csv_records
 
-_QUOTED = '"[^"]*+"'
 _FILE = ("folder", "file_name")
 
 
-def _width(record: Column) -> Column:
-    """The number of cells in a CSV record."""
-    return F.regexp_count(F.regexp_replace(record, _QUOTED, ""), F.lit(",")) + 1
-
-
-def _cells(record: Column) -> Column:
-    """The cells of a CSV record, however many there are."""
-    written = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"((?:{_QUOTED}|[^,])*+),"))
-    return F.transform(written, lambda cell: F.regexp_replace(cell, r'\A"|"\z|"(")', "$1"))
-
-
 def audit_files(records: DataFrame) -> DataFrame:
     """Each file's ``status``, and its numbers of data rows, short rows and long rows.
 
@@ -31,12 +20,12 @@ def audit_files(records: DataFrame) -> DataFrame:
     width before anything is shuffled, so a file's size doesn't matter.
     """
     is_csv = F.col("file_name").endswith(".csv")
-    lines = F.regexp_extract_all("record_text", F.lit(rf"(?:{_QUOTED}|[^\r\n])++"), 0)
+    lines = whole_csv_records(F.col("record_text"))
     record = F.col("record")
     place = F.when(record.isNotNull(), F.struct("record_no", "line_no", "record"))
     files = materialize(
         records.select("*", F.posexplode_outer(F.when(is_csv, lines)).alias("line_no", "record"))
-        .groupBy(*_FILE, _width(record).alias("width"))
+        .groupBy(*_FILE, F.array_size(csv_cells(record)).alias("width"))
         .agg(
             F.max("uploaded_at").alias("uploaded_at"),
             F.min(place).alias("first"),
@@ -45,7 +34,7 @@ def audit_files(records: DataFrame) -> DataFrame:
         .groupBy(*_FILE)
         .agg(
             F.max("uploaded_at").alias("uploaded_at"),
-            _cells(F.min("first")["record"]).alias("header"),
+            csv_cells(F.min("first")["record"]).alias("header"),
             F.collect_list(F.struct("width", "records")).alias("widths"),
         )
     )

@@ -1,50 +1,116 @@
 """Message topics, on Kafka or in a folder.
 
-Either way a record is (topic, partition_no, offset_no, appended_at, payload).
+A publisher hands over *messages*: (topic, key, seq_no, appended_at, payload). Consumers get
+*records*: (topic, partition_no, offset_no, appended_at, payload). Messages with one key share a
+partition, and keep the order of ``FEED_ORDER`` there.
 """
 
 from __future__ import annotations
 
+import json
+import uuid
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodmill.operators.messages import TOPIC_PREFIX
-from moodmill.sources.tables import SCHEMAS
+from moodmill.operators.lookups import with_keys_of
+from moodmill.operators.messages import TOPIC_PREFIX, on_project_topic
+from moodmill.operators.ordering import with_row_index
+from moodmill.sources.files import FILES_PER_BATCH
+from moodmill.sources.tables import SCHEMAS, Tables
 from moodmill.stores.log import AppendLog
 from moodmill.stores.workspace import Workspace
 
+FEED_ORDER = ("appended_at", "seq_no")
+FOLDER_PARTITIONS = 16
+
+Offsets = Mapping[str, Mapping[int, int]]
+
 
 class Broker(Protocol):
     """What publishers and consumers need from a broker."""
 
+    # Whether a stream of several topics can later go on with only some of them.
+    shares_streams: bool
+
     def read(self) -> DataFrame:
         """The records that the topics hold now."""
 
-    def stream(self) -> DataFrame:
-        """The topics from their earliest record on."""
+    def first_records(self, count: int) -> DataFrame:
+        """At least the first ``count`` records of each partition."""
+
+    def stream(self, projects: Sequence[str] | None = None) -> DataFrame:
+        """The topics of ``projects``, or of all, from their earliest record on."""
 
-    def publish(self, records: DataFrame, batch_name: str) -> None:
-        """Append ``records`` to their topics. A retry passes the same ``batch_name``."""
+    def publish(self, messages: DataFrame) -> None:
+        """Append cached ``messages`` to their topics."""
 
 
 class FolderBroker:
-    """Topics kept as folders in a workspace. A retried batch is published exactly once."""
+    """Topics kept as folders in a workspace. A topic takes each ``seq_no`` exactly once."""
 
-    def __init__(self, workspace: Workspace):
-        path, schema = workspace.path("topics"), SCHEMAS["broker_records"]
-        self._log = AppendLog(workspace.spark, path, schema, partition="topic")
+    shares_streams = True
 
-    def read(self) -> DataFrame:
+    def __init__(self, workspace: Workspace, files_per_batch: int = FILES_PER_BATCH):
+        path, schema = workspace.path("topics"), f"{SCHEMAS['broker_records']}, seq_no BIGINT"
+        self._log = AppendLog(workspace.spark, path, schema, "topic", probed=("seq_no",))
+        self._files_per_batch = files_per_batch
+
+    def published(self) -> DataFrame:
+        """The records with the ``seq_no`` under which they were published."""
         return self._log.read()
 
-    def stream(self) -> DataFrame:
-        return self._log.stream()
+    def read(self) -> DataFrame:
+        return self.published().drop("seq_no")
+
+    def first_records(self, count: int) -> DataFrame:
+        return self.read()
+
+    def stream(self, projects: Sequence[str] | None = None) -> DataFrame:
+        records = self._log.stream(self._files_per_batch).drop("seq_no")
+        return records.where(on_project_topic(projects))
+
+    def publish(self, messages: DataFrame) -> None:
+        """Offsets are counted across all topics, and a write's id begins with the next free one."""
+        identity = ["topic", "seq_no"]
+        known = with_keys_of(self.published().select(identity), messages, identity)
+        new = with_row_index(messages.join(known, identity, "left_anti"), FEED_ORDER, "offset_no")
+        if count := new.count():
+            first = max((int(name.partition("-")[0]) for name in self._log.write_ids()), default=0)
+            place = {
+                "partition_no": F.pmod(F.xxhash64("key"), F.lit(FOLDER_PARTITIONS)),
+                "offset_no": F.col("offset_no") + first,
+            }
+            self._log.append(new.withColumns(place), f"{first + count}-{uuid.uuid4().hex}")
+
+
+@dataclass(frozen=True)
+class WithRecordedLog:
+    """A broker whose consumers also get the table ``broker_records``."""
+
+    broker: Broker
+    tables: Tables
+    files_per_batch: int = FILES_PER_BATCH
+
+    @property
+    def shares_streams(self) -> bool:
+        return self.broker.shares_streams
+
+    def read(self) -> DataFrame:
+        return self.broker.read().unionByName(self.tables["broker_records"])
 
-    def publish(self, records: DataFrame, batch_name: str) -> None:
-        self._log.append(records, batch_name)
+    def first_records(self, count: int) -> DataFrame:
+        return self.broker.first_records(count).unionByName(self.tables["broker_records"])
+
+    def stream(self, projects: Sequence[str] | None = None) -> DataFrame:
+        recorded = self.tables.stream("broker_records", self.files_per_batch)
+        return self.broker.stream(projects).unionByName(recorded.where(on_project_topic(projects)))
+
+    def publish(self, messages: DataFrame) -> None:
+        self.broker.publish(messages)
 
 
 def from_kafka(rows: DataFrame) -> DataFrame:
@@ -58,34 +124,79 @@ def from_kafka(rows: DataFrame) -> DataFrame:
     )
 
 
+def to_kafka(messages: DataFrame) -> DataFrame:
+    """Messages as rows for Spark's Kafka sink. Only one sender per key can keep their order."""
+    in_order = messages.repartition("topic", "key").sortWithinPartitions(*FEED_ORDER)
+    return in_order.select("topic", "key", F.col("payload").alias("value"))
+
+
 @dataclass(frozen=True)
 class KafkaBroker:
     """Topics on Kafka; needs Spark's Kafka connector on the class path.
 
     Kafka assigns partitions and offsets itself. It may take a retried batch twice, which the
-    consumers' keyed stores absorb.
+    consumers' keyed stores absorb. Spark takes a topic that leaves a subscription for lost data, so
+    each named project gets a stream of its own.
     """
 
     spark: SparkSession
     servers: str
     records_per_batch: int = 10_000_000
 
+    shares_streams = False
+
     def read(self) -> DataFrame:
-        return from_kafka(self.spark.read.format("kafka").options(**self._subscription()).load())
+        return from_kafka(self.spark.read.format("kafka").options(**self.subscription()).load())
 
-    def stream(self) -> DataFrame:
-        reader = self.spark.readStream.format("kafka").options(**self._subscription())
-        return from_kafka(reader.option("maxOffsetsPerTrigger", self.records_per_batch).load())
+    def first_records(self, count: int) -> DataFrame:
+        options = self.sample_options(*self._offset_ranges(), count)
+        return from_kafka(self.spark.read.format("kafka").options(**options).load())
 
-    def publish(self, records: DataFrame, batch_name: str) -> None:
-        messages = records.select("topic", F.col("payload").alias("value"))
-        messages.write.format("kafka").option("kafka.bootstrap.servers", self.servers).save()
+    def stream(self, projects: Sequence[str] | None = None) -> DataFrame:
+        reader = self.spark.readStream.format("kafka").options(**self.subscription(projects))
+        return from_kafka(reader.option("maxOffsetsPerTrigger", self.records_per_batch).load())
 
-    def _subscription(self) -> dict[str, str]:
-        return {
+    def publish(self, messages: DataFrame) -> None:
+        # Without idempotence, a resent request could overtake a later one.
+        options = {"kafka.bootstrap.servers": self.servers, "kafka.enable.idempotence": "true"}
+        to_kafka(messages).write.format("kafka").options(**options).save()
+
+    def subscription(self, projects: Sequence[str] | None = None) -> dict[str, str]:
+        """The options for reading the topics of ``projects``, or of all."""
+        topics = {"subscribePattern": f"{TOPIC_PREFIX}.*"}
+        if projects is not None:
+            topics = {"subscribe": ",".join(TOPIC_PREFIX + project for project in projects)}
+        return topics | {
             "kafka.bootstrap.servers": self.servers,
-            "subscribePattern": f"{TOPIC_PREFIX}.*",
             "startingOffsets": "earliest",
             # Cuts a hot partition into several tasks.
             "minPartitions": str(self.spark.sparkContext.defaultParallelism),
         }
+
+    def sample_options(self, earliest: Offsets, latest: Offsets, count: int) -> dict[str, str]:
+        """The options for reading no more than ``count`` records of each partition."""
+        ends = {
+            topic: {number: min(at + count, latest[topic][number]) for number, at in starts.items()}
+            for topic, starts in earliest.items()
+        }
+        return self.subscription() | {"endingOffsets": json.dumps(ends)}
+
+    def _offset_ranges(self) -> tuple[Offsets, Offsets]:
+        """Where each partition of the projects' topics begins and ends, as Kafka's client says."""
+        jvm, kafka = self.spark._jvm, self.spark._jvm.org.apache.kafka
+        as_bytes = kafka.common.serialization.ByteArrayDeserializer()
+        client = kafka.clients.consumer.KafkaConsumer(
+            {"bootstrap.servers": self.servers}, as_bytes, as_bytes
+        )
+        try:
+            partitions = jvm.java.util.ArrayList()
+            for topic, descriptions in client.listTopics().items():
+                for description in descriptions if topic.startswith(TOPIC_PREFIX) else []:
+                    partitions.add(kafka.common.TopicPartition(topic, description.partition()))
+            ranges = {}, {}
+            for offsets, ask in zip(ranges, (client.beginningOffsets, client.endOffsets)):
+                for partition, offset in ask(partitions).items():
+                    offsets.setdefault(partition.topic(), {})[partition.partition()] = offset
+            return ranges
+        finally:
+            client.close()

@@ -2,96 +2,47 @@
 
 from __future__ import annotations
 
-import csv
-from collections.abc import Iterator
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodmill.session import empty_frame
-from moodmill.sources import files, large_csv
+from moodmill.session import materialize
+from moodmill.sources.records import column_names, csv_records, read_lines
 from moodmill.stores.log import save_atomically
 
 LEXICON_SCHEMA = "word STRING, emotion STRING, association INT"
-SPLIT_ABOVE = 256 * 1024 * 1024
 
-# Quoted cells may hold commas, line breaks and doubled quotes; a backslash is ordinary.
-CSV_OPTIONS = {"sep": ",", "quote": '"', "escape": '"', "multiLine": "true"}
 _LEXICON_OPTIONS = {
-    **CSV_OPTIONS,
     "sep": "\t",
+    "quote": '"',
+    "escape": '"',
+    "multiLine": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
 
 
-def _leading_lines(lines: DataFrame) -> Iterator[str]:
-    """A text file's lines, fetched only as far as they are consumed."""
-    fetched = 0
-    while more := lines.take(4 * fetched + 2)[fetched:]:
-        yield from (f"{row.value}\n" for row in more)
-        fetched += len(more)
-
-
-def read_header(spark: SparkSession, path: str) -> tuple[str, ...]:
-    """A CSV file's column names, an empty one as ``_c`` and its position; none if it is empty."""
-    records = csv.reader(_leading_lines(spark.read.text(files.literally(path))))
-    header = next(filter(None, records), [])
-    return tuple(name or f"_c{position}" for position, name in enumerate(header))
-
-
-def cells_schema(width: int) -> str:
-    """A schema that reads ``width`` cells by position, as text."""
-    return ", ".join(f"_c{position} STRING" for position in range(width))
-
-
-def cells(width: int) -> Column:
-    """The columns of ``cells_schema`` as one array."""
-    return F.array(*(f"_c{position}" for position in range(width)))
+def cell_named(name: Column) -> Column:
+    """Of a row's ``cells``, the one in the first of its ``columns`` with exactly this name."""
+    return F.get("cells", (F.array_position("columns", name) - 1).cast("int"))
 
 
-def to_document(columns: tuple[str, ...], row: Column) -> Column:
-    """An array of cells as a map from column names. Of a repeated name, the first counts."""
-    names = list(dict.fromkeys(columns))
-    return F.map_from_arrays(F.lit(names), F.array(*(row[columns.index(name)] for name in names)))
+def to_document() -> Column:
+    """A row's ``cells`` as a map from its ``columns``. Of a repeated name, the first counts."""
+    names = F.array_distinct("columns")
+    return F.map_from_arrays(names, F.transform(names, cell_named)).alias("document")
 
 
-def read_documents(spark: SparkSession, path: str, split_above: int = SPLIT_ABOVE) -> DataFrame:
+def read_documents(spark: SparkSession, path: str) -> DataFrame:
     """One CSV file as (row_no, document): every cell as text, empty and missing cells as null.
 
-    ``row_no`` grows in file order. A file of more than ``split_above`` bytes is read in parallel,
-    unless its quoting is so loose that only reading it from the start can make sense of it.
+    ``row_no`` counts the data records from 1. ``path`` may also be a folder of the file's parts.
+    The file is parsed once, in parallel, into a table on shared storage.
     """
-    columns = read_header(spark, path)
-    if not columns:
-        return empty_frame(spark, "row_no BIGINT, document MAP<STRING, STRING>")
-    schema = cells_schema(len(columns))
-    is_large = sum(entry.size for entry in files.list_entries(spark, path)) > split_above
-    records = large_csv.read_records(spark, path) if is_large else None
-    if records is None:
-        rows = spark.read.csv(files.literally(path), schema, header=True, **CSV_OPTIONS)
-        rows = rows.withColumn("row_no", F.monotonically_increasing_id() + 1)
-    else:
-        header_line = records.agg(F.min("line_no")).first()[0]
-        rows = (
-            records.where(F.col("line_no") > header_line)
-            .withColumn("parsed", F.from_csv("record", schema, CSV_OPTIONS))
-            .select((F.col("line_no") - header_line).alias("row_no"), "parsed.*")
-        )
-    return rows.select("row_no", to_document(columns, cells(len(columns))).alias("document"))
-
-
-def read_topic_export(spark: SparkSession, path: str) -> DataFrame:
-    """A topic model's CSV export as typed rows. Its own index column gives way to ``row_no``."""
-    document = F.col("document")
-    return read_documents(spark, path).select(
-        "row_no",
-        document["X"].try_cast("bigint").alias("x"),
-        document["tweetid"].try_cast("bigint").alias("tweetid"),
-        document["tweet_text"].alias("tweet_text"),
-        document["topic"].try_cast("int").alias("topic"),
-        document["topic_weight"].try_cast("double").alias("topic_weight"),
-    )
+    records = materialize(csv_records(read_lines(spark, [path], F.lit("export"))))
+    header = records.where("row_no = 0").select(column_names(F.col("cells"))).first()
+    columns = F.lit(header[0] if header else []).cast("array<string>")
+    rows = records.where("row_no > 0").withColumn("columns", columns)
+    return rows.select("row_no", to_document())
 
 
 def read_lexicon(spark: SparkSession, path: str) -> DataFrame:

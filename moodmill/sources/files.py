@@ -3,29 +3,32 @@
 from __future__ import annotations
 
 import re
-from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
+# How many files a stream takes at once unless it is told otherwise, so that a backlog is worked
+# off in batches of bounded size.
+FILES_PER_BATCH = 256
 
-class Entry(NamedTuple):
-    """A file or folder."""
 
-    path: str
-    name: str
-    is_folder: bool
-    size: int
-    modified_ms: int
+def _java(spark: SparkSession, name: str):
+    return getattr(spark._jvm, name)
 
 
 def hadoop_path(spark: SparkSession, path: str):
     """The Hadoop file system that holds ``path``, and the path in its terms."""
-    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    location = _java(spark, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` as Spark reports it: absolute, and with its scheme."""
+    system, location = hadoop_path(spark, path)
+    return system.makeQualified(location).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
     system, location = hadoop_path(spark, path)
@@ -46,17 +49,40 @@ def rename(spark: SparkSession, path: str, new_path: str) -> None:
         raise OSError(f"Could not rename {path} to {new_path}.")
 
 
-def list_entries(spark: SparkSession, path: str) -> list[Entry]:
-    """What Spark would see in a folder, or the file at ``path``; nothing if there is neither."""
+def copy(spark: SparkSession, path: str, new_path: str) -> None:
+    """Copy a small file or folder to a path that is not taken yet."""
+    source, target = hadoop_path(spark, path), hadoop_path(spark, new_path)
+    settings = spark._jsc.hadoopConfiguration()
+    _java(spark, "org.apache.hadoop.fs.FileUtil").copy(*source, *target, False, False, settings)
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small text file."""
     system, location = hadoop_path(spark, path)
-    entries = []
-    for status in system.listStatus(location) if system.exists(location) else []:
-        full_path = status.getPath().toString()
-        name = full_path.rpartition("/")[2]
-        if not name.startswith(("_", ".")):
-            size, modified_ms = status.getLen(), status.getModificationTime()
-            entries.append(Entry(full_path, name, status.isDirectory(), size, modified_ms))
-    return entries
+    stream = system.create(location, False)
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small text file."""
+    system, location = hadoop_path(spark, path)
+    stream = system.open(location)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
+def list_names(spark: SparkSession, folder: str, pattern: str = "[!_.]*") -> list[str]:
+    """The sorted names in ``folder`` that match a glob; by default those that aren't hidden."""
+    system, location = hadoop_path(spark, folder)
+    if not system.exists(location):
+        return []
+    found = system.listStatus(location, _java(spark, "org.apache.hadoop.fs.GlobFilter")(pattern))
+    return sorted(status.getPath().getName() for status in found)
 
 
 def is_smaller_than(spark: SparkSession, path: str, count: int, size: int) -> bool:
@@ -75,9 +101,18 @@ def literally(path: str) -> str:
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
+def as_pattern(path: str) -> str:
+    """A pattern for just this path. A stream can follow it even if it is a file, or missing."""
+    parent, _, name = literally(path).rpartition("/")
+    return parent + "/{" + name.replace(",", r"\,") + "}"
+
+
 def file_stream(
-    spark: SparkSession, schema: StructType | str, files_per_batch: int | None = None
+    spark: SparkSession, schema: StructType | str, files_per_batch: int | None = FILES_PER_BATCH
 ) -> DataStreamReader:
-    """A reader for a stream of files that takes every new file, however old its time stamp."""
+    """A reader for a stream of files that takes every new file, however old its time stamp.
+
+    With None for ``files_per_batch``, a batch takes all files that are waiting.
+    """
     reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
     return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader

@@ -73,12 +73,10 @@ class Tables:
     def __getitem__(self, name: str) -> DataFrame:
         return self._spread(self.spark.read.schema(SCHEMAS[name]).parquet(self._path(name)), name)
 
-    def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
+    def stream(self, name: str, files_per_batch: int | None = files.FILES_PER_BATCH) -> DataFrame:
         """The table from its start, followed by the files that are added to it."""
-        # A stream takes a folder or a pattern. As a pattern, the name may also be a single file.
-        pattern = f"{files.literally(self.folder)}/{{{name}.parquet}}"
         reader = files.file_stream(self.spark, SCHEMAS[name], files_per_batch)
-        return self._spread(reader.parquet(pattern), name)
+        return self._spread(reader.parquet(files.as_pattern(self._path(name))), name)
 
     def preprocessor(self) -> Preprocessor:
         """The pre-processing that the stop word and lemma tables define."""

@@ -18,6 +18,9 @@ from moodmill.operators.keyed import Keep, one_per_key
 from moodmill.sources import files
 from moodmill.stores.log import AppendLog
 
+# The name of a write that holds no key twice.
+_ONE_PER_KEY = "compacted"
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -25,8 +28,9 @@ class Layout:
 
     A store ``per_project`` keeps each project's rows in folders of their own, named after the
     store and the project. ``version`` is the type of the version that rows bring; without
-    one they get the time of writing. A key is removed by a winning row for which the SQL condition
-    ``removed`` holds.
+    one they get the time of writing, which suits batch jobs and rows that never change. A key is
+    removed by a winning row for which the SQL condition ``removed`` holds. Files are laid out for
+    lookups by the ``probed`` columns. Compaction keeps a winner for each value of ``history_by``.
     """
 
     name: str
@@ -36,6 +40,8 @@ class Layout:
     version: str | None = None
     per_project: bool = False
     removed: str = "false"
+    probed: tuple[str, ...] = ()
+    history_by: tuple[str, ...] = ()
 
     @property
     def prefix(self) -> str:
@@ -62,18 +68,21 @@ class KeyedStore:
 
     def versions(self, projects: Sequence[str] | None = None) -> DataFrame:
         """All versions of all keys since the last rewrite, optionally for some projects only."""
-        rows = self._log(self._generation()).read()
-        if projects is not None:
-            rows = rows.where(F.col("store").isin([self.layout.prefix + name for name in projects]))
-        return rows.drop("store")
+        return self._of_projects(self._log(self._generation()).read(), projects)
 
     def read(self, *columns: str, projects: Sequence[str] | None = None) -> DataFrame:
-        """The current row of each key. If ``columns`` are named, no others are read."""
-        rows = self.versions(projects)
+        """The current row of each key. If ``columns`` are named, no others are read.
+
+        A store that has not been written to since its compaction is read without a shuffle.
+        """
+        log = self._log(self._generation())
+        rows = self._of_projects(log.read(), projects)
         wanted = list(columns) or rows.drop("version").columns
         needed = dict.fromkeys([*self.layout.key, *wanted, "version"])
-        candidates = rows.select(*needed, F.expr(self.layout.removed).alias("_removed"))
-        return self.current(candidates).where(~F.col("_removed")).select(wanted)
+        rows = rows.select(*needed, F.expr(self.layout.removed).alias("_removed"))
+        if log.write_ids() != [_ONE_PER_KEY]:
+            rows = self.current(rows)
+        return rows.where(~F.col("_removed")).select(wanted)
 
     def current(self, versions: DataFrame) -> DataFrame:
         """The winning row of each key among ``versions``."""
@@ -85,31 +94,43 @@ class KeyedStore:
         Its writers must be stopped: if one is found to have written, the rewrite is abandoned.
         The previous generation stays in place for running readers, until an operator expires it.
         """
+        self._rewrite(change, None)
+
+    def compact(self) -> None:
+        """Drop superseded versions and merge the small files that streams leave."""
+        layout = self.layout
+        key = [*layout.key, *layout.history_by]
+        self._rewrite(
+            lambda versions: one_per_key(versions, key, ["version"], layout.keep),
+            None if layout.history_by else _ONE_PER_KEY,
+        )
+
+    def _rewrite(self, change: Callable[[DataFrame], DataFrame], write_id: str | None) -> None:
         generation, hidden = self._generation(), self._log(f"_rewriting-{uuid.uuid4().hex}")
-        writes = set(files.list_entries(self.spark, f"{self.path}/{generation}"))
-        self._append(hidden, change(self.versions()))
-        if set(files.list_entries(self.spark, f"{self.path}/{generation}")) != writes:
+        writes = self._log(generation).write_ids()
+        self._append(hidden, change(self.versions()), write_id)
+        if self._log(generation).write_ids() != writes:
             raise RuntimeError(f"{self.path} was written to during its rewrite; stop its writers.")
         files.rename(self.spark, hidden.path, f"{self.path}/{int(generation) + 1:06d}")
 
-    def compact(self) -> None:
-        """Drop superseded versions and merge the small files that streams leave."""
-        self.rewrite(self.current)
+    def _of_projects(self, rows: DataFrame, projects: Sequence[str] | None) -> DataFrame:
+        if projects is not None:
+            rows = rows.where(F.col("store").isin([self.layout.prefix + name for name in projects]))
+        return rows.drop("store")
 
     def _generation(self) -> str:
-        names = (entry.name for entry in files.list_entries(self.spark, self.path))
-        return max(names, default="000000")
+        return max(files.list_names(self.spark, self.path), default="000000")
 
     def _log(self, generation: str) -> AppendLog:
-        path = f"{self.path}/{generation}"
-        schema = f"{self.layout.columns}, version {self.layout.version or 'TIMESTAMP'}"
-        if self.layout.per_project:
-            return AppendLog(self.spark, path, f"{schema}, store STRING", "store")
-        return AppendLog(self.spark, path, schema)
+        path, layout = f"{self.path}/{generation}", self.layout
+        schema = f"{layout.columns}, version {layout.version or 'TIMESTAMP'}"
+        if layout.per_project:
+            return AppendLog(self.spark, path, f"{schema}, store STRING", "store", layout.probed)
+        return AppendLog(self.spark, path, schema, probed=layout.probed)
 
-    def _append(self, log: AppendLog, rows: DataFrame) -> None:
+    def _append(self, log: AppendLog, rows: DataFrame, write_id: str | None = None) -> None:
         if self.layout.version is None:
             rows = rows.withColumn("version", F.current_timestamp())
         if self.layout.per_project:
             rows = rows.withColumn("store", F.concat(F.lit(self.layout.prefix), "project"))
-        log.append(rows)
+        log.append(rows, write_id)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from moodmill.functions.cells import TYPED_CELL
 from moodmill.functions.emotions import SCORE_COLUMNS
 from moodmill.operators.messages import RECORD_KEY
 from moodmill.stores.keyed import Layout
@@ -22,6 +23,7 @@ EMOTIONS_STORE = Layout(
     key=("project", "tweet_id"),
     version=_ORIGIN,
     per_project=True,
+    history_by=("collection_source",),
 )
 # ``status`` is 'imported', 'inserted' or 'deleted'; ``document`` is the message's JSON text.
 RAW_ONLINE_STORE = Layout(
@@ -32,14 +34,18 @@ RAW_ONLINE_STORE = Layout(
     version=_ORIGIN,
     per_project=True,
     removed="status = 'deleted'",
+    probed=("tweet_id",),
 )
-# In these two, ``document`` maps a file's column names to the row's cells.
+# In these two, ``document`` maps a file's column names to the row's cells as they were written.
+# ``text_column`` names the post's text among them. An upload also has its cells' ``typed`` values.
 RAW_OFFLINE_STORE = Layout(
     "raw_offline",
-    "project STRING, tweet_id STRING, document MAP<STRING, STRING>",
+    f"""project STRING, tweet_id STRING, document MAP<STRING, STRING>, text_column STRING,
+    typed ARRAY<{TYPED_CELL}>""",
     key=("project", "tweet_id"),
     version=_ORIGIN,
     per_project=True,
+    probed=("tweet_id",),
 )
 TOPIC_STORE = Layout(
     "topic_emotions",
@@ -47,6 +53,7 @@ TOPIC_STORE = Layout(
     key=("project", "x"),
     version=_ORIGIN,
     per_project=True,
+    probed=("x",),
 )
 PROJECT_STORES = (EMOTIONS_STORE, RAW_ONLINE_STORE, RAW_OFFLINE_STORE, TOPIC_STORE)
 

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import json
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -11,6 +13,8 @@ from pyspark.sql.types import StructType
 from moodmill.session import empty_frame, parse_schema
 from moodmill.sources import files
 
+_ROWS_PER_PAGE = 256
+
 
 def save_atomically(spark: SparkSession, writer: DataFrameWriter, path: str) -> None:
     """Write a new folder under a hidden name and rename it, so readers see all of it or nothing."""
@@ -25,30 +29,30 @@ class AppendLog:
 
     Several jobs can append at once, a failed write leaves no visible trace, and the log can be
     followed as a stream. ``partition`` names a column by which each write is split into folders.
+    Files have Bloom filters for the ``probed`` columns, and are sorted by the first of them in
+    small pages, so that a lookup skips nearly all that it doesn't need.
     """
 
     spark: SparkSession
     path: str
     schema: str
     partition: str | None = None
+    probed: tuple[str, ...] = ()
 
     @property
     def columns(self) -> list[str]:
         """The names in ``schema``."""
         return parse_schema(self.schema).names
 
+    def write_ids(self) -> list[str]:
+        """The ids of all writes so far, sorted."""
+        return [name.removeprefix("write=") for name in files.list_names(self.spark, self.path)]
+
     def append(self, rows: DataFrame, write_id: str | None = None) -> None:
         """Add the log's columns of ``rows``, unless a write with this id has been made before."""
         target = f"{self.path}/write={write_id or uuid.uuid4().hex}"
-        if files.exists(self.spark, target):
-            return
-        rows = rows.select(self.columns).to(parse_schema(self.schema))
-        if self.partition:
-            # Rebalancing merges small partitions into few files and splits a hot one over many.
-            writer = rows.hint("rebalance", self.partition).write.partitionBy(self.partition)
-        else:
-            writer = rows.write
-        save_atomically(self.spark, writer.format("parquet"), target)
+        if not files.exists(self.spark, target):
+            save_atomically(self.spark, self._writer(rows), target)
 
     def read(self) -> DataFrame:
         """Everything that has been appended so far."""
@@ -57,13 +61,66 @@ class AppendLog:
         reader = self.spark.read.schema(self._schema_on_disk())
         return reader.parquet(self.path).select(self.columns)
 
-    def stream(self) -> DataFrame:
+    def stream(self, files_per_batch: int | None = files.FILES_PER_BATCH) -> DataFrame:
         """The log from its start, followed by later writes."""
         files.make_folder(self.spark, self.path)
-        reader = files.file_stream(self.spark, self._schema_on_disk())
+        reader = files.file_stream(self.spark, self._schema_on_disk(), files_per_batch)
         return reader.parquet(self.path).select(self.columns)
 
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        rows = rows.select(self.columns).to(parse_schema(self.schema))
+        folders = [self.partition] if self.partition else []
+        if folders:
+            # Rebalancing merges small partitions into few files and splits a hot one over many.
+            rows = rows.hint("rebalance", *folders)
+        if not self.probed:
+            return rows.write.format("parquet").partitionBy(folders)
+        options = {
+            "parquet.page.row.count.limit": _ROWS_PER_PAGE,
+            "parquet.bloom.filter.adaptive.enabled": True,
+        }
+        for name in self.probed:
+            options[f"parquet.bloom.filter.enabled#{name}"] = True
+            options[f"parquet.bloom.filter.candidates.number#{name}"] = 10
+        writer = rows.sortWithinPartitions(*folders, self.probed[0]).write
+        return writer.format("parquet").partitionBy(folders).options(**options)
+
     def _schema_on_disk(self) -> StructType:
         """The columns inside the files, followed by those that the folders are named after."""
         fields = parse_schema(f"{self.schema}, write STRING").fields
         return StructType(sorted(fields, key=lambda field: field.name == self.partition))
+
+
+class SnapshotLog(AppendLog):
+    """A log without partitions that can be compacted while it is written and followed.
+
+    A *snapshot* stands in for the writes that it lists, so ``read`` opens few files however many
+    batches there have been. Streams don't see snapshots. A listed write may be expired once all
+    streams have passed it.
+    """
+
+    def read(self) -> DataFrame:
+        return self._read(self.write_ids())
+
+    def compact(self, merge: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
+        """Take a snapshot of what ``merge`` makes of all rows so far."""
+        write_ids, hidden = self.write_ids(), f"{self._snapshots}/_writing-{uuid.uuid4().hex}"
+        number = int(max(files.list_names(self.spark, self._snapshots), default=0)) + 1
+        rows = merge(self._read(write_ids))
+        self._writer(rows.repartitionByRange(*self.probed or self.columns)).save(hidden)
+        files.write_text(self.spark, f"{hidden}/_writes.json", json.dumps(write_ids))
+        files.rename(self.spark, hidden, f"{self._snapshots}/{number:06d}")
+
+    @property
+    def _snapshots(self) -> str:
+        return f"{self.path}.snapshots"
+
+    def _read(self, write_ids: list[str]) -> DataFrame:
+        paths, covered = [], set()
+        for name in files.list_names(self.spark, self._snapshots)[-1:]:
+            paths.append(f"{self._snapshots}/{name}")
+            covered.update(json.loads(files.read_text(self.spark, f"{paths[0]}/_writes.json")))
+        paths += [f"{self.path}/write={name}" for name in write_ids if name not in covered]
+        if not paths:
+            return empty_frame(self.spark, self.schema)
+        return self.spark.read.schema(self.schema).parquet(*paths)

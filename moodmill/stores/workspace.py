@@ -6,13 +6,12 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from moodmill.session import parse_schema, scratch_folder
+from moodmill.session import scratch_folder, small_frame
 from moodmill.sources import files
 from moodmill.stores.keyed import KeyedStore, Layout
-from moodmill.stores.log import AppendLog, save_atomically
+from moodmill.stores.log import SnapshotLog, save_atomically
 
 
 @dataclass(frozen=True)
@@ -35,9 +34,9 @@ class Workspace:
         """The keyed store with this layout."""
         return KeyedStore(self.spark, self.path("stores", layout.name), layout)
 
-    def log(self, name: str, schema: str) -> AppendLog:
-        """The append-only log with this name."""
-        return AppendLog(self.spark, self.path("logs", name), schema)
+    def log(self, name: str, schema: str, *probed: str) -> SnapshotLog:
+        """The append-only log with this name, laid out for lookups by the ``probed`` columns."""
+        return SnapshotLog(self.spark, self.path("logs", name), schema, probed=probed)
 
     def new_output_path(self, name: str) -> str:
         """Where this run puts its edition of a report or model, beside those of earlier runs."""
@@ -45,14 +44,14 @@ class Workspace:
 
     def has_output(self, name: str) -> bool:
         """Whether any run has saved this report or model."""
-        return bool(files.list_entries(self.spark, self.path("outputs", name)))
+        return bool(files.list_names(self.spark, self.path("outputs", name)))
 
     def latest_output_path(self, name: str) -> str:
         """Where the newest edition of a report or model lies."""
-        editions = files.list_entries(self.spark, self.path("outputs", name))
+        editions = files.list_names(self.spark, self.path("outputs", name))
         if not editions:
             raise FileNotFoundError(f"No job has saved '{name}' in {self.root} yet.")
-        return max(edition.path for edition in editions)
+        return self.path("outputs", name, editions[-1])
 
     def save_output(self, name: str, rows: DataFrame) -> DataFrame:
         """Save ``rows`` as a new edition of an output, and return the saved rows."""
@@ -62,9 +61,7 @@ class Workspace:
 
     def save_records(self, name: str, records: Sequence[tuple], schema: str) -> None:
         """Save a job's own few figures, such as counts or outcomes, as an output."""
-        columns = enumerate(parse_schema(schema).names)
-        table = pa.table({column: [row[at] for row in records] for at, column in columns})
-        self.save_output(name, self.spark.createDataFrame(table, schema).coalesce(1))
+        self.save_output(name, small_frame(self.spark, records, schema).coalesce(1))
 
     def output(self, name: str) -> DataFrame:
         """The newest edition of an output."""

@@ -1,8 +1,12 @@
-"""The two consumers of the projects' topics: the classifier and the raw loader."""
+"""The two consumers of the projects' topics: the classifier and the raw loader.
+
+Both take a broker, to whose topics they subscribe as needed, or a ready stream of records. Each
+project goes on from where it stopped.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame
@@ -10,12 +14,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from moodmill.operators import messages
-from moodmill.operators.keyed import first_per_key, last_per_key, with_keys_of
+from moodmill.operators.keyed import first_per_key, last_per_key
+from moodmill.operators.lookups import with_keys_of
 from moodmill.operators.scoring import Scorer
 from moodmill.session import cached
+from moodmill.sources.broker import Broker
 from moodmill.stores.keyed import Layout
 from moodmill.stores.layouts import BAD_RECORDS, EMOTIONS_STORE, RAW_ONLINE_STORE, message_version
 from moodmill.stores.workspace import Workspace
+from moodmill.streaming.cohorts import Cohort, cohorts_for
 from moodmill.streaming.runner import start_job
 
 REFUSED_MESSAGES = Layout(
@@ -44,51 +51,70 @@ def _readable(batch: DataFrame, workspace: Workspace, *fields: Column | str) ->
 
 
 def start_classifier(
-    records: DataFrame,
+    topics: Broker | DataFrame,
     scorer: Scorer,
     workspace: Workspace,
     *,
     projects: Sequence[str] | None = None,
     every: str | None = None,
-) -> StreamingQuery:
+) -> list[StreamingQuery]:
     """Score every message in any language, and upsert it into its project's emotions store.
 
     The last message of an id in arrival order wins, however late it comes.
     """
     store, key = workspace.store(EMOTIONS_STORE), EMOTIONS_STORE.key
 
-    def classify(batch: DataFrame, batch_name: str) -> None:
+    def classify(batch: DataFrame, cohort: Cohort) -> None:
         with _readable(batch, workspace, "tweet_id", "text") as readable:
             filed = messages.with_classifier_defaults(readable)
             texts = filed.select(*key, "version", "tweet_text")
             scored = scorer.score(last_per_key(texts, key, ["version"]), "tweet_text")
             store.write(scored.withColumn("collection_source", F.lit("online")))
 
-    wanted = records.where(messages.on_project_topic(projects))
-    return start_job(
-        "online_classifier", wanted, classify, workspace, projects=projects, every=every
-    )
+    return _consume("online_classifier", topics, classify, workspace, projects, every)
 
 
 def start_raw_loader(
-    records: DataFrame,
+    topics: Broker | DataFrame,
     workspace: Workspace,
     *,
     projects: Sequence[str] | None = None,
     every: str | None = None,
-) -> StreamingQuery:
+) -> list[StreamingQuery]:
     """Insert every message with an id, whole, into its project's raw online store.
 
     Only the first document of an id is kept; later messages are recorded as refused.
     """
     document = F.col("payload").cast("string").alias("document")
 
-    def load(batch: DataFrame, batch_name: str) -> None:
+    def load(batch: DataFrame, cohort: Cohort) -> None:
         with _readable(batch, workspace, "tweet_id", "text", "lang", document) as readable:
-            _insert_new(readable.where(messages.has_id()), workspace, projects)
+            _insert_new(readable.where(messages.has_id()), workspace, cohort.projects)
+
+    return _consume("online_loader", topics, load, workspace, projects, every)
 
-    wanted = records.where(messages.on_project_topic(projects))
-    return start_job("online_loader", wanted, load, workspace, projects=projects, every=every)
+
+def _consume(
+    job: str,
+    topics: Broker | DataFrame,
+    handle: Callable[[DataFrame, Cohort], None],
+    workspace: Workspace,
+    projects: Sequence[str] | None,
+    every: str | None,
+) -> list[StreamingQuery]:
+    """Start one stream for each cohort of the projects, which reads only that cohort's topics."""
+    is_stream = isinstance(topics, DataFrame)
+
+    def start(cohort: Cohort) -> StreamingQuery:
+        records = topics if is_stream else topics.stream(cohort.projects)
+        own = records.where(cohort.holds("topic", messages.TOPIC_PREFIX))
+        options = {"scope": cohort.scope, "every": every}
+        return start_job(job, own, lambda batch, _: handle(batch, cohort), workspace, **options)
+
+    together = is_stream or topics.shares_streams or projects is None
+    groups = [projects] if together else [[project] for project in projects]
+    cohorts = [cohort for group in groups for cohort in cohorts_for(job, group, workspace)]
+    return [start(cohort) for cohort in cohorts]
 
 
 def _insert_new(posts: DataFrame, workspace: Workspace, projects: Sequence[str] | None) -> None:

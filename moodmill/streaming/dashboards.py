@@ -1,66 +1,93 @@
-"""Live dashboards: stateful aggregates over the change feeds, upserted as they form.
+"""Live dashboards: totals over the change feeds, written as they form.
 
-Each dashboard has a ``start_`` function and a function that reads its table. Where the state is
-a row per project and window it is tiny and kept for good, so no record is ever too late.
+Each dashboard has a ``start_`` function and a function that reads its table. A batch appends only
+its own subtotals, and readers add them up. So there is no state to outgrow an executor, no record
+is ever too late, and a batch costs the same however long the history is.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from dataclasses import dataclass
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from moodmill.functions.emotions import SCORE_COLUMNS, net, score_sums
+from moodmill.functions.emotions import EMOTIONS, net, score_sums
 from moodmill.functions.times import HOUR, duration, micros, micros_between
 from moodmill.operators import messages
+from moodmill.operators.lookups import with_keys_of
 from moodmill.operators.ordering import top_per_group
-from moodmill.session import cached
-from moodmill.stores.keyed import Layout
-from moodmill.stores.log import AppendLog
+from moodmill.session import cached, parse_schema
+from moodmill.stores.log import SnapshotLog
 from moodmill.stores.workspace import Workspace
 from moodmill.streaming import feeds
-from moodmill.streaming.runner import start_job
+from moodmill.streaming.runner import BatchId, start_job
 
 ALERT_CHECKS = timedelta(minutes=15)
 ALERT_MIN_POSTS = 3
 TRENDING_HASHTAGS = 3
 
-HOURLY_EMOTIONS = Layout(
-    "hourly_emotions",
-    f"project STRING, hour_start TIMESTAMP, posts BIGINT, matched_posts BIGINT, {SCORE_COLUMNS}",
-    key=("project", "hour_start"),
-    removed="posts = 0",
-)
-PROJECT_TOTALS = Layout(
-    "project_totals",
-    f"project STRING, messages BIGINT, documents BIGINT, {SCORE_COLUMNS}",
-    key=("project",),
-)
-NEGATIVITY_WINDOWS = Layout(
+
+@dataclass(frozen=True)
+class Tally:
+    """Some ``sums`` and ``maxima`` for each value of ``key``, kept as a log of subtotals."""
+
+    name: str
+    key: str
+    sums: tuple[str, ...]
+    maxima: tuple[str, ...] = ()
+
+    @property
+    def schema(self) -> str:
+        """The key, followed by the figures."""
+        return ", ".join([self.key, *(f"{name} BIGINT" for name in (*self.sums, *self.maxima))])
+
+    def log(self, workspace: Workspace) -> SnapshotLog:
+        """The subtotals of all batches."""
+        return workspace.log(self.name, self.schema, parse_schema(self.key).names[-1])
+
+    def merge(self, subtotals: DataFrame) -> DataFrame:
+        """One row per key."""
+        return subtotals.groupBy(parse_schema(self.key).names).agg(
+            *(F.sum(name).alias(name) for name in self.sums),
+            *(F.max(name).alias(name) for name in self.maxima),
+        )
+
+    def read(self, workspace: Workspace) -> DataFrame:
+        """The totals so far."""
+        return self.merge(self.log(workspace).read())
+
+
+_HOUR_KEY = "project STRING, hour_start TIMESTAMP"
+HOURLY_EMOTIONS = Tally("hourly_emotions", _HOUR_KEY, ("posts", "matched_posts", *EMOTIONS))
+PROJECT_TOTALS = Tally("project_totals", "project STRING", ("messages", "documents", *EMOTIONS))
+NEGATIVITY_WINDOWS = Tally(
     "negativity_windows",
-    """project STRING, window_start TIMESTAMP, posts BIGINT, negative_posts BIGINT,
-    anger BIGINT, fear BIGINT, sadness BIGINT""",
-    key=("project", "window_start"),
-)
-HOURLY_HASHTAGS = Layout(
-    "hourly_hashtags",
-    "project STRING, hour_start TIMESTAMP, hashtag STRING, posts BIGINT, net BIGINT",
-    key=("project", "hour_start", "hashtag"),
-    removed="posts = 0",
+    "project STRING, window_start TIMESTAMP",
+    ("posts", "negative_posts", "anger", "fear", "sadness"),
 )
-INGEST_HEALTH = Layout(
+HOURLY_HASHTAGS = Tally("hourly_hashtags", f"hashtag STRING, {_HOUR_KEY}", ("posts", "net"))
+INGEST_HEALTH = Tally(
     "ingest_health",
-    """project STRING, hour_start TIMESTAMP, records BIGINT, bad_records BIGINT,
-    without_id BIGINT, repeats BIGINT, late BIGINT, max_delay_ms BIGINT""",
-    key=("project", "hour_start"),
+    _HOUR_KEY,
+    ("records", "bad_records", "without_id", "repeats", "late"),
+    ("max_delay_ms",),
 )
-STORES = (HOURLY_EMOTIONS, PROJECT_TOTALS, NEGATIVITY_WINDOWS, HOURLY_HASHTAGS, INGEST_HEALTH)
+TALLIES = (HOURLY_EMOTIONS, PROJECT_TOTALS, NEGATIVITY_WINDOWS, HOURLY_HASHTAGS, INGEST_HEALTH)
+
+
+def compact(workspace: Workspace) -> None:
+    """Add up each dashboard's subtotals for good. The jobs may keep running meanwhile."""
+    for tally in TALLIES:
+        tally.log(workspace).compact(tally.merge)
+    raised_alerts(workspace).compact()
 
 
 def _total(value: Column | None = None) -> Column:
-    """The number of posts that stand, or their sum of ``value``."""
+    """The change in the number of posts that stand, or in their sum of ``value``."""
     return F.sum("weight" if value is None else value.cast("bigint") * F.col("weight"))
 
 
@@ -69,102 +96,108 @@ def _hourly(rows: DataFrame, instant: str, keys: list[str], *totals: Column) ->
     return hours.withColumn("hour_start", F.col("window.start")).drop("window")
 
 
-def _keep_current(
-    totals: DataFrame, layout: Layout, workspace: Workspace, every: str | None
+def _follow(
+    feed: SnapshotLog,
+    subtotals: Callable[[DataFrame], DataFrame],
+    tally: Tally,
+    workspace: Workspace,
+    every: str | None,
 ) -> StreamingQuery:
-    def upsert(changed: DataFrame, batch_name: str) -> None:
-        workspace.store(layout).write(changed)
+    def append(changes: DataFrame, batch_id: BatchId) -> None:
+        tally.log(workspace).append(subtotals(changes), batch_id.name)
 
-    return start_job(layout.name, totals, upsert, workspace, every=every, output_mode="update")
+    return start_job(tally.name, feed.stream(), append, workspace, every=every)
 
 
 def start_hourly_emotions(workspace: Workspace, *, every: str | None = None) -> StreamingQuery:
     """Total the live posts' emotions per project and hour of posting."""
-    totals = _hourly(
-        feeds.live_posts(workspace).stream(),
-        "event_time",
-        ["project"],
-        _total().alias("posts"),
-        _total(F.col("matched_terms") > 0).alias("matched_posts"),
-        *score_sums(F.col("weight")),
-    )
-    return _keep_current(totals, HOURLY_EMOTIONS, workspace, every)
+
+    def subtotals(changes: DataFrame) -> DataFrame:
+        return _hourly(
+            changes,
+            "event_time",
+            ["project"],
+            _total().alias("posts"),
+            _total(F.col("matched_terms") > 0).alias("matched_posts"),
+            *score_sums(F.col("weight")),
+        )
+
+    return _follow(feeds.live_posts(workspace), subtotals, HOURLY_EMOTIONS, workspace, every)
 
 
 def hourly_emotions(workspace: Workspace) -> DataFrame:
     """The hourly totals so far, those of unfinished hours included."""
-    return workspace.store(HOURLY_EMOTIONS).read()
+    return HOURLY_EMOTIONS.read(workspace).where("posts > 0")
 
 
 def start_project_totals(workspace: Workspace, *, every: str | None = None) -> StreamingQuery:
     """Total each project's emotions, taking back a post's scores when its id is written again."""
-    changes = feeds.latest_scores(workspace).stream()
-    totals = changes.groupBy("project").agg(
-        F.count_if(F.col("weight") == 0).alias("messages"),
-        _total().alias("documents"),
-        *score_sums(F.col("weight")),
-    )
-    return _keep_current(totals, PROJECT_TOTALS, workspace, every)
+
+    def subtotals(changes: DataFrame) -> DataFrame:
+        return changes.groupBy("project").agg(
+            F.count_if(F.col("weight") == 0).alias("messages"),
+            _total().alias("documents"),
+            *score_sums(F.col("weight")),
+        )
+
+    return _follow(feeds.latest_scores(workspace), subtotals, PROJECT_TOTALS, workspace, every)
 
 
 def project_totals(workspace: Workspace) -> DataFrame:
     """The running totals per project."""
-    return workspace.store(PROJECT_TOTALS).read()
+    return PROJECT_TOTALS.read(workspace)
 
 
 def _mostly_negative() -> Column:
     return (F.col("posts") >= ALERT_MIN_POSTS) & (2 * F.col("negative_posts") > F.col("posts"))
 
 
-def raised_alerts(workspace: Workspace) -> AppendLog:
+def raised_alerts(workspace: Workspace) -> SnapshotLog:
     """One row per alert, with the figures at the time it was raised. Notifiers follow this log."""
-    return workspace.log("raised_alerts", NEGATIVITY_WINDOWS.columns)
+    return workspace.log("raised_alerts", NEGATIVITY_WINDOWS.schema, "window_start")
 
 
 def start_negativity_alerts(workspace: Workspace, *, every: str | None = None) -> StreamingQuery:
     """Raise an alert, once, as soon as most live posts of a project's sliding hour are negative."""
-    key, alerts = list(NEGATIVITY_WINDOWS.key), raised_alerts(workspace)
-    windows = (
-        feeds.live_posts(workspace)
-        .stream()
-        .groupBy("project", F.window("event_time", duration(HOUR), duration(ALERT_CHECKS)))
-        .agg(
+    key = ["project", "window_start"]
+    windows, alerts = NEGATIVITY_WINDOWS.log(workspace), raised_alerts(workspace)
+
+    def alert(changes: DataFrame, batch_id: BatchId) -> None:
+        sliding = F.window("event_time", duration(HOUR), duration(ALERT_CHECKS))
+        subtotals = changes.groupBy("project", sliding).agg(
             _total().alias("posts"),
             _total(net() < 0).alias("negative_posts"),
             *(_total(F.col(name)).alias(name) for name in ("anger", "fear", "sadness")),
         )
-        .withColumn("window_start", F.col("window.start"))
-    )
-
-    def alert(changed: DataFrame, batch_name: str) -> None:
-        with cached(changed):
-            workspace.store(NEGATIVITY_WINDOWS).write(changed)
-            new = changed.where(_mostly_negative()).join(alerts.read(), key, "left_anti")
-            alerts.append(new, batch_name)
+        with cached(subtotals.withColumn("window_start", F.col("window.start"))) as touched:
+            windows.append(touched, batch_id.name)
+            totals = NEGATIVITY_WINDOWS.merge(with_keys_of(windows.read(), touched, key))
+            raised = with_keys_of(alerts.read(), touched, key)
+            new = totals.where(_mostly_negative()).join(raised, key, "left_anti")
+            alerts.append(new, batch_id.name)
 
-    return start_job(
-        "negativity_alerts", windows, alert, workspace, every=every, output_mode="update"
-    )
+    changes = feeds.live_posts(workspace).stream()
+    return start_job("negativity_alerts", changes, alert, workspace, every=every)
 
 
 def negativity_alerts(workspace: Workspace) -> DataFrame:
     """The alerts that stand, with current figures; later posts may have calmed a window down."""
-    return workspace.store(NEGATIVITY_WINDOWS).read().where(_mostly_negative())
+    return NEGATIVITY_WINDOWS.read(workspace).where(_mostly_negative())
 
 
-def start_hourly_hashtags(
-    workspace: Workspace, *, max_lag: timedelta = feeds.MAX_LAG, every: str | None = None
-) -> StreamingQuery:
-    """Count each hashtag's live posts per project and hour. A watermark frees finished hours."""
-    posts = feeds.watermarked_live_posts(workspace, max_lag)
-    totals = _hourly(
-        posts.withColumn("hashtag", F.explode("hashtags")),
-        "event_time",
-        ["project", "hashtag"],
-        _total().alias("posts"),
-        _total(net()).alias("net"),
-    )
-    return _keep_current(totals, HOURLY_HASHTAGS, workspace, every)
+def start_hourly_hashtags(workspace: Workspace, *, every: str | None = None) -> StreamingQuery:
+    """Count each hashtag's live posts per project and hour."""
+
+    def subtotals(changes: DataFrame) -> DataFrame:
+        return _hourly(
+            changes.withColumn("hashtag", F.explode("hashtags")),
+            "event_time",
+            ["project", "hashtag"],
+            _total().alias("posts"),
+            _total(net()).alias("net"),
+        )
+
+    return _follow(feeds.live_posts(workspace), subtotals, HOURLY_HASHTAGS, workspace, every)
 
 
 def trending_hashtags(workspace: Workspace, limit: int = TRENDING_HASHTAGS) -> DataFrame:
@@ -175,7 +208,8 @@ def trending_hashtags(workspace: Workspace, limit: int = TRENDING_HASHTAGS) -> D
         .rangeBetween(-micros(HOUR), -micros(HOUR))
     )
     previous_posts = F.zeroifnull(F.sum("posts").over(hour_before))
-    counts = workspace.store(HOURLY_HASHTAGS).read().withColumn("previous_posts", previous_posts)
+    counts = HOURLY_HASHTAGS.read(workspace).where("posts > 0")
+    counts = counts.withColumn("previous_posts", previous_posts)
     top = top_per_group(counts, ["project", "hour_start"], [F.desc("posts"), "hashtag"], limit)
     return top.select("project", "hour_start", "rank", "hashtag", "posts", "previous_posts", "net")
 
@@ -186,20 +220,23 @@ def start_ingest_health(workspace: Workspace, *, every: str | None = None) -> St
     is_post = is_record & messages.has_id()
     is_late = micros_between("event_time", "appended_at") > micros(feeds.MAX_DELAY)
     delay_ms = F.unix_millis("appended_at") - F.unix_millis("event_time")
-    totals = _hourly(
-        feeds.arrivals(workspace).stream(),
-        "appended_at",
-        ["project"],
-        F.count_if(is_record).alias("records"),
-        F.count_if(is_record & ~messages.is_message()).alias("bad_records"),
-        F.count_if(is_record & messages.is_message() & ~messages.has_id()).alias("without_id"),
-        (F.count_if(is_post) - _total()).alias("repeats"),
-        F.count_if(is_post & is_late).alias("late"),
-        F.max(F.when(is_post, delay_ms)).alias("max_delay_ms"),
-    )
-    return _keep_current(totals, INGEST_HEALTH, workspace, every)
+
+    def subtotals(changes: DataFrame) -> DataFrame:
+        return _hourly(
+            changes,
+            "appended_at",
+            ["project"],
+            F.count_if(is_record).alias("records"),
+            F.count_if(is_record & ~messages.is_message()).alias("bad_records"),
+            F.count_if(is_record & messages.is_message() & ~messages.has_id()).alias("without_id"),
+            (F.count_if(is_post) - _total()).alias("repeats"),
+            F.count_if(is_post & is_late).alias("late"),
+            F.max(F.when(is_post, delay_ms)).alias("max_delay_ms"),
+        )
+
+    return _follow(feeds.arrivals(workspace), subtotals, INGEST_HEALTH, workspace, every)
 
 
 def ingest_health(workspace: Workspace) -> DataFrame:
     """The hourly health figures so far."""
-    return workspace.store(INGEST_HEALTH).read()
+    return INGEST_HEALTH.read(workspace)

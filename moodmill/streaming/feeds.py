@@ -5,14 +5,14 @@ consumed in that order, so a later batch can overturn an earlier choice. A feed
 of weighted rows: 1 when a message starts to count, -1 when it stops. Weighted sums over the log
 are exact wherever the batches were cut.
 
-The log is also the job's memory of ids, so that need not fit into a state store. A batch is
-appended whole or not at all, and adds nothing if it is replayed.
+The log is also the job's memory of ids, so that need not fit into a state store, and a batch reads
+only the parts of it that hold its own ids. A batch is appended whole or not at all, and adds
+nothing if it is replayed.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
-from datetime import timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -21,19 +21,18 @@ from pyspark.sql.streaming import StreamingQuery
 
 from moodmill.functions.emotions import SCORE_COLUMNS
 from moodmill.functions.text import distinct_hashtags
-from moodmill.functions.times import DAY, HOUR, duration, micros, micros_between
+from moodmill.functions.times import HOUR, micros, micros_between
 from moodmill.operators import messages
-from moodmill.operators.keyed import Keep, winner_changes, with_keys_of
+from moodmill.operators.keyed import Keep, winner_changes
+from moodmill.operators.lookups import near_values_of
 from moodmill.operators.scoring import Scorer
 from moodmill.session import cached
-from moodmill.stores.log import AppendLog
+from moodmill.stores.log import SnapshotLog
 from moodmill.stores.workspace import Workspace
-from moodmill.streaming.runner import start_job
+from moodmill.streaming.runner import BatchId, start_job
 
 # A post is live if the broker took it no further than this from the time it was posted.
 MAX_DELAY = 2 * HOUR
-# How far the reading of one broker partition may trail that of the others, by default.
-MAX_LAG = DAY
 
 _POST_KEY = ("project", "tweet_id")
 _RECORD_KEY = ("project", *messages.ARRIVAL_ORDER)
@@ -43,32 +42,32 @@ _CHANGE = """
 """
 
 
-def live_posts(workspace: Workspace) -> AppendLog:
+def live_posts(workspace: Workspace) -> SnapshotLog:
     """Changes to the first live post of each project and id."""
     return workspace.log(
         "live_posts",
         f"""{_CHANGE}, event_time TIMESTAMP, author_id STRING, reply_to_id STRING,
         hashtags ARRAY<STRING>, matched_terms BIGINT, {SCORE_COLUMNS}""",
+        "tweet_id",
+        "reply_to_id",
     )
 
 
-def latest_scores(workspace: Workspace) -> AppendLog:
+def latest_scores(workspace: Workspace) -> SnapshotLog:
     """Changes to the last message of each id, and a row of weight 0 for each message with an id."""
-    return workspace.log("latest_scores", f"{_CHANGE}, {SCORE_COLUMNS}")
+    return workspace.log("latest_scores", f"{_CHANGE}, {SCORE_COLUMNS}", "tweet_id", "appended_at")
 
 
-def arrivals(workspace: Workspace) -> AppendLog:
+def arrivals(workspace: Workspace) -> SnapshotLog:
     """Changes to the first message of each id, and a row of weight 0 for each record."""
-    return workspace.log("arrivals", f"{_CHANGE}, reason STRING, event_time TIMESTAMP")
+    columns = f"{_CHANGE}, reason STRING, event_time TIMESTAMP"
+    return workspace.log("arrivals", columns, "tweet_id", "appended_at")
 
 
-def watermarked_live_posts(workspace: Workspace, max_lag: timedelta = MAX_LAG) -> DataFrame:
-    """The live posts as a stream whose watermark no post can fall behind within ``max_lag``.
-
-    One post may be early and the next one late, so event times run back by twice the delay.
-    """
-    horizon = duration(2 * MAX_DELAY + max_lag)
-    return live_posts(workspace).stream().withWatermark("event_time", horizon)
+def compact(workspace: Workspace) -> None:
+    """Merge each feed's many small writes. The jobs may keep running meanwhile."""
+    for feed in (live_posts, latest_scores, arrivals):
+        feed(workspace).compact()
 
 
 def start_live_posts(
@@ -110,15 +109,15 @@ def _start(
     records: DataFrame,
     prepare: Callable[[DataFrame], DataFrame],
     changes: Callable[[DataFrame, DataFrame], DataFrame],
-    feed: AppendLog,
+    feed: SnapshotLog,
     workspace: Workspace,
     every: str | None,
 ) -> StreamingQuery:
     columns = [name for name in feed.columns if name != "weight"]
 
-    def append(batch: DataFrame, batch_name: str) -> None:
+    def append(batch: DataFrame, batch_id: BatchId) -> None:
         with cached(prepare(messages.parse_records(batch)).select(columns)) as rows:
-            feed.append(changes(rows, feed.read()), batch_name)
+            feed.append(changes(rows, feed.read()), batch_id.name)
 
     wanted = records.where(messages.on_project_topic())
     return start_job(job, wanted, append, workspace, every=every)
@@ -130,6 +129,6 @@ def _post_changes(batch: DataFrame, history: DataFrame, keep: Keep) -> DataFrame
 
 
 def _record_and_post_changes(batch: DataFrame, history: DataFrame, keep: Keep) -> DataFrame:
-    delivered_before = with_keys_of(history, batch, _RECORD_KEY)
+    delivered_before = near_values_of(history, batch, "appended_at")
     unseen = batch.distinct().join(delivered_before, list(_RECORD_KEY), "left_anti")
     return unseen.withColumn("weight", F.lit(0)).unionByName(_post_changes(batch, history, keep))

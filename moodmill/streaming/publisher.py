@@ -9,30 +9,32 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from moodmill.operators.messages import ARRIVAL_ORDER, TOPIC_PREFIX, topic_of
+from moodmill.operators.messages import DEFAULT_ID, TOPIC_PREFIX, topic_of
 from moodmill.operators.ordering import top_per_group
 from moodmill.operators.tracking import TermMatcher, configured_terms, feed_posts
-from moodmill.plans.projects import only_projects
+from moodmill.plans.projects import collect_projects, only_projects
 from moodmill.session import cached, checkpoint
-from moodmill.sources.broker import Broker
-from moodmill.sources.tables import SCHEMAS
+from moodmill.sources.broker import FEED_ORDER, Broker
 from moodmill.stores.keyed import Layout
 from moodmill.stores.workspace import Workspace
-from moodmill.streaming.runner import start_job, wait_for
+from moodmill.streaming.cohorts import Cohort, cohorts_for
+from moodmill.streaming.runner import BatchId, start_job, wait_for
 
 TEST_TOPIC_PREFIX = f"test_{TOPIC_PREFIX}"
 TEST_MESSAGES = 10
 
+# A project keeps its batch numbers when it changes cohort, so a repeated batch is counted once.
 DELIVERIES = Layout(
-    "deliveries", "batch_name STRING, topic STRING, messages BIGINT", key=("batch_name", "topic")
+    "deliveries", "batch_no BIGINT, topic STRING, messages BIGINT", key=("batch_no", "topic")
 )
 
+_MESSAGE = """
+    project STRING, topic STRING, key STRING, seq_no BIGINT, appended_at TIMESTAMP, payload BINARY
+"""
 
-def route(feed: DataFrame, matcher: TermMatcher, prefix: str = TOPIC_PREFIX) -> DataFrame:
-    """One broker record for each feed row and project that it matches, with the body unchanged.
 
-    The records keep the feed's order: the time a row was received, then its number.
-    """
+def route(feed: DataFrame, matcher: TermMatcher, prefix: str = TOPIC_PREFIX) -> DataFrame:
+    """One message for each feed row and project that it matches: the body, under the post's id."""
     projects = F.array_distinct(F.col("matches")["project"])
     return (
         matcher.matching(feed_posts(feed))
@@ -40,8 +42,8 @@ def route(feed: DataFrame, matcher: TermMatcher, prefix: str = TOPIC_PREFIX) ->
         .select(
             "project",
             topic_of("project", prefix).alias("topic"),
-            F.lit(0).cast("bigint").alias("partition_no"),
-            F.col("seq_no").alias("offset_no"),
+            F.coalesce("tweet_id", F.lit(DEFAULT_ID)).alias("key"),
+            "seq_no",
             F.col("received_at").alias("appended_at"),
             F.col("body").cast("binary").alias("payload"),
         )
@@ -57,17 +59,27 @@ def start_publisher(
     projects: Sequence[str] | None = None,
     extra_terms: str | None = None,
     every: str | None = None,
-) -> StreamingQuery:
-    """Publish the feed's matching messages to the projects' topics, and count the deliveries."""
-    matcher = TermMatcher(configured_terms(only_projects(configs, projects), extra_terms))
+) -> list[StreamingQuery]:
+    """Publish the feed's matching messages to the projects' topics, and count the deliveries.
+
+    Each project goes on from where it stopped, and a new one starts at the feed's beginning.
+    """
+    job, names = "streaming_service", only_projects(configs, projects).select("project")
+
+    def start(cohort: Cohort) -> StreamingQuery:
+        matcher = TermMatcher(configured_terms(configs.where(cohort.holds("project")), extra_terms))
+
+        def publish(batch: DataFrame, batch_id: BatchId) -> None:
+            with cached(route(batch, matcher)) as messages:
+                broker.publish(messages)
+                counts = messages.groupBy("topic").agg(F.count("*").alias("messages"))
+                counts = counts.withColumn("batch_no", F.lit(batch_id.number))
+                workspace.store(DELIVERIES).write(counts)
 
-    def publish(batch: DataFrame, batch_name: str) -> None:
-        with cached(route(batch, matcher)) as records:
-            broker.publish(records, batch_name)
-            delivered = records.groupBy("topic").agg(F.count("*").alias("messages"))
-            workspace.store(DELIVERIES).write(delivered.withColumn("batch_name", F.lit(batch_name)))
+        return start_job(job, feed, publish, workspace, scope=cohort.scope, every=every)
 
-    return start_job("streaming_service", feed, publish, workspace, projects=projects, every=every)
+    cohorts = cohorts_for(job, [row.project for row in collect_projects(names)], workspace)
+    return [start(cohort) for cohort in cohorts]
 
 
 def deliveries(workspace: Workspace, since: datetime | None = None) -> DataFrame:
@@ -90,20 +102,19 @@ def publish_test_messages(
     """Try out search terms: publish each project's first matches to its test topic, and stop.
 
     The feed need not come in order, so each batch only nominates its own first matches. Returns
-    the published records with their ``project`` and ``rank``. No job's progress is touched.
+    the published messages with their ``project`` and ``rank``. No job's progress is touched.
     """
     matcher = TermMatcher(configured_terms(only_projects(configs, projects), extra_terms))
     trial = Workspace.scratch(configs.sparkSession)
-    nominees = trial.log("nominees", f"project STRING, {SCHEMAS['broker_records']}")
+    nominees = trial.log("nominees", _MESSAGE)
 
-    def first_matches(records: DataFrame) -> DataFrame:
-        return top_per_group(records, ["project"], ARRIVAL_ORDER, count)
+    def first_matches(messages: DataFrame) -> DataFrame:
+        return top_per_group(messages, ["project"], FEED_ORDER, count)
 
-    def nominate(batch: DataFrame, batch_name: str) -> None:
-        nominees.append(first_matches(route(batch, matcher, TEST_TOPIC_PREFIX)), batch_name)
+    def nominate(batch: DataFrame, batch_id: BatchId) -> None:
+        nominees.append(first_matches(route(batch, matcher, TEST_TOPIC_PREFIX)), batch_id.name)
 
-    query = start_job("test_publisher", feed, nominate, trial)
-    wait_for(query)
+    wait_for(start_job("test_publisher", feed, nominate, trial))
     chosen = checkpoint(first_matches(nominees.read()))
-    broker.publish(chosen, query.id)
+    broker.publish(chosen)
     return chosen

@@ -1,71 +1,90 @@
-"""Pairing live replies with the posts they answer, by a stream-stream join."""
+"""Pairing live replies with the posts they answer, whichever of the two is read first.
 
-from __future__ import annotations
+Each batch looks up the other halves of its posts in the feed, by id. So nothing is held in a state
+store, no post is ever too late, and Spark can split the replies to a much-answered post.
+"""
 
-from datetime import timedelta
+from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from moodmill.functions.emotions import dominant
-from moodmill.functions.times import HOUR, duration
+from moodmill.functions.times import HOUR, micros, micros_between
 from moodmill.operators.keyed import standing_rows
-from moodmill.session import parse_schema
+from moodmill.operators.lookups import with_keys_of
+from moodmill.session import cached, materialize, temporary_folder
+from moodmill.stores.keyed import Layout
 from moodmill.stores.workspace import Workspace
 from moodmill.streaming import feeds
-from moodmill.streaming.runner import start_writer
+from moodmill.streaming.runner import BatchId, start_job
 
 MAX_REPLY_DELAY = HOUR
-REPLY_SALTS = 4
 
-# A pair is logged with weight 1 when it forms, and with -1 if one of its posts is displaced.
-_PAIR_CHANGE = """
-    project STRING, reply_id STRING, parent_id STRING, delay_ms BIGINT,
-    parent_emotion STRING, reply_emotion STRING, weight INT
-"""
-_LOG = "logs/reply_pairs"
+REPLY_PAIRS = Layout(
+    "reply_pairs",
+    """project STRING, reply_id STRING, parent_id STRING, delay_ms BIGINT,
+    parent_emotion STRING, reply_emotion STRING""",
+    key=("project", "reply_id"),
+    version="BIGINT",
+    removed="parent_id IS NULL",
+)
+
+_POST = ["project", "tweet_id"]
 
 
-def start_reply_pairs(
-    workspace: Workspace,
-    *,
-    max_lag: timedelta = feeds.MAX_LAG,
-    salts: int = REPLY_SALTS,
-    every: str | None = None,
-) -> StreamingQuery:
-    """Pair each reply with its parent if it came within the hour, whichever arrives first.
+def start_reply_pairs(workspace: Workspace, *, every: str | None = None) -> StreamingQuery:
+    """Pair each reply with its parent if it came within the hour.
 
-    The replies to one post are dealt out over ``salts`` partitions, each with a copy of the
-    post. That number is part of the job's state, and can't be changed when it resumes.
+    A reply is judged afresh whenever it or its parent starts or stops to count.
     """
-    posts = feeds.watermarked_live_posts(workspace, max_lag).withColumn("emotion", dominant())
-    parents = posts.select(
-        "project",
-        F.col("tweet_id").alias("parent_id"),
-        F.explode(F.sequence(F.lit(0), F.lit(salts - 1))).alias("salt"),
-        *(F.col(name).alias(f"parent_{name}") for name in ("event_time", "emotion", "weight")),
-    )
-    replies = posts.where(F.col("reply_to_id") != F.col("tweet_id")).select(
-        "project",
-        F.col("reply_to_id").alias("parent_id"),
-        F.pmod(F.hash("tweet_id"), F.lit(salts)).alias("salt"),
-        F.col("tweet_id").alias("reply_id"),
-        *(F.col(name).alias(f"reply_{name}") for name in ("event_time", "emotion", "weight")),
-    )
-    posted, answered = F.col("parent_event_time"), F.col("reply_event_time")
-    in_time = answered.between(posted, posted + F.expr(f"INTERVAL {duration(MAX_REPLY_DELAY)}"))
-    pairs = (
-        replies.join(parents, ["project", "parent_id", "salt"])
-        .where(in_time)
-        .withColumn("delay_ms", F.unix_millis(answered) - F.unix_millis(posted))
-        .withColumn("weight", F.col("parent_weight") * F.col("reply_weight"))
-    )
-    writer = pairs.select(parse_schema(_PAIR_CHANGE).names).writeStream.format("parquet")
-    writer = writer.option("path", workspace.path(_LOG))
-    return start_writer("reply_pairs", writer, workspace, every=every)
+
+    def update(changes: DataFrame, batch_id: BatchId) -> None:
+        feed = feeds.live_posts(workspace).read()
+        with cached(changes), temporary_folder(workspace.spark, "replies") as folder:
+            affected = materialize(_affected_replies(changes, feed), folder)
+            judged = affected.toDF(*REPLY_PAIRS.key).join(
+                _pairs(affected, feed, folder), list(REPLY_PAIRS.key), "left"
+            )
+            workspace.store(REPLY_PAIRS).write(judged.withColumn("version", F.lit(batch_id.number)))
+
+    changes = feeds.live_posts(workspace).stream().select(*_POST, "reply_to_id")
+    return start_job("reply_pairs", changes, update, workspace, every=every)
 
 
 def reply_pairs(workspace: Workspace) -> DataFrame:
     """All pairs so far, with the delay and the dominant emotions of both posts."""
-    return standing_rows(workspace.spark.read.schema(_PAIR_CHANGE).parquet(workspace.path(_LOG)))
+    return workspace.store(REPLY_PAIRS).read()
+
+
+def _affected_replies(changes: DataFrame, feed: DataFrame) -> DataFrame:
+    """(project, tweet_id) of the replies among ``changes``, and of the replies to any of them."""
+    parents = changes.select(_POST).toDF("project", "reply_to_id")
+    answering = with_keys_of(feed, parents, parents.columns).select(_POST)
+    return changes.where("reply_to_id IS NOT NULL").select(_POST).union(answering).distinct()
+
+
+def _pairs(reply_ids: DataFrame, feed: DataFrame, folder: str) -> DataFrame:
+    """The pairs that these replies form now. Both sides are written, so their join can be split."""
+
+    def standing(ids: DataFrame, role: str) -> DataFrame:
+        posts = with_keys_of(feed, ids, _POST).select(
+            "project",
+            F.col("tweet_id").alias(f"{role}_id"),
+            F.col("reply_to_id").alias(f"{role}_answers"),
+            F.col("event_time").alias(f"{role}_time"),
+            dominant().alias(f"{role}_emotion"),
+            "weight",
+        )
+        return materialize(standing_rows(posts), folder)
+
+    replies = standing(reply_ids, "reply").withColumnRenamed("reply_answers", "parent_id")
+    parents = standing(replies.select("project", "parent_id").toDF(*_POST), "parent")
+    delay = micros_between("parent_time", "reply_time")
+    return (
+        replies.join(parents, ["project", "parent_id"])
+        .where(F.col("parent_id") != F.col("reply_id"))
+        .where(delay.between(0, micros(MAX_REPLY_DELAY)))
+        .withColumn("delay_ms", F.unix_millis("reply_time") - F.unix_millis("parent_time"))
+    )

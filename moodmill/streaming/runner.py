@@ -10,7 +10,7 @@ import hashlib
 import logging
 import math
 from collections.abc import Callable, Sequence
-from urllib.parse import quote
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -21,42 +21,50 @@ log = logging.getLogger(__name__)
 
 _POLL_SECONDS = 10
 
+Started = StreamingQuery | Sequence[StreamingQuery] | None
 
-def _digest(*parts: str) -> str:
-    return hashlib.sha256("\0".join(parts).encode()).hexdigest()[:12]
 
+class BatchId(NamedTuple):
+    """A batch's ``number`` in its stream, and a ``name`` that no other batch of any job has."""
 
-def _scope(projects: Sequence[str] | None) -> str:
-    """A folder name for a choice of projects, so that each choice has its own progress."""
-    if projects is None:
-        return "all"
-    if len(projects) == 1:
-        return "project-" + quote(projects[0], safe="").replace("%", "+")
-    return "group-" + _digest(*sorted(projects))
+    number: int
+    name: str
+
+
+Handler = Callable[[DataFrame, BatchId], None]
+
+
+def digest(*parts: object) -> str:
+    """A short name for some values, fit for a folder."""
+    return hashlib.sha256(repr(parts).encode()).hexdigest()[:12]
+
+
+def query_name(job: str, scope: str, workspace: Workspace) -> str:
+    """What a job's stream is called while it runs."""
+    return f"{job} {scope} {digest(workspace.root)}"
 
 
 def start_job(
     job: str,
     rows: DataFrame,
-    handle_batch: Callable[[DataFrame, str], None],
+    handle_batch: Handler,
     workspace: Workspace,
     *,
-    projects: Sequence[str] | None = None,
+    scope: str = "all",
     every: str | None = None,
-    output_mode: str = "append",
 ) -> StreamingQuery:
-    """Start passing each batch of ``rows`` to ``handle_batch``, along with the batch's name.
+    """Start passing each batch of ``rows`` to ``handle_batch``.
 
-    After a crash the last batch is passed again under the same name, so handlers must be
-    idempotent. No other batch of any job has that name.
+    After a crash the last batch is passed again under the same id, so handlers must be idempotent.
     """
     context = workspace.spark.sparkContext
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        handle_batch(batch, f"{context.getLocalProperty('sql.streaming.queryId')}-{batch_id}")
+    def handle(batch: DataFrame, number: int) -> None:
+        name = f"{context.getLocalProperty('sql.streaming.queryId')}-{number}"
+        handle_batch(batch, BatchId(number, name))
 
-    writer = rows.writeStream.outputMode(output_mode).foreachBatch(handle)
-    return start_writer(job, writer, workspace, projects=projects, every=every)
+    writer = rows.writeStream.foreachBatch(handle)
+    return start_writer(job, writer, workspace, scope=scope, every=every)
 
 
 def start_writer(
@@ -64,13 +72,12 @@ def start_writer(
     writer: DataStreamWriter,
     workspace: Workspace,
     *,
-    projects: Sequence[str] | None = None,
+    scope: str = "all",
     every: str | None = None,
 ) -> StreamingQuery:
-    """Start a writer that has its sink, keeping its progress in the workspace."""
-    scope = _scope(projects)
+    """Start a writer that has its sink. Each ``scope`` of a job keeps its own progress."""
     query = (
-        writer.queryName(f"{job} {scope} {_digest(workspace.root)}")
+        writer.queryName(query_name(job, scope, workspace))
         .option("checkpointLocation", workspace.path("progress", job, scope))
         .trigger(**({"processingTime": every} if every else {"availableNow": True}))
         .start()
@@ -79,27 +86,20 @@ def start_writer(
     return query
 
 
-def wait_for(*queries: StreamingQuery | None) -> None:
-    """Wait until all queries have ended. If one fails, stop the others and raise its error.
+def queries_of(*started: Started) -> list[StreamingQuery]:
+    """The queries that some ``start_`` functions have returned: none, one or several each."""
+    groups = ([one] if isinstance(one, StreamingQuery) else one or [] for one in started)
+    return [query for group in groups for query in group]
 
-    A watermark only serves to free state here. Should one ever drop a row, that is an error too.
-    """
-    running = [query for query in queries if query]
+
+def wait_for(*started: Started) -> None:
+    """Wait until all queries have ended. If one fails, stop the others and raise its error."""
+    running = queries_of(*started)
     try:
         while running:
             for query in list(running):
                 if query.awaitTermination(math.ceil(_POLL_SECONDS / len(running))):
                     running.remove(query)
-                _check_nothing_dropped(query)
     finally:
         for query in running:
             query.stop()
-
-
-def _check_nothing_dropped(query: StreamingQuery) -> None:
-    states = (state for progress in query.recentProgress for state in progress.stateOperators)
-    if dropped := sum(state.numRowsDroppedByWatermark for state in states):
-        raise RuntimeError(
-            f"{dropped} rows reached '{query.name}' after their state was freed. "
-            "Rebuild its output with a larger max_lag."
-        )

@@ -2,8 +2,8 @@
 
 A session has no greatest length, and a late or withdrawn post may join or split sessions. So the
 job remembers one summary per author and *slot*, a stretch of clock time as long as the session
-gap. A slot's posts always share a session, and sessions are merged from slots without reading old
-posts again. Even an author who never pauses adds only 48 rows a day.
+gap. A slot's posts always share a session, and sessions are merged from slots as they are read.
+A batch reads only the posts of its own slots, and an author who never pauses adds 48 rows a day.
 """
 
 from __future__ import annotations
@@ -16,37 +16,35 @@ from pyspark.sql.streaming import StreamingQuery
 
 from moodmill.functions.emotions import net
 from moodmill.functions.times import micros, micros_between, period_number
-from moodmill.operators.keyed import standing_rows, with_keys_of
+from moodmill.operators.keyed import standing_rows
+from moodmill.operators.lookups import near_values_of
 from moodmill.session import cached
 from moodmill.stores.keyed import Layout
 from moodmill.stores.workspace import Workspace
 from moodmill.streaming import feeds
-from moodmill.streaming.runner import start_job
+from moodmill.streaming.runner import BatchId, start_job
 
 # A longer pause starts a new session.
 SESSION_GAP = timedelta(minutes=30)
 
 _AUTHOR = ("project", "author_id")
-_SUMMARY = """
-    project STRING, author_id STRING, session_start TIMESTAMP, session_end TIMESTAMP,
-    posts BIGINT, net BIGINT, first_net BIGINT, last_net BIGINT
-"""
 AUTHOR_SLOTS = Layout(
-    "author_slots", f"{_SUMMARY}, slot BIGINT", key=(*_AUTHOR, "slot"), removed="posts IS NULL"
-)
-AUTHOR_SESSIONS = Layout(
-    "author_sessions", _SUMMARY, key=(*_AUTHOR, "session_start"), removed="posts IS NULL"
+    "author_slots",
+    """project STRING, author_id STRING, slot BIGINT, session_start TIMESTAMP,
+    session_end TIMESTAMP, posts BIGINT, net BIGINT, first_net BIGINT, last_net BIGINT""",
+    key=(*_AUTHOR, "slot"),
+    version="BIGINT",
+    removed="posts IS NULL",
 )
-STORES = (AUTHOR_SLOTS, AUTHOR_SESSIONS)
 
 
 def start_author_sessions(workspace: Workspace, *, every: str | None = None) -> StreamingQuery:
-    """Update the slots that each batch of live posts touches, then their authors' sessions."""
+    """Update the slots that each batch of live posts touches."""
 
-    def update(changes: DataFrame, batch_name: str) -> None:
+    def update(changes: DataFrame, batch_id: BatchId) -> None:
         with cached(_by_slot(changes).select(*AUTHOR_SLOTS.key).distinct()) as touched:
-            _update_slots(touched, workspace)
-            _update_sessions(touched, workspace)
+            slots = _summaries(touched, workspace).withColumn("version", F.lit(batch_id.number))
+            workspace.store(AUTHOR_SLOTS).write(slots)
 
     changes = feeds.live_posts(workspace).stream().select(*_AUTHOR, "event_time")
     return start_job("author_sessions", changes, update, workspace, every=every)
@@ -54,7 +52,7 @@ def start_author_sessions(workspace: Workspace, *, every: str | None = None) ->
 
 def author_sessions(workspace: Workspace) -> DataFrame:
     """All sessions so far, open ones included, with the net score of their first and last post."""
-    return workspace.store(AUTHOR_SESSIONS).read()
+    return merge_slots(workspace.store(AUTHOR_SLOTS).read())
 
 
 def merge_slots(slots: DataFrame) -> DataFrame:
@@ -80,12 +78,14 @@ def _by_slot(changes: DataFrame) -> DataFrame:
     return signed.withColumn("slot", period_number("event_time", SESSION_GAP))
 
 
-def _update_slots(touched: DataFrame, workspace: Workspace) -> None:
+def _summaries(touched: DataFrame, workspace: Workspace) -> DataFrame:
     """Summarise the touched slots afresh from the feed, which makes a replay harmless."""
     key, order = list(AUTHOR_SLOTS.key), F.struct("event_time", "tweet_id")
-    bounds = touched.agg(F.min("slot"), F.max("slot") + 1).first()
-    start, end = (F.timestamp_micros(F.lit(n).cast("bigint") * micros(SESSION_GAP)) for n in bounds)
-    recent = feeds.live_posts(workspace).read().where(F.col("event_time").between(start, end))
+    # A slot lies within one clock hour, so its two ends make the lookup cover all of it.
+    start = F.col("slot") * micros(SESSION_GAP)
+    ends = F.array(*(F.timestamp_micros(at) for at in (start, start + micros(SESSION_GAP) - 1)))
+    instants = touched.select(F.explode(ends).alias("event_time"))
+    recent = near_values_of(feeds.live_posts(workspace).read(), instants, "event_time")
     # Joining on a hash rather than on the key leaves Spark free to split a busy author's slot,
     # since the aggregates below can't build on that partitioning. The last join drops collisions.
     tag = F.xxhash64(*key).alias("tag")
@@ -101,20 +101,4 @@ def _update_slots(touched: DataFrame, workspace: Workspace) -> None:
         F.min_by("net", order).alias("first_net"),
         F.max_by("net", order).alias("last_net"),
     )
-    workspace.store(AUTHOR_SLOTS).write(touched.join(summaries, key, "left"))
-
-
-def _update_sessions(touched: DataFrame, workspace: Workspace) -> None:
-    """Write the sessions of the touched authors that are new, have changed or are gone."""
-
-    def rows_of_authors(layout: Layout) -> DataFrame:
-        store = workspace.store(layout)
-        current = store.current(with_keys_of(store.versions(), touched, _AUTHOR))
-        return current.where(~F.expr(layout.removed))
-
-    key = list(AUTHOR_SESSIONS.key)
-    sessions = merge_slots(rows_of_authors(AUTHOR_SLOTS))
-    figures = F.struct(*(name for name in sessions.columns if name not in key))
-    stored = rows_of_authors(AUTHOR_SESSIONS).select(*key, figures.alias("stored"))
-    changed = sessions.join(stored, key, "full").where(~figures.eqNullSafe(F.col("stored")))
-    workspace.store(AUTHOR_SESSIONS).write(changed)
+    return touched.join(summaries, key, "left")

@@ -192,3 +192,16 @@ def stream_ingest_health(data):
         late = sum(delay > 2 * HOUR for delay in delays)
         longest = max(delays) // MILLISECOND if delays else None
         yield *key, len(records), bad, len(records) - bad - len(posts), repeats, late, longest
+
+
+def message_outcomes(data):
+    """(project, seq_no, tweet_id, raw outcome, emotion outcome, net) for all published messages."""
+    messages = list(published(data))
+    first = {(project, post_id): row for project, row, post_id, _ in reversed(messages)}
+    last = {(project, default(post_id, "0")): row for project, row, post_id, _ in messages}
+    for project, row, post_id, text in messages:
+        raw = "inserted" if first[project, post_id] is row else "refused"
+        is_kept = last[project, default(post_id, "0")] is row
+        scored = ("kept", data.score(text).net) if is_kept else ("replaced", None)
+        raw = "no_id" if post_id is None else raw
+        yield project, row.seq_no, default(post_id, "0"), raw, *scored

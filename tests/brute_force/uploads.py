@@ -3,12 +3,13 @@
 import csv
 import io
 import re
-from datetime import date, datetime
+from datetime import UTC, date, datetime
+from statistics import fmean
 from types import SimpleNamespace
 from xml.etree import ElementTree
 
 from tests.brute_force import streams
-from tests.brute_force.data import default, grouped, json_object, scalar, tokens
+from tests.brute_force.data import default, grouped, is_english, json_object, scalar, sums, tokens
 
 TARGETS = {
     ("offline", "offline_classifier"): ["emotions_", "raw_offline_"],
@@ -196,3 +197,75 @@ def project_run_all(data):
             own = (key for owner, key in written[job] if owner == project)
             held.setdefault((project, target), set()).update(own)
     return [(*key, len(documents)) for key, documents in held.items()]
+
+
+def _raw_documents(data):
+    """Each project's last record per id, as cells by column."""
+    return {
+        (config.project, cells[_mapped(config)[0]]): cells
+        for config, folder in _csv_projects(data, "offline_classifier")
+        for *_, cells in folder.records
+        if cells.get(_mapped(config)[0]) and _mapped(config)[1] in cells
+    }
+
+
+def raw_offline_typed_load(data):
+    def instant(cell):
+        return datetime.fromisoformat(cell).replace(tzinfo=UTC)
+
+    slots = {"int": 0, "bigint": 0, "double": 1, "boolean": 2, "date": 3, "timestamp": 3}
+    readers = int, float, lambda cell: cell.lower() == "true", instant, str
+    schemas = grouped(landing_schema_inference(data), lambda row: row[0])
+    for key, cells in _raw_documents(data).items():
+        for _, position, name, kind, _ in schemas[key[0]]:
+            cell, slot, values = cells[name], slots.get(kind, 4), [None] * 5
+            misfit = cell is not None and not _types(cell).get(kind, True)
+            if cell is not None and not misfit:
+                values[slot] = readers[slot](cell)
+            yield *key, position, name, kind, misfit, *values
+
+
+def upload_backlog_ledger(data):
+    files = grouped((f for f in uploaded_files(data) if f.name.endswith(".csv")), "folder")
+    for job in ("offline_classifier", "topic_loader"):
+        for config, folder in _csv_projects(data, job):
+            needed, held = ["X"] if job == "topic_loader" else _mapped(config), set()
+            if not set(needed) <= set(folder.columns):
+                continue
+            for number, file in enumerate(files[config.folder], 1):
+                keys = [cells[needed[0]] for f, _, cells in folder.records if f.name == file.name]
+                own, rejected = set(keys) - {None}, keys.count(None)
+                counts = rejected, len(keys) - rejected - len(own), len(own - held), len(own & held)
+                held |= own
+                yield config.project, job, file.name, number, len(keys), *counts, len(held)
+
+
+def raw_stores_rescore(data):
+    text_column = {config.project: _mapped(config)[1] for config in data.project_configs}
+    rivals = [(i, 0, p, text, lang) for p, i, _, text, lang in streams.online_raw_load(data)]
+    rivals += [(r.tweetid, 1, None, r.tweet_text, r.tweet_language) for r in data.archived]
+    for (project, post_id), cells in _raw_documents(data).items():
+        text, lang = cells[text_column[project]], cells.get("tweet_language")
+        rivals.append((post_id, 2, project, text, lang))
+    for group in grouped((r for r in rivals if is_english(r[4])), lambda rival: rival[0]).values():
+        post_id, kind, project, text, _ = max(group, key=lambda rival: rival[:3])
+        if (scored := data.score(text)).hits:
+            yield post_id, project, "offline" if kind else "online", text, *scored.scores
+
+
+def topic_stores_report(data):
+    def number(pattern, cell):
+        return float(cell) if re.fullmatch(pattern, cell or "", re.ASCII) else None
+
+    rows = [("static", r.topic, r.tweetid, r.topic_weight, r.tweet_text) for r in data.modelled]
+    for project, _, _, post_id, text, topic, weight in topic_stream_load(data):
+        topic = number(r"\d{1,9}(\.0+)?", topic)
+        weight = number(r"\d+(\.\d+)?([eE][-+]?\d+)?", weight)
+        rows.append((f"topic_emotions_{project}", topic, post_id, weight, text))
+    for store, in_store in grouped(rows, lambda row: row[0]).items():
+        for topic, own in grouped(in_store, lambda row: row[1]).items():
+            name = "unknown" if topic is None else str(int(topic))
+            weights = [row[3] for row in own if row[3] is not None and 0 <= row[3] <= 1]
+            counts = len(own), len({row[2] for row in own} - {None}), len(own) / len(in_store)
+            scores = sums([data.score(row[4]) for row in own])
+            yield store, name, *counts, fmean(weights) if weights else None, *scores

@@ -241,12 +241,14 @@ def landing_records(rng):
         "1,joy,+2147483647,2147483648,1.45E+18,TRUE,2023-01-31,2023-01-31,2023-02-30,,5f,1,x",
         '2,fear,-5,1,.5,false,,2023-01-31 23:59:59,2023-02-01,"",5d,true,y',
     ]
+    english = [csv_record([FIRST_ID + 4 * n, text(rng), rng.choice(LANGUAGES)]) for n in range(75)]
     topic_header = '"",X,tweetid,tweet_text,topic,topic_weight'
     json_lines = [p.decode(errors="replace") for p in ODD_PAYLOADS[1:]]
     xml_rows = [
         "<row><id> 1 </id><a.b>joy &amp; &lt;fear&gt;\n&#233;</a.b></row>",
         '<row kind="x"><id/><a.b lang="en"> null </a.b><more>1</more></row>',
         "<row><other>3</other></row>",
+        "<row><ID>4</ID><A.B>other case</A.B><user><id>5</id></user></row>",
     ]
     files = {
         ("up/tide", "z empty.csv", -50): [""],
@@ -259,6 +261,9 @@ def landing_records(rng):
         ("up/typed", "later.csv", 1): [typed[0], "1,love,x,x,x,x,x,x,x,x,x,x,x\n3,calm"],
         ("up/topics", "2.csv", 0): [topic_header, *modelled(30)],
         ("up/topics", "1.csv", 5): [topic_header[2:], *modelled(30)],
+        ("up/typed", "ends.csv", 2): ["id,text\r", "5,joy", "6,fear\r", "7,hope,3000000000,NA"],
+        ("up/topics", "3.csv", 9): [topic_header, "0,a,1,joy,3.0,1e-1", "1,b,1,fear,03,2"],
+        ("up/english", "e.csv", 0): ["id,text,tweet_language", *english],
         ("up/bare", "header.csv", 0): ["id,text"],
         ("up/blank", "blank.csv", 0): ["", ""],
         ("unused", "u.csv", 0): ['"a,""b""",', "1,2"],
@@ -291,6 +296,8 @@ def project_configs(rng):
         ("xml", "files", "XML", "up/mixed", '{"text": "a.b"}', [], None, None),
         ("no_xml", "files", "XML", "up/bare", None, None, None, None),
         ("no_json", "files", "JSON", "up/nothing", None, None, None, None),
+        ("english", "files", "CSV", "up/english", None, classify, None, None),
+        ("English", "files", "CSV", "up/english", None, classify, None, None),
         ("untyped", "files", None, "up/topics", None, load, None, None),
     ]
     return [(*config, at(0)) for config in configs]

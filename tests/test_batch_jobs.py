@@ -49,12 +49,15 @@ def test_an_empty_file_loads_nothing_and_a_trial_exactly_its_rows(workspace, tmp
 
 
 def test_a_topic_export_is_upserted_from_the_default_path(workspace):
-    export = ",X,tweet_text,topic,topic_weight\n9,10,a,1,0.5\n1,10,b,2,NaN\n2,11,c,NA,1\n3,,d,1,1\n"
+    rows = ["9,10,a,1,0.5,x", "1,10.0,b,3.0,NaN,y", "2,11,c,NA,1", "3,,d,1,1"]
+    export = "\n".join([",X,tweet_text,topic,topic_weight,model", *rows])
     write_upload(Path(workspace.path(topic_export.DEFAULT_EXPORT)), export)
     for _ in range(2):
         topic_export.load_topic_file(None, workspace)
     stored = workspace.store(topic_export.MODELLED_POSTS).read()
-    assert_rows(stored, [(10, None, "b", 2, None), (11, None, "c", None, 1.0)])
+    kept = (10, None, "b", 3, None, [("model", "y")]), (11, None, "c", None, 1.0, [("model", None)])
+    assert_rows(stored, kept)
+    assert_rows(workspace.output(topic_export.MISFIT_CELLS), [(3, "topic", "NA")])
     assert_rows(workspace.output(topic_export.KEYLESS_ROWS).select("tweet_text"), [("d",)])
 
 

@@ -1,48 +1,172 @@
-"""Each command runs on a new workspace and leaves rows where it should."""
+"""Each chain of commands runs on a new workspace, and leaves the rows that it should."""
+
+from collections import Counter
 
 import pytest
 
 from moodmill import cli
+from moodmill.functions.emotions import EMOTIONS
+from moodmill.jobs import rescore, topic_export, topic_inspection
+from moodmill.sources.broker import FolderBroker
+from moodmill.stores.layouts import EMOTIONS_STORE, RAW_OFFLINE_STORE, RAW_ONLINE_STORE
+from moodmill.stores.workspace import Workspace
+from moodmill.streaming import sessions
+from tests import odd_tables
+from tests.brute_force import loads, reports, streams, text, uploads
+from tests.brute_force.data import is_english, words
+from tests.builders import write_upload
+from tests.compare import assert_rows
+
+CHECKS = {}
+
+
+def after(commands):
+    """Registers a function that gives the rows which ``commands`` leave, and the expected ones."""
+    return lambda check: CHECKS.setdefault(commands, check)
+
+
+@after("update-dashboards")
+def author_sessions(workspace, odd):
+    return sessions.author_sessions(workspace), streams.stream_author_sessions(odd)
+
+
+@after("publish --project vote; publish --files-per-batch 1")
+def published(workspace, odd):
+    topics = FolderBroker(workspace).published().selectExpr("topic", "seq_no", "string(payload)")
+    return topics, streams.publish_tracked_messages(odd)
+
+
+@after("publish --test")
+def published_for_a_trial(workspace, odd):
+    expected = Counter(f"test_tweets_{row[0]}" for row in streams.publish_test_batch(odd))
+    return FolderBroker(workspace).read().groupBy("topic").count(), expected.items()
+
+
+@after("load-raw --project tide")
+def raw_online(workspace, odd):
+    expected = {(m.project, m.id) for m in odd.identified if m.project == "tide"}
+    return workspace.store(RAW_ONLINE_STORE).read("project", "tweet_id"), expected
+
+
+@after("import-posts; export-posts")
+def exported_posts(workspace, odd):
+    return workspace.output("stored_posts"), [vars(post).values() for post in odd.stored_posts]
+
+
+@after("rescore-posts")
+@after("import-posts; rescore-posts --from-stores")
+def rescored(workspace, odd):
+    expected = [(p.project, str(p.post_id), *p.scores) for p in odd.english if p.hits]
+    return workspace.store(EMOTIONS_STORE).read("project", "tweet_id", *EMOTIONS), expected
+
+
+@after("import-posts; load-raw; load-uploads; load-archive {archive}; rescore-posts --with-archive")
+def rescored_from_all_stores(workspace, odd):
+    return workspace.store(rescore.COLLECTED_EMOTIONS).read(), uploads.raw_stores_rescore(odd)
+
+
+@after("update-lexicon")
+def score_changes(workspace, odd):
+    return workspace.output(rescore.SCORE_CHANGES), loads.lexicon_update_rescore(odd)
+
+
+@after("load-archive {landing}/up/typed/later.csv --id-column id --into p")
+def archived(workspace, odd):
+    return workspace.store(RAW_OFFLINE_STORE).read("project", "tweet_id"), [("p", "1"), ("p", "3")]
 
-LEAVES_ROWS_IN = {
-    "update-dashboards": "stores/author_sessions",
-    "publish --project tide --terms harbour": "topics",
-    "publish --test": "topics",
-    "load-raw --project tide": "stores/raw_online",
-    "load-topic-uploads --files-per-batch 5": "stores/topic_emotions",
-    "import-posts; export-posts": "outputs/stored_posts",
-    "rescore-posts": "stores/emotions",
-    "rescore-posts --with-archive": "stores/collected_emotions",
-    "update-lexicon": "outputs/score_changes",
-    "load-archive {landing}/up/typed/later.csv --id-column id --into p": "stores/raw_offline",
-    "load-topics --export {landing}/up/topics/1.csv": "stores/modelled_posts",
-    "add-terms": "outputs/project_configs",
-    "inspect-topics": "stores/message_schemas",
-    "read-uploads; classify-uploads --project 007; export-uploads 007": "outputs/uploads_007",
-    "search --must text=joy --must-not lang=en --sort created_at=desc --offset 5": "outputs/search",
-    "page --offset 1000 --size 3": "outputs/page",
-    "apply-deletes": "outputs/deletion_summary",
-    "query lexicon_matrix": "outputs/lexicon_matrix",
-}
+
+@after("load-topics --export {topics}; load-topic-uploads --files-per-batch 5; report-topics")
+def topic_shares(workspace, odd):
+    assert workspace.output(topic_export.MISFIT_CELLS).isEmpty()
+    return workspace.output("topic_shares"), uploads.topic_stores_report(odd)
+
+
+@after("import-posts; load-topics --export {topics}; query topic_daily_emotions --from-stores")
+def report_from_stores(workspace, odd):
+    return workspace.output("topic_daily_emotions"), reports.topic_daily_emotions(odd)
+
+
+@after("load-backlog --project vote --files-per-turn 2")
+def upload_ledger(workspace, odd):
+    expected = [row for row in uploads.upload_backlog_ledger(odd) if row[0] == "vote"]
+    return workspace.output("upload_ledger"), expected
+
+
+@after("add-terms")
+def added_terms(workspace, odd):
+    terms = workspace.output("project_configs").where("project = 'bare'").select("search_terms")
+    return terms, [("joy",)]
+
+
+@after("inspect-topics")
+def message_schemas(workspace, odd):
+    expected = [row[:4] for row in loads.message_schema_discovery(odd)]
+    return workspace.store(topic_inspection.MESSAGE_SCHEMAS).read(), expected
+
+
+@after("read-uploads; classify-uploads --project 007; export-uploads 007")
+def typed_uploads(workspace, odd):
+    expected = [(int(r[1]), r[3]) for r in uploads.offline_classify(odd) if r[0] == "007"]
+    return workspace.output("uploads_007").select("id0", "text"), expected
+
+
+@after("search --must text=joy --must-not lang=en --sort post_id=desc --offset 5")
+def search(workspace, odd):
+    hits = [p for p in odd.stored_posts if "joy" in words(p.text) and not is_english(p.lang)]
+    hits.sort(key=lambda post: (-post.post_id, post.project))
+    expected = [(rank, post.text) for rank, post in enumerate(hits, 1)][5:15]
+    return workspace.output("search").select("rank", "text"), expected
+
+
+@after("page --offset 1000 --size 3")
+def page(workspace, odd):
+    expected = sorted((post.post_id, post.project, post.text) for post in odd.english)[1000:1003]
+    return workspace.output("page").select("post_id", "project", "text"), expected
+
+
+@after("import-posts; load-raw; apply-deletes")
+def deletions(workspace, odd):
+    return workspace.output("deletion_summary"), streams.apply_delete_notices(odd)
+
+
+@after("query lexicon_matrix")
+def lexicon_matrix(workspace, odd):
+    return workspace.output("lexicon_matrix"), text.lexicon_matrix(odd)
+
+
+@pytest.fixture(scope="module")
+def exports(odd, tmp_path_factory):
+    """The archive and the topic model's rows as CSV files."""
+    folder = tmp_path_factory.mktemp("exports")
+    archive = [list(vars(row).values())[1:] for row in odd.archive]
+    topics = sorted(list(vars(row).values()) for row in odd.topic_rows)
+    contents = {
+        "archive": [list(vars(odd.archive[0]))[1:], *archive],
+        "topics": [["", "X", *topic_export.MODEL_COLUMNS[1:]], *topics],
+    }
+    for name, rows in contents.items():
+        write_upload(folder / name, "\n".join(map(odd_tables.csv_record, rows)))
+    return {name: folder / name for name in contents}
 
 
 @pytest.fixture(scope="module")
-def workspaces(spark, odd_folder, landing, in_background, tmp_path_factory):
-    roots = {name: tmp_path_factory.mktemp("command") for name in LEAVES_ROWS_IN}
+def workspaces(spark, odd_folder, landing, exports, in_background, tmp_path_factory):
+    roots = {name: str(tmp_path_factory.mktemp("command")) for name in CHECKS}
 
     def run(name):
         places = ["--tables", odd_folder, "--landing", landing.root, "--workspace", roots[name]]
-        for command in name.format(landing=landing.root).split(";"):
-            cli.main([*map(str, places), *command.split()], spark)
-        return roots[name]
+        for command in name.format(landing=landing.root, **exports).split(";"):
+            cli.main([*places, *command.split()], spark)
+        return Workspace(spark, roots[name])
 
     return in_background(run)
 
 
-@pytest.mark.parametrize("name", LEAVES_ROWS_IN)
-def test_command(name, spark, workspaces):
-    folder = workspaces[name].result() / LEAVES_ROWS_IN[name]
-    assert not spark.read.parquet(str(folder), recursiveFileLookup=True).isEmpty()
+@pytest.mark.parametrize("name", CHECKS)
+def test_command(name, workspaces, odd):
+    rows, expected = CHECKS[name](workspaces[name].result(), odd)
+    assert (expected := list(expected))
+    assert_rows(rows, expected)
 
 
 def test_the_help_lists_the_queries(capsys):

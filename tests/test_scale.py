@@ -7,14 +7,11 @@ from itertools import pairwise
 import pytest
 from pyspark.sql import functions as F
 
-from moodmill.operators import keyed, ordering, search
+from moodmill.operators import keyed, lookups, ordering, search
 from moodmill.operators.threads import thread_members
 from moodmill.reports import authors, posts
-from moodmill.session import broadcast_if_small, cached
-from moodmill.sources import large_csv
-from moodmill.sources.exports import read_documents
-from tests import odd_tables
-from tests.builders import write_upload
+from moodmill.session import broadcast_if_small, materialize
+from tests.builders import frame
 from tests.compare import assert_rows, rows_of
 
 MANY_SMALL_TASKS = {
@@ -50,10 +47,23 @@ def test_top_posts_are_cut_down_before_the_shuffle(stored, scorer, plan_of):
     assert re.search(r"row_number\(\), 5, Partial", plan_of(posts.top_posts(stored, scorer)))
 
 
-def test_a_batch_bounds_the_scan_of_its_history(stored, plan_of):
-    with cached(stored.select("post_id").limit(3)) as batch:
-        plan = plan_of(keyed.with_keys_of(stored, batch, ["post_id"]))
-    assert "GreaterThanOrEqual(post_id," in plan and "LessThanOrEqual(post_id," in plan
+def test_a_batch_bounds_the_scan_of_its_history(spark, stored, plan_of):
+    batch = spark.range(10**6, 10**6 + 3000).union(spark.range(7, 8)).toDF("post_id")
+    plan = plan_of(lookups.with_keys_of(stored, batch, ["post_id"]))
+    assert "GreaterThanOrEqual(post_id,1000000), LessThanOrEqual(post_id,1002999)" in plan
+    assert "EqualTo(post_id,7)" in plan
+
+
+@pytest.mark.parametrize(("max_blocks", "max_ranges"), [(4096, 32), (20, 3)])
+def test_a_lookup_finds_odd_and_scattered_keys(spark, monkeypatch, max_blocks, max_ranges):
+    monkeypatch.setattr(lookups, "MAX_BLOCKS", max_blocks)
+    monkeypatch.setattr(lookups, "MAX_RANGES", max_ranges)
+    rng = random.Random(1)
+    ids = {str(rng.randrange(10 ** rng.randint(1, 19))) for _ in range(500)}
+    ids = sorted({*ids, *map(str, range(10**18, 10**18 + 500)), "", " 7", "-3", "007", "1e5", "é"})
+    history = materialize(frame(spark, "id STRING", zip([*ids, None])))
+    batch = frame(spark, "id STRING", zip([*ids[::2], "", "é", "unknown", None]))
+    assert_rows(lookups.with_keys_of(history, batch, ["id"]), zip({*ids[::2], "", "é"}))
 
 
 def test_a_side_is_broadcast_only_within_its_bound(spark, settings, plan_of):
@@ -78,7 +88,7 @@ def test_rows_are_numbered_and_paged_across_many_partitions(spark, settings):
     in_order = sorted(rows_of(rows))
     numbered = ordering.with_row_index(rows, ["hot", "id"], "index")
     assert_rows(numbered, [(*row, index) for index, row in enumerate(in_order)])
-    assert rows_of(search.fetch_page(rows, ["hot", "id"], 2490, 100)) == in_order[2490:]
+    assert rows_of(search.fetch_page(rows, rows.columns, rows.columns, 2490, 99)) == in_order[2490:]
     last_page = search.page_bounds(rows, ["hot", "id"], 1000).where("page_no = 3")
     assert_rows(last_page, [(3, 500, *in_order[2000], *in_order[-1])])
 
@@ -86,7 +96,7 @@ def test_rows_are_numbered_and_paged_across_many_partitions(spark, settings):
 def test_a_deep_page_of_a_search(spark):
     rows = spark.range(4000).selectExpr("id", "if(id % 2 = 0, 'Even one', NULL) AS text")
     deep = search.Search(must=[search.Match("text", "EVEN, other")], offset=1500, size=2)
-    page = search.run_searches(rows, {"deep": deep}, ["id"]).select("id", "rank", "total_hits")
+    page = search.run_searches(rows, {"deep": deep}, ["id"], ["id"]).drop("search_name")
     assert_rows(page, [(3000, 1501, 2000), (3002, 1502, 2000)])
 
 
@@ -111,20 +121,16 @@ def test_a_very_deep_thread_beside_a_long_cycle(spark):
     assert_rows(thread_members(chain_and_cycle), [("p", n, 0, n) for n in range(3000)])
 
 
-@pytest.mark.parametrize("stray_quote", ["", '7,a 5" disk\n'])
-def test_a_large_csv_file_reads_the_same_in_splits(spark, settings, tmp_path, stray_quote):
-    rng = random.Random(5)
-    rows = ([n, odd_tables.text(rng), rng.choice(["", 'a\n\n"b",\n', " "])] for n in range(400))
-    records = map(odd_tables.csv_record, rows)
-    header = '\n"id","two\nlines",\n'
-    write_upload(tmp_path / "big.csv", header + stray_quote + "\n".join([*records, "", " ", "9"]))
-    path = str(tmp_path / "big.csv")
+def test_searches_read_the_texts_once_and_pages_sort_only_keys(stored, plan_of, monkeypatch):
+    key, sorted_columns = ["post_id", "project"], []
+    joyful = search.Search(must=[search.Match("text", "joy")])
+    pages = search.run_searches(stored, {"all": search.Search(), "joy": joyful}, key, key)
+    assert "stored_posts" not in plan_of(pages)
 
-    def documents(**options):
-        return rows_of(read_documents(spark, path, **options).orderBy("row_no").drop("row_no"))
+    def numbering(rows, *arguments):
+        sorted_columns.append(rows.columns)
+        return ordering.with_row_index(rows, *arguments)
 
-    in_one_task = documents()
-    assert len(in_one_task) == 402 + bool(stray_quote)
-    settings({"spark.sql.files.maxPartitionBytes": "1000", "spark.sql.files.openCostInBytes": "1"})
-    assert (large_csv.read_records(spark, path) is None) == bool(stray_quote)
-    assert documents(split_above=0) == in_one_task
+    monkeypatch.setattr(search, "with_row_index", numbering)
+    page = search.fetch_page(stored, key, key, 5, 2)
+    assert rows_of(page) == rows_of(stored.orderBy(key))[5:7] and sorted_columns == [key]

@@ -102,3 +102,12 @@ def test_outputs_are_kept_as_editions(workspace):
         workspace.save_records("figures", records, "n BIGINT, note STRING")
     assert_rows(workspace.output("figures"), [(2, None)])
     assert len(list(Path(workspace.path("outputs", "figures")).iterdir())) == 3
+
+
+def test_a_freshly_compacted_store_is_read_without_a_shuffle(workspace, notes, capsys):
+    store = workspace.store(NOTES)
+    store.write(notes(("a", 1, "old", 1), ("a", 1, "new", 2)))
+    store.compact()
+    store.read().explain()
+    assert "Exchange" not in capsys.readouterr().out
+    assert_rows(store.read(), [("a", 1, "new")])

@@ -41,7 +41,10 @@ def forget_last_commits(workspace):
 
 @pytest.fixture(scope="module")
 def workspace(spark, tables, scorer, odd, tmp_path_factory):
-    """A workspace whose jobs got their input shuffled, in instalments, with a crash in between."""
+    """A workspace whose jobs got their input shuffled, in instalments, with a crash in between.
+
+    Feeds and dashboards are compacted after the first instalment.
+    """
     folder = tmp_path_factory.mktemp("instalments")
     growing, workspace = Tables(spark, str(folder)), Workspace(spark, str(folder / "workspace"))
     configs, broker = tables["project_configs"], FolderBroker(workspace)
@@ -67,6 +70,8 @@ def workspace(spark, tables, scorer, odd, tmp_path_factory):
             append_file(folder, table, rows[instalment::2])
         run_all_jobs()
         forget_last_commits(workspace)
+        if instalment == 0:
+            in_parallel(spark, [partial(jobs.compact, workspace) for jobs in (feeds, dashboards)])
     return workspace
 
 
@@ -116,7 +121,7 @@ def test_quarantine(workspace, odd):
 
 def test_topics_and_deliveries(workspace, odd):
     expected = streams.publish_tracked_messages(odd)
-    topics = FolderBroker(workspace).read()
-    assert_rows(topics.selectExpr("topic", "offset_no", "string(payload)"), expected)
+    topics = FolderBroker(workspace).published()
+    assert_rows(topics.selectExpr("topic", "seq_no", "string(payload)"), expected)
     counts = [(topic, len(rows)) for topic, rows in grouped(expected, lambda row: row[0]).items()]
     assert_rows(publisher.deliveries(workspace), counts)

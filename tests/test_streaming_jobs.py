@@ -1,19 +1,19 @@
 """Particular behaviour of the jobs that read the feed and the topics."""
 
-from datetime import timedelta
+import json
 from pathlib import Path
 
 import pytest
 
 from moodmill.jobs import raw_store
-from moodmill.sources.broker import FolderBroker, from_kafka
+from moodmill.sources.broker import FolderBroker, KafkaBroker, from_kafka, to_kafka
 from moodmill.sources.tables import Tables
 from moodmill.stores.layouts import EMOTIONS_STORE, RAW_ONLINE_STORE
-from moodmill.streaming import consumers, dashboards, feeds, publisher, sessions
+from moodmill.streaming import consumers, dashboards, feeds, publisher, replies, sessions
 from moodmill.streaming.runner import wait_for
 from tests.brute_force import streams
 from tests.builders import append_file, at, frame, post_record
-from tests.compare import assert_rows
+from tests.compare import assert_rows, rows_of
 
 
 @pytest.fixture
@@ -27,6 +27,11 @@ def arrive(spark, tmp_path):
     return add
 
 
+def messages(spark, *records):
+    named = frame(spark, "broker_records", records).withColumnRenamed("offset_no", "seq_no")
+    return named.selectExpr("topic", "'7' AS key", "seq_no", "appended_at", "payload")
+
+
 def test_each_project_has_its_own_progress_and_a_full_replay_inserts_nothing(arrive, workspace):
     records = arrive(post_record(0, 1, 0, "a"), post_record(0, 1, 0, "b", project="vote"))
     store = workspace.store(RAW_ONLINE_STORE)
@@ -40,9 +45,9 @@ def test_each_project_has_its_own_progress_and_a_full_replay_inserts_nothing(arr
 
 def test_a_running_consumer_follows_topics_that_were_empty_at_its_start(spark, scorer, workspace):
     broker = FolderBroker(workspace)
-    query = consumers.start_classifier(broker.stream(), scorer, workspace, every="100 milliseconds")
+    (query,) = consumers.start_classifier(broker, scorer, workspace, every="100 milliseconds")
     try:
-        broker.publish(frame(spark, "broker_records", [post_record(0, 7, 0, "joy joy")]), "batch")
+        broker.publish(messages(spark, post_record(0, 7, 0, "joy joy")))
         query.processAllAvailable()
     finally:
         query.stop()
@@ -57,7 +62,7 @@ def test_a_running_dashboard_follows_a_running_feed(spark, scorer, workspace):
     ]
 
     def totals_after(offset, text):
-        broker.publish(frame(spark, "broker_records", [post_record(offset, 7, 0, text)]), text)
+        broker.publish(messages(spark, post_record(offset, 7, 0, text)))
         for query in queries:
             query.processAllAvailable()
         return dashboards.project_totals(workspace).select("messages", "documents", "joy", "fear")
@@ -77,7 +82,7 @@ def test_extra_terms_apply_to_the_named_project_only(spark, tables, workspace, t
     broker, stream = FolderBroker(workspace), Tables(spark, str(tmp_path)).stream("provider_feed")
     job = stream, tables["project_configs"], broker, workspace
     wait_for(publisher.start_publisher(*job, projects=["tide"], extra_terms="Word New"))
-    published = broker.read().select("topic", "offset_no")
+    published = broker.published().select("topic", "seq_no")
     assert_rows(published, [("tweets_tide", 0), ("tweets_tide", 1)])
     with pytest.raises(LookupError, match="tied"):
         publisher.start_publisher(*job, projects=["tied"])
@@ -92,7 +97,7 @@ def test_a_trial_reaches_only_test_topics_wherever_batches_are_cut(
     broker = FolderBroker(workspace)
     publisher.publish_test_messages(feed, tables["project_configs"], broker)
     expected = [(f"test_tweets_{row[0]}", row[2]) for row in streams.publish_test_batch(odd)]
-    assert_rows(broker.read().select("topic", "offset_no"), expected)
+    assert_rows(broker.published().select("topic", "seq_no"), expected)
 
 
 def test_a_late_post_joins_two_sessions_and_its_withdrawal_parts_them(arrive, scorer, workspace):
@@ -111,15 +116,17 @@ def test_a_late_post_joins_two_sessions_and_its_withdrawal_parts_them(arrive, sc
     assert_rows(sessions_after(earlier_copy_without_author), apart)
 
 
-def test_a_post_behind_the_watermark_is_an_error_and_no_silent_loss(arrive, scorer, workspace):
-    def count_hashtags(offset, minute):
-        record = post_record(offset, offset, minute, entities={"hashtags": [{"text": "tide"}]})
-        wait_for(feeds.start_live_posts(arrive(record), scorer, workspace))
-        wait_for(dashboards.start_hourly_hashtags(workspace, max_lag=timedelta(0)))
-
-    count_hashtags(0, 1000)
-    with pytest.raises(RuntimeError, match="max_lag"):
-        count_hashtags(1, 0)
+def test_a_post_that_is_read_a_month_behind_the_others_still_counts(arrive, scorer, workspace):
+    tagged, month = {"entities": {"hashtags": [{"text": "tide"}]}}, 30 * 24 * 60
+    for records in (
+        [post_record(2, 3, month, **tagged), post_record(1, 2, 5, in_reply_to_status_id=1)],
+        [post_record(0, 1, 0, "joy", **tagged)],
+    ):
+        wait_for(feeds.start_live_posts(arrive(*records), scorer, workspace))
+        wait_for(dashboards.start_hourly_hashtags(workspace), replies.start_reply_pairs(workspace))
+    hours = dashboards.trending_hashtags(workspace).select("hour_start")
+    assert_rows(hours, [(at(0),), (at(month),)])
+    assert_rows(replies.reply_pairs(workspace), [("tide", "2", "1", 300_000, "joy", "none")])
 
 
 def test_deleted_posts_leave_no_content_and_never_come_back(spark, arrive, workspace):
@@ -144,6 +151,30 @@ def test_imported_posts_are_exported_unchanged(tables, odd, workspace):
     assert_rows(raw_store.export_posts(workspace), (vars(p).values() for p in odd.stored_posts))
 
 
+def test_documents_that_fit_no_table_of_posts_are_listed(arrive, workspace):
+    records = arrive(post_record(0, 1, 0), post_record(1, "x1", 0), post_record(2, 2**63, 0))
+    wait_for(consumers.start_raw_loader(records, workspace))
+    assert_rows(raw_store.export_posts(workspace).select("post_id"), [(1,)])
+    left_out = workspace.output(raw_store.UNNUMBERED_DOCUMENTS)
+    assert_rows(left_out, [("tide", "x1"), ("tide", str(2**63))])
+
+
+def test_kafka_consumers_and_samples_ask_only_for_what_they_need(spark):
+    kafka = KafkaBroker(spark, "broker.example:9092")
+    assert kafka.subscription(["tide"])["subscribe"] == "tweets_tide"
+    assert "subscribePattern" not in kafka.subscription(["tide"])
+    options = kafka.sample_options({"tweets_a": {0: 40, 1: 7}}, {"tweets_a": {0: 900, 1: 8}}, 2)
+    assert json.loads(options["endingOffsets"]) == {"tweets_a": {"0": 42, "1": 8}}
+
+
+def test_kafka_gets_the_messages_of_a_key_from_one_task_in_feed_order(spark):
+    places = [(5, 0), (9, 0), (2, 1), (1, 2)]
+    records = [("tweets_a", 0, seq_no, at(minute), b"%d" % seq_no) for seq_no, minute in places]
+    rows = to_kafka(messages(spark, *records[::-1]).repartition(3))
+    assert rows_of(rows) == [("tweets_a", "7", record[4]) for record in records]
+    assert rows.selectExpr("spark_partition_id()").distinct().count() == 1
+
+
 def test_kafka_rows_become_broker_records(spark, tables):
     schema = "value BINARY, topic STRING, partition INT, offset BIGINT, timestamp TIMESTAMP"
     records = from_kafka(frame(spark, schema, [(b"{}", "tweets_tide", 3, 9, at(0))]))
