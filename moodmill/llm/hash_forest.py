@@ -10,10 +10,11 @@ current last neighbour would have been met with the wanted probability (Aumülle
 from __future__ import annotations
 
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 
-from moodmill.llm.arrays import owners, ranges
+from moodmill.llm.arrays import ranges, run_starts
 
 HASH_BITS = 64
 
@@ -32,42 +33,52 @@ def sorted_hashes(vectors: np.ndarray, planes: np.ndarray) -> tuple[np.ndarray,
     return np.take_along_axis(hashes, members, axis=1), members
 
 
+class Matches(NamedTuple):
+    """Pairs of a query and a vector, by their numbers, and the distance of each."""
+
+    query: np.ndarray
+    vector: np.ndarray
+    distance: np.ndarray
+
+
 @dataclass(frozen=True)
 class HashForest:
-    """A shard's vectors, with what ``sorted_hashes`` made of them under ``planes``."""
+    """A shard's vectors in id order, with what ``sorted_hashes`` made of them under ``planes``."""
 
+    ids: np.ndarray
     vectors: np.ndarray
     planes: np.ndarray
     hashes: np.ndarray
     members: np.ndarray
 
-    def search(self, queries: np.ndarray, barred: np.ndarray, k: int, recall: float) -> np.ndarray:
-        """Each query's distance to the vectors it met, and infinity for the others.
-
-        ``barred`` says for each query and vector whether that vector doesn't count.
-        """
+    def search(
+        self, query_ids: np.ndarray, queries: np.ndarray, reach: np.ndarray, k: int, recall: float
+    ) -> tuple[Matches, int]:
+        """Each query's ``k`` nearest within its ``reach``, and how many pairs were measured."""
         centre = self.vectors.mean(axis=0)
         radii = np.linalg.norm(self.vectors - centre, axis=1)
         query_radii = np.linalg.norm(queries - centre, axis=1)
         strings = _hash_strings(queries - centre, self.planes)
         first, depths = self._descend(strings)
-        end, deepest = first.copy(), depths.max(axis=0)
+        end, deepest, reach = first.copy(), depths.max(axis=0), reach.copy()
 
-        distances, met = np.full(barred.shape, np.inf), barred.copy()
-        searching = np.ones(len(queries), bool)
+        best = Matches(np.zeros(0, int), np.zeros(0, int), np.zeros(0))
+        met = np.zeros(len(queries) * len(self.ids), bool)
+        searching, measured = np.ones(len(queries), bool), 0
         for depth in range(deepest.max(), -1, -1):
             active = np.flatnonzero(searching & (deepest >= depth))
-            if not len(active):
-                continue
-            gained = self._ascend(strings, depth, active, first, end)
-            query, vector = np.nonzero(gained & ~met[active])
-            met[active[query], vector] = True
-            distances[active[query], vector] = self._distances(queries[active], query, vector)
-            if k <= len(radii):
-                reach = np.partition(distances[active], k - 1, axis=1)[:, k - 1]
-                agreement = _least_agreement(query_radii[active], reach, radii.min(), radii.max())
-                searching[active] = (1 - agreement**depth) ** len(self.hashes) > 1 - recall
-        return distances
+            if len(active):
+                pairs = self._ascend(strings, depth, active, first, end)
+                pairs = np.sort(pairs[~met[pairs]])
+                met[pairs] = True
+                query, vector = np.divmod(pairs[run_starts(pairs)], len(self.ids))
+                distance = self._distances(queries, query, vector)
+                near = (distance <= reach[query]) & (query_ids[query] != self.ids[vector])
+                best = _nearest(best, Matches(query[near], vector[near], distance[near]), k, reach)
+                measured += len(query)
+            agreement = _least_agreement(query_radii, reach, radii.min(), radii.max())
+            searching &= (1 - agreement**depth) ** len(self.hashes) > 1 - recall
+        return best, measured
 
     def _descend(self, strings: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Per tree and query: where its string would be sorted in, and its longest match."""
@@ -86,17 +97,20 @@ class HashForest:
         first: np.ndarray,
         end: np.ndarray,
     ) -> np.ndarray:
-        """Widen the active queries' ranges to prefixes of ``depth`` bits; mark what they gain."""
-        rest = np.uint64(2 ** (HASH_BITS - depth) - 1)
-        gained = np.zeros((len(active), len(self.vectors)), bool)
+        """Widen the active queries' ranges to prefixes of ``depth`` bits.
+
+        Returns the pairs that this adds, each as query times shard size plus vector.
+        """
+        rest, gained = np.uint64(2 ** (HASH_BITS - depth) - 1), []
         for tree, hashes in enumerate(self.hashes):
             own = strings[tree, active]
             low = np.searchsorted(hashes, own & ~rest)
             high = np.searchsorted(hashes, own | rest, side="right")
             for start, stop in ((low, first[tree, active]), (end[tree, active], high)):
-                gained[owners(stop - start), self.members[tree, ranges(start, stop - start)]] = True
+                vectors = self.members[tree, ranges(start, stop - start)]
+                gained.append(np.repeat(active * len(self.ids), stop - start) + vectors)
             first[tree, active], end[tree, active] = low, high
-        return gained
+        return np.concatenate(gained)
 
     def _distances(self, queries: np.ndarray, query: np.ndarray, vector: np.ndarray) -> np.ndarray:
         distances = np.empty(len(query))
@@ -107,6 +121,16 @@ class HashForest:
         return np.sqrt(distances)
 
 
+def _nearest(old: Matches, new: Matches, k: int, reach: np.ndarray) -> Matches:
+    """Each query's ``k`` best matches, the lesser id first on a tie. The last one sets its reach."""
+    query, vector, distance = map(np.concatenate, zip(old, new))
+    order = np.lexsort((vector, distance, query))
+    rank = np.arange(len(order)) - np.searchsorted(query[order], query[order])
+    last, kept = order[rank == k - 1], order[rank < k]
+    reach[query[last]] = distance[last]
+    return Matches(query[kept], vector[kept], distance[kept])
+
+
 def _hash_strings(centred: np.ndarray, planes: np.ndarray) -> np.ndarray:
     parts = np.array_split(centred, len(centred) * planes.shape[1] // (8 * _VALUES_AT_ONCE) + 1)
     packed = np.concatenate([np.packbits(part @ planes > 0, axis=1) for part in parts])

@@ -1,7 +1,9 @@
 """Approximate nearest neighbours by Euclidean distance, from sharded hash-prefix forests.
 
 Vectors are dealt to shards of bounded size by their ids, so equal vectors never pile up. Each shard
-has a forest of its own. Queries go to every shard in blocks, and the shards' answers are merged.
+has a forest of its own. Queries go to every shard in blocks, twice. The first visit looks only at
+the longest prefix matches, and tells each query how far its neighbours can be at most. In the
+second, all shards ascend just as far as that distance requires, even those with nothing so near.
 """
 
 from __future__ import annotations
@@ -14,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from moodmill.llm.arrays import Batches
+from moodmill.llm.frames import written
 from moodmill.llm.hash_forest import HashForest, hyperplanes, sorted_hashes
 from moodmill.operators.ordering import top_per_group
 from moodmill.session import broadcast_if_small
@@ -22,11 +25,12 @@ _INDEX = """
     dimension INT, part BIGINT, parts BIGINT, seed BIGINT,
     ids BINARY, vectors BINARY, hashes BINARY, members BINARY
 """
-_PAIRS_AT_ONCE = 2**20
+_PAIRS_AT_ONCE = 2**21
+_SCOUTING_RECALL = 0.1
 
 
 def build_index(
-    vectors: DataFrame, trees: int = 64, shard_size: int = 4096, seed: int = 0
+    vectors: DataFrame, trees: int = 64, shard_size: int = 8192, seed: int = 0
 ) -> DataFrame:
     """Index every usable row of ``vectors`` (vec_id, embedding): one row per shard.
 
@@ -36,7 +40,8 @@ def build_index(
     """
     if trees < 1 or shard_size < 1:
         raise ValueError("An index needs at least one tree, and a shard at least one vector.")
-    return _in_parts(vectors, shard_size).mapInArrow(partial(_plant, trees, seed), _INDEX)
+    shards = _in_parts(vectors.select("vec_id", "embedding"), shard_size)
+    return shards.mapInArrow(partial(_plant, trees, seed), _INDEX)
 
 
 def nearest_neighbours(
@@ -60,17 +65,30 @@ def nearest_neighbours(
     if k < 1 or not 0 < recall <= 1 or block_size < 1:
         raise ValueError("k and block_size must be at least 1, and recall above 0 and at most 1.")
     shards = broadcast_if_small(index.select("dimension", "parts").distinct())
-    blocks = (
-        _in_parts(queries, block_size)
-        .select("dimension", F.col("rows").alias("queries"))
-        .join(shards, "dimension")
-        .select("dimension", "queries", F.explode(F.expr("sequence(0, parts - 1)")).alias("part"))
-    )
-    found = index.join(blocks, ["dimension", "part"]).mapInArrow(
-        partial(_search, k, recall), "query_id BIGINT, vec_id BIGINT, distance DOUBLE"
-    )
-    found = found.groupBy("query_id", "vec_id").agg(F.min("distance").alias("distance"))
-    ranked = top_per_group(found, ["query_id"], ["distance", "vec_id"], k)
+
+    def visit(reaching: DataFrame, wanted_recall: float) -> DataFrame:
+        part = F.explode(F.expr("sequence(0, parts - 1)")).alias("part")
+        blocks = (
+            _in_parts(reaching.select("vec_id", "embedding", "reach"), block_size)
+            .select("dimension", F.col("rows").alias("queries"))
+            .join(shards, "dimension")
+            .select("dimension", "queries", part)
+        )
+        return index.join(blocks, ["dimension", "part"]).mapInArrow(
+            partial(_search, k, wanted_recall), "query_id BIGINT, vec_id BIGINT, distance DOUBLE"
+        )
+
+    queries, unlimited = queries.select("vec_id", "embedding"), float("inf")
+    scouted = visit(queries.withColumn("reach", F.lit(unlimited)), min(_SCOUTING_RECALL, recall))
+    scouted = written(_ranked(scouted, k))
+    reaches = scouted.where(f"rank = {k}").selectExpr("query_id AS vec_id", "distance AS reach")
+    found = visit(queries.join(reaches, "vec_id", "left").fillna({"reach": unlimited}), recall)
+    return _ranked(found.unionByName(scouted.drop("rank")), k)
+
+
+def _ranked(matches: DataFrame, k: int) -> DataFrame:
+    distinct = matches.groupBy("query_id", "vec_id").agg(F.min("distance").alias("distance"))
+    ranked = top_per_group(distinct, ["query_id"], ["distance", "vec_id"], k)
     return ranked.select("query_id", "rank", "vec_id", "distance")
 
 
@@ -79,20 +97,22 @@ def _in_parts(vectors: DataFrame, size: int) -> DataFrame:
     vector = F.col("embedding").cast("array<double>")
     finite = F.forall(vector, lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False)))
     usable = vectors.where(F.isnotnull("vec_id") & finite & F.exists(vector, lambda x: x != 0))
-    usable = usable.select(F.col("vec_id").cast("long"), vector, F.size(vector).alias("dimension"))
+    usable = usable.withColumns(
+        {"vec_id": F.col("vec_id").cast("long"), "embedding": vector, "dimension": F.size(vector)}
+    )
     counts = usable.groupBy("dimension").agg(F.ceil(F.count("*") / size).alias("parts"))
     return (
         usable.join(broadcast_if_small(counts), "dimension")
         .withColumn("part", F.pmod(F.xxhash64("vec_id"), "parts"))
         .repartition("dimension", "part")
         .groupBy("dimension", "part", "parts")
-        .agg(F.sort_array(F.collect_list(F.struct("vec_id", "embedding"))).alias("rows"))
+        .agg(F.sort_array(F.collect_list(F.struct(*vectors.columns))).alias("rows"))
     )
 
 
-def _unpacked(rows: pa.ListScalar) -> tuple[np.ndarray, np.ndarray]:
-    ids, vectors = rows.values.flatten()
-    return ids.to_numpy(), vectors.flatten().to_numpy().reshape(len(ids), -1)
+def _unpacked(rows: pa.ListScalar) -> tuple[np.ndarray, ...]:
+    ids, vectors, *others = rows.values.flatten()
+    return np.array(ids), np.array(vectors.flatten()).reshape(len(ids), -1), *map(np.array, others)
 
 
 def _plant(trees: int, seed: int, batches: Batches) -> Batches:
@@ -111,30 +131,24 @@ def _plant(trees: int, seed: int, batches: Batches) -> Batches:
         yield shard
 
 
-def _forest_of(shard: pa.StructScalar) -> tuple[np.ndarray, HashForest]:
+def _forest_of(shard: pa.StructScalar) -> HashForest:
     ids = np.frombuffer(shard["ids"].as_py(), "<i8")
     vectors = np.frombuffer(shard["vectors"].as_py(), "<f8").reshape(len(ids), -1)
     hashes = np.frombuffer(shard["hashes"].as_py(), "<u8").reshape(-1, len(ids))
     members = np.frombuffer(shard["members"].as_py(), "<u4").reshape(-1, len(ids))
     planes = hyperplanes(vectors.shape[1], len(hashes), shard["seed"].as_py())
-    return ids, HashForest(vectors, planes, hashes, members)
+    return HashForest(ids, vectors, planes, hashes, members)
 
 
 def _search(k: int, recall: float, batches: Batches) -> Batches:
     """For each pair of a shard and a block of queries, each query's nearest in that shard."""
     for meeting in (row for batch in batches for row in batch.to_struct_array()):
-        ids, forest = _forest_of(meeting)
+        forest, columns = _forest_of(meeting), _unpacked(meeting["queries"])
         # Further rows of one id must not push other ids out.
-        wanted = k + len(ids) - len(np.unique(ids))
-        query_ids, queries = _unpacked(meeting["queries"])
-        step = max(_PAIRS_AT_ONCE // len(ids), 1)
-        for at in range(0, len(queries), step):
-            own_ids = query_ids[at : at + step]
-            barred = own_ids[:, None] == ids
-            distances = forest.search(queries[at : at + step], barred, wanted, recall)
-            # The shard is sorted by id, so a stable sort settles ties.
-            nearest = np.argsort(distances, axis=1, kind="stable")[:, :wanted]
-            distances = np.take_along_axis(distances, nearest, axis=1)
-            met = np.nonzero(distances < np.inf)
-            columns = [own_ids[met[0]], ids[nearest[met]], distances[met]]
-            yield pa.record_batch(columns, ["query_id", "vec_id", "distance"])
+        wanted = k + len(forest.ids) - len(np.unique(forest.ids))
+        step = max(_PAIRS_AT_ONCE // len(forest.ids), 1)
+        for at in range(0, len(columns[0]), step):
+            query_ids, queries, reach = (column[at : at + step] for column in columns)
+            best, _ = forest.search(query_ids, queries, reach, wanted, recall)
+            found = [query_ids[best.query], forest.ids[best.vector], best.distance]
+            yield pa.record_batch(found, ["query_id", "vec_id", "distance"])
