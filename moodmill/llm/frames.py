@@ -36,12 +36,13 @@ def written(rows: DataFrame, folder: str | None = None) -> DataFrame:
     would need the local disk of all its steps together.
     """
     settings = rows.sparkSession.conf
-    before = settings.get(_FREE_SHUFFLE_FILES)
+    if settings.get(_FREE_SHUFFLE_FILES) == "true":
+        return materialize(rows, folder)
     settings.set(_FREE_SHUFFLE_FILES, "true")
     try:
         return materialize(rows, folder)
     finally:
-        settings.set(_FREE_SHUFFLE_FILES, before)
+        settings.set(_FREE_SHUFFLE_FILES, "false")
 
 
 def with_sum_before(

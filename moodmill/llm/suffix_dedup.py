@@ -57,8 +57,9 @@ def repeat_groups(
     The occurrences of a group are the same ``length`` bytes, at least ``min_bytes`` of them, and
     all groups together cover just what ``remove_repeated_bytes`` removes. A block sees a long
     repeat only in pieces, so overlapping pieces with the same occurrences are joined again. A
-    repeat stays divided where further occurrences share a long part of it, and may be divided
-    where it has more than ``group_size`` occurrences. Odd rows are treated as in that function.
+    repeat stays divided where further occurrences share a long part of it. One with more than
+    ``group_size`` occurrences may also give smaller groups that list only some of them. Odd rows
+    are treated as in that function.
     """
     find = partial(_occurrences, min_bytes=min_bytes)
     search = RepeatSearch(excerpts.BYTES, min_bytes, find, group_size)

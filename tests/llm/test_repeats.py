@@ -97,13 +97,14 @@ def test_a_passage_in_all_documents_fills_no_block_and_multiplies_no_rows(spark,
     assert 2500 <= excerpts.find_repeats(docs, search, str(tmp_path)).count() < 4 * 2500
 
 
-def test_a_long_repeat_is_one_group_with_all_its_occurrences(spark):
+@pytest.mark.parametrize(("copies", "group_size"), [(4, 512), (90, 40)])
+def test_a_long_repeat_is_one_group_with_all_its_occurrences(spark, copies, group_size):
     rng = random.Random(2)
     passage = prose(rng, 300)
-    leads = [f"{prose(rng, 5 + 20 * number)}{number}" for number in range(4)]
-    texts = [f"{lead}{passage}{number}{prose(rng, 30)}" for number, lead in enumerate(leads)]
+    leads = [prose(rng, 5 + number) + chr(33 + number) for number in range(copies)]
+    docs = documents(spark, [*(lead + passage + lead[::-1] for lead in leads), None])
     groups = defaultdict(set)
-    for repeat_id, *occurrence in rows_of(repeat_groups(documents(spark, [*texts, None]))):
+    for repeat_id, *occurrence in rows_of(repeat_groups(docs, group_size=group_size)):
         groups[repeat_id].add(tuple(occurrence))
     expected = {(len(passage), number, len(lead)) for number, lead in enumerate(leads)}
-    assert list(groups.values()) == [expected]
+    assert expected in groups.values() and (len(groups) == 1 or copies > group_size)
