@@ -46,7 +46,7 @@ def test_each_stage_removes_what_it_should(spark, folder):
 @pytest.fixture(scope="module")
 def on_odd_rows(spark, folder, in_background):
     rows = [*enumerate(ODD_TEXTS), (None, "no id"), (50, "twice"), (50, "twice")]
-    docs = documents(spark, [*rows, (60, prose(random.Random(1), 50_000))])
+    docs = documents(spark, [*rows, (60, prose(random.Random(2), 50_000))])
 
     def apply(name):
         stage = dict(corpus_pipeline.STAGES)[name]
