@@ -18,6 +18,7 @@ from moodmill.jobs.uploads import read_posts
 from moodmill.operators.ordering import Order
 from moodmill.operators.scoring import Scorer
 from moodmill.operators.search import Match, Search, fetch_page, run_searches, whole_rows
+from moodmill.operators.terms import common_stems
 from moodmill.operators.tracking import collecting_projects
 from moodmill.plans.live_path import record_outcomes
 from moodmill.plans.projects import collect_projects
@@ -35,6 +36,8 @@ from moodmill.streaming import consumers, dashboards, feeds, publisher, replies,
 from moodmill.streaming.ledger import LEDGER
 from moodmill.streaming.runner import wait_for
 
+KNOWN_STEMS = "known_stems"
+
 
 class Context:
     """The inputs and outputs that the command line names."""
@@ -57,7 +60,8 @@ class Context:
 
     @cached_property
     def scorer(self) -> Scorer:
-        return self.tables.scorer()
+        has_stems = self.workspace.has_output(KNOWN_STEMS)
+        return self.tables.scorer(self.workspace.output(KNOWN_STEMS) if has_stems else None)
 
     @cached_property
     def configs(self) -> DataFrame:
@@ -193,6 +197,11 @@ def export_posts(context: Context) -> None:
     _present(context, "stored_posts", raw_store.export_posts(context.workspace))
 
 
+def learn_stems(context: Context) -> None:
+    """Save the stems of the posts' commonest tokens, which makes all later scoring jobs faster."""
+    _present(context, KNOWN_STEMS, common_stems(context.posts()))
+
+
 def rescore_posts(context: Context) -> None:
     """Score all English posts again: by project, or all raw stores merged into one."""
     if context.args.with_archive:
@@ -343,6 +352,7 @@ _COMMANDS = {
     trace_messages: [],
     import_posts: [],
     export_posts: [],
+    learn_stems: ["--from-stores"],
     rescore_posts: ["--from-stores", "--with-archive"],
     update_lexicon: ["--from-stores"],
     load_archive: ["file", "--into", "--id-column", "--trial-rows"],

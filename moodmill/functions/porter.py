@@ -1,9 +1,9 @@
 """Porter's stemmer (1980, with the customary amendments) as a Spark SQL expression.
 
 Each step of the algorithm is a ``transform`` that rewrites the word bound to ``w``, which keeps
-the expression linear in the number of steps. Only words that end like some suffix enter the steps,
-and a rule's condition is only tested on words with its suffix. Stemming thus stays inside the JVM
-and needs no shuffle.
+the expression linear in the number of steps. A word enters only the groups of steps whose suffixes
+it could have, and a rule's condition is only tested on words with its suffix. Stemming thus stays
+inside the JVM and needs no shuffle.
 """
 
 from __future__ import annotations
@@ -101,7 +101,7 @@ def _by_suffix(rules: dict[str, str]) -> str:
     return f"CASE {cases} ELSE w END"
 
 
-_STEPS = [
+_INFLECTION_STEPS = [
     f"if(contains(w, 'y'), regexp_replace(w, '(^|{_VOWEL})y', '$1Y'), w)",
     # 1a: plurals.
     _by_suffix(
@@ -128,6 +128,8 @@ _STEPS = [
     END""",
     # 1c: a final y after a consonant.
     _by_suffix({"y": _swap("y", "i", f".{_CONSONANT}$")}),
+]
+_DERIVATION_STEPS = [
     # 2: double suffixes become single ones.
     _by_suffix({"alli": _swap("alli", "al", _MEASURE_ABOVE_0)}),
     _by_suffix(
@@ -135,6 +137,8 @@ _STEPS = [
     ),
     # 3: suffixes that derive one word class from another.
     _by_suffix(_swaps(DERIVING_SUFFIXES, _MEASURE_ABOVE_0)),
+]
+_FINAL_STEPS = [
     # 4: whatever suffix is left on a long stem.
     _by_suffix(
         _swaps(RESIDUAL_SUFFIXES, _MEASURE_ABOVE_1)
@@ -146,12 +150,23 @@ _STEPS = [
 ]
 
 
+def _through(words: str, steps: Iterable[str]) -> str:
+    """SQL for the array ``words`` after ``steps``."""
+    for step in steps:
+        words = f"transform({words}, w -> {step})"
+    return words
+
+
 def _stem() -> str:
     """SQL for the stem of the lower-case ``word``."""
-    stepped = "array(word)"
-    for step in _STEPS:
-        stepped = f"transform({stepped}, w -> {step})"
-    suffixes = ["ed", "ing", "logi", "ll", *DOUBLE_SUFFIXES, *DERIVING_SUFFIXES, *RESIDUAL_SUFFIXES]
+    inflected = " OR ".join(f"endswith(word, '{ending}')" for ending in ("s", "ed", "ing"))
+    uninflected = f"""if({inflected} OR contains(word, 'y'),
+        {_through("array(word)", _INFLECTION_STEPS)}, array(word))"""
+    deriving = ["logi", *DOUBLE_SUFFIXES, *DERIVING_SUFFIXES]
+    underived = f"""if(substring(w, -3) IN ({_quoted(sorted({end[-3:] for end in deriving}))}),
+        {_through("array(w)", _DERIVATION_STEPS)}[0], w)"""
+    stepped = _through(uninflected, [underived, *_FINAL_STEPS])
+    suffixes = ["ed", "ing", "ll", *deriving, *RESIDUAL_SUFFIXES]
     exceptions = IRREGULAR_STEMS | {word: word for word in INVARIANT_WORDS}
     return f"""CASE
         WHEN NOT (endswith(word, 's') OR endswith(word, 'e') OR endswith(word, 'y')
@@ -165,3 +180,9 @@ def _stem() -> str:
 def stem_all(tokens: str) -> Column:
     """The lower-cased stems of ``tokens``, a column name or SQL expression for an array."""
     return F.expr(f"transform(transform({tokens}, token -> lower(token)), word -> {_stem()})")
+
+
+def stem_unknown(entries: str) -> Column:
+    """The same for an array of (token, stem), in which only some stems are filled in."""
+    stemmed = f"transform(array(lower(entry.token)), word -> {_stem()})[0]"
+    return F.expr(f"transform({entries}, entry -> coalesce(entry.stem, {stemmed}))")

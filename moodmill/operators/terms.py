@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moodmill.functions.columns import once
-from moodmill.functions.porter import stem_all
+from moodmill.functions.porter import stem_all, stem_unknown
 from moodmill.functions.text import tokens
 from moodmill.operators.word_table import MAX_INLINE_WORDS, WordTable
 
@@ -25,16 +25,31 @@ def noun_lemmas(lemma_forms: DataFrame) -> DataFrame:
     )
 
 
+def common_stems(texts: DataFrame, limit: int = MAX_INLINE_WORDS) -> DataFrame:
+    """(word, value): the commonest tokens of the column ``text`` as written, with their stems."""
+    counts = texts.select(F.explode(tokens("text")).alias("word")).groupBy("word").count()
+    commonest = counts.orderBy(F.desc("count"), "word").limit(limit)
+    return commonest.select("word", stem_all("array(word)")[0].alias("value"))
+
+
 class Preprocessor:
     """Turns texts into the terms that are looked up in the lexicon.
 
     Stop words are dropped before anything is lower-cased, so "the" goes and "The" stays. Stems
     are then taken for nouns, and replaced by their base form where the dictionary has one.
+
+    Tokens in ``known_stems``, as ``common_stems`` gives them, are looked up instead of stemmed.
+    That changes no term, and saves most of the stemmer's work.
     """
 
     def __init__(
-        self, stop_words: DataFrame, lemma_forms: DataFrame, max_inline: int = MAX_INLINE_WORDS
+        self,
+        stop_words: DataFrame,
+        lemma_forms: DataFrame,
+        max_inline: int = MAX_INLINE_WORDS,
+        known_stems: DataFrame | None = None,
     ):
+        self._stems = None if known_stems is None else WordTable(known_stems, max_inline)
         self.stop_words = stop_word_table(stop_words, max_inline)
         self.lemmas = WordTable(noun_lemmas(lemma_forms), max_inline)
 
@@ -51,7 +66,13 @@ class Preprocessor:
         return listed.withColumn("term", F.col("term_list")[0]).drop("term_list")
 
     def _with_term_list(self, rows: DataFrame, token_list: str) -> DataFrame:
+        def entry(token: Column, stem: Column) -> Column:
+            return F.struct(token.alias("token"), stem.alias("stem"))
+
+        if self._stems:
+            rows = self._stems.translate(rows, F.expr(token_list), "term_list", entry)
+        stems = stem_unknown("term_list") if self._stems else stem_all(token_list)
         lemmatised = self.lemmas.translate(
-            rows, stem_all(token_list), "term_list", lambda stem, lemma: F.coalesce(lemma, stem)
+            rows, stems, "term_list", lambda stem, lemma: F.coalesce(lemma, stem)
         )
         return lemmatised.withColumn("term_list", once(F.col("term_list")))

@@ -78,9 +78,9 @@ class Tables:
         reader = files.file_stream(self.spark, SCHEMAS[name], files_per_batch)
         return self._spread(reader.parquet(files.as_pattern(self._path(name))), name)
 
-    def preprocessor(self) -> Preprocessor:
+    def preprocessor(self, known_stems: DataFrame | None = None) -> Preprocessor:
         """The pre-processing that the stop word and lemma tables define."""
-        return Preprocessor(self["stop_words"], self["lemma_forms"])
+        return Preprocessor(self["stop_words"], self["lemma_forms"], known_stems=known_stems)
 
     def lexicon_entries(self) -> DataFrame:
         """The lexicon in long form: its tab-separated file if there is one, else its table."""
@@ -89,9 +89,9 @@ class Tables:
             return read_lexicon(self.spark, self.lexicon_file or default_file)
         return self["lexicon_entries"]
 
-    def scorer(self) -> Scorer:
+    def scorer(self, known_stems: DataFrame | None = None) -> Scorer:
         """A scorer for the lexicon, which is validated on the way."""
-        return Scorer(self.preprocessor(), to_matrix(self.lexicon_entries()))
+        return Scorer(self.preprocessor(known_stems), to_matrix(self.lexicon_entries()))
 
     def _path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"

@@ -54,7 +54,7 @@ def exported_posts(workspace, odd):
 
 
 @after("rescore-posts")
-@after("import-posts; rescore-posts --from-stores")
+@after("import-posts; learn-stems; rescore-posts --from-stores")
 def rescored(workspace, odd):
     expected = [(p.project, str(p.post_id), *p.scores) for p in odd.english if p.hits]
     return workspace.store(EMOTIONS_STORE).read("project", "tweet_id", *EMOTIONS), expected
@@ -95,7 +95,7 @@ def upload_ledger(workspace, odd):
 @after("add-terms")
 def added_terms(workspace, odd):
     terms = workspace.output("project_configs").where("project = 'bare'").select("search_terms")
-    return terms, [("joy",)]
+    return terms, [(" , !!,joy",)]
 
 
 @after("inspect-topics")

@@ -10,7 +10,7 @@ from moodmill.functions import porter, text
 from moodmill.functions.emotions import EMOTIONS
 from moodmill.operators.lexicon import to_matrix
 from moodmill.operators.scoring import Scorer
-from moodmill.operators.terms import Preprocessor
+from moodmill.operators.terms import Preprocessor, common_stems
 from moodmill.operators.tracking import TermMatcher, configured_terms
 from moodmill.reports.blind_spots import negated_shares
 from moodmill.reports.posts import post_scores, word_hits
@@ -75,6 +75,11 @@ def test_stop_words_go_before_lower_casing_and_stems_are_lemmatised_once(spark,
     assert terms == ["the", "mouse", "do", "happi", "storm"]
 
 
+def test_looking_common_tokens_up_changes_no_score(tables, odd):
+    scorer = tables.scorer(known_stems=common_stems(tables["stored_posts"], limit=40))
+    assert_rows(post_scores(tables["stored_posts"], scorer), plain.post_emotion_scores(odd))
+
+
 def test_scores_add_up_over_joined_texts_in_any_order(spark, scorer):
     texts = ["joy loved fear", "panic joy joy", "joy joy panic fear loved joy", "happy", None]
     scored = scorer.score(frame(spark, "text STRING", zip(texts))).select(*EMOTIONS)
