@@ -1,10 +1,11 @@
 """The shared folder."""
 
+from pathlib import Path
 from unittest.mock import Mock
 
 import pytest
 
-from moodmill.session import checkpoint, materialize, shared_folder
+from moodmill.session import Iterations, checkpoint, materialize, shared_folder
 
 
 def session_on(master, configured=None):
@@ -31,3 +32,15 @@ def test_a_cluster_uses_the_folder_that_its_session_names():
 def test_a_cluster_never_falls_back_on_a_local_folder():
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(session_on("yarn"))
+
+
+def test_a_loop_keeps_only_its_last_tables(spark):
+    def tables():
+        return set(Path(shared_folder(spark)).glob("step-*"))
+
+    others, rows = tables(), spark.range(3)
+    with Iterations(spark, keep=2) as step:
+        for _ in range(4):
+            rows = step(rows.selectExpr("id + 1 AS id"))
+        assert len(tables() - others) == 2 and rows.groupBy().sum().first()[0] == 15
+    assert tables() <= others
