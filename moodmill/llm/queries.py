@@ -9,21 +9,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodmill.llm import decontamination, language, mixing, neighbours, quality, simhash
-from moodmill.llm.attention import AttentionModel
+from moodmill.llm import language, neighbours, quality, recipes
 from moodmill.llm.frames import written
 from moodmill.llm.html_extraction import extract_main_text
 from moodmill.llm.substring_dedup import remove_repeated_words
 from moodmill.llm.suffix_dedup import remove_repeated_bytes
-from moodmill.llm.tables import default_tokenizer, in_fold, read_table
-from moodmill.llm.token_files import read_tokens, write_tokens
-from moodmill.session import scratch_folder
-
-SOURCE_WEIGHTS = (5, 2, 1)
-MAX_COPIES = 3
-BENCHMARK_WINDOW = 10
-SHINGLE_WORDS = 4
-MAX_BIT_DISTANCE = 4
+from moodmill.llm.tables import in_fold, read_table
+
 REPEATED_WORDS = 35
 REPEATED_BYTES = 400
 
@@ -38,18 +30,18 @@ def nearest_neighbours(spark: SparkSession, folder: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """The words taken from each document when the sources are mixed to weights 5, 2, 1, 5, ..."""
-    plan = planned_mix(read_table(spark, folder, "documents"))
+    plan = recipes.planned_mix(read_table(spark, folder, "documents"))
     return plan.select("doc_id", "size", "source_size", "target", "taken", "copies")
 
 
 def token_files(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's place, length and checksum, as read back from newly written token files."""
-    return token_digests(read_table(spark, folder, "documents"))
+    return recipes.token_digests(read_table(spark, folder, "documents"))
 
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's quality, under a model that has not seen the held-out third's labels."""
-    score = quality.quality_of(quality_model(spark, folder)).score
+    score = quality.quality_of(recipes.quality_model(spark, folder)).score
     docs = read_table(spark, folder, "documents")
     scored = docs.select("doc_id", in_fold(1, 3).alias("held_out"), score.alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= quality.THRESHOLD).cast("int"))
@@ -79,7 +71,7 @@ def page_main_text(spark: SparkSession, folder: str) -> DataFrame:
 
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document lie in ten consecutive words of a benchmark item."""
-    findings = benchmark_findings(read_table(spark, folder, "documents"), folder)
+    findings = recipes.benchmark_findings(read_table(spark, folder, "documents"), folder)
     listed = F.array_join(F.sort_array(F.col("item_ids").cast("array<string>")), ",")
     return findings.select(
         "doc_id",
@@ -93,7 +85,7 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
 
 def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's fingerprint, and the least id among its near duplicates."""
-    groups = near_duplicates(read_table(spark, folder, "documents"))
+    groups = recipes.near_duplicates(read_table(spark, folder, "documents"))
     digits = F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint")
     return groups.select("doc_id", digits, "component_id")
 
@@ -108,34 +100,3 @@ def suffix_array_dedup(spark: SparkSession, folder: str) -> DataFrame:
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
-
-
-def quality_model(spark: SparkSession, folder: str) -> AttentionModel:
-    """The classifier for the folder's documents, without the labels of the held-out third."""
-    labels = read_table(spark, folder, "labels").where(~in_fold(1, 3))
-    return quality.train_quality(read_table(spark, folder, "documents"), labels)
-
-
-def near_duplicates(docs: DataFrame) -> DataFrame:
-    """The groups of near duplicates among ``docs``."""
-    return simhash.near_duplicate_groups(docs, SHINGLE_WORDS, MAX_BIT_DISTANCE)
-
-
-def benchmark_findings(docs: DataFrame, folder: str) -> DataFrame:
-    """What ``docs`` hold of the folder's benchmark."""
-    benchmark = read_table(docs.sparkSession, folder, "benchmark")
-    return decontamination.find_contamination(docs, benchmark, BENCHMARK_WINDOW)
-
-
-def planned_mix(docs: DataFrame) -> DataFrame:
-    """A mix of ``docs`` that has as many words as they have."""
-    return mixing.plan_mix(docs, mixing.repeating_weights(SOURCE_WEIGHTS), max_copies=MAX_COPIES)
-
-
-def token_digests(docs: DataFrame) -> DataFrame:
-    """Write ``docs`` to a new token folder on shared storage, and sum up what it holds."""
-    output = scratch_folder(docs.sparkSession, "token-files")
-    write_tokens(docs, output, default_tokenizer())
-    return read_tokens(docs.sparkSession, output).select(
-        "doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32")
-    )
