@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from moodmill.llm import queries
+from moodmill.llm import recipes
 from moodmill.llm.decontamination import drop_contaminated
 from moodmill.llm.frames import written
 from moodmill.llm.mixing import apply_mix
@@ -20,27 +20,27 @@ from moodmill.llm.tables import read_table
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents that pass a classifier trained on the folder's labels; all, if it has none."""
-    return drop_low_quality(docs, queries.quality_model(spark, sf_dir))
+    return drop_low_quality(docs, recipes.quality_model(spark, sf_dir))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The document with the least id of each SimHash group. Texts without words are one group."""
-    return drop_near_duplicates(docs, queries.near_duplicates(docs))
+    return drop_near_duplicates(docs, recipes.near_duplicates(docs))
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents that share no window with the folder's benchmark; those without words stay."""
-    return drop_contaminated(docs, queries.benchmark_findings(docs, sf_dir))
+    return drop_contaminated(docs, recipes.benchmark_findings(docs, sf_dir))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document as often as the mix takes it, under its own id; those without words go."""
-    return apply_mix(docs, queries.planned_mix(docs))
+    return apply_mix(docs, recipes.planned_mix(docs))
 
 
 def write_token_files(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Write every row to token files, and return its place, length and checksum in them."""
-    return queries.token_digests(docs)
+    return recipes.token_digests(docs)
 
 
 STAGES = [
