@@ -41,6 +41,8 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _RAW_TEXT_END = {tag: re.compile(rf"</{tag}(?![^\s/>])", re.IGNORECASE) for tag in _RAW_TEXT}
+# Python refuses to read a number of thousands of digits, and no character has one.
+_ENDLESS_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _INLINE_ADVERT = re.compile(r"\b(?:ads?|advert\w*|sponsor\w*)\b", re.IGNORECASE)
 
@@ -68,7 +70,7 @@ class Block:
 
 def parse(html: str) -> tuple[list[Block], list[Element]]:
     """The visible blocks and all block elements, both in page order; the body comes first."""
-    reader = _Reader()
+    reader, html = _Reader(), _ENDLESS_REFERENCE.sub("\ufffd", html)
     position = 0
     while markup := _MARKUP.search(html, position):
         reader.text(html[position : markup.start()])

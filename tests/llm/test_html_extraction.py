@@ -71,6 +71,10 @@ def test_text_of_odd_markup(html, text):
     assert own_text(html) == text
 
 
+def test_an_endless_character_reference_is_replaced():
+    assert own_text(f"a&#{'9' * 5000};b") == "a\ufffdb"
+
+
 def test_very_deep_pages_need_no_recursion():
     assert own_text("<div><b>" * 20_000 + "deep") == "deep"
 
