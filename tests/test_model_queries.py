@@ -1,6 +1,6 @@
 """The learned models' queries from end to end, on the sample tables."""
 
-from collections import Counter
+from collections import Counter, defaultdict
 from statistics import fmean
 
 import pytest
@@ -34,20 +34,29 @@ def uses_all_clusters(rows, data):
     assert {row.cluster for row in rows} == set(range(8))
 
 
-def suggests_only_new_words(rows, data):
+def suggests_new_words_that_go_with_the_tracked_ones(rows, data):
     terms = {config.project: search_terms(config.search_terms) for config in data.project_configs}
     assert rows
     for row in rows:
         tracked = " ".join(terms[row.project]).split()
         assert row.tracked_word in tracked and row.suggestion not in tracked
 
+    unseen = {message.text for message in data.messages} - {post.text for post in data.stored_posts}
+    holders = defaultdict(set)
+    for text in unseen:
+        for term in data.terms(text):
+            holders[term].add(text)
+    pairs = {(data.term(row.tracked_word), data.term(row.suggestion)) for row in rows}
+    by_chance = sum(len(holders[a]) * len(holders[b]) / len(unseen) for a, b in pairs)
+    assert sum(len(holders[a] & holders[b]) for a, b in pairs) > 1.15 * by_chance
+
 
 CHECKS = {
     "topic_classifier": beats_the_commonest_topic,
     "stored_post_topics": labels_every_post_much_as_the_outside_model_does,
     "topic_discovery": is_purer_than_a_single_topic,
     "author_mood_clusters": uses_all_clusters,
-    "similar_terms": suggests_only_new_words,
+    "similar_terms": suggests_new_words_that_go_with_the_tracked_ones,
 }
 
 
