@@ -122,7 +122,7 @@ class HashForest:
 
 
 def _nearest(old: Matches, new: Matches, k: int, reach: np.ndarray) -> Matches:
-    """Each query's ``k`` best matches, the lesser id first on a tie. The last one sets its reach."""
+    """Each query's ``k`` best matches, the lesser id first on a tie. The last sets its reach."""
     query, vector, distance = map(np.concatenate, zip(old, new))
     order = np.lexsort((vector, distance, query))
     rank = np.arange(len(order)) - np.searchsorted(query[order], query[order])

@@ -19,14 +19,14 @@ class SuffixArray:
         self.lengths = lengths
         self.starts = bounds[:-1] + np.arange(count)
         self.text = np.insert(symbols.astype(np.int32) + count, bounds[1:], np.arange(count))
-        # Per round: how many symbols a name stands for, the names, and how many make the next.
-        self._rounds: list[tuple[int, np.ndarray, int]] = []
+        # Per level: how many symbols a name stands for, the names, and how many make the next.
+        self._levels: list[tuple[int, np.ndarray, int]] = []
         self.order, self.rank = self._sort()
 
     def common_prefix(self, first: np.ndarray, second: np.ndarray) -> np.ndarray:
         """The length of the common prefix of each pair of different suffixes."""
         here, there = first.copy(), second.copy()
-        for reach, names, fan in reversed(self._rounds):
+        for reach, names, fan in reversed(self._levels):
             going = np.flatnonzero(names[here] == names[there])
             for _ in range(fan - 1):
                 here[going] += reach
@@ -59,7 +59,7 @@ class SuffixArray:
         while True:
             bits = max(int(names.max()).bit_length(), 1)
             fan = 63 // bits
-            self._rounds.append((reach, names, fan))
+            self._levels.append((reach, names, fan))
             keys = names.astype(np.int64)
             for shift in range(reach, fan * reach, reach):
                 keys <<= bits

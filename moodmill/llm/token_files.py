@@ -114,7 +114,7 @@ def read_tokens(spark: SparkSession, folder: str, where: str = "true") -> DataFr
 
 
 def _token_counts(tokenized: DataFrame, symbols: int) -> np.ndarray:
-    """How often the corpus holds each id. The driver gets at most one row per id."""
+    """How often the corpus holds each id. At most one row per id is fetched."""
     totals = tokenized.where("token IS NOT NULL").groupBy("token").sum("n_tokens").toArrow()
     counts = np.zeros(symbols, np.int64)
     counts[totals[0].to_numpy()] = totals[1].to_numpy()
