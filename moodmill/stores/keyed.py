@@ -15,8 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodmill.operators.keyed import Keep, one_per_key
+from moodmill.session import parse_schema
 from moodmill.sources import files
-from moodmill.stores.log import AppendLog
+from moodmill.stores.log import AppendLog, SnapshotLog
 
 # The name of a write that holds no key twice.
 _ONE_PER_KEY = "compacted"
@@ -84,6 +85,20 @@ class KeyedStore:
             rows = self.current(rows)
         return rows.where(~F.col("_removed")).select(wanted)
 
+    def keys(self) -> DataFrame:
+        """The key and version of all ``versions``, from an index that is first brought up to date.
+
+        The index has few and narrow files, where the store has some for each project and write.
+        """
+        log, names = self._log(self._generation()), [*self.layout.key, "version"]
+        fields = parse_schema(log.schema)
+        schema = ", ".join(f"{name} {fields[name].dataType.simpleString()}" for name in names)
+        path = f"{self.path}.keys/{log.path.rpartition('/')[2]}"
+        index = SnapshotLog(self.spark, path, schema, probed=self.layout.probed)
+        for write_id in set(log.write_ids()) - set(index.write_ids()):
+            index.append(log.read_write(write_id).select(names).hint("rebalance"), write_id)
+        return index.read()
+
     def current(self, versions: DataFrame) -> DataFrame:
         """The winning row of each key among ``versions``."""
         return one_per_key(versions, self.layout.key, ["version"], self.layout.keep)

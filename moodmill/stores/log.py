@@ -51,8 +51,17 @@ class AppendLog:
     def append(self, rows: DataFrame, write_id: str | None = None) -> None:
         """Add the log's columns of ``rows``, unless a write with this id has been made before."""
         target = f"{self.path}/write={write_id or uuid.uuid4().hex}"
-        if not files.exists(self.spark, target):
-            save_atomically(self.spark, self._writer(rows), target)
+        try:
+            if not files.exists(self.spark, target):
+                save_atomically(self.spark, self._writer(rows), target)
+        except OSError:
+            # Another job may have made the same write meanwhile.
+            if not files.exists(self.spark, target):
+                raise
+
+    def read_write(self, write_id: str) -> DataFrame:
+        """The rows of one write."""
+        return self.spark.read.schema(self.schema).parquet(f"{self.path}/write={write_id}")
 
     def read(self) -> DataFrame:
         """Everything that has been appended so far."""

@@ -6,7 +6,7 @@ project goes on from where it stopped.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame
@@ -23,7 +23,7 @@ from moodmill.stores.keyed import Layout
 from moodmill.stores.layouts import BAD_RECORDS, EMOTIONS_STORE, RAW_ONLINE_STORE, message_version
 from moodmill.stores.workspace import Workspace
 from moodmill.streaming.cohorts import Cohort, cohorts_for
-from moodmill.streaming.runner import start_job
+from moodmill.streaming.runner import BatchId, Handler, start_job
 
 REFUSED_MESSAGES = Layout(
     "refused_messages",
@@ -64,7 +64,7 @@ def start_classifier(
     """
     store, key = workspace.store(EMOTIONS_STORE), EMOTIONS_STORE.key
 
-    def classify(batch: DataFrame, cohort: Cohort) -> None:
+    def classify(batch: DataFrame, batch_id: BatchId) -> None:
         with _readable(batch, workspace, "tweet_id", "text") as readable:
             filed = messages.with_classifier_defaults(readable)
             texts = filed.select(*key, "version", "tweet_text")
@@ -87,9 +87,9 @@ def start_raw_loader(
     """
     document = F.col("payload").cast("string").alias("document")
 
-    def load(batch: DataFrame, cohort: Cohort) -> None:
+    def load(batch: DataFrame, batch_id: BatchId) -> None:
         with _readable(batch, workspace, "tweet_id", "text", "lang", document) as readable:
-            _insert_new(readable.where(messages.has_id()), workspace, cohort.projects)
+            _insert_new(readable.where(messages.has_id()), workspace)
 
     return _consume("online_loader", topics, load, workspace, projects, every)
 
@@ -97,7 +97,7 @@ def start_raw_loader(
 def _consume(
     job: str,
     topics: Broker | DataFrame,
-    handle: Callable[[DataFrame, Cohort], None],
+    handle: Handler,
     workspace: Workspace,
     projects: Sequence[str] | None,
     every: str | None,
@@ -108,8 +108,7 @@ def _consume(
     def start(cohort: Cohort) -> StreamingQuery:
         records = topics if is_stream else topics.stream(cohort.projects)
         own = records.where(cohort.holds("topic", messages.TOPIC_PREFIX))
-        options = {"scope": cohort.scope, "every": every}
-        return start_job(job, own, lambda batch, _: handle(batch, cohort), workspace, **options)
+        return start_job(job, own, handle, workspace, scope=cohort.scope, every=every)
 
     together = is_stream or topics.shares_streams or projects is None
     groups = [projects] if together else [[project] for project in projects]
@@ -117,14 +116,14 @@ def _consume(
     return [start(cohort) for cohort in cohorts]
 
 
-def _insert_new(posts: DataFrame, workspace: Workspace, projects: Sequence[str] | None) -> None:
+def _insert_new(posts: DataFrame, workspace: Workspace) -> None:
     """Let the batch compete with the stored ids and versions, without reading stored documents.
 
     A replayed message meets itself in the store, and is neither inserted again nor refused.
     """
     store, key = workspace.store(RAW_ONLINE_STORE), RAW_ONLINE_STORE.key
     identity = [*key, "version"]
-    held = with_keys_of(store.versions(projects), posts, key).select(identity)
+    held = with_keys_of(store.keys(), posts, key)
     offered = posts.withColumn("status", F.lit("inserted"))
     # A held row has no status here, so it comes first among equal versions.
     contenders = offered.unionByName(held, allowMissingColumns=True)
