@@ -29,6 +29,21 @@ def row_key() -> Column:
     return F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("row_key")
 
 
+def repeated_rows(rows: DataFrame, key: Column, wanted: DataFrame) -> DataFrame:
+    """For each (key, copies) of ``wanted``, one of the ``rows`` with that struct, so many times.
+
+    Keys are compared as text. Then nulls in them match, and the join leaves the rows partitioned
+    just as the choice among equal keys needs them, so they are shuffled only once.
+    """
+    return (
+        rows.select(F.to_json(key).alias("key"), F.struct("*").alias("row"))
+        .join(wanted.withColumn("key", F.to_json("key")), "key")
+        .dropDuplicates(["key"])
+        .select("row", F.explode(F.sequence(F.lit(1), "copies")))
+        .select("row.*")
+    )
+
+
 def written(rows: DataFrame, folder: str | None = None) -> DataFrame:
     """``rows`` as a table on shared storage, with the shuffle files behind them freed at once.
 

@@ -7,7 +7,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from moodmill.llm.frames import with_sum_before, written
+from moodmill.llm.frames import repeated_rows, with_sum_before, written
 from moodmill.operators.ordering import with_row_index
 from moodmill.session import broadcast_if_small, temporary_folder
 
@@ -96,15 +96,9 @@ def apply_mix(docs: DataFrame, plan: DataFrame) -> DataFrame:
     Of rows that agree in id, source and text, one stands for all and gets all their copies.
     """
     from_plan = F.struct("doc_id", "source", "text_hash").alias("key")
-    from_docs = F.struct("doc_id", "source", F.xxhash64("text").alias("text_hash")).alias("key")
+    from_docs = F.struct("doc_id", "source", F.xxhash64("text").alias("text_hash"))
     wanted = plan.where("copies > 0").groupBy(from_plan).agg(F.sum("copies").alias("copies"))
-    return (
-        docs.select(from_docs, F.struct("*").alias("row"))
-        .dropDuplicates(["key"])
-        .join(wanted, "key")
-        .select("row", F.explode(F.sequence(F.lit(1), "copies")))
-        .select("row.*")
-    )
+    return repeated_rows(docs, from_docs, wanted)
 
 
 def _with_targets(sources: DataFrame, total_share: float, max_copies: int) -> DataFrame:

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from moodmill.llm import bk_trees
 from moodmill.llm.arrays import Batches, flat_lists, list_array, portions
 from moodmill.llm.components import component_roots, local_stars
-from moodmill.llm.frames import row_key, schema_with, utf8, written
+from moodmill.llm.frames import repeated_rows, row_key, schema_with, utf8, written
 from moodmill.session import temporary_folder
 
 HASH_SEED = 42
@@ -89,9 +89,8 @@ def near_duplicate_groups(
 
 def drop_near_duplicates(docs: DataFrame, groups: DataFrame) -> DataFrame:
     """The first document of each of ``near_duplicate_groups``, once and with all its columns."""
-    firsts = groups.where("is_first").select(F.struct("doc_id", "text_hash").alias("row_key"))
-    keyed = docs.select(row_key(), F.struct("*").alias("row"))
-    return keyed.join(firsts, "row_key", "left_semi").dropDuplicates(["row_key"]).select("row.*")
+    firsts = groups.where("is_first").select(F.struct("doc_id", "text_hash").alias("key"))
+    return repeated_rows(docs, row_key(), firsts.distinct().withColumn("copies", F.lit(1)))
 
 
 def shard_masks(fingerprints: int, max_distance: int) -> list[int]:
