@@ -37,7 +37,7 @@ def repeated_rows(rows: DataFrame, key: Column, wanted: DataFrame) -> DataFrame:
     """
     return (
         rows.select(F.to_json(key).alias("key"), F.struct("*").alias("row"))
-        .join(wanted.withColumn("key", F.to_json("key")), "key")
+        .join(wanted.withColumn("key", F.to_json("key")).hint("merge"), "key")
         .dropDuplicates(["key"])
         .select("row", F.explode(F.sequence(F.lit(1), "copies")))
         .select("row.*")
