@@ -198,7 +198,7 @@ def export_posts(context: Context) -> None:
 
 
 def learn_stems(context: Context) -> None:
-    """Save the stems of the posts' commonest tokens, which makes all later scoring jobs faster."""
+    """Save the stems of the posts' commonest tokens, for later jobs to look up in large batches."""
     _present(context, KNOWN_STEMS, common_stems(context.posts()))
 
 

@@ -39,7 +39,7 @@ class Preprocessor:
     are then taken for nouns, and replaced by their base form where the dictionary has one.
 
     Tokens in ``known_stems``, as ``common_stems`` gives them, are looked up instead of stemmed.
-    That changes no term, and saves most of the stemmer's work.
+    That changes no term. It saves work per row, but makes the plan larger, so it suits large jobs.
     """
 
     def __init__(
