@@ -3,7 +3,11 @@
 Cut into ``max_distance + k`` blocks of bits, two close fingerprints agree in at least ``k`` blocks
 (Manku, Jain and Das Sarma, 2007). The fingerprints that agree in one choice of ``k`` blocks are a
 *shard*, so every link lies inside some shard. Each shard gets a BK-tree, or several if it is large,
-and each tree is sent to the fingerprints that have to probe it. No link is missed.
+and each tree is sent to the fingerprints that have to probe it.
+
+Every fingerprint first probes its own trees. That already connects most of a large group of near
+copies, and further links among those would change nothing. So only the *strays*, which are outside
+their shard's largest component, go on to probe the shard's other trees. The groups are exact.
 """
 
 from __future__ import annotations
@@ -22,7 +26,7 @@ from moodmill.llm import bk_trees
 from moodmill.llm.arrays import Batches, flat_lists, list_array, portions
 from moodmill.llm.components import component_roots, local_stars
 from moodmill.llm.frames import repeated_rows, row_key, schema_with, utf8, written
-from moodmill.session import temporary_folder
+from moodmill.session import broadcast_if_small, temporary_folder
 
 HASH_SEED = 42
 MAX_BROADCAST_NODES = 250_000
@@ -32,6 +36,9 @@ _CHANCE_SHARD_SIZE = 128
 _SHINGLES_AT_ONCE = 2**15
 _PAIRS_AT_ONCE = 2**20
 
+_SHARD = ["mask", "bits"]
+_TREE = [*_SHARD, "tree"]
+
 
 def fingerprint(text: bytes, shingle_words: int) -> int:
     """The bits that are set in more than half of the XXH64 hashes of the text's shingles."""
@@ -74,7 +81,7 @@ def near_duplicate_groups(
     with temporary_folder(docs.sparkSession, "simhash") as folder:
         distinct = prints.groupBy("fingerprint").agg(F.min(seniority).alias("first"))
         distinct = written(distinct, folder)
-        roots = component_roots(_links(distinct, max_distance, tree_size, folder), folder)
+        roots = _roots(distinct, max_distance, tree_size, folder)
         rooted = distinct.join(roots.toDF("fingerprint", "root"), "fingerprint", "left")
         rooted = rooted.withColumn("root", F.coalesce("root", "fingerprint"))
         firsts = rooted.groupBy("root").agg(F.min("first").row_key.alias("first"))
@@ -104,34 +111,63 @@ def shard_masks(fingerprints: int, max_distance: int) -> list[int]:
     return [int(np.concatenate(chosen).sum()) for chosen in combinations(blocks, agreeing)]
 
 
-def _links(distinct: DataFrame, max_distance: int, tree_size: int, folder: str) -> DataFrame:
-    """(high, low) links that connect just the fingerprints that the close pairs connect."""
+def _roots(distinct: DataFrame, max_distance: int, tree_size: int, folder: str) -> DataFrame:
+    """(node, root) for every linked fingerprint but the least of its group, which is the root."""
     count = distinct.count()
     masks = shard_masks(count, max_distance)
+    trees = written(_shard_trees(distinct, masks, tree_size), folder)
+    sent = trees.hint("broadcast" if count * len(masks) <= MAX_BROADCAST_NODES else "merge")
+
+    def links(probes: DataFrame) -> DataFrame:
+        meetings = probes.join(sent, _TREE).select("nodes", "parents", "probes")
+        return meetings.mapInArrow(partial(_probe, max_distance), "high BIGINT, low BIGINT")
+
+    roots = component_roots(links(trees.select(*_TREE, F.col("nodes").alias("probes"))), folder)
+    divided = trees.where("trees > 1")
+    if divided.isEmpty():
+        return roots
+    further = links(_stray_probes(divided, roots, tree_size, folder))
+    return component_roots(further.union(roots), folder)
+
+
+def _shard_trees(distinct: DataFrame, masks: list[int], tree_size: int) -> DataFrame:
+    """Each tree's place, nodes and parents, and ``trees``, the number of trees in its shard."""
     masked = F.array(*(F.col("fingerprint").bitwiseAND(F.lit(m).cast("long")) for m in masks))
-    members = distinct.select("fingerprint", F.posexplode(masked).alias("mask", "bits"))
-    tree_counts = (
-        members.groupBy("mask", "bits")
-        .count()
-        .where("count > 1")
-        .select("mask", "bits", F.ceil(F.col("count") / tree_size).alias("trees"))
-    )
-    place = ["mask", "bits", "tree"]
+    members = distinct.select("fingerprint", F.posexplode(masked).alias(*_SHARD))
+    needed = members.groupBy(_SHARD).agg(F.ceil(F.count("*") / tree_size).alias("trees"))
+    # Each mask deals the fingerprints differently, so its trees connect those of the other masks.
     saplings = (
-        members.join(tree_counts, ["mask", "bits"])
-        .withColumn("tree", F.pmod(F.xxhash64("fingerprint"), "trees"))
-        .groupBy(place)
+        members.join(broadcast_if_small(needed.where("trees > 1")), _SHARD, "left")
+        .fillna({"trees": 1})
+        .withColumn("tree", F.pmod(F.xxhash64("mask", "fingerprint"), "trees"))
+        .repartition(*_TREE)
+        .groupBy(*_TREE, "trees")
         .agg(F.sort_array(F.collect_list("fingerprint")).alias("nodes"))
+        .where("trees > 1 OR size(nodes) > 1")
+    )
+    return saplings.mapInArrow(_grow, schema_with(saplings, saplings.columns, "parents ARRAY<INT>"))
+
+
+def _stray_probes(trees: DataFrame, roots: DataFrame, tree_size: int, folder: str) -> DataFrame:
+    """For each of ``trees``, the strays of its shard, in bundles of about ``tree_size`` probes."""
+    members = trees.select(*_SHARD, "trees", F.explode("nodes").alias("node"))
+    members = members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    members = written(members, folder)
+    components = members.groupBy(*_SHARD, "root").count()
+    shards = components.groupBy(_SHARD).agg(
+        F.max(F.struct("count", "root")).root.alias("largest"),
+        F.ceil((F.sum("count") - F.max("count")) / tree_size).alias("bundles"),
+    )
+    every_tree = F.explode(F.sequence(F.lit(0), F.col("trees") - 1)).alias("tree")
+    return (
+        members.join(broadcast_if_small(shards), _SHARD)
+        .where("root != largest")
+        .withColumn("bundle", F.pmod(F.xxhash64("node"), "bundles"))
+        .repartition(*_SHARD, "bundle")
+        .groupBy(*_SHARD, "bundle", "trees")
+        .agg(F.collect_list("node").alias("probes"))
+        .select(*_SHARD, every_tree, "probes")
     )
-    schema = schema_with(saplings, saplings.columns, "parents ARRAY<INT>")
-    trees = written(saplings.mapInArrow(_grow, schema), folder)
-    # The nodes of a tree probe their own tree and the shard's trees before it.
-    probes = trees.select(*place, F.col("nodes").alias("probes"))
-    probes = probes.withColumn("tree", F.explode(F.sequence(F.lit(0), "tree")))
-    if count * len(masks) <= MAX_BROADCAST_NODES:
-        trees = trees.hint("broadcast")
-    meetings = probes.join(trees, place).select("nodes", "parents", "probes")
-    return meetings.mapInArrow(partial(_probe, max_distance), "high BIGINT, low BIGINT")
 
 
 def _fingerprints(shingle_words: int, batches: Batches) -> Batches:

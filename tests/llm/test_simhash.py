@@ -67,6 +67,27 @@ def test_groups_follow_chains_of_near_copies(spark, monkeypatch, tree_size, broa
     assert_rows(groups.select("doc_id", digits, "component_id"), expected)
 
 
+def test_only_the_strays_of_a_large_group_probe_other_trees(spark, monkeypatch):
+    stray_probes, probing = simhash._stray_probes, set()
+
+    def noting_strays(*arguments):
+        probes = stray_probes(*arguments)
+        probing.update(rows_of(probes.select(F.explode("probes")).distinct()))
+        return probes
+
+    monkeypatch.setattr(simhash, "_stray_probes", noting_strays)
+    rng, texts = random.Random(4), []
+    original = words(rng, 400)
+    for _ in range(1500):
+        edits = {rng.randrange(400): prose(rng, 1) for _ in range(rng.choice([1, 1, 1, 4]))}
+        texts.append(" ".join(edits.get(at, word) for at, word in enumerate(original)))
+    groups = simhash.near_duplicate_groups(documents(spark, texts), tree_size=32)
+    digits = F.lower(F.lpad(F.hex("fingerprint"), 16, "0"))
+    expected = brute_force.simhash_groups(list(enumerate(texts)))
+    assert_rows(groups.select("doc_id", digits, "component_id"), expected)
+    assert 0 < len(probing) < 0.25 * len({row[1] for row in expected})
+
+
 def test_one_row_of_each_group_stays_despite_null_and_repeated_ids(spark):
     rows = [(None, "a b"), (7, "A  b"), (7, "A  b"), (7, "other"), (None, "lone")]
     docs = documents(spark, [*rows, (2, None), (3, "")])
