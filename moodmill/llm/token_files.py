@@ -61,6 +61,7 @@ def write_tokens(
 
     Texts are tokenized once and never shuffled. The frequency table is counted over all of them,
     and only the coded blocks travel to their shards, which hold about ``shard_tokens`` ids at most.
+    Each shard is written by a task of its own.
     """
     if end_id < 0 or block_tokens < 1 or shard_tokens < 1:
         raise ValueError("end_id must not be negative, and blocks and shards must hold some ids.")
@@ -78,15 +79,16 @@ def write_tokens(
             {"has_id": F.isnotnull("doc_id").cast("long"), "id": F.coalesce("doc_id", F.lit(0))}
         )
         even_share = int(counts.sum()) // shuffle_partitions(spark) + 1
-        shards = _first_of_each_shard(documents, min(shard_tokens, even_share), scratch)
+        keys, starts = _first_of_each_shard(documents, min(shard_tokens, even_share), scratch)
         coded = documents.mapInArrow(
-            partial(_encode, frequencies, block_tokens, *shards),
-            f"{_DOCUMENTS}, row_no BIGINT, shard BIGINT",
+            partial(_encode, frequencies, block_tokens, keys, starts),
+            f"{_DOCUMENTS}, row_no BIGINT, shard INT",
         )
         in_shard = Window.partitionBy("shard").orderBy("doc_id", "row_no")
         so_far = F.sum("n_tokens").over(in_shard.rowsBetween(Window.unboundedPreceding, 0))
         (
-            coded.withColumn("start", F.col("start") + so_far - F.col("n_tokens"))
+            coded.repartitionById(max(len(starts), 1), "shard")
+            .withColumn("start", F.col("start") + so_far - F.col("n_tokens"))
             .sortWithinPartitions("shard", "doc_id", "row_no")
             .drop("row_no")
             .write.parquet(f"{folder}/documents", partitionBy="shard")
@@ -188,7 +190,7 @@ def _encode(
                 "checkpoints": binary_array(checkpoints, block_bounds),
                 "payload": binary_array(blocks.words, bounds_of(blocks.word_counts)[block_bounds]),
                 "row_no": batch["row_no"],
-                "shard": shard,
+                "shard": shard.astype(np.int32),
             }
         )
 

@@ -81,6 +81,8 @@ def test_files_hold_every_row_in_id_order(spark, tmp_path):
     files = sorted(tmp_path.glob("documents/*/*.parquet"), key=lambda f: int(f.parent.name[6:]))
     stored = [start for file in files for start in pq.read_table(file)["start"].to_pylist()]
     assert len(files) > 3 and stored == [row[1] for row in expected]
+    writing_tasks = {file.name.split("-")[1] for file in files}
+    assert len(writing_tasks) == len(files)
 
 
 @pytest.mark.parametrize("damaged", ["crc32", "states"])
