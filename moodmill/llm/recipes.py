@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from moodmill.llm import decontamination, mixing, quality, simhash
 from moodmill.llm.attention import AttentionModel
+from moodmill.llm.memory import bound_arrow_batches
 from moodmill.llm.tables import default_tokenizer, in_fold, read_table
 from moodmill.llm.token_files import read_tokens, write_tokens
 from moodmill.session import scratch_folder
@@ -20,17 +21,20 @@ MAX_COPIES = 3
 
 def quality_model(spark: SparkSession, folder: str) -> AttentionModel:
     """The classifier for the folder's documents, without the labels of the held-out third."""
+    bound_arrow_batches(spark)
     labels = read_table(spark, folder, "labels").where(~in_fold(1, 3))
     return quality.train_quality(read_table(spark, folder, "documents"), labels)
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """The groups of near duplicates among ``docs``."""
+    bound_arrow_batches(docs.sparkSession)
     return simhash.near_duplicate_groups(docs, SHINGLE_WORDS, MAX_BIT_DISTANCE)
 
 
 def benchmark_findings(docs: DataFrame, folder: str) -> DataFrame:
     """What ``docs`` hold of the folder's benchmark."""
+    bound_arrow_batches(docs.sparkSession)
     benchmark = read_table(docs.sparkSession, folder, "benchmark")
     return decontamination.find_contamination(docs, benchmark, BENCHMARK_WINDOW)
 
@@ -42,6 +46,7 @@ def planned_mix(docs: DataFrame) -> DataFrame:
 
 def token_digests(docs: DataFrame) -> DataFrame:
     """Write ``docs`` to a new token folder on shared storage, and sum up what it holds."""
+    bound_arrow_batches(docs.sparkSession)
     output = scratch_folder(docs.sparkSession, "token-files")
     write_tokens(docs, output, default_tokenizer())
     return read_tokens(docs.sparkSession, output).select(

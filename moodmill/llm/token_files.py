@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from moodmill.llm import rans
 from moodmill.llm.arrays import Batches, binary_array, bounds_of, flat_bytes, small_batches
 from moodmill.llm.frames import utf8, with_sum_before, written
+from moodmill.llm.memory import returning_memory
 from moodmill.llm.tokenizing import TextEncoder
 from moodmill.session import shuffle_partitions, temporary_folder
 
@@ -139,6 +140,7 @@ def _id_type(symbols: int) -> str:
     return "<u2" if symbols <= 2**16 else "<u4"
 
 
+@returning_memory
 def _tokenize(definition: str, symbols: int, end_id: int, batches: Batches) -> Batches:
     """The ids of each document, and at the end this task's count of each token."""
     encoder = None
@@ -161,6 +163,7 @@ def _checksums(ids: np.ndarray, lengths: np.ndarray) -> list[int]:
     return [zlib.crc32(ids[start:end]) for start, end in pairwise(bounds_of(lengths).tolist())]
 
 
+@returning_memory
 def _encode(
     frequencies: np.ndarray,
     block_tokens: int,
@@ -195,6 +198,7 @@ def _encode(
         )
 
 
+@returning_memory
 def _decode(frequencies: np.ndarray, batches: Batches) -> Batches:
     coder = rans.Coder(frequencies)
     for batch in small_batches(batches, "payload", _BATCH_BYTES // 2):
