@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from moodmill.models.features import SEED
-from moodmill.operators.ordering import top_per_group
+from moodmill.operators.ordering import top_per_group, with_row_index
 from moodmill.operators.terms import Preprocessor
 from moodmill.session import Iterations, materialize
 from moodmill.stores.workspace import Workspace
@@ -23,6 +23,8 @@ ITERATIONS = 12
 SMOOTHING = 0.5
 # The part of its old shares that a document keeps. Without it, neighbours swap topics for ever.
 INERTIA = 0.25
+# The counts of this many commonest terms are sent to the documents. Rarer terms are shuffled.
+MAX_BROADCAST_TERMS = 250_000
 TYPICAL_TERMS = "discovered_topic_terms"
 
 _UNIT = 2**20
@@ -34,23 +36,26 @@ def discover_topics(
     workspace: Workspace,
     topics: int = TOPICS,
     iterations: int = ITERATIONS,
+    max_broadcast: int = MAX_BROADCAST_TERMS,
 ) -> DataFrame:
     """(x, given_topic, found_topic, weight): each row's strongest topic and its share in the row.
 
     The model sees nothing but each text's distinct terms. A text without terms gets no topic. Each
-    topic's most typical terms are saved.
+    topic's most typical terms are saved. ``max_broadcast`` changes the cost, never the result.
     """
     texts, terms = preprocessor.with_terms(modelled, "tweet_text"), F.array_distinct("term_list")
     documents = materialize(texts.select("x", "topic", terms.alias("terms")))
     names = [f"share_{topic}" for topic in range(topics)]
     drawn = F.pmod(F.xxhash64(F.lit(SEED), "x"), F.lit(topics))
-    shares = documents.where(F.size("terms") > 0).select("x", "terms")
+    vocabulary, shares = _numbered(documents)
     shares = shares.withColumns({n: (drawn == k).cast("long") * _UNIT for k, n in enumerate(names)})
     with Iterations(workspace.spark, keep=2) as step:
         for _ in range(iterations):
-            shares = step(_reassigned(shares, step(_term_counts(shares, names)), names))
+            counts = step(_term_counts(shares, names))
+            shares = step(_reassigned(shares, counts, names, max_broadcast))
         shares = materialize(shares)
-    workspace.save_output(TYPICAL_TERMS, _typical_terms(_term_counts(shares, names)))
+    counts = _term_counts(shares, names).join(vocabulary, "term_no")
+    workspace.save_output(TYPICAL_TERMS, _typical_terms(counts))
 
     mixture = F.array(*names)
     strongest = F.array_max(mixture)
@@ -62,10 +67,20 @@ def discover_topics(
     )
 
 
+def _numbered(documents: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(term, term_no) from the commonest term on, and (x, terms) with numbers for the terms."""
+    occurrences = documents.select("x", F.explode("terms").alias("term"))
+    frequencies = materialize(occurrences.groupBy("term").count())
+    ranked = with_row_index(frequencies, [F.desc("count"), "term"], "term_no")
+    vocabulary = materialize(ranked.drop("count"))
+    numbers = F.collect_list("term_no").alias("terms")
+    return vocabulary, materialize(occurrences.join(vocabulary, "term").groupBy("x").agg(numbers))
+
+
 def _term_counts(shares: DataFrame, names: list[str]) -> DataFrame:
-    """(term, counts): for each topic, the summed shares of the documents that have the term."""
+    """(term_no, counts): for each topic, the summed shares of the documents that have the term."""
     counts = F.array(*map(F.sum, names)).alias("counts")
-    return shares.select(F.explode("terms").alias("term"), *names).groupBy("term").agg(counts)
+    return shares.select(F.explode("terms").alias("term_no"), *names).groupBy("term_no").agg(counts)
 
 
 def _totals(counts: DataFrame, topics: int) -> Row:
@@ -74,20 +89,33 @@ def _totals(counts: DataFrame, topics: int) -> Row:
     return counts.agg(F.count("*"), *sums).first()
 
 
-def _reassigned(shares: DataFrame, counts: DataFrame, names: list[str]) -> DataFrame:
-    """Each document's new shares: how likely each topic makes its terms."""
-    vocabulary, *totals = _totals(counts, len(names))
-    evidence = (
+def _evidence(
+    shares: DataFrame, counts: DataFrame, names: list[str], vocabulary: int, max_broadcast: int
+) -> DataFrame:
+    """(x, odds): for each topic, the summed logarithms of the counts of the document's terms.
+
+    Common terms are summed where the document lies, so only its rare ones travel with its shares.
+    """
+    is_common = F.col("term_no") < max_broadcast
+    occurrences = shares.select("x", *names, F.explode("terms").alias("term_no"))
+    counted = occurrences.join(F.broadcast(counts.where(is_common)), "term_no")
+    if vocabulary > max_broadcast:
+        counted = counted.union(occurrences.where(~is_common).join(counts, "term_no"))
+    sums = (
         f"sum(bigint({_UNIT} * ln((counts[{topic}] - {name}) / {_UNIT} + {SMOOTHING}D)))"
         for topic, name in enumerate(names)
     )
-    judged = (
-        shares.select("x", *names, F.explode("terms").alias("term"))
-        .join(counts, "term")
-        .groupBy("x", *names)
-        .agg(F.collect_list("term").alias("terms"), F.array(*map(F.expr, evidence)).alias("odds"))
-        .withColumn("old", F.array(*names))
-    )
+    return counted.groupBy("x").agg(F.array(*map(F.expr, sums)).alias("odds"))
+
+
+def _reassigned(
+    shares: DataFrame, counts: DataFrame, names: list[str], max_broadcast: int
+) -> DataFrame:
+    """Each document's new shares: how likely each topic makes its terms."""
+    vocabulary, *totals = _totals(counts, len(names))
+    evidence = _evidence(shares, counts, names, vocabulary, max_broadcast)
+    # Both sides have a row per document, so neither may be broadcast.
+    judged = shares.join(evidence.hint("merge"), "x").withColumn("old", F.array(*names))
     size, old, odds = F.size("terms"), F.col("old"), F.col("odds")
 
     def log_likelihood(summed: Column, topic: Column) -> Column:
