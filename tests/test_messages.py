@@ -4,12 +4,14 @@ import random
 
 import pytest
 
+from moodmill.operators import messages
 from moodmill.queries import loads
+from moodmill.sources.tables import Tables
 from tests import odd_tables
 from tests.brute_force import loads as plain
 from tests.brute_force.data import Data
-from tests.builders import at, write_table
-from tests.compare import assert_rows
+from tests.builders import at, frame, write_table
+from tests.compare import assert_rows, rows_of
 
 # The damage is made up for the test: pieces of JSON syntax in random places.
 SPLINTERS = [*'{}[]",:\\ -+.0123eE\t\n/\'é ']
@@ -42,3 +44,17 @@ def test_damaged_payloads_are_read_as_the_standard_says(spark, folder, query):
     expected = list(getattr(plain, query)(Data(folder)))
     assert len(expected) > 3000
     assert_rows(getattr(loads, query)(spark, folder), expected)
+
+
+def test_the_cheap_parser_agrees_with_the_full_one(spark, folder):
+    # Made up for the test: values that lose their type without tags, and imitated marks.
+    values = '-0 0 7 1.50 1e2 1e999 99999999999999999999 true null "7" "" "{}" {} [1] "a"'.split()
+    payloads = [f'{{"id":{a},"text":{b},"lang":{b}}}' for a in values for b in values]
+    payloads += [f'{{"id":1,"text":"a","id":{a},"text":{b}}}' for a in values for b in values]
+    payloads += ['{"id":1},{"id":-9081726354}]}', '{}],"items":[{},{"id":1}', '{"id":1},{"id":2}']
+    payloads += ['[{"id":1}]', '{"id":1}]}', r'{"id":1,"user":{"name":"\ud83d"},"ID":2}']
+    odd = [("tweets_odd", 0, n, at(0), payload.encode()) for n, payload in enumerate(payloads)]
+    records = Tables(spark, folder)["broker_records"].union(frame(spark, "broker_records", odd))
+    columns = ["project", "offset_no", "reason", "tweet_id", "text", "lang"]
+    expected = rows_of(messages.parse_records(records).select(columns))
+    assert_rows(messages.parse_posts(records).select(columns), expected)
