@@ -2,12 +2,18 @@
 
 A term is described by the terms that occur near it, weighted by positive pointwise mutual
 information with smoothed context counts (Levy, Goldberg and Dagan, 2015). Terms are alike if these
-vectors have a high cosine. It takes only counting and joins, so it is exact and repeatable.
+vectors have a high cosine. It takes only counts and sums, so it is exact and repeatable.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import math
+from collections.abc import Callable
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from moodmill.functions.text import words
@@ -25,6 +31,12 @@ MIN_COOCCURRENCES = 2
 CONTEXT_SMOOTHING = 0.75
 SUGGESTIONS = 5
 UNANSWERED_WORDS = "tracked_words_without_suggestions"
+# More input makes more tasks of about these sizes, rather than longer ones.
+TEXTS_PER_TASK = 200_000
+WEIGHTS_PER_BLOCK = 4_000_000
+
+# Sums may differ in their last bits between runs, which must not decide a tie.
+_DECIMALS = 9
 
 
 def vocabulary(texts: DataFrame, preprocessor: Preprocessor) -> DataFrame:
@@ -97,8 +109,9 @@ def suggest_terms(
     a tracked term, and with 1 they apply to none. Tracked words that still get no suggestion are
     saved as ``UNANSWERED_WORDS``, with their number of occurrences.
     """
-    texts = materialize(posts.select("text").distinct())
+    spark, texts = workspace.spark, materialize(posts.select("text").distinct())
     spellings = materialize(vocabulary(texts, preprocessor))
+    texts = texts.repartition(_parts(texts, TEXTS_PER_TASK, shuffle_partitions(spark)), "text")
     tracked = broadcast_if_small(_tracked_words(configs, preprocessor))
     seeds = broadcast_if_small(tracked.select("term").distinct())
 
@@ -114,7 +127,7 @@ def suggest_terms(
     # A project can rule out no more candidates than it tracks words, so this cut loses none.
     most_tracked = tracked.groupBy("project").count().agg(F.max("count")).first()[0] or 0
     order = [F.desc("similarity"), "spelling"]
-    similar = _similarities(vectors, seeds).join(spellings, "term")
+    similar = _similarities(vectors, seeds, limit + most_tracked).join(spellings, "term")
     candidates = (
         top_per_group(similar, ["seed"], order, limit + most_tracked)
         .join(tracked.withColumnRenamed("term", "seed"), "seed")
@@ -131,18 +144,68 @@ def suggest_terms(
     return suggestions
 
 
-def _similarities(vectors: DataFrame, seeds: DataFrame) -> DataFrame:
-    """(seed, term, similarity) for each seed and the terms that share a context with it."""
-    weights = vectors.join(seeds, "term", "left_semi").toDF("seed", "context", "seed_weight")
-    # Sums may differ in their last bits between runs, which must not decide a tie.
-    similarity = F.sum(F.col("weight") * F.col("seed_weight")).cast("decimal(10, 9)").cast("double")
-    # With each vector in one partition, the many products are summed without being shuffled.
-    return (
-        vectors.repartition(shuffle_partitions(vectors.sparkSession), "term")
-        .join(broadcast_if_small(weights), "context")
-        .groupBy("seed", "term")
-        .agg(similarity.alias("similarity"))
+def _parts(written: DataFrame, rows_per_part: int, at_least: int = 1) -> int:
+    return max(at_least, math.ceil(written.count() / rows_per_part))
+
+
+def _similarities(vectors: DataFrame, seeds: DataFrame, limit: int) -> DataFrame:
+    """(seed, term, similarity) for at least each seed's ``limit`` nearest terms, ties included.
+
+    The vectors of terms and of seeds are each cut into blocks of bounded size. Every pair of blocks
+    is multiplied in a task, so each seed meets every term, and no product becomes a row.
+    """
+    vectors, tasks = materialize(vectors), shuffle_partitions(vectors.sparkSession)
+    of_seeds = materialize(vectors.join(seeds, "term", "left_semi"))
+    blocks = {
+        "term_block": _parts(vectors, WEIGHTS_PER_BLOCK, tasks),
+        "seed_block": _parts(of_seeds, WEIGHTS_PER_BLOCK),
+    }
+
+    def dealt(rows: DataFrame, own: str, other: str) -> GroupedData:
+        rows = rows.withColumn(own, F.pmod(F.xxhash64("term"), F.lit(blocks[own])).cast("int"))
+        rows = rows.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(blocks[other] - 1))))
+        pair = (F.col("term_block") * blocks["seed_block"] + F.col("seed_block")).alias("pair")
+        rows = rows.select("*", pair).drop(*blocks)
+        return rows.repartitionById(math.prod(blocks.values()), "pair").groupBy("pair")
+
+    vector = F.collect_list(F.struct("context", "weight")).alias("vector")
+    products = (
+        dealt(vectors, "term_block", "seed_block")
+        .cogroup(dealt(of_seeds.groupBy("term").agg(vector), "seed_block", "term_block"))
+        .applyInArrow(_multiplier(limit), "seed STRING, term STRING, similarity DOUBLE")
     )
+    rounded = F.col("similarity").cast(f"decimal({_DECIMALS + 1}, {_DECIMALS})").cast("double")
+    return products.withColumn("similarity", rounded)
+
+
+def _multiplier(limit: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    """As a local function, this travels with the tasks and needs no library on the executors."""
+    schema = pa.schema({"seed": pa.string(), "term": pa.string(), "similarity": pa.float64()})
+
+    def multiply(weights: pa.Table, seeds: pa.Table) -> pa.Table:
+        terms, contexts = pc.unique(weights["term"]), pc.unique(weights["context"])
+        rows = pc.index_in(weights["term"], terms).to_numpy().astype(np.intp)
+        columns = pc.index_in(weights["context"], contexts).to_numpy().astype(np.intp)
+        values = weights["weight"].to_numpy()
+        seed_contexts, seed_values = pc.list_flatten(seeds["vector"]).flatten()
+        # Contexts that no term of the block has go to a spare column.
+        places = pc.index_in(seed_contexts, contexts).fill_null(len(contexts)).to_numpy()
+        ends = np.cumsum(pc.list_value_length(seeds["vector"]).to_numpy())
+        sparse = zip(np.split(places, ends), np.split(seed_values.to_numpy(), ends))
+
+        found = [schema.empty_table()]
+        for seed, (own_places, own_values) in zip(seeds["term"].to_pylist(), sparse):
+            dense = np.zeros(len(contexts) + 1)
+            dense[own_places] = own_values
+            sums = np.bincount(rows, dense[columns] * values)
+            least = np.partition(sums, -limit)[-limit] if len(sums) > limit else 0
+            # Whatever may tie with the last place once it is rounded stays in.
+            near = np.flatnonzero((sums > 0) & (sums >= least - 2 * 10**-_DECIMALS))
+            nearest = [[seed] * len(near), terms.take(near), sums[near]]
+            found.append(pa.table(nearest, schema=schema))
+        return pa.concat_tables(found)
+
+    return multiply
 
 
 def _tracked_words(configs: DataFrame, preprocessor: Preprocessor) -> DataFrame:

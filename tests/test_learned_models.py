@@ -145,3 +145,34 @@ def test_suggested_terms_share_the_tracked_terms_theme(spark, scorer, workspace)
     for row in suggestions:
         assert row.suggestion[:2] == row.tracked_word[:2] and row.suggestion not in tracked
         assert 0 < row.similarity <= 1
+
+
+@pytest.mark.parametrize("weights_per_block", [25, 10_000])
+def test_blocks_pass_on_the_nearest_terms_and_their_ties(spark, monkeypatch, weights_per_block):
+    monkeypatch.setattr(similar_terms, "WEIGHTS_PER_BLOCK", weights_per_block)
+    rng = random.Random(5)
+    vectors = {
+        f"t{number}": {context: rng.randint(1, 4) / 8 for context in rng.sample("abcdefgh", 3)}
+        for number in range(80)
+    }
+    vectors["apart"], seeds = {"z": 1.0}, ["apart", *list(vectors)[:10]]
+    rows = [(term, *entry) for term, vector in vectors.items() for entry in vector.items()]
+    weights = frame(spark, "term STRING, context STRING, weight DOUBLE", rows)
+    tracked = frame(spark, "term STRING", zip(seeds))
+    found = rows_of(similar_terms._similarities(weights, tracked, 3))
+    assert len(found) == len(set(found)) < 500
+    for seed in seeds:
+        sums = {
+            term: sum(weight * vectors[seed].get(context, 0) for context, weight in vector.items())
+            for term, vector in vectors.items()
+        }
+        every = {(seed, term, total) for term, total in sums.items() if total > 0}
+        nearest = {row for row in every if row[2] >= sorted(sums.values())[-3]}
+        assert nearest <= {row for row in found if row[0] == seed} <= every
+
+
+@pytest.mark.parametrize(("seed", "expected"), [("a", [("a", "a", 1.0)]), ("unheard", [])])
+def test_blocks_may_lack_terms_or_seeds(spark, seed, expected):
+    weights = frame(spark, "term STRING, context STRING, weight DOUBLE", [("a", "b", 1.0)])
+    tracked = frame(spark, "term STRING", [(seed,)])
+    assert_rows(similar_terms._similarities(weights, tracked, 3), expected)
