@@ -80,23 +80,20 @@ def refused_rows(digests: DataFrame, held_ids: DataFrame) -> DataFrame:
     its id is among ``held_ids``.
     """
     has_id = F.col("tweet_id").isNotNull()
-    identified = digests.where(has_id)
     same_cells = F.col("digest") == F.col("first.digest")
-    later = later_rows(identified, ["tweet_id"], "row_no").select(
+    not_first = later_rows(digests, ["tweet_id"], "row_no", keyless=True).select(
         "row_no",
         "tweet_id",
-        F.when(same_cells, "repeat").otherwise("conflict").alias("reason"),
+        F.when(~has_id, "no_id").when(same_cells, "repeat").otherwise("conflict").alias("reason"),
         F.col("first.row_no").alias("kept_row_no"),
     )
     stored = (
-        identified.groupBy("tweet_id")
+        digests.where(has_id)
+        .groupBy("tweet_id")
         .agg(F.min("row_no").alias("row_no"), F.lit("stored").alias("reason"))
         .join(held_ids, "tweet_id", "left_semi")
     )
-    without_id = digests.where(~has_id).select("row_no", F.lit("no_id").alias("reason"))
-    return later.unionByName(stored, allowMissingColumns=True).unionByName(
-        without_id, allowMissingColumns=True
-    )
+    return not_first.unionByName(stored, allowMissingColumns=True)
 
 
 def load_archive(
@@ -115,7 +112,7 @@ def load_archive(
     firsts = first_per_key(rows.where(F.col("tweet_id").isNotNull()), ["tweet_id"], ["row_no"])
     new = firsts.join(held_ids, "tweet_id", "left_anti")
     labels = {"project": F.lit(project), "text_column": F.lit(TEXT_COLUMN), "typed": F.lit(None)}
-    store.write(new.withColumns(labels).select("*", present_version()))
+    store.write(new.withColumns(labels).select("*", present_version()), regroup=False)
 
     refused = refusals.count()
     report = LoadReport(digests.count() - refused, refused, refusals)

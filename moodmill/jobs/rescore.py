@@ -12,7 +12,7 @@ from moodmill.functions.text import is_english
 from moodmill.operators.keyed import last_per_key
 from moodmill.operators.lexicon import apply_edits, to_entries
 from moodmill.operators.scoring import Scorer
-from moodmill.session import cached, checkpoint
+from moodmill.session import cached, checkpoint, shuffle_partitions
 from moodmill.sources.exports import write_lexicon
 from moodmill.stores.keyed import Layout
 from moodmill.stores.layouts import (
@@ -51,11 +51,13 @@ def _online_record() -> list[Column]:
     ]
 
 
-def _store_matched(records: DataFrame, scorer: Scorer, layout: Layout, workspace: Workspace) -> int:
+def _store_matched(
+    records: DataFrame, scorer: Scorer, layout: Layout, workspace: Workspace, unique: bool = False
+) -> int:
     """Upsert the records that have a lexicon word, list the keys of the rest, and count both."""
     matched = F.col("matched_terms") > 0
     with cached(scorer.score(records, "tweet_text").drop("term_list")) as scored:
-        workspace.store(layout).write(scored.where(matched))
+        workspace.store(layout).write(scored.where(matched), unique=unique)
         workspace.save_output(unmatched_output(layout), scored.where(~matched).select(*layout.key))
         read = scored.count()
     log.info("Read %d English posts for the store '%s'.", read, layout.name)
@@ -94,8 +96,12 @@ def rescore_raw_stores(scorer: Scorer, workspace: Workspace) -> DataFrame:
     An upload beats an archived document, which beats an online one; within a kind, the last project
     by name wins. Returns the saved numbers of ``documents`` and ``english`` ones per ``store``.
     """
+    # One shuffle by id serves both to find the current versions and to merge them. No id is hot, as
+    # a write holds it once per project. Two stores share the partitions, hence twice as many.
+    by_id = 2 * shuffle_partitions(workspace.spark), "tweet_id"
+    columns = "project", "tweet_id", "text", "lang"
     cells, is_upload = F.col("document"), F.isnotnull("version.file_name")
-    online = workspace.store(RAW_ONLINE_STORE).read("project", "tweet_id", "text", "lang")
+    online = workspace.store(RAW_ONLINE_STORE).read(*columns, partitioning=by_id)
     online = online.select(
         F.concat(F.lit(RAW_ONLINE_STORE.prefix), "project").alias("store"),
         "tweet_id",
@@ -106,18 +112,19 @@ def rescore_raw_stores(scorer: Scorer, workspace: Workspace) -> DataFrame:
         is_english("lang").alias("english"),
     )
     offline = workspace.store(RAW_OFFLINE_STORE)
-    offline = offline.read("project", "tweet_id", "document", "text_column", "version").select(
+    from_cells = {"text": cells[F.col("text_column")], "lang": cells[LANGUAGE_COLUMN]}
+    offline = offline.read(*columns, "version", derived=from_cells, partitioning=by_id).select(
         F.concat(F.lit(RAW_OFFLINE_STORE.prefix), "project").alias("store"),
         "tweet_id",
         F.when(is_upload, F.col("project")).alias("project"),
         F.when(is_upload, 2).otherwise(1).alias("precedence"),
         F.lit("offline").alias("collection_source"),
-        cells[F.col("text_column")].alias("tweet_text"),
-        is_english(cells[LANGUAGE_COLUMN]).alias("english"),
+        F.col("text").alias("tweet_text"),
+        is_english("lang").alias("english"),
     )
     with cached(online.unionByName(offline)) as documents:
         merged = last_per_key(documents.where("english"), ["tweet_id"], ["precedence", "store"])
-        _store_matched(merged, scorer, COLLECTED_EMOTIONS, workspace)
+        _store_matched(merged, scorer, COLLECTED_EMOTIONS, workspace, unique=True)
         counts = F.count("*").alias("documents"), F.count_if("english").alias("english")
         return workspace.save_output(DOCUMENTS_READ, documents.groupBy("store").agg(*counts))
 

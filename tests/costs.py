@@ -1,7 +1,32 @@
 """What the session's jobs have cost so far."""
 
+from collections import Counter
+from contextlib import contextmanager
 
-def shuffled_bytes(spark):
+
+def _status(spark):
     context = spark.sparkContext._jsc.sc()
     context.listenerBus().waitUntilEmpty()
-    return context.statusStore().executorSummary("driver").totalShuffleWrite()
+    return context.statusStore()
+
+
+def shuffled_bytes(spark):
+    return _status(spark).executorSummary("driver").totalShuffleWrite()
+
+
+def _stages_newest_first(spark):
+    no_quantiles = spark.sparkContext._gateway.new_array(spark._jvm.double, 0)
+    stages = _status(spark).stageList(None, False, False, no_quantiles, None).iterator()
+    while stages.hasNext():
+        yield stages.next()
+
+
+@contextmanager
+def counted_rows(spark):
+    """Once the block has ended, how many rows its stages have ``read`` and ``shuffled``."""
+    rows, last = Counter(), next((stage.stageId() for stage in _stages_newest_first(spark)), -1)
+    yield rows
+    for stage in _stages_newest_first(spark):
+        if stage.stageId() <= last:
+            break
+        rows.update(read=stage.inputRecords(), shuffled=stage.shuffleWriteRecords())
